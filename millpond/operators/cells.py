@@ -91,13 +91,14 @@ def stack_by_key(frames: Sequence[DataFrame]) -> DataFrame:
     """Stack frames with differing columns. Widened columns are matched by exact key and all others by name."""
     widened = [widened_columns(frame) for frame in frames]
     plain = [name for frame, own in zip(frames, widened) for name in frame.columns if name not in own.values()]
-    names = _column_names(dict.fromkeys(chain.from_iterable(widened)), taken=plain)
+    types = {key: frame.schema[name].dataType for frame, own in zip(frames, widened) for key, name in own.items()}
+    names = _column_names(types, taken=plain)
 
     def aligned(frame: DataFrame, own: dict[str, str]) -> DataFrame:
         if own == names:
             return frame
         kept = [quoted(name) for name in frame.columns if name not in own.values()]
-        sources = {key: F.col(quoted(own[key])) if key in own else F.lit(None) for key in names}
+        sources = {key: F.col(quoted(own[key])) if key in own else F.lit(None).cast(types[key]) for key in names}
         return frame.select(*kept, *[sources[key].alias(name, metadata={_KEY: key}) for key, name in names.items()])
 
     return stack(map(aligned, frames, widened))
@@ -107,7 +108,9 @@ def _column_names(keys: Iterable[str], taken: Iterable[str]) -> dict[str, str]:
     used = {"", OTHER_CELLS.upper()} | {name.upper() for name in taken}
     names = {}
     for key in keys:
-        candidates = chain([key], (f"{key}~{number}" for number in count(2)))
+        # Spark SQL expands ${...} even inside backticks.
+        stem = key.replace("${", "$_{")
+        candidates = chain([stem], (f"{stem}~{number}" for number in count(2)))
         names[key] = next(name for name in candidates if name.lower().upper() not in used)
         used.add(names[key].lower().upper())
     return names

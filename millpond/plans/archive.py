@@ -10,7 +10,7 @@ from millpond.errors import NoDataError
 from millpond.functions import jsonvalue as js
 from millpond.functions.times import utc
 from millpond.operators.cells import cell
-from millpond.operators.frames import frame_of, spread, stack, stack_as
+from millpond.operators.frames import stack, stack_as
 from millpond.operators.runs import Run, in_runs, list_runs, runs_by_source
 from millpond.session import map_concurrently
 from millpond.sources.feeds import NATIONAL_CHARGE_POINTS, SHARED_TABLE, SMART_METERS, shared_feed_named
@@ -64,6 +64,14 @@ def backfill(landing: LandingZone, lake: Lake, before: datetime | None = None, n
     return sum(map_concurrently(lake.spark, load, runs))
 
 
+def _newest_rows(store: SnapshotStore, as_of: datetime | None = None) -> DataFrame:
+    """The newest snapshot, or no rows. A run that had nothing to store is on record as done, but is not served."""
+    try:
+        return store.read([store.latest(as_of, skip_empty=True)])
+    except NoDataError:
+        return store.read([])
+
+
 def json_snapshot_latest(spark: SparkSession, landing_dir: str, lake_root: str | None = None) -> DataFrame:
     """Keep the readable responses of each feed and run as a raw JSON snapshot, and load each feed's newest."""
     landing, lake = LandingZone(spark, landing_dir), Lake(spark, lake_root)
@@ -73,9 +81,7 @@ def json_snapshot_latest(spark: SparkSession, landing_dir: str, lake_root: str |
         feed, store = shared_feed_named(name), lake.snapshots(f"{name}.responses", file_format="json")
         readable = with_records(landing.responses(feed), feed).where(F.isnotnull("records"))
         store.write(readable.drop("records"), runs[name])
-        # A run without a readable response is on record as done, but it is nothing to serve.
-        newest = [snapshot for snapshot in store.snapshots() if not snapshot.is_empty][-1:]
-        return store.read(newest).withColumn("source_name", F.lit(name))
+        return _newest_rows(store).withColumn("source_name", F.lit(name))
 
     loaded = stack_as(spark, map_concurrently(spark, store_and_load, runs), landing.schema(SHARED_TABLE))
     return with_records(loaded).select(
@@ -94,15 +100,8 @@ def parquet_snapshot_latest(
     flows = LandingZone(spark, landing_dir).table("gas_flows")
     store = Lake(spark, lake_root).snapshots("gas_flows.rows")
     store.write(flows, list_runs(flows))
-
-    def load(request: str, moment: datetime | None) -> DataFrame:
-        try:
-            chosen = [store.latest(moment)]
-        except NoDataError:
-            chosen = []
-        return store.read(chosen).withColumn("request", F.lit(request))
-
-    return stack([load("latest", None), load("as_of", as_of)]).selectExpr(
+    requests = {"latest": _newest_rows(store), "as_of": _newest_rows(store, as_of)}
+    return stack(rows.withColumn("request", F.lit(name)) for name, rows in requests.items()).selectExpr(
         "request", "fetched_at AS snapshot_ts", "line_id", "flow_id", "point_key", "period_from", "value_json"
     )
 

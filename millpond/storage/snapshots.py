@@ -83,9 +83,13 @@ class SnapshotStore:
         finished = {snapshot.run for snapshot in self.snapshots()}
         return [run for run in runs if run not in finished]
 
-    def latest(self, as_of: datetime | None = None) -> Snapshot:
+    def latest(self, as_of: datetime | None = None, skip_empty: bool = False) -> Snapshot:
         """The snapshot of the newest run, or of the one that was newest at a given moment. No data is read."""
-        candidates = [s for s in self.snapshots() if as_of is None or s.run.fetched_at <= as_of]
+        candidates = [
+            snapshot
+            for snapshot in self.snapshots()
+            if (as_of is None or snapshot.run.fetched_at <= as_of) and not (skip_empty and snapshot.is_empty)
+        ]
         if not candidates:
             raise NoDataError(f"{self.folder} has no snapshot" + (f" as of {as_of}" if as_of else ""))
         return candidates[-1]
