@@ -18,7 +18,7 @@ from millpond.operators.runs import Run, in_runs, list_runs
 from millpond.session import map_concurrently
 from millpond.sources.landing import LandingZone
 from millpond.storage.lake import QUARANTINE, VIOLATIONS, Lake
-from millpond.storage.scratch import Keep, cache_scope
+from millpond.storage.scratch import Keep, workspace
 from millpond.storage.snapshots import Snapshot, SnapshotStore
 from millpond.storage.summary import TableSummary
 from millpond.storage.tables import VersionedTable
@@ -89,7 +89,7 @@ class Dataset(ABC):
         runs = sorted(set(self.bronze.pending(self.runs())) - self.refused_runs())
         if not runs and self.bronze.exists():
             return
-        with cache_scope() as keep:
+        with workspace() as keep:
             intake = self.intake(self.rows_of(runs), keep)
 
             def record(zone: str) -> None:

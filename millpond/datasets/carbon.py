@@ -14,7 +14,7 @@ from millpond.datasets.base import Intake, SilverDataset
 from millpond.datasets.json_feeds import response_findings, without_readable_bodies
 from millpond.functions import jsonvalue as js
 from millpond.functions.arrays import last_wins_map
-from millpond.functions.columns import let, struct_of
+from millpond.functions.columns import struct_of
 from millpond.functions.times import day_start
 from millpond.operators.cells import cell, widen_all
 from millpond.operators.frames import spread, stack
@@ -59,7 +59,7 @@ class CarbonIntensity(SilverDataset):
         return responses.join(in_runs(self.polls, runs).drop("responses"), "poll_id")
 
     def intake(self, landed: DataFrame, keep: Keep) -> Intake:
-        checked = without_readable_bodies(with_checks(landed, CARBON_INTENSITY))
+        checked = without_readable_bodies(with_checks(landed, CARBON_INTENSITY, spelling=False))
         readings = keep(
             with_reading(checked).select(
                 *checked.columns,
@@ -105,7 +105,7 @@ def fuel_shares() -> Column:
     def share(entry: Column) -> Column:
         return struct_of(key=js.text(entry["fuel"]), value=js.number(entry["perc"]))
 
-    shares = F.transform(js.elements("generationmix"), lambda entry: let(js.fields(entry, "fuel", "perc"), share))
+    shares = F.transform(js.element_fields("generationmix", "fuel", "perc"), share)
     return last_wins_map(F.filter(shares, lambda share: F.isnotnull(share["key"])))
 
 

@@ -48,7 +48,7 @@ def flatten_statements(bronze: DataFrame) -> DataFrame:
         js.unpack("flood_risk_trend", **days),
         js.unpack("public_forecast", *_PUBLIC_TEXTS),
         # Each element of the list describes one kind of flooding.
-        F.transform(js.elements("sources"), lambda source: js.fields(source, *FLOOD_SOURCES)).alias("risks"),
+        js.element_fields("sources", *FLOOD_SOURCES).alias("risks"),
     )
     has_areas = js.is_list("risk_areas") & ~js.is_empty("risk_areas")
     return opened.select(

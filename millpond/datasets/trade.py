@@ -37,7 +37,7 @@ class TradeBarriers(SilverDataset):
         return self.landing.responses(TRADE_BARRIERS)
 
     def intake(self, landed: DataFrame, keep: Keep) -> Intake:
-        checked = keep(with_checks(landed, TRADE_BARRIERS))
+        checked = keep(with_checks(landed, TRADE_BARRIERS, spelling=False))
         return Intake(checked.select("fetched_at", "response_id", "body"), response_findings(checked))
 
     def may_publish(self, snapshot: Snapshot) -> bool:
@@ -71,7 +71,7 @@ def check_exports(responses: DataFrame) -> DataFrame:
         return let(js.fields(record, *TIME_FIELDS), bad_ones)
 
     bad_times = F.array_compact(F.flatten(F.transform("records", places)))
-    return with_checks(responses, TRADE_BARRIERS).withColumn("bad_times", bad_times)
+    return with_checks(responses, TRADE_BARRIERS, spelling=False).withColumn("bad_times", bad_times)
 
 
 def judge_runs(checked: DataFrame) -> DataFrame:
@@ -107,7 +107,7 @@ def is_resolved(value: str) -> Column:
 
 def texts_under(key: str, objects: str) -> Column:
     """The text under a key in each element of a list."""
-    return js.texts(F.transform(js.elements(objects), lambda element: js.field(element, key)))
+    return js.texts(js.element_fields(objects, key)[key])
 
 
 def flatten_barriers(records: DataFrame) -> DataFrame:

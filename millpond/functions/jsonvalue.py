@@ -37,8 +37,12 @@ _UNICODE_ESCAPED_QUOTE = r"(?<!\\)((?:\\\\)*+)\\u0022"
 _ALL_BUT_SURROGATE_ESCAPES = r'(\\)\\|"|\\(?!uD)'
 
 
-def tag(json_text: ColumnOrName) -> Column:
-    """A JSON text in tagged form, ready for ``parse_list`` and ``parse_tagged``."""
+def tag(json_text: ColumnOrName, spelling: bool = True) -> Column:
+    """A JSON text in tagged form, ready for ``parse_list`` and ``parse_tagged``.
+
+    Keeping the ``spelling`` of numbers takes a scan that costs as much as the parse. Without it a number still has
+    its kind and its size, which is all that checks and arithmetic need.
+    """
 
     def tag_strings(source: Column) -> Column:
         hides_quotes = F.contains(source, F.lit("u0022"))
@@ -49,7 +53,8 @@ def tag(json_text: ColumnOrName) -> Column:
         at_risk = F.rlike(source, F.lit(r"^\s*+[-\d]")) | F.rlike(source, F.lit(_HAS_FRAGILE_NUMBER))
         return F.when(at_risk, F.regexp_replace(source, _UP_TO_NEXT_NUMBER, '$1"$2"')).otherwise(source)
 
-    return let(let(json_text, tag_strings), protect_numbers)
+    tagged = let(json_text, tag_strings)
+    return let(tagged, protect_numbers) if spelling else tagged
 
 
 def tagged_key(key: str) -> str:
@@ -59,7 +64,11 @@ def tagged_key(key: str) -> str:
 
 def object_schema(keys: Iterable[str]) -> str:
     """The ``from_json`` schema that reads the given keys of a tagged object as values."""
-    return ", ".join(f"{quoted(tagged_key(key))} string" for key in keys)
+    return _struct_type(map(tagged_key, keys))
+
+
+def _struct_type(names: Iterable[str]) -> str:
+    return "struct<" + ", ".join(f"{quoted(name)}: string" for name in names) + ">"
 
 
 def _read_between(opening: str, document: ColumnOrName, closing: str, schema: str) -> Column:
@@ -89,7 +98,7 @@ def parse(json_text: ColumnOrName) -> Column:
 
 def is_json(json_text: ColumnOrName) -> Column:
     """Whether the text is exactly one complete JSON value, ``null`` included."""
-    return F.isnotnull(_boxed(tag(json_text)))
+    return F.isnotnull(_boxed(tag(json_text, spelling=False)))
 
 
 def parse_list(document: ColumnOrName, key: str | None = None) -> Column:
@@ -145,8 +154,18 @@ def field(value: ColumnOrName, key: str, *deeper: str) -> Column:
 def fields(value: ColumnOrName, /, *keys: str, **renamed: str) -> Column:
     """A struct of the values under several keys, read in one pass. ``name="key"`` gives a field another name."""
     names = {key: key for key in keys} | renamed
-    struct_type = "struct<" + ", ".join(f"{quoted(name)}: string" for name in names) + ">"
-    return let(value, lambda value: _if_object(value, object_schema(names.values())).cast(struct_type))
+    return let(value, lambda value: _if_object(value, object_schema(names.values())).cast(_struct_type(names)))
+
+
+def element_fields(value: ColumnOrName, *keys: str) -> Column:
+    """``fields`` of each element of a list. A list that holds only objects is read in one pass."""
+
+    def read(value: Column) -> Column:
+        at_once = F.from_json(F.when(is_list(value), value), f"array<{object_schema(keys)}>", PARSER_OPTIONS)
+        one_by_one = F.transform(elements(value), lambda element: _if_object(element, object_schema(keys)))
+        return F.coalesce(at_once, one_by_one).cast(f"array<{_struct_type(keys)}>")
+
+    return let(value, read)
 
 
 def unpack(value: ColumnOrName, /, *keys: str, **renamed: str) -> Column:

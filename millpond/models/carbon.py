@@ -21,7 +21,7 @@ from millpond.storage.scratch import materialize
 
 def mix_readings(responses: DataFrame) -> DataFrame:
     """The readings that have a start and a fuel mix: the ``shares`` of the usual fuels, and the ``actual`` intensity."""
-    readings = with_reading(with_records(responses, CARBON_INTENSITY))
+    readings = with_reading(with_records(responses, CARBON_INTENSITY, spelling=False))
     shares = let(fuel_shares(), lambda mix: F.transform(F.lit(list(USUAL_FUELS)), lambda fuel: F.coalesce(mix[fuel], F.lit(0.0))))
     return (
         readings.where(js.is_list("generationmix") & ~js.is_empty("generationmix"))

@@ -9,6 +9,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from millpond.storage.folders import file_size
+
+_SMALL_BYTES_PER_CORE = 4 * 2**20
+
 
 def empty_frame(spark: SparkSession, schema: StructType | str) -> DataFrame:
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
@@ -33,12 +37,18 @@ def stack_as(spark: SparkSession, frames: Sequence[DataFrame], ddl: str) -> Data
 
 
 def spread(scan: DataFrame, *keep_together: str) -> DataFrame:
-    """Give every core a share of a scan that has too few splits; larger scans are left as they are.
+    """Give every core a share of a scan of a few small files; larger scans are left as they are.
 
-    Documents compress so well that one small file can hold minutes of parsing. With ``keep_together`` the rows are
-    cut into ranges of those columns, so that a later write partitioned by them makes few files.
+    Documents compress so well that a single row group, which no scan can split, may hold minutes of parsing. With
+    ``keep_together`` the rows are cut into ranges of those columns, so that a write partitioned by them makes few files.
     """
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    if scan.isStreaming or scan.rdd.getNumPartitions() >= cores:
+    spark, files = scan.sparkSession, scan.inputFiles()
+    cores = spark.sparkContext.defaultParallelism
+    if files:
+        is_small = len(files) < cores and sum(file_size(spark, uri) for uri in files) < cores * _SMALL_BYTES_PER_CORE
+    else:
+        # The batch of a stream does not name its files.
+        is_small = scan.rdd.getNumPartitions() < cores
+    if not is_small:
         return scan
     return scan.repartitionByRange(cores, *keep_together) if keep_together else scan.repartition(cores)

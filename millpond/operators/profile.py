@@ -47,14 +47,14 @@ def distinct_estimates(frame: DataFrame) -> DataFrame:
     """Per column, the exact number of non-null cells and a HyperLogLog estimate of the distinct values among them."""
 
     def describe(name: str) -> str:
-        # Hashing first lets the sketch take any type, and makes it count '', which it would otherwise skip.
-        hashed = f"IF({quoted(name)} IS NULL, NULL, xxhash64({quoted(name)}))"
         return f"""struct(
             {sql_string(name)} AS column_name, count({quoted(name)}) AS non_null,
-            hll_sketch_estimate(hll_sketch_agg({hashed}, {_SKETCH_BUCKETS_LOG2})) AS approx_distinct)"""
+            hll_sketch_estimate(hll_sketch_agg({quoted(name)}, {_SKETCH_BUCKETS_LOG2})) AS approx_distinct)"""
 
+    # Hashing first lets the sketch take any type, and makes it count '', which it would otherwise skip.
+    hashed = frame.selectExpr(*[f"nvl2({name}, xxhash64({name}), NULL) AS {name}" for name in map(quoted, frame.columns)])
     columns = ", ".join(map(describe, frame.columns))
-    return frame.agg(F.expr(f"array({columns})").alias("columns")).select(F.inline("columns"))
+    return hashed.agg(F.expr(f"array({columns})").alias("columns")).select(F.inline("columns"))
 
 
 def frequent_values(frame: DataFrame, share: float = 0.02, error: float = 0.005) -> DataFrame:

@@ -19,7 +19,7 @@ from millpond.sources.landing import LandingZone
 from millpond.sources.registry import Registry
 from millpond.sources.responses import RECORD_ID, explode_records, read_records, with_records
 from millpond.storage.lake import BRONZE, Lake
-from millpond.storage.scratch import cache_scope
+from millpond.storage.scratch import workspace
 from millpond.storage.snapshots import SnapshotStore, snapshot_name
 
 METER_FIELDS = (
@@ -79,12 +79,12 @@ def json_snapshot_latest(spark: SparkSession, landing_dir: str, lake_root: str |
 
     def store_and_load(name: str) -> DataFrame:
         feed, store = shared_feed_named(name), lake.snapshots(f"{name}.responses", file_format="json")
-        readable = with_records(landing.responses(feed), feed).where(F.isnotnull("records"))
+        readable = with_records(landing.responses(feed), feed, spelling=False).where(F.isnotnull("records"))
         store.write(readable.drop("records"), runs[name])
         return _newest_rows(store).withColumn("source_name", F.lit(name))
 
     loaded = stack_as(spark, map_concurrently(spark, store_and_load, runs), landing.schema(SHARED_TABLE))
-    return with_records(loaded).select(
+    return with_records(loaded, spelling=False).select(
         "response_id",
         "source_name",
         snapshot_name("source_name"),
@@ -132,7 +132,7 @@ def batch_concat_ragged(spark: SparkSession, landing_dir: str, lake_root: str |
     """Store each smart meter run with only its own columns, and read all runs as one table, matched by name."""
     landing = LandingZone(spark, landing_dir)
     batches = Lake(spark, lake_root).snapshots(f"{SMART_METERS.name}.batches")
-    with cache_scope() as keep:
+    with workspace() as keep:
         rows = keep(as_cells(read_records(landing, SMART_METERS)))
         batches.write_widened(rows, list_runs(landing.responses(SMART_METERS)))
     meters = batches.read()

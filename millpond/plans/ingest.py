@@ -18,7 +18,7 @@ from millpond.sources.registry import Registry, Source
 from millpond.sources.responses import violation_rows
 from millpond.sources.workbooks import read_sheet
 from millpond.storage.lake import REPORTS, VIOLATIONS, Lake
-from millpond.storage.scratch import cache_scope
+from millpond.storage.scratch import workspace
 from millpond.storage.snapshots import Transform, unchanged
 from millpond.validation import checks
 from millpond.validation.shapes import Object
@@ -53,7 +53,7 @@ def ingest_files(
     known = files.where(is_registered)
     runs = runs_by_source(known)
 
-    with cache_scope() as keep:
+    with workspace() as keep:
         decoded = keep(_decode(spread(known, "source_name", "fetched_at", "file_id"), registry))
 
         def store(name: str) -> list[Run]:

@@ -16,7 +16,7 @@ from millpond.sources.feeds import SHARED_TABLE, SMART_METERS, TRADE_BARRIERS
 from millpond.sources.landing import FLAT_TABLES, LandingZone
 from millpond.sources.responses import read_records
 from millpond.storage.lake import MIRROR, Lake
-from millpond.storage.scratch import cache_scope
+from millpond.storage.scratch import workspace
 from millpond.storage.summary import TableSummary
 from millpond.storage.tables import VersionedTable
 
@@ -94,7 +94,7 @@ def lake_table_listing(spark: SparkSession, landing_dir: str, lake_root: str | N
 def table_schema_overwrite(spark: SparkSession, landing_dir: str, lake_root: str | None = None) -> DataFrame:
     """Publish each smart meter run with the columns found in it, and count each version's filled cells per column."""
     table = Lake(spark, lake_root).table(SMART_METERS.name)
-    with cache_scope() as keep:
+    with workspace() as keep:
         records = read_records(LandingZone(spark, landing_dir), SMART_METERS)
         rows = keep(as_cells(records).select("fetched_at", "cells"))
         found = keys_by_group(rows, F.unix_micros("fetched_at"))

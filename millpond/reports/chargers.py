@@ -77,7 +77,7 @@ def charger_capacity_by_town(spark: SparkSession, landing_dir: str) -> DataFrame
     keys = ("ChargeDeviceLocation", "ChargeDeviceStatus", "Connector")
     records = _devices(LandingZone(spark, landing_dir), *keys, newest_only=True).where(F.isnotnull("device_id"))
     town = canonical(js.text(js.field("ChargeDeviceLocation", "Address", "PostTown")))
-    powers = F.transform(js.elements("Connector"), lambda connector: decimal(js.text(js.field(connector, "RatedOutputkW"))))
+    powers = F.transform(js.texts(js.element_fields("Connector", "RatedOutputkW")["RatedOutputkW"]), decimal)
     described = records.select(
         *RECORD_ID,
         "device_id",

@@ -26,7 +26,7 @@ HEAD_RECORDS = 100
 
 def _field_values(spark: SparkSession, landing_dir: str) -> DataFrame:
     """One row per record and top-level ``field`` of the shared feeds. A record without any keeps one, with nulls."""
-    records = explode_records(spread(LandingZone(spark, landing_dir).table(SHARED_TABLE)))
+    records = explode_records(spread(LandingZone(spark, landing_dir).table(SHARED_TABLE)), spelling=False)
     return records.select(*RUN, *RECORD_ID, F.posexplode_outer(js.members("record")).alias("place", "field", "value"))
 
 
@@ -62,7 +62,7 @@ def unknown_field_report(spark: SparkSession, landing_dir: str) -> DataFrame:
     """The record fields that sources deliver but their declared shape lacks, and when they were seen."""
     landing = LandingZone(spark, landing_dir)
     unknown = stack(
-        read_records(landing, feed).select(
+        read_records(landing, feed, spelling=False).select(
             F.lit(feed.name).alias("source_name"),
             "fetched_at",
             F.explode(js.keys("record", other_than=feed.record.keys)).alias("field"),

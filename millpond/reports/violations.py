@@ -30,7 +30,7 @@ from millpond.sources.responses import (
     with_records,
 )
 from millpond.storage.lake import REPORTS, Lake
-from millpond.storage.scratch import cache_scope
+from millpond.storage.scratch import workspace
 from millpond.validation.checks import accepts
 from millpond.validation.shapes import BOOLEAN, INTEGER, NUMBER, TIME
 
@@ -45,8 +45,12 @@ def publish_findings(lake: Lake, name: str, findings: DataFrame, *by: str) -> Da
     return stored
 
 
+def _checked(landing: LandingZone, feed: Feed) -> DataFrame:
+    return with_checks(spread(landing.responses(feed)), feed, spelling=False)
+
+
 def _violation_report(landing: LandingZone, lake: Lake, feed: Feed) -> DataFrame:
-    found = violation_rows(with_checks(spread(landing.responses(feed)), feed), "fetched_at", "response_id")
+    found = violation_rows(_checked(landing, feed), "fetched_at", "response_id")
     return publish_findings(lake, f"{feed.name}_violations", found).select("response_id", "loc", "code")
 
 
@@ -69,7 +73,7 @@ def feed_violation_summary(spark: SparkSession, landing_dir: str) -> DataFrame:
     """How often each rule of the smaller feeds is broken per run, and in how many responses."""
     landing = LandingZone(spark, landing_dir)
     found = stack(
-        with_checks(spread(landing.responses(feed)), feed).select(
+        _checked(landing, feed).select(
             F.lit(feed.name).alias("source_name"), "fetched_at", "response_id", F.inline("violations")
         )
         for feed in shared_feeds()
@@ -83,8 +87,8 @@ def feed_violation_summary(spark: SparkSession, landing_dir: str) -> DataFrame:
 
 def carbon_strict_vs_lax(spark: SparkSession, landing_dir: str) -> DataFrame:
     """The carbon values that fail strict typing, and whether lax typing would let each one through."""
-    responses = spread(LandingZone(spark, landing_dir).responses(CARBON_INTENSITY))
-    found = with_checks(responses, CARBON_INTENSITY).select("response_id", "poll_id", F.inline("violations"))
+    checked = _checked(LandingZone(spark, landing_dir), CARBON_INTENSITY)
+    found = checked.select("response_id", "poll_id", F.inline("violations"))
     lax_ok = F.coalesce(
         *[F.when(F.col("expected") == shape.label, accepts(shape, "value")) for shape in (NUMBER, INTEGER, BOOLEAN, TIME)],
         F.lit(False),
@@ -96,7 +100,7 @@ def trade_run_gate(spark: SparkSession, landing_dir: str, lake_root: str | None
     """Decide for each trade run whether it may be published, and which run readers are served after it."""
     landing, lake = LandingZone(spark, landing_dir), Lake(spark, lake_root)
     verdicts = lake.table("trade_run_gate", REPORTS)
-    with cache_scope() as keep:
+    with workspace() as keep:
         checked = keep(check_exports(spread(landing.responses(TRADE_BARRIERS))).drop("body"))
         bad_times = checked.selectExpr("fetched_at", "response_id", "explode(bad_times) AS loc", "'time' AS code")
         flaws = stack([violation_rows(checked, "fetched_at", "response_id"), bad_times])
@@ -128,7 +132,7 @@ def unreadable_responses(spark: SparkSession, landing_dir: str, lake_root: str |
     landing = LandingZone(spark, landing_dir)
     feeds = {SHARED_TABLE: None} | {feed.table: feed for feed in (NATIONAL_CHARGE_POINTS, CATALOGUE, TRADE_BARRIERS)}
     responses = stack(
-        with_records(spread(landing.table(name)), feed).withColumn("table_name", F.lit(name))
+        with_records(spread(landing.table(name)), feed, spelling=False).withColumn("table_name", F.lit(name))
         for name, feed in feeds.items()
     )
     quarantine = Lake(spark, lake_root).table("unreadable_responses", REPORTS)

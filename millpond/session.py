@@ -16,14 +16,20 @@ SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
-    # Split a hot join key even when the next step then needs a shuffle of its own.
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Recording a call site for every Column makes wide plans several times slower to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# These can be changed on a running session.
+TUNING = {
+    # Split a hot join key even when the next step then needs a shuffle of its own.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # The JVM does not compile longer methods, and stages over wide tables would run ten times slower with one.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Landed text compresses twentyfold, so even a file of a few megabytes is worth splitting.
+    "spark.sql.files.openCostInBytes": "256k",
+}
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session, or join the running one. Results do not depend on these settings, only speed does."""
@@ -31,6 +37,15 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def tune(spark: SparkSession) -> None:
+    """Apply ``TUNING`` to a session, except for settings that it has been given already."""
+    # Listing many folders takes one task per core instead of one per folder.
+    listing = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(spark.sparkContext.defaultParallelism)}
+    for name, value in (TUNING | listing).items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
+
+
 def map_concurrently(spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
     """Run one Spark action per item at the same time, so that small jobs fill the gaps that large ones leave."""
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from millpond.session import tune
 from millpond.sources.feeds import FAULT_HEADERS, GAS_FIELDS, SHARED_TABLE, Feed
 
 MAX_BYTES_PER_TRIGGER = str(256 * 2**30)
@@ -43,6 +44,7 @@ class LandingZone:
     """
 
     def __init__(self, spark: SparkSession, path: str):
+        tune(spark)
         self.spark = spark
         self.path = str(path).rstrip("/")
 

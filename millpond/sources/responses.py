@@ -1,7 +1,8 @@
 """From raw JSON responses to records, violations and the responses that cannot be read.
 
 A response is *readable* if its body is one complete JSON text with the records in the feed's usual place. Records
-are values in the sense of ``millpond.functions.jsonvalue``. Everything here works row by row, without a shuffle.
+are values in the sense of ``millpond.functions.jsonvalue``, and ``spelling`` is as for its ``tag``. Everything here
+works row by row, without a shuffle.
 """
 
 from dataclasses import replace
@@ -39,28 +40,28 @@ def _records_by_source(document: Column) -> Column:
     return records
 
 
-def with_records(responses: DataFrame, feed: Feed | None = None) -> DataFrame:
+def with_records(responses: DataFrame, feed: Feed | None = None, spelling: bool = True) -> DataFrame:
     """Add ``records``, an array that is null for an unreadable response."""
-    return responses.select("*", computed(records=_records_in(js.tag("body"), feed)))
+    return responses.select("*", computed(records=_records_in(js.tag("body", spelling), feed)))
 
 
-def explode_records(responses: DataFrame, feed: Feed | None = None) -> DataFrame:
+def explode_records(responses: DataFrame, feed: Feed | None = None, spelling: bool = True) -> DataFrame:
     """Replace ``body`` with one row per record: ``pos``, its place in the list, and ``record``."""
     kept = [name for name in responses.columns if name != "body"]
-    return responses.select(*kept, F.posexplode(_records_in(js.tag("body"), feed)).alias("pos", "record"))
+    return responses.select(*kept, F.posexplode(_records_in(js.tag("body", spelling), feed)).alias("pos", "record"))
 
 
-def read_records(landing: LandingZone, feed: Feed, newest_only: bool = False) -> DataFrame:
+def read_records(landing: LandingZone, feed: Feed, newest_only: bool = False, spelling: bool = True) -> DataFrame:
     """The records of a feed, from all of its runs or only from the newest."""
     responses = landing.responses(feed)
-    return explode_records(spread(newest_run(responses) if newest_only else responses), feed)
+    return explode_records(spread(newest_run(responses) if newest_only else responses), feed, spelling)
 
 
-def with_checks(responses: DataFrame, feed: Feed) -> DataFrame:
+def with_checks(responses: DataFrame, feed: Feed, spelling: bool = True) -> DataFrame:
     """Add ``records`` and ``violations``, two arrays that are null for an unreadable response."""
     place = feed.record_key or feed.wrapped_as
     options = {"strict": feed.strict, "at": [place] if place else []}
-    parsed = responses.select("*", computed(document=js.tag("body")))
+    parsed = responses.select("*", computed(document=js.tag("body", spelling)))
     parsed = parsed.select("*", computed(records=_records_in("document", feed)))
 
     if feed.single:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 import uuid
 from functools import cached_property
+from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
 
@@ -72,6 +73,12 @@ class Folder:
         return self._hadoop_path.getFileSystem(self.spark._jsc.hadoopConfiguration())
 
 
+def file_size(spark: SparkSession, uri: str) -> int:
+    """The bytes of a file that is named the way ``DataFrame.inputFiles`` names it."""
+    file = Folder(spark, unquote(uri))
+    return file._file_system.getFileStatus(file._hadoop_path).getLen()
+
+
 class Ledger:
     """Numbered JSON entries that are only ever added to.
 

@@ -1,4 +1,4 @@
-"""Intermediate results: kept in the cluster's shared folder, or cached for the length of a job."""
+"""Intermediate results, kept as Parquet in the folder that the cluster shares for checkpoints."""
 
 import tempfile
 import uuid
@@ -15,7 +15,17 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 Keep = Callable[[DataFrame], DataFrame]
 
 
-def scratch_folder(spark: SparkSession, purpose: str) -> Folder:
+class ScratchFolder(Folder):
+    """A folder whose name is made up on the spot. It is the only kind that can be removed, as nobody else has it."""
+
+    def __init__(self, parent: Folder, purpose: str):
+        super().__init__(parent.spark, (parent / f"{purpose}-{uuid.uuid4().hex}").path)
+
+    def remove(self) -> None:
+        self._file_system.delete(self._hadoop_path, True)
+
+
+def scratch_folder(spark: SparkSession, purpose: str) -> ScratchFolder:
     """A new folder that every executor can reach, under the cluster's checkpoint folder."""
     context = spark.sparkContext
     shared = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
@@ -24,7 +34,7 @@ def scratch_folder(spark: SparkSession, purpose: str) -> Folder:
             raise LakeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share")
         shared = tempfile.mkdtemp(prefix="millpond-")
         context.setCheckpointDir(shared)
-    return Folder(spark, shared) / f"{purpose}-{uuid.uuid4().hex}"
+    return ScratchFolder(Folder(spark, shared), purpose)
 
 
 def unmarked_writer(frame: DataFrame) -> DataFrameWriter:
@@ -37,19 +47,22 @@ def materialize(frame: DataFrame) -> DataFrame:
 
     This cuts the lineage in a way that survives lost executors, and it tells the optimizer the frame's true size.
     """
-    folder = scratch_folder(frame.sparkSession, "step")
-    unmarked_writer(frame).parquet(folder.path)
-    return frame.sparkSession.read.schema(frame.schema).parquet(folder.path)
+    return _write_and_read(frame, scratch_folder(frame.sparkSession, "step"))
 
 
 @contextmanager
-def cache_scope() -> Iterator[Keep]:
-    """Gives a function that computes and caches a frame which several writes share. Leaving the scope frees them."""
-    with ExitStack() as release:
+def workspace() -> Iterator[Keep]:
+    """Gives a ``materialize`` for a frame that several writes share. Leaving the scope removes the folders it made."""
+    with ExitStack() as cleanup:
 
         def keep(frame: DataFrame) -> DataFrame:
-            release.callback(frame.persist().unpersist)
-            frame.write.format("noop").mode("append").save()
-            return frame
+            own_folder = scratch_folder(frame.sparkSession, "work")
+            cleanup.callback(own_folder.remove)
+            return _write_and_read(frame, own_folder)
 
         yield keep
+
+
+def _write_and_read(frame: DataFrame, folder: Folder) -> DataFrame:
+    unmarked_writer(frame).parquet(folder.path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(folder.path)

@@ -27,7 +27,7 @@ from millpond.functions.times import from_micros, to_micros, utc_text
 from millpond.operators.frames import empty_frame
 from millpond.operators.reshape import columns_first
 from millpond.storage.folders import Folder, Ledger
-from millpond.storage.scratch import cache_scope, unmarked_writer
+from millpond.storage.scratch import unmarked_writer, workspace
 
 WRITE_MODES = ("append", "overwrite", "ignore", "error")
 
@@ -188,7 +188,7 @@ class VersionedTable:
         head = self._head()
         if head is None:
             return self._commit(None, updates.schema, self._write_files(updates), mode="upsert", note=note)
-        with cache_scope() as keep:
+        with workspace() as keep:
             updates = keep(self._aligned(updates, head))
             keys = updates.select(*key)
             located = self._scan(head.schema, head.files, located=True).select(*key, "table_file")

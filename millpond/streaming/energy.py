@@ -52,7 +52,7 @@ def stream_gas_revisions(spark: SparkSession, landing_dir: str, lake_root: str |
 
 def _half_hours(responses: DataFrame) -> DataFrame:
     """The forecast of each response that names its region, its period and a number."""
-    readings = with_reading(with_records(spread(responses), CARBON_INTENSITY))
+    readings = with_reading(with_records(spread(responses), CARBON_INTENSITY, spelling=False))
     named = readings.select("fetched_at", "response_id", "regionid", "forecast", js.text_columns("from"))
     typed = computed(region_id=js.integer("regionid"), period_start=iso_time("from"), forecast=js.number("forecast"))
     return named.select("fetched_at", "response_id", typed).dropna().withColumn("period_date", utc_date("period_start"))

@@ -14,7 +14,7 @@ from millpond.sources.landing import LandingZone
 from millpond.sources.responses import checked_records, unreadable_rows, violation_rows, with_checks, with_records
 from millpond.storage.lake import BRONZE, QUARANTINE, STREAMS, VIOLATIONS, Lake
 from millpond.storage.partitions import PartitionedDataset
-from millpond.storage.scratch import cache_scope
+from millpond.storage.scratch import workspace
 from millpond.storage.tables import VersionedTable
 from millpond.streaming.runner import for_each_batch
 
@@ -41,7 +41,7 @@ class FeedSnapshots:
         return self.lake.table(f"{source_name}.current", STREAMS)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        with cache_scope() as keep:
+        with workspace() as keep:
             responses = keep(with_records(spread(batch, *_RUN, "response_id")).drop("body"))
             tallies = responses.groupBy(*_RUN).agg(
                 F.count("*").alias("responses"), F.count_if(F.isnull("records")).alias("unreadable")
@@ -96,7 +96,7 @@ def statement_store(lake: Lake, zone: str) -> PartitionedDataset:
 
 def route_statements(batch: DataFrame, batch_id: int, lake: Lake) -> None:
     """Send readable statements to bronze, their violations to the violations zone, and the rest to quarantine."""
-    with cache_scope() as keep:
+    with workspace() as keep:
         checked = keep(with_checks(spread(batch), FLOOD_FORECAST))
         routed = {
             BRONZE: checked.where(F.isnotnull("records")).select(

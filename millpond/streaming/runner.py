@@ -13,7 +13,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from millpond.operators.frames import empty_frame
 from millpond.storage.lake import STREAMS, Lake
-from millpond.storage.scratch import cache_scope
+from millpond.storage.scratch import workspace
 from millpond.storage.snapshots import Transform
 
 
@@ -45,7 +45,7 @@ class Rollup:
 
     def apply(self, batch: DataFrame, lake: Lake) -> None:
         details = lake.table(f"{self.name}.details", STREAMS)
-        with cache_scope() as keep:
+        with workspace() as keep:
             arrived = keep(self.reduce(self.extract(batch)))
             details.upsert(arrived, self.detail_key, combine=self.reduce)
             touched = details.read().join(arrived.select(*self.group_key), list(self.group_key), "semi")

@@ -4,11 +4,15 @@ A violation is a struct of ``loc`` (keys and list indexes joined with dots), ``c
 extra), ``expected`` (the declared type) and ``value`` (what stands there). Nothing below a violating place is
 checked. The check reads only its own row, so it needs no shuffle and works on streams too.
 
+Naming a violation's place takes one parse per level and object. Nearly all records have none, so each is first read
+in a single parse with the whole shape as its schema, and only those that this cannot clear are taken apart.
+
 Values are those of ``millpond.functions.jsonvalue``. The expression is assembled as SQL text because a shape of a
 hundred fields would take thousands of calls into the JVM if it were built Column by Column.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -43,12 +47,13 @@ _OPTIONS = f"map('maxStringLen', '{PARSER_OPTIONS['maxStringLen']}')"
 
 def violations(shape: Shape, column: str, *, strict: bool = False, at: Sequence[str] = ()) -> Column:
     """The violations of the value in a column. Each ``loc`` starts with the keys in ``at``."""
-    return F.expr(_Check(strict).value(shape, quoted(column), [sql_string(key) for key in at]))
+    return F.expr(_Check(strict).record(shape, quoted(column), [sql_string(key) for key in at]))
 
 
 def element_violations(shape: Shape, column: str, *, strict: bool = False, at: Sequence[str] = ()) -> Column:
     """The violations of all values in an array column, as if it were a list of that shape."""
-    return F.expr(_Check(strict).elements(shape, quoted(column), [sql_string(key) for key in at]))
+    check = _Check(strict)
+    return F.expr(check.elements(partial(check.record, shape), quoted(column), [sql_string(key) for key in at]))
 
 
 def extra_keys(known: Sequence[str], column: str) -> Column:
@@ -98,6 +103,37 @@ def _violation(loc: list[str], code: str, expected: str, value: str) -> str:
     return f"named_struct('loc', {place}, 'code', {code}, 'expected', {sql_string(expected)}, 'value', {value})"
 
 
+def _is_present(field: Field, parent: str) -> str:
+    return f"array_contains(json_object_keys({parent}), {sql_string(tagged_key(field.key))})"
+
+
+def _is_gap_allowed(field: Field, parent: str) -> str:
+    """For a field without a value, whether it is null or absent in the way that it may be."""
+    return f"IF({_is_present(field, parent)}, {field.may_be_null}, {field.may_be_absent})"
+
+
+def _is_struct(shape: Shape) -> bool:
+    return isinstance(shape, Object) and bool(shape.fields) and not shape.closed
+
+
+def _is_collection(shape: Shape) -> bool:
+    return isinstance(shape, (ListOf, MapOf)) and shape.element != ANY
+
+
+def _schema(shape: Shape) -> str:
+    """The ``from_json`` schema that opens as much of a shape as a schema can describe."""
+    if _is_struct(shape):
+        return _struct_schema(shape)
+    if _is_collection(shape):
+        return ("array<{}>" if isinstance(shape, ListOf) else "map<string, {}>").format(_schema(shape.element))
+    return "string"
+
+
+def _struct_schema(shape: Object, *extra: str) -> str:
+    declared = [f"{quoted(tagged_key(field.key))}: {_schema(field.shape)}" for field in shape.fields]
+    return f"struct<{', '.join([*declared, *extra])}>"
+
+
 def _untagged(key: str) -> str:
     return f"""replace(substr({key}, 2), '" ', '"')"""
 
@@ -135,16 +171,43 @@ class _Check:
         misfit = _violation(loc, f"IF({value} IS NULL, 'null', 'type')", shape.label, value)
         return f"IF({self.accepts(shape, value)}, {self._below(shape, value, loc) or _NO_VIOLATIONS}, array({misfit}))"
 
-    def elements(self, shape: Shape, values: str, loc: list[str]) -> str:
+    def record(self, shape: Shape, value: str, loc: list[str]) -> str:
+        """Like ``value``, with the shortcut for objects that are plainly in order."""
+        if not _is_struct(shape):
+            return self.value(shape, value, loc)
+        row, schema = self._variable("row"), _struct_schema(shape, "_corrupt_record: string")
+        is_clean = f"{row}._corrupt_record IS NULL AND {self._is_clean(shape, row, json=value)}"
+        is_cleared = _let(row, f"from_json({value}, {sql_string(schema)}, {_OPTIONS})", is_clean)
+        return f"IF({self.accepts(shape, value)} AND {is_cleared}, {_NO_VIOLATIONS}, {self.value(shape, value, loc)})"
+
+    def elements(self, check: Callable[[str, list[str]], str], values: str, loc: list[str]) -> str:
         element, index = self._variable("element"), self._variable("index")
-        each = self.value(shape, element, [*loc, f"string({index})"])
-        return f"flatten(transform({values}, ({element}, {index}) -> {each}))"
+        return f"flatten(transform({values}, ({element}, {index}) -> {check(element, [*loc, f'string({index})'])}))"
+
+    def _is_clean(self, shape: Shape, parsed: str, json: str | None = None) -> str:
+        """True only if something read with ``_schema(shape)`` is not null and has no violation."""
+        if _is_struct(shape):
+            return " AND ".join([f"{parsed} IS NOT NULL", *(self._is_clean_field(f, parsed, json) for f in shape.fields)])
+        if _is_collection(shape):
+            element = self._variable("element")
+            values = parsed if isinstance(shape, ListOf) else f"map_values({parsed})"
+            return f"forall({values}, {element} -> {self._is_clean(shape.element, element)})"
+        return self.accepts(shape, parsed)
+
+    def _is_clean_field(self, field: Field, parent: str, json: str | None) -> str:
+        child = f"{parent}.{quoted(tagged_key(field.key))}"
+        if field.may_be_absent and field.may_be_null:
+            return f"({child} IS NULL OR {self._is_clean(field.shape, child)})"
+        if json and (field.may_be_absent or field.may_be_null):
+            return f"IF({child} IS NULL, {_is_gap_allowed(field, json)}, {self._is_clean(field.shape, child)})"
+        return self._is_clean(field.shape, child)
 
     def _below(self, shape: Shape, value: str, loc: list[str]) -> str | None:
         """The violations inside a value of the right type, or None if the shape says nothing about its inside."""
         match shape:
             case ListOf() if shape.element != ANY:
-                return self.elements(shape.element, f"from_json({value}, 'array<string>', {_OPTIONS})", loc)
+                values = f"from_json({value}, 'array<string>', {_OPTIONS})"
+                return self.elements(partial(self.value, shape.element), values, loc)
             case MapOf() if shape.element != ANY:
                 return self._entries(shape.element, value, loc)
             case Object() if shape.fields or shape.closed:
@@ -178,11 +241,10 @@ class _Check:
 
     def _field(self, field: Field, parent: str, value: str, loc: list[str]) -> str:
         """The violation at the field itself, or null. The parent's keys are listed only when the value is null."""
-        is_present = f"array_contains(json_object_keys({parent}), {sql_string(tagged_key(field.key))})"
+        is_present = _is_present(field, parent)
         is_broken, code = f"NOT {self.accepts(field.shape, value)}", "'type'"
         if not (field.may_be_absent and field.may_be_null):
-            gap_is_allowed = f"IF({is_present}, {field.may_be_null}, {field.may_be_absent})"
-            is_broken = f"NOT coalesce({self.accepts(field.shape, value)}, {gap_is_allowed})"
+            is_broken = f"NOT coalesce({self.accepts(field.shape, value)}, {_is_gap_allowed(field, parent)})"
             code = f"CASE WHEN {value} IS NOT NULL THEN 'type' WHEN {is_present} THEN 'null' ELSE 'missing' END"
         return f"CASE WHEN {is_broken} THEN {_violation(loc, code, field.shape.label, value)} END"
 
