@@ -8,6 +8,7 @@ from abc import ABC, abstractmethod
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
+from itertools import takewhile
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,7 +18,7 @@ from millpond.operators.frames import spread
 from millpond.operators.runs import Run, in_runs, list_runs
 from millpond.session import map_concurrently
 from millpond.sources.landing import LandingZone
-from millpond.storage.lake import QUARANTINE, VIOLATIONS, Lake
+from millpond.storage.lake import BRONZE, QUARANTINE, VIOLATIONS, Lake
 from millpond.storage.scratch import Keep, workspace
 from millpond.storage.snapshots import Snapshot, SnapshotStore
 from millpond.storage.summary import TableSummary
@@ -26,7 +27,7 @@ from millpond.storage.tables import VersionedTable
 
 @dataclass(frozen=True)
 class Intake:
-    """What landed rows turn into: bronze rows, and findings by zone of the lake. All have ``fetched_at``."""
+    """What landed rows turn into: bronze rows, and rows for each finding zone. All have ``fetched_at``."""
 
     bronze: DataFrame
     findings: dict[str, DataFrame]
@@ -41,10 +42,12 @@ class Dataset(ABC):
 
     name: str
     fail_fast = False
+    finding_zones = (VIOLATIONS, QUARANTINE)
 
     def __init__(self, landing: LandingZone, lake: Lake):
         self.landing = landing
         self.lake = lake
+        self.findings = {zone: lake.snapshots(self.name, zone) for zone in self.finding_zones}
 
     @classmethod
     def run(cls, spark: SparkSession, landing_dir: str, lake_root: str | None = None) -> Self:
@@ -65,9 +68,6 @@ class Dataset(ABC):
     def bronze(self) -> SnapshotStore:
         return self.lake.snapshots(self.name)
 
-    def findings(self, zone: str) -> SnapshotStore:
-        return self.lake.snapshots(self.name, zone)
-
     def runs(self) -> list[Run]:
         return list_runs(self.landed())
 
@@ -79,28 +79,40 @@ class Dataset(ABC):
         self.bronze.write(rows, runs)
 
     def refused_runs(self) -> set[Run]:
-        zones = (VIOLATIONS, QUARANTINE) if self.fail_fast else ()
-        return {snapshot.run for zone in zones for snapshot in self.findings(zone).snapshots() if not snapshot.is_empty}
+        stores = self.findings.values() if self.fail_fast else []
+        return {snapshot.run for store in stores for snapshot in store.snapshots() if not snapshot.is_empty}
+
+    def is_newest_run_refused(self) -> bool:
+        return self.fail_fast and not self.refused_runs().isdisjoint(self.runs()[-1:])
+
+    def pending_runs(self) -> list[Run]:
+        """The landed runs for which some output is still to be written."""
+        runs = self.runs()
+        unchecked = {run for store in self.findings.values() for run in store.pending(runs)}
+        return sorted(unchecked | set(self.bronze.pending(runs)) - self.refused_runs())
 
     def refresh(self) -> None:
         self.load_bronze()
 
     def load_bronze(self) -> None:
-        runs = sorted(set(self.bronze.pending(self.runs())) - self.refused_runs())
+        runs = self.pending_runs()
         if not runs and self.bronze.exists():
             return
         with workspace() as keep:
             intake = self.intake(self.rows_of(runs), keep)
 
-            def record(zone: str) -> None:
-                # Findings are sparse: without a rebalance every task would write a tiny file.
-                self.findings(zone).write(intake.findings[zone].hint("rebalance", "fetched_at"), runs)
+            def store(zone: str) -> None:
+                if zone == BRONZE:
+                    self.store_bronze(intake.bronze, sorted(set(runs) - self.refused_runs()))
+                else:
+                    # Findings are sparse: without a rebalance every task would write a tiny file.
+                    self.findings[zone].write(intake.findings[zone].hint("rebalance", "fetched_at"), runs)
 
-            map_concurrently(self.lake.spark, record, intake.findings)
-            refused = self.refused_runs()
-            for run in refused.intersection(runs):
-                self.lake.notify(f"Refused the {self.name} run {run.label}; see {' and '.join(intake.findings)}")
-            self.store_bronze(intake.bronze, [run for run in runs if run not in refused])
+            # Only a fail-fast dataset has to wait for its findings before it writes bronze.
+            for zones in [self.finding_zones, [BRONZE]] if self.fail_fast else [[*self.finding_zones, BRONZE]]:
+                map_concurrently(self.lake.spark, store, zones)
+        for run in sorted(self.refused_runs().intersection(runs)):
+            self.lake.notify(f"Refused the {self.name} run {run.label}; see its {' and '.join(self.finding_zones)}")
 
 
 class SilverDataset(Dataset):
@@ -122,19 +134,27 @@ class SilverDataset(Dataset):
         self.publish_silver()
 
     def publish_silver(self) -> None:
-        """Overwrite silver, schema included, from the newest bronze snapshot that may be published."""
-        snapshot = next(filter(self.may_publish, reversed(self._unpublished())), None)
+        """Overwrite silver, schema included, from the newest bronze snapshot that may be published.
+
+        If late rows have spoilt the published run, this takes readers back to the last good one.
+        """
+        published, spoilt = self.silver.last_note(), {run.fetched_at for run in self.refused_runs()}
+        newest_first = (found for found in reversed(self.bronze.snapshots()) if found.run.fetched_at not in spoilt)
+        candidates = takewhile(lambda found: found.run.label != published, newest_first)
+        snapshot = next(filter(self.may_publish, candidates), None)
         if snapshot:
             rows = self.to_silver(self.bronze.read([snapshot])).drop("fetched_at")
             commit = self.silver.write(rows, "overwrite", note=snapshot.run.label)
             self.lake.notify(TableSummary.of(self.name, commit).message)
 
     def replay_silver(self) -> None:
-        """Give every unpublished snapshot a silver version of its own, oldest first, in one pass.
+        """Give every snapshot after the published one a silver version of its own, oldest first, in one pass.
 
         This suits datasets whose ``to_silver`` treats each row on its own.
         """
-        snapshots = list(filter(self.may_publish, self._unpublished()))
+        published = self.silver.last_note()
+        newer = (found for found in self.bronze.snapshots() if not published or found.run > Run.from_label(published))
+        snapshots = list(filter(self.may_publish, newer))
         if snapshots:
             labels = {snapshot.run.fetched_at: snapshot.run.label for snapshot in snapshots}
             rows = self.to_silver(self.bronze.read(snapshots))
@@ -144,7 +164,3 @@ class SilverDataset(Dataset):
     def read_silver(self) -> DataFrame:
         """The published table; no rows, but the right columns, while nothing could be published."""
         return self.silver.read() if self.silver.exists() else self.to_silver(self.bronze.read([])).drop("fetched_at")
-
-    def _unpublished(self) -> list[Snapshot]:
-        note = self.silver.last_note()
-        return [snapshot for snapshot in self.bronze.snapshots() if not note or snapshot.run > Run.from_label(note)]

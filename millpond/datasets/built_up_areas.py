@@ -26,6 +26,7 @@ _FEATURE_COLUMNS = (*NAME_PROPERTIES, *SIZE_PROPERTIES, "geometry")
 
 class BuiltUpAreas(Dataset):
     name = "built_up_areas"
+    finding_zones = (QUARANTINE, REJECTS)
 
     @cached_property
     def bronze(self) -> BatchSet:

@@ -41,18 +41,32 @@ SILVER_NAMES = {
 
 class CarbonIntensity(SilverDataset):
     name = CARBON_INTENSITY.name
+    fail_fast = True
 
     @cached_property
     def polls(self) -> DataFrame:
-        """One row per poll, with its day as ``fetched_at``."""
-        polls = self.landed().groupBy("poll_id").agg(F.max("fetched_at").alias("polled_at"), F.count("*").alias("responses"))
+        """One row per poll, with its day as ``fetched_at`` and all ``days`` on which it has responses."""
+        per_poll = self.landed().groupBy("poll_id")
+        polls = per_poll.agg(
+            F.max("fetched_at").alias("polled_at"),
+            F.count("*").alias("responses"),
+            F.collect_set(day_start("fetched_at")).alias("days"),
+        )
         return materialize(polls.withColumn("fetched_at", day_start("polled_at")))
 
     def landed(self) -> DataFrame:
         return self.landing.responses(CARBON_INTENSITY)
 
     def runs(self) -> list[Run]:
-        return list_runs(self.polls, weight="responses")
+        """A late response can move its poll to the next day. Counting the poll for both days reloads both."""
+        return list_runs(self.polls.select(F.explode("days").alias("fetched_at"), "responses"), weight="responses")
+
+    def refused_runs(self) -> set[Run]:
+        """Single polls are refused, in ``intake``, and never whole days."""
+        return set()
+
+    def is_newest_run_refused(self) -> bool:
+        return _newest_poll(self.polls).first() != _newest_poll(self.read_silver()).first()
 
     def rows_of(self, runs: Sequence[Run]) -> DataFrame:
         responses = spread(self.landed(), "fetched_at", "response_id").drop("fetched_at")
@@ -85,8 +99,11 @@ class CarbonIntensity(SilverDataset):
         return not snapshot.is_empty
 
     def to_silver(self, bronze: DataFrame) -> DataFrame:
-        current = bronze.agg(F.max_by("poll_id", F.struct("polled_at", "poll_id"))).scalar()
-        return bronze.where(F.col("poll_id") == current).withColumnsRenamed(SILVER_NAMES)
+        return bronze.where(F.col("poll_id") == _newest_poll(bronze).scalar()).withColumnsRenamed(SILVER_NAMES)
+
+
+def _newest_poll(rows: DataFrame) -> DataFrame:
+    return rows.agg(F.max_by("poll_id", F.struct("polled_at", "poll_id")))
 
 
 def with_reading(responses: DataFrame) -> DataFrame:

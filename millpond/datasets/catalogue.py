@@ -22,7 +22,7 @@ class Catalogue(FeedDataset):
     feed = CATALOGUE
 
     def to_bronze(self, records: DataFrame) -> DataFrame:
-        """All text, with '' for what is missing. A dataset without resources keeps one row with null resource columns."""
+        """All text, with '' for what is missing. A dataset without resources keeps one row, with nulls for them."""
         ids = ["fetched_at", *RECORD_ID]
         datasets = records.select(*ids, js.unpack("record", *_DATASET_TEXTS, *_LISTS, "shares", "resources")).select(
             *ids,

@@ -40,6 +40,7 @@ class NationalChargePoints(FeedDataset):
     """One flat row per device. A device that cannot be flattened is set aside with its raw record."""
 
     feed = NATIONAL_CHARGE_POINTS
+    finding_zones = (*FeedDataset.finding_zones, REJECTS)
 
     def to_bronze(self, records: DataFrame) -> DataFrame:
         return open_devices(records)

@@ -87,6 +87,7 @@ class GasFlows(SilverDataset):
 
     name = "gas_flows"
     fail_fast = True
+    finding_zones = (VIOLATIONS,)
 
     def landed(self) -> DataFrame:
         return self.landing.table("gas_flows")
@@ -101,12 +102,13 @@ class GasFlows(SilverDataset):
         wrong_kinds = kinds.where(~F.col("found_kind").isin(*ALLOWED_KINDS)).selectExpr(
             "fetched_at", "line_id", "'value' AS loc", "'type' AS code", "found_kind", "value_json AS found"
         )
-        unanswered = landed.select("fetched_at").distinct().join(kinds.select("fetched_at").distinct(), "fetched_at", "anti")
+        unanswered = landed.select("fetched_at").distinct().subtract(kinds.select("fetched_at").distinct())
         nothing_requested = unanswered.selectExpr("fetched_at", "'requested rows' AS loc", "'missing' AS code")
         return Intake(rows, {VIOLATIONS: stack([wrong_kinds, nothing_requested])})
 
     def to_silver(self, bronze: DataFrame) -> DataFrame:
-        return repair_null_columns(bronze.withColumn("value_json", value_text()).withColumnRenamed("value_json", "value"))
+        unquoted = bronze.withColumn("value_json", value_text()).withColumnRenamed("value_json", "value")
+        return repair_null_columns(unquoted)
 
 
 def gas_flows_job(spark: SparkSession, landing_dir: str, lake_root: str | None = None) -> DataFrame:

@@ -19,11 +19,12 @@ from millpond.validation.shapes import INTEGER, NUMBER, STRING, Object, Shape
 
 
 def response_findings(checked: DataFrame, *ids: str) -> dict[str, DataFrame]:
-    return {VIOLATIONS: violation_rows(checked, "fetched_at", "response_id", *ids), QUARANTINE: unreadable_rows(checked)}
+    violations = violation_rows(checked, "fetched_at", "response_id", *ids)
+    return {VIOLATIONS: violations, QUARANTINE: unreadable_rows(checked)}
 
 
 def without_readable_bodies(responses: DataFrame) -> DataFrame:
-    """Only the quarantine needs a body once the records are out of it, so the others need not be cached."""
+    """Only the quarantine needs a body once the records are out of it, so the others need not be kept."""
     return responses.withColumn("body", F.when(F.isnull("records"), F.col("body")))
 
 
@@ -58,9 +59,11 @@ class FlatFeedDataset(FeedDataset):
 
     def to_bronze(self, records: DataFrame) -> DataFrame:
         as_json = [field.key for field in self.feed.record.fields if field.shape != STRING]
-        cells = F.transform_values(
-            js.members("record"), lambda key, value: F.when(key.isin(as_json), js.to_json(value)).otherwise(js.text(value))
-        )
+
+        def as_cell(key: Column, value: Column) -> Column:
+            return F.when(key.isin(as_json), js.to_json(value)).otherwise(js.text(value))
+
+        cells = F.transform_values(js.members("record"), as_cell)
         rows = records.select("fetched_at", *RECORD_ID, cells.alias("cells"))
         return widen(rows, self.feed.record.keys, keep_others=True)
 

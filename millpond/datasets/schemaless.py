@@ -27,6 +27,7 @@ def as_cells(records: DataFrame) -> DataFrame:
 
 class SchemalessFeed(Dataset):
     feed: Feed
+    finding_zones = (QUARANTINE,)
 
     @property
     def name(self) -> str:

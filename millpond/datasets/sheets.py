@@ -57,6 +57,7 @@ class NamedSheet(Dataset):
     """A sheet without a declared layout. Each row is stored as one struct, ``items``, with a field per header."""
 
     sheet_name: str
+    finding_zones = (QUARANTINE,)
 
     def landed(self) -> DataFrame:
         return self.landing.files(self.name)
@@ -95,4 +96,5 @@ def renewable_planning_bronze(spark: SparkSession, landing_dir: str, lake_root:
 def heat_networks_bronze(spark: SparkSession, landing_dir: str, lake_root: str | None = None) -> DataFrame:
     """Land the heat network workbooks and return the schemes of all snapshots under plain column names."""
     schemes = HeatNetworks.run(spark, landing_dir, lake_root).read_unwrapped()
-    return schemes.select(*ROW_ID, *[cell(schemes, header).alias(name) for header, name in HEAT_NETWORK_COLUMNS.items()])
+    columns = [cell(schemes, header).alias(name) for header, name in HEAT_NETWORK_COLUMNS.items()]
+    return schemes.select(*ROW_ID, *columns)

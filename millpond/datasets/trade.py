@@ -50,6 +50,10 @@ class TradeBarriers(SilverDataset):
             return False
         return True
 
+    def is_newest_run_refused(self) -> bool:
+        """A run can also be stopped on its way from bronze to silver."""
+        return any(run.label != self.silver.last_note() for run in self.runs()[-1:])
+
     def to_silver(self, bronze: DataFrame) -> DataFrame:
         return flatten_barriers(explode_records(bronze, TRADE_BARRIERS))
 
@@ -115,8 +119,9 @@ def flatten_barriers(records: DataFrame) -> DataFrame:
     plain = ("id", "title", "summary", "location", "status_date")
     bloc_causes = ("caused_by_trading_bloc", "trading_bloc")
     bloc = {f"trading_bloc_{key}": key for key in ("code", "name", "short_name")}
+    keys = (*plain, *bloc_causes, *TIME_FIELDS, "is_resolved", "sectors", "country")
     barriers = (
-        records.select(*RECORD_ID, js.unpack("record", *plain, *bloc_causes, *TIME_FIELDS, "is_resolved", "sectors", "country"))
+        records.select(*RECORD_ID, js.unpack("record", *keys))
         .select("*", js.unpack("country", "name", bloc="trading_bloc"))
         .select("*", js.unpack("bloc", "overseas_regions", **bloc))
     )
@@ -124,7 +129,7 @@ def flatten_barriers(records: DataFrame) -> DataFrame:
     flat = barriers.select(
         *RECORD_ID,
         js.text_columns(*plain),
-        is_resolved("is_resolved").alias("is_resolved"),
+        (is_resolved("is_resolved") | js.number("is_resolved").eqNullSafe(1)).alias("is_resolved"),
         js.text_columns(*bloc_causes, "name"),
         texts_under("name", "sectors").alias("sectors"),
         js.text_columns(*bloc),

@@ -11,8 +11,12 @@ def last_wins_map(entries: ColumnOrName) -> Column:
 
     def build(entries: Column) -> Column:
         keys, count = entries["key"], F.size(entries)
-        last_ones = F.filter(entries, lambda entry, place: F.array_position(F.reverse(keys), entry["key"]) == count - place)
-        return F.map_from_entries(F.when(F.size(F.array_distinct(keys)) < count, last_ones).otherwise(entries))
+
+        def is_last(entry: Column, place: Column) -> Column:
+            return F.array_position(F.reverse(keys), entry["key"]) == count - place
+
+        has_repeats = F.size(F.array_distinct(keys)) < count
+        return F.map_from_entries(F.when(has_repeats, F.filter(entries, is_last)).otherwise(entries))
 
     return let(entries, build)
 

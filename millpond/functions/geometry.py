@@ -22,7 +22,7 @@ _POINT_FORMAT = "%.16f %.16f"
 
 _WKT = pa.struct([("wkt", pa.string()), ("point_count", pa.int32())])
 _COORDINATES = pa.list_(pa.float64())
-_RINGS = pa.list_(pa.struct([("polygon", pa.int32()), ("ring", pa.int32()), ("xs", _COORDINATES), ("ys", _COORDINATES)]))
+_RING = pa.struct([("polygon", pa.int32()), ("ring", pa.int32()), ("xs", _COORDINATES), ("ys", _COORDINATES)])
 
 Ring = tuple[float, ...]
 
@@ -37,7 +37,7 @@ def wkb_to_wkt(wkb: ColumnOrName) -> Column:
 
 def wkb_rings(wkb: ColumnOrName) -> Column:
     """An array with the ``xs`` and ``ys`` of each ring. Ring 0 is its polygon's outline; the others are holes."""
-    return _decoded(wkb, _as_rings, _RINGS)
+    return _decoded(wkb, _as_rings, pa.list_(_RING))
 
 
 def haversine_km(lat_a: ColumnOrName, lon_a: ColumnOrName, lat_b: ColumnOrName, lon_b: ColumnOrName) -> Column:

@@ -20,9 +20,10 @@ from millpond.storage.scratch import materialize
 
 
 def mix_readings(responses: DataFrame) -> DataFrame:
-    """The readings that have a start and a fuel mix: the ``shares`` of the usual fuels, and the ``actual`` intensity."""
+    """The readings with a start and a fuel mix: the ``shares`` of the usual fuels and the ``actual`` intensity."""
     readings = with_reading(with_records(responses, CARBON_INTENSITY, spelling=False))
-    shares = let(fuel_shares(), lambda mix: F.transform(F.lit(list(USUAL_FUELS)), lambda fuel: F.coalesce(mix[fuel], F.lit(0.0))))
+    fuels = F.lit(list(USUAL_FUELS))
+    shares = let(fuel_shares(), lambda mix: F.transform(fuels, lambda fuel: F.coalesce(mix[fuel], F.lit(0.0))))
     return (
         readings.where(js.is_list("generationmix") & ~js.is_empty("generationmix"))
         .select("response_id", "forecast", "generationmix", js.text_columns("from"))
@@ -45,5 +46,5 @@ def carbon_intensity_model(
     later = readings.where(F.col("start") >= split_at).select("response_id", "actual", predicted.alias("predicted"))
 
     error = later.selectExpr("count(actual) AS actuals", "sqrt(avg(pow(predicted - actual, 2))) AS rmse").first()
-    Lake(spark, lake_root).notify(f"Carbon model: root mean squared error {error.rmse} on {error.actuals} later readings")
+    Lake(spark, lake_root).notify(f"Carbon model: root mean squared error {error.rmse} on {error.actuals} readings")
     return later

@@ -31,7 +31,10 @@ def incident_durations(faults: DataFrame) -> DataFrame:
         F.max(F.struct(*order, "restoreddatetime")).alias("last"),
     )
     timed = ends.select(
-        INCIDENT, "first.*", iso_time("first.creationdatetime").alias("start"), iso_time("last.restoreddatetime").alias("end")
+        INCIDENT,
+        "first.*",
+        iso_time("first.creationdatetime").alias("start"),
+        iso_time("last.restoreddatetime").alias("end"),
     )
     minutes = (F.unix_micros("end") - F.unix_micros("start")) / 60_000_000
     return timed.where(F.isnotnull("start")).select(
@@ -46,14 +49,15 @@ def incident_durations(faults: DataFrame) -> DataFrame:
 def _inputs(training: DataFrame) -> Column:
     counts = training.select(F.explode("traits").alias("trait")).groupBy("trait").count()
     common = [row.trait for row in counts.orderBy(F.desc("count"), "trait").limit(MAX_TRAITS).collect()]
-    traits = F.transform(F.lit(common).cast("array<string>"), lambda trait: F.array_contains("traits", trait).cast("double"))
+    known = F.lit(common).cast("array<string>")
+    traits = F.transform(known, lambda trait: F.array_contains("traits", trait).cast("double"))
     return F.concat(traits, F.array(F.log1p(F.greatest("customers", F.lit(0)))))
 
 
 def fault_duration_model(
     spark: SparkSession, landing_dir: str, lake_root: str | None = None, split_at: datetime = utc(2024, 10, 24)
 ) -> DataFrame:
-    """Learn durations from the incidents that start before ``split_at``, predict the later ones, and report the error."""
+    """Learn from the incidents that start before ``split_at``, predict the later ones, and report the error."""
     incidents = materialize(incident_durations(LandingZone(spark, landing_dir).table("fault_rows")))
     training = incidents.where((F.col("start") < split_at) & F.isnotnull("actual_minutes"))
     inputs = _inputs(training)
@@ -62,8 +66,8 @@ def fault_duration_model(
     predicted = F.lit(None).cast("double")
     if model:
         predicted = F.expm1(F.least(F.greatest(model.predict(inputs), F.lit(0.0)), F.lit(_MAX_LOG_MINUTES)))
-    later = incidents.where(F.col("start") >= split_at).select(INCIDENT, "actual_minutes", predicted.alias("predicted_minutes"))
+    later = incidents.where(F.col("start") >= split_at).withColumn("predicted_minutes", predicted)
 
-    error = later.selectExpr("count(actual_minutes) AS actuals", "avg(abs(predicted_minutes - actual_minutes)) AS mae").first()
-    Lake(spark, lake_root).notify(f"Fault model: mean absolute error {error.mae} minutes on {error.actuals} later incidents")
-    return later
+    actuals, error = later.selectExpr("count(actual_minutes)", "avg(abs(predicted_minutes - actual_minutes))").first()
+    Lake(spark, lake_root).notify(f"Fault model: mean absolute error {error} minutes on {actuals} incidents")
+    return later.select(INCIDENT, "actual_minutes", "predicted_minutes")

@@ -16,14 +16,17 @@ from millpond.functions.columns import quoted, sql_string
 from millpond.operators.frames import stack
 
 # A table gets at most this many discovered columns. Further keys lose nothing: they stay in one map column.
-MAX_COLUMNS = 2_000
+MAX_COLUMNS = 999
 OTHER_CELLS = "other_fields"
 
 _KEY = "source_key"
 
 
 def keys_by_group(frame: DataFrame, group: Column, cells: str = "cells", limit: int = MAX_COLUMNS) -> dict:
-    """The keys found in each group, sorted. At most ``limit + 1`` each, so that an overflow shows."""
+    """The keys found in each group, sorted. At most ``limit + 1`` each, so that an overflow shows.
+
+    Spark applies a limit of up to 1,000 in every task, so even a source that uses ids as keys is never gathered in one.
+    """
     found = frame.select(group.alias("group"), F.explode(F.map_keys(cells)).alias("key")).distinct()
     place = F.row_number().over(Window.partitionBy("group").orderBy("key"))
     first = found.withColumn("place", place).where(F.col("place") <= limit + 1)

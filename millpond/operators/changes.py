@@ -51,7 +51,8 @@ def extend_history(open_rows: DataFrame | None, rows: DataFrame, key: str) -> Da
 
     in_order = Window.partitionBy(key).orderBy("valid_from")
     state = F.struct(*state_columns)
-    continues = (F.lag("next_run").over(in_order) == F.col("fetched_at")) & F.lag(state).over(in_order).eqNullSafe(state)
+    follows_on = F.lag("next_run").over(in_order) == F.col("fetched_at")
+    continues = follows_on & F.lag(state).over(in_order).eqNullSafe(state)
     stretch_start = F.max(F.when(continues, None).otherwise(F.col("valid_from"))).over(in_order)
     return (
         seen.join(runs, F.col("fetched_at").eqNullSafe(F.col("run")))

@@ -40,7 +40,8 @@ def spread(scan: DataFrame, *keep_together: str) -> DataFrame:
     """Give every core a share of a scan of a few small files; larger scans are left as they are.
 
     Documents compress so well that a single row group, which no scan can split, may hold minutes of parsing. With
-    ``keep_together`` the rows are cut into ranges of those columns, so that a write partitioned by them makes few files.
+    ``keep_together`` the rows are cut into ranges of those columns, so that a write partitioned by them makes
+    few files.
     """
     spark, files = scan.sparkSession, scan.inputFiles()
     cores = spark.sparkContext.defaultParallelism

@@ -52,9 +52,9 @@ def distinct_estimates(frame: DataFrame) -> DataFrame:
             hll_sketch_estimate(hll_sketch_agg({quoted(name)}, {_SKETCH_BUCKETS_LOG2})) AS approx_distinct)"""
 
     # Hashing first lets the sketch take any type, and makes it count '', which it would otherwise skip.
-    hashed = frame.selectExpr(*[f"nvl2({name}, xxhash64({name}), NULL) AS {name}" for name in map(quoted, frame.columns)])
+    hashes = [f"nvl2({name}, xxhash64({name}), NULL) AS {name}" for name in map(quoted, frame.columns)]
     columns = ", ".join(map(describe, frame.columns))
-    return hashed.agg(F.expr(f"array({columns})").alias("columns")).select(F.inline("columns"))
+    return frame.selectExpr(*hashes).agg(F.expr(f"array({columns})").alias("columns")).select(F.inline("columns"))
 
 
 def frequent_values(frame: DataFrame, share: float = 0.02, error: float = 0.005) -> DataFrame:

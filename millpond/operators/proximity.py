@@ -84,7 +84,7 @@ def _measure(visits: DataFrame, sites: DataFrame, radius_km: float) -> DataFrame
 
 
 def _visit_parts(visits: DataFrame, sites: DataFrame, radius_km: float) -> DataFrame:
-    """For each visit to a divided cell, its parts in reach: the ``sites`` to count now, and whether it is ``opened``."""
+    """Each part in reach of a visit to a divided cell: the ``sites`` to count now, and whether it is ``opened``."""
     bounds = [F.expr(f"{bound}({axis}) AS {bound}_{axis}") for axis in _AXES for bound in ("min", "max")]
     boxes = sites.groupBy("parent", "cell").agg(F.sum("sites").alias("sites"), *bounds)
 

@@ -117,14 +117,9 @@ def fixed_size_batches(spark: SparkSession, landing_dir: str, lake_root: str | N
     # Rows that landed twice share a line_id. Their place in storage tells them apart, the same way in every task.
     order = [F.col("line_id"), F.col("_metadata.row_index"), F.col("_metadata.file_path")]
     batches.write_batches(flows.withColumn("exported_at", exported_at), exports, order)
-    return (
-        batches.read(batches.snapshots()[-1:])
-        .groupBy("batch_number")
-        .agg(
-            F.count("*").alias("row_count"),
-            F.min("line_id").alias("first_line_id"),
-            F.max("line_id").alias("last_line_id"),
-        )
+    stored = batches.read_batches(exports) if exports else batches.read([])
+    return stored.groupBy("batch_number").agg(
+        F.count("*").alias("row_count"), F.min("line_id").alias("first_line_id"), F.max("line_id").alias("last_line_id")
     )
 
 

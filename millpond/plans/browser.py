@@ -9,8 +9,9 @@ from millpond.operators.ddl import create_table_statement
 from millpond.operators.frames import stack_as
 from millpond.operators.profile import PREVIEW_ROWS, column_profile, missing_values
 from millpond.plans.publishing import publish_weekly
+from millpond.session import map_concurrently
 from millpond.sources.landing import LandingZone
-from millpond.storage.lake import MIRROR, SILVER, Lake
+from millpond.storage.lake import MIRROR, REPORTS, SILVER, Lake
 from millpond.storage.summary import TableSummary
 from millpond.storage.tables import Commit, VersionedTable
 
@@ -61,14 +62,19 @@ def browse(lake: Lake, name: str, version: int | None = None, zone: str = SILVER
 def table_browser_report(
     spark: SparkSession, landing_dir: str, lake_root: str | None = None, name: str = "fault_rows"
 ) -> DataFrame:
-    """Publish a landed table week by week, and profile the columns of every version, newest first."""
+    """Publish a landed table week by week, and profile the columns of every version, newest first.
+
+    The latest version's preview and the history are stored as report tables.
+    """
     lake = Lake(spark, lake_root)
     publish_weekly(LandingZone(spark, landing_dir), lake, name)
     versions = lake.table(name, MIRROR).versions() if name in lake.table_names(MIRROR) else []
+    views = [browse(lake, name, version, MIRROR) for version in versions]
+    if views:
+        pages = {f"{name}.preview": views[0].preview(), f"{name}.history": views[0].history()}
+        map_concurrently(spark, lambda page: lake.table(page, REPORTS).write(pages[page]), pages)
     profiles = [
-        browse(lake, name, version, MIRROR)
-        .columns()
-        .withColumns({"version": F.lit(version), "is_latest": F.lit(version == versions[0])})
-        for version in versions
+        view.columns().withColumns({"version": F.lit(view.commit.version), "is_latest": F.lit(view is views[0])})
+        for view in views
     ]
     return stack_as(spark, profiles, _REPORT_SCHEMA)

@@ -55,8 +55,8 @@ def lake_backfill_resume(spark: SparkSession, landing_dir: str, stop_at: datetim
     backfill(landing, lake, before=stop_at, note="1")
     later = [(run, name) for name in runs for run in runs[name] if run.fetched_at >= stop_at]
     if later:
-        run, name = min(later)
-        record_store(lake, name).stage(record_rows(landing, name, [run]), [run], note="1")
+        next_run, name = min(later)
+        record_store(lake, name).stage(record_rows(landing, name, [next_run]), [next_run], note="1")
 
     backfill(landing, lake, note="2")
     if backfill(landing, lake, note="3"):
@@ -69,7 +69,8 @@ def lake_backfill_resume(spark: SparkSession, landing_dir: str, stop_at: datetim
         "source_name string, fetched_at timestamp, attempt int",
     )
     stored = [store.read().select(F.lit(name).alias("source_name"), "fetched_at") for name, store in stores.items()]
-    counts = stack_as(spark, stored, "source_name string, fetched_at timestamp").groupBy("source_name", "fetched_at").count()
-    return finished.join(counts, ["source_name", "fetched_at"], "left").select(
+    run = ["source_name", "fetched_at"]
+    counts = stack_as(spark, stored, "source_name string, fetched_at timestamp").groupBy(*run).count()
+    return finished.join(counts, run, "left").select(
         *finished.columns, snapshot_name("source_name"), F.coalesce("count", F.lit(0)).alias("row_count")
     )

@@ -95,7 +95,8 @@ def _store(decoded: DataFrame, source: Source, runs: list[Run], rules: Rules, la
     name, refused = store_name(source.source_name), []
     if rules.shape:
         # Rows of JSON files keep their kinds in ``record``. Cells of sheets and CSV files are checked as strings.
-        rows = decoded.where(F.isnotnull("row_no")).withColumn("record", F.coalesce("record", js.parse(F.to_json("cells"))))
+        record = F.coalesce("record", js.parse(F.to_json("cells")))
+        rows = decoded.where(F.isnotnull("row_no")).withColumn("record", record)
         checked = rows.withColumn("violations", checks.violations(rules.shape, "record"))
         violations = lake.snapshots(name, VIOLATIONS)
         violations.write(violation_rows(checked, "fetched_at", "file_id", "row_no"), runs)

@@ -20,7 +20,7 @@ from millpond.operators.frames import frame_of, stack
 from millpond.operators.runs import Run
 from millpond.session import map_concurrently
 from millpond.sources.landing import LandingZone
-from millpond.storage.lake import QUARANTINE, REJECTS, VIOLATIONS, Lake
+from millpond.storage.lake import BRONZE, QUARANTINE, REJECTS, VIOLATIONS, Lake
 
 
 @dataclass(frozen=True)
@@ -83,24 +83,19 @@ def run_accounts(dataset: SilverDataset) -> DataFrame:
         """source_name string, fetched_at timestamp, responses bigint,
            silver_version bigint, silver_rows bigint, is_current boolean""",
     )
-    stores = {
-        "unreadable": dataset.findings(QUARANTINE),
-        "violations": dataset.findings(VIOLATIONS),
-        "rejected": dataset.findings(REJECTS),
-        "bronze_rows": dataset.bronze,
-    }
-    stored = stack(
-        store.read().select("fetched_at", F.lit(name).alias("store")) for name, store in stores.items() if store.exists()
-    )
-    counts = stored.groupBy("fetched_at").agg(*[F.count_if(F.col("store") == name).alias(name) for name in stores])
-    return runs.join(counts, "fetched_at", "left").fillna(0, list(stores))
+    stores = {BRONZE: dataset.bronze} | dataset.findings
+    stored = stack(store.read().select("fetched_at", F.lit(zone).alias("zone")) for zone, store in stores.items())
+    names = {QUARANTINE: "unreadable", VIOLATIONS: "violations", REJECTS: "rejected", BRONZE: "bronze_rows"}
+    counts = stored.groupBy("fetched_at").agg(*[F.count_if(F.col("zone") == zone).alias(names[zone]) for zone in names])
+    return runs.join(counts, "fetched_at", "left").fillna(0, list(names.values()))
 
 
 def environment_daily_run(spark: SparkSession, landing_dir: str, lake_root: str | None = None) -> DataFrame:
     """Run the daily environment job and report, per source and day, what arrived and how much of it is in silver."""
     datasets = run_job("environment_daily", LandingZone(spark, landing_dir), Lake(spark, lake_root))
     runs = stack(map(run_accounts, datasets)).withColumn("silver_rows", F.expr("IF(is_current, silver_rows, 0)"))
-    totals = [F.sum(name).alias(name) for name in ("responses", "unreadable", "violations", "bronze_rows", "silver_rows")]
+    counts = ("responses", "unreadable", "violations", "bronze_rows", "silver_rows")
+    totals = [F.sum(name).alias(name) for name in counts]
     return runs.groupBy("source_name", utc_date("fetched_at").alias("run_date")).agg(*totals)
 
 
@@ -123,11 +118,12 @@ def energy_daily_run(spark: SparkSession, landing_dir: str, lake_root: str | Non
     carbon, gas = run_job("energy_daily", LandingZone(spark, landing_dir), Lake(spark, lake_root))
 
     def rows_per_run(dataset: Dataset, landed: DataFrame, *run: str) -> DataFrame:
-        marked = [landed.select(*run, F.lit(0).alias("stored")), dataset.bronze.read().select(*run, F.lit(1).alias("stored"))]
+        marked = [landed.selectExpr(*run, "0 AS stored"), dataset.bronze.read().selectExpr(*run, "1 AS stored")]
         counted = stack(marked).groupBy(*run).agg(F.sum("stored").alias("stored"))
         return counted.select(F.lit(dataset.name).alias("source_name"), "fetched_at", "stored")
 
-    runs = stack([rows_per_run(carbon, carbon.polls, "fetched_at", "poll_id"), rows_per_run(gas, gas.landed(), "fetched_at")])
+    polls = rows_per_run(carbon, carbon.polls, "fetched_at", "poll_id")
+    runs = stack([polls, rows_per_run(gas, gas.landed(), "fetched_at")])
     # A run of either source can only pass with at least one row.
     return runs.groupBy("source_name", utc_date("fetched_at").alias("run_date")).agg(
         F.count("*").alias("runs"),

@@ -66,7 +66,8 @@ def device_states(responses: DataFrame) -> DataFrame:
     """The state of each device in each run of the charge register, from its last record in that run."""
     ids = ["fetched_at", *RECORD_ID]
     devices = explode_records(responses, NATIONAL_CHARGE_POINTS).select(
-        *ids, js.unpack("record", "DeviceController", "Connector", device_id="ChargeDeviceId", status="ChargeDeviceStatus")
+        *ids,
+        js.unpack("record", "DeviceController", "Connector", device_id="ChargeDeviceId", status="ChargeDeviceStatus"),
     )
     states = devices.select(
         *ids,

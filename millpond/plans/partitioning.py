@@ -47,5 +47,11 @@ def single_partition_read(
     stored = Lake(spark, lake_root).partitions("fault_rows.partitions")
     stored.write(faults.withColumn("batch_id", run_number(day, days)))
     return stored.read(batch_id).select(
-        "row_id", "batch_id", "fetched_at", "incidentreference", "powercuttype", "nocustomeraffected", "postcodesaffected"
+        "row_id",
+        "batch_id",
+        "fetched_at",
+        "incidentreference",
+        "powercuttype",
+        "nocustomeraffected",
+        "postcodesaffected",
     )

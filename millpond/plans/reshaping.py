@@ -35,9 +35,10 @@ def null_column_repair(spark: SparkSession, landing_dir: str, lake_root: str | N
     table = Lake(spark, lake_root).table("gas_flows_repaired")
     table.write(fill_null_columns(flows, GAS_FIELDS, before, within=["fetched_at"]))
 
-    after = filled_counts(table.read(), GAS_FIELDS, within=["fetched_at"]).toDF("fetched_at", "stored_rows", "stored_filled")
+    after = filled_counts(table.read(), GAS_FIELDS, within=["fetched_at"])
+    runs = before.join(after.toDF("fetched_at", "stored_rows", "stored_filled"), "fetched_at")
     per_column = F.inline(F.arrays_zip(F.lit(GAS_FIELDS), "filled", "stored_filled")).alias("column_name", "had", "has")
-    return before.join(after, "fetched_at").select("*", per_column).selectExpr(
+    return runs.select("*", per_column).selectExpr(
         "fetched_at",
         "column_name",
         "row_count",

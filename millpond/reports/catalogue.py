@@ -50,12 +50,13 @@ def catalogue_snapshot_diff(spark: SparkSession, landing_dir: str) -> DataFrame:
 def catalogue_duplicate_resources(spark: SparkSession, landing_dir: str) -> DataFrame:
     """The files that the current catalogue publishes more than once, and the bytes that their copies take."""
     resources = _resources(LandingZone(spark, landing_dir), "check_hash", "check_size", newest_only=True)
-    hashed = resources.where("dataset_id IS NOT NULL AND check_hash != ''").withColumn("size", whole_number("check_size"))
+    hashed = resources.where("dataset_id IS NOT NULL AND check_hash != ''")
+    size = whole_number("check_size")
     files = hashed.groupBy("check_hash").agg(
         F.count("*").alias("copies"),
         F.count_distinct("dataset_id").alias("datasets"),
         F.min("dataset_id").alias("first_dataset_id"),
-        F.coalesce(F.sum("size") - F.max("size"), F.lit(0)).alias("redundant_bytes"),
+        F.coalesce(F.sum(size) - F.max(size), F.lit(0)).alias("redundant_bytes"),
     )
     return files.where(F.col("copies") > 1)
 

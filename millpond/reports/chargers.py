@@ -69,7 +69,9 @@ def charge_opening_hours(spark: SparkSession, landing_dir: str) -> DataFrame:
         .select("*", js.unpack("Hours", opens="From", closes="To"))
         .withColumn("applies_to", F.expr("IF(schedule = 'regular', Days, Date)"))
     )
-    return entries.select(*RECORD_ID, "schedule", "entry_pos", "device_id", js.text_columns("applies_to", "opens", "closes"))
+    return entries.select(
+        *RECORD_ID, "schedule", "entry_pos", "device_id", js.text_columns("applies_to", "opens", "closes")
+    )
 
 
 def charger_capacity_by_town(spark: SparkSession, landing_dir: str) -> DataFrame:
@@ -105,11 +107,15 @@ def charger_register_reconciliation(spark: SparkSession, landing_dir: str) -> Da
 
     def side(name: str, feed: Feed, **keys: str) -> DataFrame:
         records = read_records(landing, feed, newest_only=True).select(*RECORD_ID, js.unpack("record", **keys))
-        named = records.select(*RECORD_ID, computed(device_ref=canonical(js.text("device_ref")), status=js.text("status")))
+        named = records.select(
+            *RECORD_ID, computed(device_ref=canonical(js.text("device_ref")), status=js.text("status"))
+        )
         return (
             named.where(F.col("device_ref") != "")
             .groupBy("device_ref")
-            .agg(F.count("*").alias(f"{name}_records"), F.max_by("status", F.struct(*RECORD_ID)).alias(f"{name}_status"))
+            .agg(
+                F.count("*").alias(f"{name}_records"), F.max_by("status", F.struct(*RECORD_ID)).alias(f"{name}_status")
+            )
         )
 
     national = side("national", NATIONAL_CHARGE_POINTS, device_ref="ChargeDeviceRef", status="ChargeDeviceStatus")
@@ -123,15 +129,16 @@ def charger_register_reconciliation(spark: SparkSession, landing_dir: str) -> Da
     return (
         national.join(city, "device_ref", "full")
         .fillna(0)
-        .select("device_ref", outcome.alias("outcome"), "national_records", "city_records", "national_status", "city_status")
+        .withColumn("outcome", outcome)
+        .select("device_ref", "outcome", "national_records", "city_records", "national_status", "city_status")
     )
 
 
 def chargers_in_built_up_areas(spark: SparkSession, landing_dir: str) -> DataFrame:
     """The built-up areas that contain each device of the current register."""
     landing = LandingZone(spark, landing_dir)
-    areas = landing.table("area_features")
-    placed = points_in_polygons(_current_positions(landing), areas.select("feature_id", "gsscode", "geom"), "feature_id", "geom")
+    areas = landing.table("area_features").select("feature_id", "gsscode", "geom")
+    placed = points_in_polygons(_current_positions(landing), areas, "feature_id", "geom")
     return placed.select(*RECORD_ID, "feature_id", "device_id", "gsscode")
 
 

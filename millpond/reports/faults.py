@@ -21,13 +21,13 @@ def customers() -> Column:
 
 
 def _per_sector(rows: DataFrame, *kept: str) -> DataFrame:
-    """One row per piece of a row's postcode list. ``sector`` is null for an empty piece and for a row without a list."""
+    """One row per piece of a row's postcode list. ``sector`` is null for an empty piece or a missing list."""
     pieces = rows.select(INCIDENT, *kept, F.explode_outer(F.split("postcodesaffected", ";")).alias("sector"))
     return pieces.withColumn("sector", F.nullif(canonical("sector"), F.lit("")))
 
 
 def fault_postcode_impact(spark: SparkSession, landing_dir: str) -> DataFrame:
-    """Incidents per postcode sector, with each incident's peak of affected customers shared equally among its sectors."""
+    """Incidents per postcode sector, with each incident's peak of customers shared equally among its sectors."""
     rows = incident_rows(LandingZone(spark, landing_dir).table("fault_rows")).withColumns(
         {"peak": customers(), "is_planned": F.col("incidenttypename") == "Planned"}
     )

@@ -23,7 +23,9 @@ def table_preview(spark: SparkSession, landing_dir: str) -> DataFrame:
 def missing_values_profile(spark: SparkSession, landing_dir: str) -> DataFrame:
     """The columns of the flat landed tables that have missing values."""
     landing = LandingZone(spark, landing_dir)
-    return stack(missing_values(landing.table(name)).select(F.lit(name).alias("table_name"), "*") for name in FLAT_TABLES)
+    return stack(
+        missing_values(landing.table(name)).select(F.lit(name).alias("table_name"), "*") for name in FLAT_TABLES
+    )
 
 
 def profile_distinct_approx(spark: SparkSession, landing_dir: str) -> DataFrame:
@@ -41,11 +43,15 @@ def source_freshness(spark: SparkSession, landing_dir: str, as_of: datetime = ut
     landing = LandingZone(spark, landing_dir)
     own_tables = {feed.table: F.lit(feed.name) for feed in FEEDS.values()} | {"gas_flows": F.lit("gas_flows")}
     sources = own_tables | dict.fromkeys((SHARED_TABLE, "landed_files"), F.col("source_name"))
-    fetches = stack(landing.table(name).select(source.alias("source_name"), "fetched_at") for name, source in sources.items())
+    fetches = stack(
+        landing.table(name).select(source.alias("source_name"), "fetched_at") for name, source in sources.items()
+    )
     landed = (
         fetches.where(F.col("fetched_at") <= as_of)
         .groupBy("source_name")
-        .agg(F.max("fetched_at").alias("last_fetched_at"), F.count_distinct(utc_date("fetched_at")).alias("days_landed"))
+        .agg(
+            F.max("fetched_at").alias("last_fetched_at"), F.count_distinct(utc_date("fetched_at")).alias("days_landed")
+        )
     )
 
     age_in_days = (to_micros(as_of) - F.unix_micros("last_fetched_at")) / (SECONDS_PER_DAY * 1_000_000)

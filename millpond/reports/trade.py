@@ -28,5 +28,8 @@ def trade_barriers_by_sector(spark: SparkSession, landing_dir: str) -> DataFrame
         .withColumn("sector", F.explode_outer("sectors"))
         .fillna(NOT_AVAILABLE, ["country", "sector"])
         .groupBy("fetched_at", "country", "sector")
-        .agg(F.count_if(~F.col("is_resolved")).alias("open_barriers"), F.count_if("is_resolved").alias("resolved_barriers"))
+        .agg(
+            F.count_if(~F.col("is_resolved")).alias("open_barriers"),
+            F.count_if("is_resolved").alias("resolved_barriers"),
+        )
     )

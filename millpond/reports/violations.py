@@ -89,10 +89,9 @@ def carbon_strict_vs_lax(spark: SparkSession, landing_dir: str) -> DataFrame:
     """The carbon values that fail strict typing, and whether lax typing would let each one through."""
     checked = _checked(LandingZone(spark, landing_dir), CARBON_INTENSITY)
     found = checked.select("response_id", "poll_id", F.inline("violations"))
-    lax_ok = F.coalesce(
-        *[F.when(F.col("expected") == shape.label, accepts(shape, "value")) for shape in (NUMBER, INTEGER, BOOLEAN, TIME)],
-        F.lit(False),
-    )
+    convertible = (NUMBER, INTEGER, BOOLEAN, TIME)
+    verdicts = [F.when(F.col("expected") == shape.label, accepts(shape, "value")) for shape in convertible]
+    lax_ok = F.coalesce(*verdicts, F.lit(False))
     return found.select("response_id", "poll_id", "loc", "code", found_kind(), lax_ok.alias("lax_ok"))
 
 

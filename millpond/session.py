@@ -26,10 +26,15 @@ TUNING = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # The JVM does not compile longer methods, and stages over wide tables would run ten times slower with one.
     "spark.sql.codegen.hugeMethodLimit": "8000",
+    # A cell can be a whole document or file, and a batch of 4,096 of those does not fit in memory.
+    "spark.sql.parquet.columnarReaderBatchSize": "512",
     # Landed text compresses twentyfold, so even a file of a few megabytes is worth splitting.
     "spark.sql.files.openCostInBytes": "256k",
 }
 
+# Spark's defaults for these suit a cluster. On one machine, a task per core is enough.
+LOCAL_TASK_COUNTS = ("spark.sql.shuffle.partitions", "spark.sql.sources.parallelPartitionDiscovery.parallelism")
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session, or join the running one. Results do not depend on these settings, only speed does."""
@@ -37,11 +42,14 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.startswith("local")
+
+
 def tune(spark: SparkSession) -> None:
     """Apply ``TUNING`` to a session, except for settings that it has been given already."""
-    # Listing many folders takes one task per core instead of one per folder.
-    listing = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(spark.sparkContext.defaultParallelism)}
-    for name, value in (TUNING | listing).items():
+    per_core = dict.fromkeys(LOCAL_TASK_COUNTS, str(spark.sparkContext.defaultParallelism)) if is_local(spark) else {}
+    for name, value in (TUNING | per_core).items():
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)
 

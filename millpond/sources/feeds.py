@@ -262,19 +262,47 @@ FAULT_HEADERS = """
     SecondaryAlias DeadDeviceAlias
 """.split()
 
-# The fields of a gas transport record, as they are named in the landing zone.
-GAS_FIELDS = """
-    flow_id data_set indicator_name period_type period_from period_to operator_key tso_eic_code operator_label
-    point_key point_label tso_item_identifier direction_key unit item_remarks general_remarks value_json
-    last_update_date_time is_unlimited flow_status interruption_type restoration_information capacity_type
-    capacity_booking_status is_cam_relevant is_na original_period_from is_cmp_relevant booking_platform_key
-    booking_platform_label booking_platform_url interruption_calculation_remark point_type id_point_type is_archived
-""".split()
-
-
-def feed_named(name: str) -> Feed:
-    """A feed by name. Of an unknown one nothing is assumed but that its body is the list of records."""
-    return FEEDS.get(name, Feed(name))
+GAS_RESPONSES = Feed("gas_flows", table="gas_flows", record_key="operationalData")
+
+# The fields of a gas transport record: the column in the landing zone, and the publisher's key.
+GAS_KEYS = {
+    "flow_id": "id",
+    "data_set": "dataSet",
+    "indicator_name": "indicator",
+    "period_type": "periodType",
+    "period_from": "periodFrom",
+    "period_to": "periodTo",
+    "operator_key": "operatorKey",
+    "tso_eic_code": "tsoEicCode",
+    "operator_label": "operatorLabel",
+    "point_key": "pointKey",
+    "point_label": "pointLabel",
+    "tso_item_identifier": "tsoItemIdentifier",
+    "direction_key": "directionKey",
+    "unit": "unit",
+    "item_remarks": "itemRemarks",
+    "general_remarks": "generalRemarks",
+    "value_json": "value",
+    "last_update_date_time": "lastUpdateDateTime",
+    "is_unlimited": "isUnlimited",
+    "flow_status": "flowStatus",
+    "interruption_type": "interruptionType",
+    "restoration_information": "restorationInformation",
+    "capacity_type": "capacityType",
+    "capacity_booking_status": "capacityBookingStatus",
+    "is_cam_relevant": "isCamRelevant",
+    "is_na": "isNA",
+    "original_period_from": "originalPeriodFrom",
+    "is_cmp_relevant": "isCmpRelevant",
+    "booking_platform_key": "bookingPlatformKey",
+    "booking_platform_label": "bookingPlatformLabel",
+    "booking_platform_url": "bookingPlatformURL",
+    "interruption_calculation_remark": "interruptionCalculationRemark",
+    "point_type": "pointType",
+    "id_point_type": "idPointType",
+    "is_archived": "isArchived",
+}
+GAS_FIELDS = list(GAS_KEYS)
 
 
 def shared_feeds() -> list[Feed]:
@@ -283,6 +311,5 @@ def shared_feeds() -> list[Feed]:
 
 
 def shared_feed_named(name: str) -> Feed:
-    """The feed behind a ``source_name`` of the shared table."""
-    feed = feed_named(name)
-    return feed if feed.table == SHARED_TABLE else Feed(name)
+    """The feed behind a ``source_name`` of the shared table. The body of an unknown one is its list of records."""
+    return next((feed for feed in shared_feeds() if feed.name == name), Feed(name))

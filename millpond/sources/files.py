@@ -1,16 +1,15 @@
-"""Downloaded files: bringing them in from a folder, choosing a reader by suffix, and decoding them in tasks.
+"""Downloaded files: choosing a reader by suffix, and decoding them in tasks.
 
 Workbooks and archives cannot be split, so the unit of work is one file and Spark spreads the files over the cluster.
 """
 
 import sys
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from datetime import datetime
 from itertools import islice
 
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -26,28 +25,11 @@ TABULAR_SCHEMA = """
 _ROWS_PER_BATCH = 5_000
 
 
-def read_folder(spark: SparkSession, path: str, source_name: str, fetched_at: datetime) -> DataFrame:
-    """The files in a folder as one run of a source, with the columns of ``landed_files``."""
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
-    return files.select(
-        F.xxhash64("path").alias("file_id"),
-        F.lit(source_name).alias("source_name"),
-        F.lit(fetched_at).alias("fetched_at"),
-        F.substring_index("path", "/", -1).alias("file_name"),
-        "content",
-    )
-
-
 def content_text() -> Column:
     """A file's content as text; null if it is not UTF-8."""
     return F.try_validate_utf8(F.col("content").cast("string"))
 
 
-def as_responses(files: DataFrame) -> DataFrame:
-    """JSON files with the columns of landed responses."""
-    return files.select(F.col("file_id").alias("response_id"), "source_name", "fetched_at", content_text().alias("body"))
-
-
 def has_suffix(*suffixes: str) -> Column:
     name = F.lower("file_name")
     return F.exists(F.lit(list(suffixes)), lambda suffix: F.endswith(name, suffix))
@@ -79,7 +61,7 @@ def ship_with_tasks(function: Callable) -> None:
 def decode(
     frame: DataFrame, decoder: Callable[..., Iterable[dict]], inputs: Sequence[str], keep: Sequence[str], ddl: str
 ) -> DataFrame:
-    """Call ``decoder`` with each row's ``inputs``. Every dict that it yields becomes a row, next to the ``keep`` columns."""
+    """Call ``decoder`` with each row's ``inputs``. Each dict it yields becomes a row after the ``keep`` columns."""
     ship_with_tasks(decode)
     ship_with_tasks(decoder)
     decoded_schema = StructType.fromDDL(ddl)

@@ -50,7 +50,9 @@ def _layer_rows(package: bytes) -> Iterator[dict]:
             yield {
                 "fid": fid if isinstance(fid, int) else rowid,
                 "texts": {name: None if value is None else str(value) for name, value in properties.items()},
-                "numbers": {name: float(value) for name, value in properties.items() if isinstance(value, (int, float))},
+                "numbers": {
+                    name: float(value) for name, value in properties.items() if isinstance(value, (int, float))
+                },
                 "wkb": _without_header(geometry),
             }
 

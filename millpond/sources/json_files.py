@@ -16,7 +16,8 @@ def read_json_lists(files: DataFrame) -> DataFrame:
     lists = files.select(*FILE_ID, computed(records=js.parse_list(js.tag(content_text()))))
     # The placeholder in front of the records becomes the row that describes the file.
     entries = F.posexplode(F.concat(F.array(F.lit(None)), F.coalesce("records", F.array())))
-    rows = lists.select(*FILE_ID, F.array_size("records").cast("bigint").alias("row_count"), entries.alias("place", "record"))
+    row_count = F.array_size("records").cast("bigint")
+    rows = lists.select(*FILE_ID, row_count.alias("row_count"), entries.alias("place", "record"))
     return rows.select(
         *FILE_ID,
         F.when(F.isnull("row_count"), "no complete JSON list in UTF-8").alias("problem"),

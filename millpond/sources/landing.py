@@ -2,9 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from millpond.session import tune
 from millpond.sources.feeds import FAULT_HEADERS, GAS_FIELDS, SHARED_TABLE, Feed
+from millpond.storage.folders import Folder
 
 MAX_BYTES_PER_TRIGGER = str(256 * 2**30)
 
@@ -46,20 +48,27 @@ class LandingZone:
     def __init__(self, spark: SparkSession, path: str):
         tune(spark)
         self.spark = spark
-        self.path = str(path).rstrip("/")
+        self.root = Folder(spark, str(path))
 
     def schema(self, name: str) -> str:
         return SCHEMAS[name]
 
     def table(self, name: str) -> DataFrame:
-        return self.spark.read.schema(SCHEMAS[name]).parquet(f"{self.path}/{name}.parquet")
+        return self.spark.read.schema(SCHEMAS[name]).parquet(self._location(name).path)
+
+    def has_table(self, name: str) -> bool:
+        return self._location(name).exists()
+
+    def append(self, name: str, rows: DataFrame) -> None:
+        """Add rows to a table. Columns that the table does not have are left out."""
+        rows.to(StructType.fromDDL(SCHEMAS[name])).write.parquet(self._location(name).path, mode="append")
 
     def stream(self, name: str) -> DataFrame:
         """A table as a stream of the files that land in it."""
         reader = self.spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", MAX_BYTES_PER_TRIGGER)
         # Spark streams only folders and patterns; the braces make a pattern that also fits a single file. Files that
         # are copied in keep their old modification time, and Spark would skip those older than a week.
-        return reader.option("maxFileAge", "36500d").parquet(f"{self.path}/{{{name}.parquet}}")
+        return reader.option("maxFileAge", "36500d").parquet((self.root / f"{{{name}.parquet}}").path)
 
     def responses(self, feed: Feed) -> DataFrame:
         """All responses of one JSON feed."""
@@ -71,3 +80,6 @@ class LandingZone:
     def files(self, source_name: str) -> DataFrame:
         """All downloaded files of one source."""
         return self.table("landed_files").where(F.col("source_name") == source_name)
+
+    def _location(self, name: str) -> Folder:
+        return self.root / f"{name}.parquet"

@@ -88,10 +88,14 @@ class Ledger:
 
     def __init__(self, folder: Folder):
         self.folder = folder
+        self._count = 0
         self._known: dict[int, dict] = {}
 
     def __len__(self) -> int:
-        return len(self.folder.names())
+        """The folder is listed only when it has an entry beyond those counted before."""
+        if (self.folder / self._file_name(self._count)).exists():
+            self._count = len(self.folder.names())
+        return self._count
 
     def entry(self, number: int) -> dict:
         if number not in self._known:

@@ -8,6 +8,7 @@ from contextlib import ExitStack, contextmanager
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from millpond.errors import LakeError
+from millpond.session import is_local
 from millpond.storage.folders import Folder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -30,7 +31,7 @@ def scratch_folder(spark: SparkSession, purpose: str) -> ScratchFolder:
     context = spark.sparkContext
     shared = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if not shared:
-        if not context.master.startswith("local"):
+        if not is_local(spark):
             raise LakeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share")
         shared = tempfile.mkdtemp(prefix="millpond-")
         context.setCheckpointDir(shared)

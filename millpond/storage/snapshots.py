@@ -116,7 +116,9 @@ class SnapshotStore:
         for load in map_concurrently(frame.sparkSession, stage, alike):
             self.commit(load)
 
-    def stage(self, frame: DataFrame, runs: Sequence[Run], note: str | None = None, split_by: Sequence[str] = ()) -> dict:
+    def stage(
+        self, frame: DataFrame, runs: Sequence[Run], note: str | None = None, split_by: Sequence[str] = ()
+    ) -> dict:
         """Write the runs' rows in one pass, unseen by readers until the returned load is committed."""
         load_id = uuid.uuid4().hex
         folder = self._data / f"{_LOAD}={load_id}"

@@ -21,9 +21,10 @@ class TableSummary:
         columns = [f"{field.name}:{field.dataType.simpleString()}" for field in commit.schema]
         return cls(table_name, commit.row_count, len(columns), ", ".join(columns), commit.size_bytes / BYTES_PER_MB)
 
+    @property
+    def shape(self) -> str:
+        return f"{self.row_count} rows by {self.column_count} columns, {self.size_mb:.3f} MB stored"
+
     @property
     def message(self) -> str:
-        return (
-            f"Published {self.table_name}: {self.row_count} rows by {self.column_count} columns, "
-            f"{self.size_mb:.3f} MB stored. Schema: {self.schema_text}"
-        )
+        return f"Published {self.table_name}: {self.shape}. Schema: {self.schema_text}"

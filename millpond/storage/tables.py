@@ -25,6 +25,7 @@ from millpond.errors import NoDataError, SchemaMismatchError, TableExistsError
 from millpond.functions.columns import quoted
 from millpond.functions.times import from_micros, to_micros, utc_text
 from millpond.operators.frames import empty_frame
+from millpond.operators.keyed import with_keys_of
 from millpond.operators.reshape import columns_first
 from millpond.storage.folders import Folder, Ledger
 from millpond.storage.scratch import unmarked_writer, workspace
@@ -152,7 +153,7 @@ class VersionedTable:
         """
         path = self._new_path()
         rows = frame.withColumn(_MOMENT, F.unix_micros(moment)).drop(*drop)
-        unmarked_writer(rows).partitionBy(_MOMENT).parquet((self.folder / path).path)
+        rows.write.partitionBy(_MOMENT).parquet((self.folder / path).path)
         written = self.spark.read.schema(rows.schema).parquet((self.folder / path).path)
         counts = {(row[0], row[1]): row[2] for row in written.groupBy(_MOMENT, "_metadata.file_name").count().collect()}
 
@@ -192,7 +193,7 @@ class VersionedTable:
             updates = keep(self._aligned(updates, head))
             keys = updates.select(*key)
             located = self._scan(head.schema, head.files, located=True).select(*key, "table_file")
-            hit = {row[0] for row in located.join(keys, list(key), "semi").select("table_file").distinct().collect()}
+            hit = {row.table_file for row in with_keys_of(located, keys).select("table_file").distinct().collect()}
             affected = self._scan(head.schema, [file for file in head.files if file.name in hit])
             if combine:
                 updates = combine(affected.join(keys, list(key), "semi").unionByName(updates))

@@ -16,7 +16,7 @@ from millpond.sources.feeds import CARBON_INTENSITY
 from millpond.sources.landing import LandingZone
 from millpond.sources.responses import with_records
 from millpond.storage.lake import STREAMS, Lake
-from millpond.streaming.runner import Rollup, catch_up
+from millpond.streaming.runner import Rollup, for_each_batch
 
 GAS_VERSION = ["flow_id", "last_update_date_time", "value_json", "flow_status"]
 
@@ -37,17 +37,32 @@ def _state_on_disk(spark: SparkSession) -> Iterator[None]:
         spark.conf.unset(_STATE_STORE_SETTING)
 
 
+def first_sightings(flows: DataFrame) -> DataFrame:
+    """For a stream in update mode: each version of a gas record in the batch that first brings it.
+
+    ``dropDuplicates`` would send all copies of a version to one task, whereas an aggregation merges them before the
+    shuffle. In a stream the current time is that of the batch, also when the batch is repeated after a stop.
+    """
+    sightings = flows.where(F.isnotnull("flow_id")).select(*GAS_VERSION, F.current_timestamp().alias("batch_time"))
+    versions = sightings.groupBy(*GAS_VERSION).agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
+    return versions.where("is_new").select(*GAS_VERSION)
+
+
 def stream_gas_revisions(spark: SparkSession, landing_dir: str, lake_root: str | None = None) -> DataFrame:
     """Append each version of a gas record to a change feed when it is first seen, and return the whole feed.
 
     A version may return arbitrarily late, so none is ever forgotten, and the state must be able to outgrow memory.
     """
     lake, flows = Lake(spark, lake_root), LandingZone(spark, landing_dir).stream("gas_flows")
-    versions = flows.where(F.isnotnull("flow_id")).select(*GAS_VERSION).dropDuplicates()
-    feed = lake.folder(STREAMS, "gas_revisions")
+    versions, feed = first_sightings(flows), lake.partitions("gas_revisions", STREAMS)
+    feed.declare(versions.withColumn("batch_id", F.lit(0)).schema)
+
+    def append(batch: DataFrame, batch_id: int) -> None:
+        feed.write(batch.withColumn("batch_id", F.lit(batch_id)))
+
     with _state_on_disk(spark):
-        catch_up(versions.writeStream.format("parquet").option("path", feed.path), lake, "gas_revisions")
-    return spark.read.schema(versions.schema).parquet(feed.path)
+        for_each_batch(versions, lake, "gas_revisions", append)
+    return feed.read().select(*GAS_VERSION)
 
 
 def _half_hours(responses: DataFrame) -> DataFrame:

@@ -63,7 +63,8 @@ class FeedSnapshots:
     def _newest_runs_touched(self, batch_id: int) -> dict[str, datetime | None]:
         """For each source in a batch, its newest run if the batch added to that run."""
         run = F.unix_micros("fetched_at")
-        sources = self.tallies.read().groupBy("source_name").agg(F.max(run), F.max(F.when(F.col("batch_id") == batch_id, run)))
+        run_in_batch = F.when(F.col("batch_id") == batch_id, run)
+        sources = self.tallies.read().groupBy("source_name").agg(F.max(run), F.max(run_in_batch))
         return {
             name: from_micros(newest) if in_batch == newest else None
             for name, newest, in_batch in sources.collect()
@@ -123,6 +124,7 @@ def stream_validation_quarantine(spark: SparkSession, landing_dir: str, lake_roo
     if not statement_store(lake, BRONZE).exists():
         route_statements(empty_frame(spark, stream.schema), 0, lake)
 
-    passed_on = statement_store(lake, BRONZE).read().withColumn("route", F.expr("IF(violation_count = 0, 'clean', 'flagged')"))
+    route = F.when(F.col("violation_count") == 0, "clean").otherwise("flagged")
+    passed_on = statement_store(lake, BRONZE).read().withColumn("route", route)
     set_aside = statement_store(lake, QUARANTINE).read().withColumn("route", F.lit("quarantined"))
     return stack([passed_on, set_aside]).select("response_id", "fetched_at", "route", "violation_count", "first_loc")

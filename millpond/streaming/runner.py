@@ -9,22 +9,19 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import DataStreamWriter
 
 from millpond.operators.frames import empty_frame
+from millpond.operators.keyed import with_keys_of
 from millpond.storage.lake import STREAMS, Lake
 from millpond.storage.scratch import workspace
 from millpond.storage.snapshots import Transform
 
 
-def catch_up(writer: DataStreamWriter, lake: Lake, name: str) -> None:
-    """Process what has landed since the named stream last ran, then stop."""
-    progress = lake.folder(STREAMS, f"{name}.progress")
-    writer.option("checkpointLocation", progress.path).trigger(availableNow=True).start().awaitTermination()
-
-
 def for_each_batch(stream: DataFrame, lake: Lake, name: str, store: Callable[[DataFrame, int], None]) -> None:
-    catch_up(stream.writeStream.foreachBatch(store), lake, name)
+    """Hand ``store`` the new or changed rows of each batch since the named stream last ran, then stop."""
+    progress = lake.folder(STREAMS, f"{name}.progress")
+    writer = stream.writeStream.outputMode("update").foreachBatch(store).option("checkpointLocation", progress.path)
+    writer.trigger(availableNow=True).start().awaitTermination()
 
 
 @dataclass(frozen=True)
@@ -48,7 +45,7 @@ class Rollup:
         with workspace() as keep:
             arrived = keep(self.reduce(self.extract(batch)))
             details.upsert(arrived, self.detail_key, combine=self.reduce)
-            touched = details.read().join(arrived.select(*self.group_key), list(self.group_key), "semi")
+            touched = with_keys_of(details.read(), arrived.select(*self.group_key).distinct())
             lake.table(self.name).upsert(self.summarise(touched), self.group_key)
 
     def run(self, stream: DataFrame, lake: Lake) -> DataFrame:

@@ -161,7 +161,7 @@ class _Check:
             case ListOf():
                 return f"startswith({value}, '[')"
             case OneOf():
-                fits = " OR ".join(f"size({self.value(option, value, [])}) = 0" for option in shape.options)
+                fits = " OR ".join(self._fits(option, value) for option in shape.options)
                 return f"IF({value} IS NULL, NULL, {fits})"
             case _:
                 return f"startswith({value}, '{{')"
@@ -187,13 +187,19 @@ class _Check:
     def _is_clean(self, shape: Shape, parsed: str, json: str | None = None) -> str:
         """True only if something read with ``_schema(shape)`` is not null and has no violation."""
         if _is_struct(shape):
-            return " AND ".join([f"{parsed} IS NOT NULL", *(self._is_clean_field(f, parsed, json) for f in shape.fields)])
+            fields = [self._is_clean_field(field, parsed, json) for field in shape.fields]
+            return " AND ".join([f"{parsed} IS NOT NULL", *fields])
         if _is_collection(shape):
             element = self._variable("element")
             values = parsed if isinstance(shape, ListOf) else f"map_values({parsed})"
             return f"forall({values}, {element} -> {self._is_clean(shape.element, element)})"
+        if isinstance(shape, Object) and shape.closed:
+            return self._fits(shape, parsed)
         return self.accepts(shape, parsed)
 
+    def _fits(self, shape: Shape, value: str) -> str:
+        return f"size({self.value(shape, value, [])}) = 0"
+
     def _is_clean_field(self, field: Field, parent: str, json: str | None) -> str:
         child = f"{parent}.{quoted(tagged_key(field.key))}"
         if field.may_be_absent and field.may_be_null:

@@ -50,6 +50,12 @@ def landing(request, tmp_path_factory):
     return Landing(os.path.join(os.environ["TEST_DATA_DIR"], request.param))
 
 
+@pytest.fixture(scope="session")
+def sample():
+    """The sample tables that are large enough to learn from."""
+    return Landing(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1"))
+
+
 @pytest.fixture
 def new_landing(tmp_path):
     return Landing(tmp_path / "landing")

@@ -29,12 +29,15 @@ from tests.support.plain import (
 
 FUELS = ("biomass", "coal", "imports", "gas", "nuclear", "other", "hydro", "solar", "wind")
 TRUE_WORDS = ("true", "t", "yes", "y", "on", "1")
+CONNECTOR_NUMBERS = ("RatedOutputkW", "TetheredCable", "Validated")
 
 
 def flood_areas_job(tables):
     keys = FEEDS["flood_areas"].record.keys
     for response, pos, area in records(newest(responses(tables, "flood_areas"))):
-        yield response.id, pos, *(lax_number(get(area, key)) if key in ("lat", "lon") else text(area, key) for key in keys)
+        yield response.id, pos, *(
+            lax_number(get(area, key)) if key in ("lat", "lon") else text(area, key) for key in keys
+        )
 
 
 def green_belt_job(tables):
@@ -66,7 +69,10 @@ def flood_forecast_job(tables):
         yield (
             response.id,
             *(text(statement, *path, default="") for path in paths),
-            *(["", *filter(None, (text(source, key) for source in sources))][-1] for key in ("coastal", "surface", "river", "ground")),
+            *(
+                ["", *filter(None, (text(source, key) for source in sources))][-1]
+                for key in ("coastal", "surface", "river", "ground")
+            ),
             text(statement, "risk_areas") if elements(get(statement, "risk_areas")) else "",
             response.id in current,
         )
@@ -95,7 +101,10 @@ def trade_barriers_job(tables):
             barrier["country"]["name"],
             compact([sector["name"] for sector in barrier["sectors"]]),
             *(text(bloc, key, default="N/A") for key in ("code", "name", "short_name")),
-            *(compact([region[key] for region in bloc["overseas_regions"]]) if bloc else "N/A" for key in ("name", "id")),
+            *(
+                compact([region[key] for region in bloc["overseas_regions"]]) if bloc else "N/A"
+                for key in ("name", "id")
+            ),
             *(iso_time(barrier.get(key)) for key in ("last_published_on", "reported_on")),
         )
 
@@ -111,7 +120,9 @@ def fuel_mix(reading):
 def carbon_polls(tables):
     """``(time, poll id, responses stored)`` for each poll, oldest first."""
     polls = []
-    for poll_id, poll in grouped(responses(tables, "carbon_intensity"), lambda response: response.row["poll_id"]).items():
+    for poll_id, poll in grouped(
+        responses(tables, "carbon_intensity"), lambda response: response.row["poll_id"]
+    ).items():
         passes = all(not response.violations() and reading_of(response) is not ABSENT for response in poll)
         polls.append((max(response.fetched_at for response in poll), poll_id, poll if passes else []))
     return sorted(polls)
@@ -124,7 +135,12 @@ def carbon_intensity_job(tables):
             region, reading = response.records[0], reading_of(response)
             yield (
                 *(response.id, poll_id, int(text(region, "regionid")), region["dnoregion"], region["shortname"]),
-                *(reading["from"], reading["to"], number(reading["intensity"]["forecast"]), reading["intensity"]["index"]),
+                *(
+                    reading["from"],
+                    reading["to"],
+                    number(reading["intensity"]["forecast"]),
+                    reading["intensity"]["index"],
+                ),
                 *map(fuel_mix(reading).get, FUELS),
                 poll_id == passing[-1][0],
             )
@@ -170,7 +186,10 @@ def catalogue_job(tables):
             *(text(dataset, key, default="") for key in (*leading, "update_frequency", "slug", "state")),
             *(day(text(dataset, key, default="")) for key in ("createdAt", "updatedAt")),
             text(dataset, "london_smallest_geography", default=""),
-            *(", ".join(text(tag) for tag in elements(get(dataset, key)) if tag is not None) for key in ("tags", "topics")),
+            *(
+                ", ".join(text(tag) for tag in elements(get(dataset, key)) if tag is not None)
+                for key in ("tags", "topics")
+            ),
             text(dataset, "shares", default=""),
         )
         resources = [
@@ -187,11 +206,10 @@ def connector_numbers(connector):
     return decimal(power), *(None if whole(flag) is None else whole(flag) != 0 for flag in flags)
 
 
-CONNECTOR_NUMBERS = ("RatedOutputkW", "TetheredCable", "Validated")
-
-
 def reject_reason(device):
-    for path in (("ChargeDeviceLocation",), ("ChargeDeviceLocation", "Address"), ("DeviceController",), ("DeviceOwner",)):
+    for path in (
+        ("ChargeDeviceLocation",), ("ChargeDeviceLocation", "Address"), ("DeviceController",), ("DeviceOwner",)
+    ):
         if kind(get(device, *path)) not in ("absent", "object"):
             return path[-1]
     connectors = get(device, "Connector")
@@ -205,20 +223,20 @@ def reject_reason(device):
 
 
 def national_charge_points_job(tables):
-    location, details = ("ChargeDeviceLocation",), "LocationType AccessRestrictionDetails PaymentDetails ParkingFeesDetails"
-    texts = {
-        (): "ChargeDeviceRef ChargeDeviceId ChargeDeviceName ChargeDeviceStatus ChargeDeviceManufacturer ChargeDeviceModel",
-        location: "Latitude Longitude LocationLongDescription",
-        (*location, "Address"): "BuildingName BuildingNumber Street Thoroughfare PostTown County PostCode Country",
-        ("DeviceController",): "OrganisationName TelephoneNo Website",
-        ("DeviceOwner",): "OrganisationName",
-    }
-    paths = [(*parent, key) for parent, keys in texts.items() for key in keys.split()] + [
-        (key,)
-        for key in f"{details} DeviceNetworks Attribution PublishStatus DeviceValidated DateCreated DateUpdated DateDeleted".split()
+    address = "BuildingName BuildingNumber Street Thoroughfare PostTown County PostCode Country"
+    details = """LocationType AccessRestrictionDetails PaymentDetails ParkingFeesDetails DeviceNetworks Attribution
+        PublishStatus DeviceValidated DateCreated DateUpdated DateDeleted"""
+    paths = [
+        *([f"ChargeDevice{key}"] for key in ("Ref", "Id", "Name", "Status", "Manufacturer", "Model")),
+        *(["ChargeDeviceLocation", key] for key in ("Latitude", "Longitude", "LocationLongDescription")),
+        *(["ChargeDeviceLocation", "Address", key] for key in address.split()),
+        *(["DeviceController", key] for key in ("OrganisationName", "TelephoneNo", "Website")),
+        ["DeviceOwner", "OrganisationName"],
+        *([key] for key in details.split()),
     ]
     flags = "AccessRestrictionFlag Accessible24Hours PaymentRequiredFlag ParkingFeesFlag".split()
-    connector_keys = "ConnectorId ConnectorType ChargeMethod ChargeMode ChargePointStatus RatedOutputVoltage RatedOutputCurrent"
+    connector_keys = """ConnectorId ConnectorType ChargeMethod ChargeMode ChargePointStatus
+        RatedOutputVoltage RatedOutputCurrent"""
     for response, pos, device in records(newest(responses(tables, "national_charge_points"))):
         if not reject_reason(device):
             cells = [text(device, *path, default="") for path in paths]
@@ -233,7 +251,9 @@ def national_charge_points_job(tables):
 
 
 def files_of(tables, source):
-    return sorted((row for row in tables["landed_files"] if row["source_name"] == source), key=lambda row: row["file_id"])
+    return sorted(
+        (row for row in tables["landed_files"] if row["source_name"] == source), key=lambda row: row["file_id"]
+    )
 
 
 def live_faults_job(tables):
@@ -276,7 +296,9 @@ def built_up_areas_job(tables):
     accepted = [entry for entry in area_features(tables) if entry[3] and None not in entry[2]]
     for run in grouped(accepted, lambda entry: entry[0]["fetched_at"]).values():
         for place, (file, feature, sizes, wkt) in enumerate(run):
-            names = [feature.get(key) or "" for key in "gsscode name1_text name1_language name2_text name2_language".split()]
+            names = [
+                feature.get(key) or "" for key in "gsscode name1_text name1_language name2_text name2_language".split()
+            ]
             yield file["file_id"], feature["fid"], place // 2000 + 1, *names, *sizes, wkt
 
 
@@ -314,7 +336,9 @@ def smart_meters_bronze(tables):
 def data_roadmap_bronze(tables):
     keys = "ticket dataset_title stage votes reviewed_on labels plan".split()
     for response, pos, ticket in registered_records(tables, "data_roadmap"):
-        yield f"data_roadmap_{response.fetched_at:%Y%m%d_%H%M%S}", response.id, pos, *(text(ticket, key) for key in keys)
+        yield f"data_roadmap_{response.fetched_at:%Y%m%d_%H%M%S}", response.id, pos, *(
+            text(ticket, key) for key in keys
+        )
 
 
 def environment_daily_run(tables):
@@ -343,5 +367,7 @@ def infrastructure_weekly_run(tables):
     for source in ("city_charge_points", "national_charge_points"):
         for version, (moment, run) in enumerate(by_run(responses(tables, source)).items()):
             total, violations = len(records(run)), sum(len(response.violations()) for response in run)
-            rejected = sum(source != "city_charge_points" and bool(reject_reason(device)) for _, _, device in records(run))
+            rejected = sum(
+                source != "city_charge_points" and bool(reject_reason(device)) for _, _, device in records(run)
+            )
             yield source, moment, version, total, violations, rejected, total - rejected

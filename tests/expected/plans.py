@@ -101,7 +101,10 @@ def recursive_flatten_long(tables):
 
 
 def recursive_flatten_wide(tables):
-    found = [(response.id, pos, dict(leaves(members(record)))) for response, pos, record in records(responses(tables, "trade_barriers"))]
+    found = [
+        (response.id, pos, dict(leaves(members(record))))
+        for response, pos, record in records(responses(tables, "trade_barriers"))
+    ]
     paths = sorted({path for _, _, flat in found for path in flat})
     return [(response_id, pos, *(flat.get(path, "No Data") for path in paths)) for response_id, pos, flat in found]
 
@@ -109,12 +112,17 @@ def recursive_flatten_wide(tables):
 def charge_device_history(tables):
     def state(device):
         connector_count = len(elements(get(device, "Connector")))
-        return device and (text(device, "ChargeDeviceStatus"), text(device, "DeviceController", "OrganisationName"), connector_count)
+        return device and (
+            text(device, "ChargeDeviceStatus"), text(device, "DeviceController", "OrganisationName"), connector_count
+        )
 
     runs = by_run(responses(tables, "national_charge_points"))
     snapshots = {moment: last_records(run, "ChargeDeviceId") for moment, run in runs.items() if records(run)}
     for device_id in set().union(*snapshots.values()):
-        stretches = [(next(moments), seen) for seen, moments in groupby(snapshots, lambda at: state(snapshots[at].get(device_id)))]
+        stretches = [
+            (next(moments), seen)
+            for seen, moments in groupby(snapshots, lambda at: state(snapshots[at].get(device_id)))
+        ]
         for (start, seen), (end, _) in zip(stretches, [*stretches[1:], (None, None)]):
             if seen:
                 yield device_id, start, end, *seen

@@ -31,7 +31,9 @@ PAGED_FEEDS = ("national_charge_points", "catalogue", "trade_barriers")
 
 
 def violations_of(tables, source):
-    return [(response.id, loc, code) for response in responses(tables, source) for loc, code, _ in response.violations()]
+    return [
+        (response.id, loc, code) for response in responses(tables, source) for loc, code, _ in response.violations()
+    ]
 
 
 def catalogue_violations(tables):
@@ -82,7 +84,9 @@ def unreadable_responses(tables):
         for response in responses(tables, source):
             if response.records is None:
                 body = response.body or ""
-                reason = "empty" if not body.strip(" \t\r\n") else "not_json" if response.value is ABSENT else "no_records"
+                reason = "empty" if not body.strip(
+                    " \t\r\n"
+                ) else "not_json" if response.value is ABSENT else "no_records"
                 yield response.feed.table, response.id, response.fetched_at, reason, len(body.encode())
 
 
@@ -109,7 +113,11 @@ def field_presence_census(tables):
 
 def unknown_field_report(tables):
     for source in SMALL_FEEDS + PAGED_FEEDS:
-        seen = [(key, response.fetched_at) for response, _, record in records(responses(tables, source)) for key in members(record)]
+        seen = [
+            (key, response.fetched_at)
+            for response, _, record in records(responses(tables, source))
+            for key in members(record)
+        ]
         for key, hits in grouped(seen, lambda hit: hit[0]).items():
             if key not in FEEDS[source].record.keys:
                 yield source, key, len(hits), min(hits)[1], max(hits)[1]
@@ -142,7 +150,9 @@ def schema_drift(tables):
 
 
 def table_ddl_mapping(tables):
-    types = {"integer": "BIGINT", "float": "DOUBLE", "float,integer": "DOUBLE", "boolean": "BOOLEAN", "string": "VARCHAR"}
+    types = {
+        "integer": "BIGINT", "float": "DOUBLE", "float,integer": "DOUBLE", "boolean": "BOOLEAN", "string": "VARCHAR"
+    }
     types |= dict.fromkeys(("array", "object", "array,object"), "JSON")
     for source, found in by_source(responses(tables)).items():
         columns = {key: types.get(kinds_text(seen, without=["null"])) for key, seen in field_values(found).items()}
@@ -185,7 +195,9 @@ def charge_connectors(tables):
     for response, pos, device in records(responses(tables, "national_charge_points")):
         for place, connector in enumerate(elements(get(device, "Connector"))):
             texts = [text(connector, key, default="") for key in ("ConnectorId", "ConnectorType", "ChargePointStatus")]
-            yield response.id, pos, place, text(device, "ChargeDeviceId", default=""), *texts, *connector_numbers(connector)
+            yield response.id, pos, place, text(
+                device, "ChargeDeviceId", default=""
+            ), *texts, *connector_numbers(connector)
 
 
 def charge_opening_hours(tables):
@@ -202,8 +214,12 @@ def canonical(record, *path):
 
 def charger_capacity_by_town(tables):
     current = last_records(newest(responses(tables, "national_charge_points")), "ChargeDeviceId").values()
-    for town, devices in grouped(current, lambda device: canonical(device, "ChargeDeviceLocation", "Address", "PostTown")).items():
-        powers = [decimal(text(entry, "RatedOutputkW")) for device in devices for entry in elements(get(device, "Connector"))]
+    for town, devices in grouped(
+        current, lambda device: canonical(device, "ChargeDeviceLocation", "Address", "PostTown")
+    ).items():
+        powers = [
+            decimal(text(entry, "RatedOutputkW")) for device in devices for entry in elements(get(device, "Connector"))
+        ]
         known = [power for power in powers if power is not None]
         in_service = sum(get(device, "ChargeDeviceStatus") == "In service" for device in devices)
         yield town, len(devices), in_service, len(powers), math.fsum(known), max(known, default=None)
@@ -245,7 +261,9 @@ def chargers_in_built_up_areas(tables):
         name, parts = files.read_wkb(feature["geom"]) or (None, [])
         polygons = [rings for rings in ([parts] if name == "POLYGON" else parts) if rings]
         for response_id, pos, device_id, (y, x) in devices:
-            if any(in_ring(outer, x, y) and not any(in_ring(hole, x, y) for hole in holes) for outer, *holes in polygons):
+            if any(
+                in_ring(outer, x, y) and not any(in_ring(hole, x, y) for hole in holes) for outer, *holes in polygons
+            ):
                 yield response_id, pos, feature["feature_id"], device_id, feature["gsscode"]
 
 
@@ -280,7 +298,11 @@ def trade_barriers_by_sector(tables):
 
 def resources_of(run):
     datasets = last_records(run, "id")
-    return {(name, key): resource for name in datasets for key, resource in members(get(datasets[name], "resources")).items()}
+    return {
+        (name, key): resource
+        for name in datasets
+        for key, resource in members(get(datasets[name], "resources")).items()
+    }
 
 
 def catalogue_snapshot_diff(tables):
@@ -305,7 +327,10 @@ def catalogue_duplicate_resources(tables):
 
 
 def catalogue_lineage(tables):
-    parents = {name: text(dataset, "parent") for name, dataset in last_records(newest(responses(tables, "catalogue")), "id").items()}
+    parents = {
+        name: text(dataset, "parent")
+        for name, dataset in last_records(newest(responses(tables, "catalogue")), "id").items()
+    }
     for name in parents:
         top, depth = name, 0
         while parents[top] and parents[top] in parents and depth <= len(parents):

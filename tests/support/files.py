@@ -155,7 +155,9 @@ def geopackage_archive(columns, features, layer="areas", geometry_column="geom")
     with closing(sqlite3.connect(":memory:")) as connection:
         connection.execute("CREATE TABLE gpkg_geometry_columns (table_name, column_name)")
         connection.execute("INSERT INTO gpkg_geometry_columns VALUES (?, ?)", (layer, geometry_column))
-        connection.execute(f'CREATE TABLE "{layer}" (fid INTEGER PRIMARY KEY, {", ".join([*columns, geometry_column])})')
+        connection.execute(
+            f'CREATE TABLE "{layer}" (fid INTEGER PRIMARY KEY, {", ".join([*columns, geometry_column])})'
+        )
         for fid, (*properties, wkb) in enumerate(features, start=1):
             header = b"GP\x00\x03" + bytes(4 + 32) if fid % 2 else b"GP\x00\x01" + bytes(4)
             values = [fid, *properties, None if wkb is None else header + wkb]

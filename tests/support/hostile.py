@@ -18,9 +18,25 @@ ESCAPED_QUOTE = "\\" + "u0022"
 
 ODD_VALUES = [
     *("null", "true", "false", "0", "1", "-0", "7", "7.0", "7.5", "1.50", "1e3", "2E-2", "0.00042", "123456789.25"),
-    *("0.1234567890123456789", "12345678901234567890", '""', '" "', '"7"', '"+7.50"', '"1e3"', '" 7"', '"7\\n"', '"YES"'),
+    *(
+        "0.1234567890123456789",
+        "12345678901234567890",
+        '""',
+        '" "',
+        '"7"',
+        '"+7.50"',
+        '"1e3"',
+        '" 7"',
+        '"7\\n"',
+        '"YES"',
+    ),
     *('"null"', '"2024-02-30"', '"2024-10-01 06:00"', '"2024-10-01T24:00:00Z"', '"2024-10-01T23:59:59.1234567-05:30"'),
-    *(json.dumps('say " hi" \\'), f'"a{ESCAPED_QUOTE} b"', json.dumps(ESCAPED_QUOTE), json.dumps("tab\t\u00e9\U0001f30a")),
+    *(
+        json.dumps('say " hi" \\'),
+        f'"a{ESCAPED_QUOTE} b"',
+        json.dumps(ESCAPED_QUOTE),
+        json.dumps("tab\t\u00e9\U0001f30a"),
+    ),
     *(json.dumps('{"name":"x"}'), json.dumps("[1.50]"), "[]", "{}", "[null]", "[[], [1.0e1, {}]]", '["a", 2, null]'),
     *('[{"name": null}, 5]', '{"z": 1.10, "a": {"k": "\U0001f30a \\" \\\\uD83C"}}', '{"a_b": 1, "a": {"b": 2}}'),
 ]
@@ -153,7 +169,9 @@ class Generator:
         return [row | {id_column: next(self.ids)} for row in rows]
 
     def open_feeds(self):
-        feeds = [feed for feed in FEEDS.values() if feed.table == "open_feeds"] + [Feed("../odd name*"), Feed("_hidden")]
+        feeds = [
+            feed for feed in FEEDS.values() if feed.table == "open_feeds"
+        ] + [Feed("../odd name*"), Feed("_hidden")]
         rows = [row for feed in feeds for row in self.responses(feed, [0.08] * (5 if feed.name in FEEDS else 1))]
         broken = [
             {"source_name": name, "fetched_at": run, "body": body}
@@ -209,12 +227,19 @@ class Generator:
 
     def fault_row(self):
         created = f"2024-10-{self.pick(20, 21, 25)}T08:00:00"
-        sectors = [self.pick(f"ab{self.random.randrange(90)} 1", f" AB{self.random.randrange(90)} 1 ", "") for _ in self.some(3)]
+        sectors = [
+            self.pick(f"ab{self.random.randrange(90)} 1", f" AB{self.random.randrange(90)} 1 ", "")
+            for _ in self.some(3)
+        ]
         return dict.fromkeys(map(str.lower, FAULT_HEADERS)) | {
             "fetched_at": self.pick(*RUNS, utc(2024, 10, 20, 23), utc(2024, 10, 21)),
-            "incidentreference": self.pick(None, "", "\uffee", "\U0001f30a", *(f"INC-{number}" for number in range(90))),
+            "incidentreference": self.pick(
+                None, "", "\uffee", "\U0001f30a", *(f"INC-{number}" for number in range(90))
+            ),
             "powercuttype": self.pick("Planned", "Restored", None),
-            "creationdatetime": self.pick(created, created, created.replace("T", " ") + ".75", "20/10/2024 08:00", None),
+            "creationdatetime": self.pick(
+                created, created, created.replace("T", " ") + ".75", "20/10/2024 08:00", None
+            ),
             "restoreddatetime": self.pick("2024-10-21T09:30:00", "2024-10-25T12:00:00+01:00", "later", None),
             "nocustomeraffected": self.pick("12", "300", "-4", "unknown", "1.5", None),
             "postcodesaffected": self.pick(*[";".join(sectors)] * 9, None),
@@ -231,7 +256,10 @@ class Generator:
     def geometry(self):
         def rings():
             x, y, radius = self.degrees(0), self.degrees(51.5), self.pick(0.004, 0.02, 0.06, 30)
-            return [self.outline(x, y, radius, self.pick(3, 9, 200)), *(self.outline(x, y, radius / 4, 5) for _ in self.some(1))]
+            return [
+                self.outline(x, y, radius, self.pick(3, 9, 200)),
+                *(self.outline(x, y, radius / 4, 5) for _ in self.some(1)),
+            ]
 
         whole = polygon_wkb(rings(), self.pick("<", ">"))
         flawed = (None, b"", whole[:-3], whole + b"\x00", b"\x01\x01\x00\x00\x00" + bytes(16), whole[:5] + b"\xff" * 12)
@@ -257,7 +285,9 @@ class Generator:
         columns = self.pick(["gsscode", "name1_text", "areahectares", "geometry_area_m"], ["gsscode", "name2_text"])
         sizes = (1.25, 1.25, 1.25, 3, 1e-7, "4.5", "large", None)
         features = [
-            [self.pick(*sizes) if "area" in column else self.pick("E1", "", None) for column in columns] + [self.geometry()]
+            [
+                self.pick(*sizes) if "area" in column else self.pick("E1", "", None) for column in columns
+            ] + [self.geometry()]
             for _ in range(15)
         ]
         return geopackage_archive(columns, features, self.pick("areas", "built up"), self.pick("geom", "shape"))
@@ -270,10 +300,17 @@ class Generator:
         for run in RUNS[:3]:
             unknown = ["Surprise", "incidentreference"] if run == RUNS[2] else []
             for headers in (FAULT_HEADERS, self.random.sample(FAULT_HEADERS, 5) + unknown):
-                files.append(("live_faults", run, "f.xlsx", workbook({"Now": [*self.sheet(headers), ["x"]], "Old": [["y"]]})))
+                files.append(
+                    ("live_faults", run, "f.xlsx", workbook({"Now": [*self.sheet(headers), ["x"]], "Old": [["y"]]}))
+                )
             files += [
                 ("live_faults", run, "headers_only.XLSX", workbook({"Now": [["Surprise"]]})),
-                ("renewable_planning", run, "r.xlsm", workbook({"Notes": [["n"]], "REPD": self.sheet([*heat, str(run)])})),
+                (
+                    "renewable_planning",
+                    run,
+                    "r.xlsm",
+                    workbook({"Notes": [["n"]], "REPD": self.sheet([*heat, str(run)])}),
+                ),
                 ("renewable_planning", run, "r.xlsx", workbook({"repd": self.sheet(heat)})),
                 ("heat_networks", run, "h.xlsx", workbook({"Heat Networks": self.sheet(heat[run.day % 2 :])})),
                 ("heat_networks", run, "h.xls", b"not a workbook"),
@@ -285,17 +322,27 @@ class Generator:
         files += [
             ("live_faults", RUNS[0], "cut.xlsx", workbook({"Now": [["Message"], ["x"]]})[:-30]),
             ("heat_networks", RUNS[3], "none.xlsx", None),
-            *(("built_up_areas", RUNS[3], "c.zip", content) for content in (None, zipped({"a": ""}), zipped({"a.gpkg": "x" * 200}))),
+            *(
+                ("built_up_areas", RUNS[3], "c.zip", content)
+                for content in (None, zipped({"a": ""}), zipped({"a.gpkg": "x" * 200}))
+            ),
             *(("meter_extracts", RUNS[3], "m.csv", content) for content in (None, b"", b"a\n\xff\n", b"area_code\n")),
-            *(("meter_extracts", RUNS[3], "m.json", content) for content in (None, b"{}", b'["\xff"]', b"[1] 2", b"[null]")),
+            *(
+                ("meter_extracts", RUNS[3], "m.json", content)
+                for content in (None, b"{}", b'["\xff"]', b"[1] 2", b"[null]")
+            ),
             ("adhoc_upload", RUNS[0], "m.csv", csv_body.encode()),
         ]
-        return self.numbered([dict(zip(("source_name", "fetched_at", "file_name", "content"), file)) for file in files], "file_id")
+        return self.numbered(
+            [dict(zip(("source_name", "fetched_at", "file_name", "content"), file)) for file in files], "file_id"
+        )
 
 
 def registry():
     sheets = {"renewable_planning": "REPD", "heat_networks": "Heat Networks"}
-    names = sorted({*FEEDS, *sheets, "gas_flows", "live_faults", "meter_extracts", "silent", "idle"} - {"flood_areas_archive"})
+    names = sorted(
+        {*FEEDS, *sheets, "gas_flows", "live_faults", "meter_extracts", "silent", "idle"} - {"flood_areas_archive"}
+    )
     return [
         {
             "source_name": name,
@@ -319,7 +366,9 @@ def hostile_tables(seed):
         "trade_exports": generator.trade_exports(),
         "carbon_responses": generator.carbon_responses(),
         "gas_flows": generator.gas_flows(),
-        "gas_watchlist": [{"point_direction": key} for key in ("ABHUBentry", "ABHUBentry", "AP2exit", "ahubexit", "AP2entry ")],
+        "gas_watchlist": [
+            {"point_direction": key} for key in ("ABHUBentry", "ABHUBentry", "AP2exit", "ahubexit", "AP2entry ")
+        ],
         "fault_rows": generator.numbered([generator.fault_row() for _ in range(300)], "row_id"),
         "area_features": generator.area_features(),
         "landed_files": generator.landed_files(),

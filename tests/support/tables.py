@@ -55,7 +55,9 @@ def assert_same_rows(actual, expected):
     def split(rows):
         floats = {}
         for row in rows:
-            exact = tuple(float if isinstance(cell, float) else repr(cell) if isinstance(cell, list) else cell for cell in row)
+            exact = tuple(
+                float if isinstance(cell, float) else repr(cell) if isinstance(cell, list) else cell for cell in row
+            )
             floats.setdefault(exact, []).append([cell for cell in row if isinstance(cell, float)])
         return floats
 

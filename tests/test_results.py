@@ -1,41 +1,20 @@
 """Every job with an exact result, against plain Python or against the SQL that lies beside it."""
 
-from pathlib import Path
-
-import duckdb
 import pytest
-from pyarrow.types import is_timestamp
 
-import millpond
 from millpond.commands import COMMANDS
-from millpond.sources.landing import SCHEMAS
-from tests.expected import datasets, plans, reports
-from tests.support.tables import ARROW_TYPES, assert_same_rows
-
-IN_PYTHON = {name: vars(module)[name] for module in (datasets, plans, reports) for name in COMMANDS if name in vars(module)}
-IN_SQL = {path.stem: path for path in sorted(Path(millpond.__file__).parent.rglob("*.sql"))}
-
-
-def rows_by_sql(name, landing):
-    with duckdb.connect() as connection:
-        connection.execute("SET TimeZone = 'UTC'")
-        for table in SCHEMAS:
-            path = Path(landing.path, f"{table}.parquet")
-            if path.exists():
-                connection.read_parquet(str(path / "*" if path.is_dir() else path)).create_view(table)
-        result = connection.sql(IN_SQL[name].read_text()).to_arrow_table()
-    in_utc = [column.cast(ARROW_TYPES["timestamp"]) if is_timestamp(column.type) else column for column in result.columns]
-    return result.column_names, list(zip(*(column.to_pylist() for column in in_utc)))
+from tests.support.results import IN_PYTHON, IN_SQL, run_sql
+from tests.support.tables import assert_same_rows
 
 
 @pytest.mark.parametrize("name", IN_PYTHON)
-def test_job_agrees_with_plain_python(spark, landing, name):
+def test_agrees_with_plain_python(spark, landing, name):
     assert_same_rows(COMMANDS[name](spark, landing.path), IN_PYTHON[name](landing))
 
 
 @pytest.mark.parametrize("name", IN_SQL)
-def test_job_agrees_with_its_sql(spark, landing, name):
-    columns, expected = rows_by_sql(name, landing)
+def test_agrees_with_its_sql(spark, landing, name):
+    columns, expected = run_sql(name, landing)
     result = COMMANDS[name](spark, landing.path)
     assert result.columns == columns
     assert_same_rows(result, expected)
