@@ -43,13 +43,17 @@ def spread(scan: DataFrame, *keep_together: str) -> DataFrame:
     ``keep_together`` the rows are cut into ranges of those columns, so that a write partitioned by them makes
     few files.
     """
-    spark, files = scan.sparkSession, scan.inputFiles()
-    cores = spark.sparkContext.defaultParallelism
-    if files:
-        is_small = len(files) < cores and sum(file_size(spark, uri) for uri in files) < cores * _SMALL_BYTES_PER_CORE
-    else:
-        # The batch of a stream does not name its files.
-        is_small = scan.rdd.getNumPartitions() < cores
-    if not is_small:
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    if not _is_small(scan, cores):
         return scan
     return scan.repartitionByRange(cores, *keep_together) if keep_together else scan.repartition(cores)
+
+
+def _is_small(scan: DataFrame, cores: int) -> bool:
+    splits = scan.rdd.getNumPartitions()
+    if not cores <= splits <= 2 * cores:
+        return splits < cores
+    # Spark cuts even a small file into one split per core, of which all but one may be empty.
+    files = scan.inputFiles()
+    sizes = (file_size(scan.sparkSession, uri) for uri in files)
+    return len(files) < cores and sum(sizes) < cores * _SMALL_BYTES_PER_CORE

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from millpond.functions.times import SECONDS_PER_DAY, to_micros, utc, utc_date
 from millpond.operators.frames import stack
-from millpond.operators.profile import distinct_estimates, frequent_values, missing_values, preview
+from millpond.operators.profile import PREVIEW_ROWS, distinct_estimates, frequent_values, missing_values, preview
 from millpond.sources.feeds import FEEDS, GAS_FIELDS, SHARED_TABLE
 from millpond.sources.landing import FLAT_TABLES, LandingZone
 
@@ -16,8 +16,13 @@ CADENCE_DAYS = {"daily": 1, "weekly": 7, "monthly": 31}
 
 
 def table_preview(spark: SparkSession, landing_dir: str) -> DataFrame:
-    """The first 100 gas rows, newest run first."""
-    return preview(LandingZone(spark, landing_dir).table("gas_flows"), [F.desc("fetched_at"), F.asc("line_id")])
+    """The first 100 gas rows, newest run first.
+
+    A pass over one column finds how far back they reach, so that all other columns are read for those runs only.
+    """
+    flows = LandingZone(spark, landing_dir).table("gas_flows")
+    reach = flows.select("fetched_at").orderBy(F.desc("fetched_at")).limit(PREVIEW_ROWS).agg(F.min("fetched_at"))
+    return preview(flows.where(F.col("fetched_at") >= reach.scalar()), [F.desc("fetched_at"), F.asc("line_id")])
 
 
 def missing_values_profile(spark: SparkSession, landing_dir: str) -> DataFrame:

@@ -1,5 +1,15 @@
-"""Partitioned datasets: plain Hive-style Parquet folders in which loading a batch again replaces just that batch."""
+"""Partitioned datasets, in which loading a batch again replaces just that batch.
 
+::
+
+    <dataset>/data/lake_load=<id>/batch_id=<number>/part-*.parquet
+    <dataset>/loads/<number>.json
+
+A *load* writes its partitions to a new folder, and its ledger entry puts them in the place of older ones. Unlike an
+overwrite in place, this deletes nothing, never shows readers half a partition, and works on object stores.
+"""
+
+import uuid
 from collections.abc import Sequence
 from datetime import datetime
 
@@ -9,56 +19,85 @@ from pyspark.sql.types import StructType
 
 from millpond.errors import NoDataError, SchemaMismatchError
 from millpond.functions.columns import quoted
+from millpond.functions.jsonvalue import PARSER_OPTIONS
 from millpond.operators.frames import empty_frame
 from millpond.storage.folders import Folder, Ledger
 from millpond.storage.scratch import unmarked_writer
 
+LOAD_COLUMN = "lake_load"
+
+Partitions = dict[tuple[int, ...], str]
+
 
 def with_batch_columns(frame: DataFrame, batch_id: Column | int, processed_at: datetime) -> DataFrame:
     """Add ``batch_id`` and ``process_timestamp``. The time is passed in so that a retried task writes the same."""
     return frame.withColumns({"batch_id": F.lit(batch_id).cast("int"), "process_timestamp": F.lit(processed_at)})
 
 
+class PartitionFolders:
+    """Hive-style folders for the values of some integer ``keys``, with a new parent folder for every write."""
+
+    def __init__(self, folder: Folder, keys: Sequence[str], file_format: str = "parquet"):
+        self.folder = folder
+        self.keys = keys
+        self.file_format = file_format
+
+    def write(self, frame: DataFrame, split_by: Sequence[str] = ()) -> Partitions:
+        """Write all partitions in one pass, and return the relative path of each by its key values."""
+        load = f"{LOAD_COLUMN}={uuid.uuid4().hex}"
+        unmarked_writer(frame).partitionBy(*self.keys, *split_by).save((self.folder / load).path, self.file_format)
+        written = {(): load}
+        for key in self.keys:
+            written = {
+                (*values, int(name.removeprefix(f"{key}="))): f"{path}/{name}"
+                for values, path in written.items()
+                for name in (self.folder / path).names()
+            }
+        return written
+
+    def scan(self, schema: StructType, paths: Sequence[str]) -> DataFrame:
+        """The rows of some partitions, keys included. No other folder is listed or read."""
+        if not paths:
+            return empty_frame(self.folder.spark, schema)
+        reader = self.folder.spark.read.schema(StructType(list(schema)).add(LOAD_COLUMN, "string"))
+        reader = reader.format(self.file_format).options(basePath=self.folder.path, **PARSER_OPTIONS)
+        return reader.load([(self.folder / path).path for path in paths]).selectExpr(*map(quoted, schema.names))
+
+
 class PartitionedDataset:
     """One folder per value of the integer ``keys``. The schema is recorded, so reading needs no inference."""
 
     def __init__(self, folder: Folder, keys: Sequence[str] = ("batch_id",)):
         self.folder = folder
-        self.keys = list(keys)
-        self._data = folder / "data"
-        self._schemas = Ledger(folder / "schema")
+        self._data = PartitionFolders(folder / "data", keys)
+        self._loads = Ledger(folder / "loads")
 
     def exists(self) -> bool:
-        return len(self._schemas) > 0
+        return len(self._loads) > 0
 
     @property
     def schema(self) -> StructType:
         if not self.exists():
             raise NoDataError(f"Nothing has been stored in {self.folder}")
-        return StructType.fromJson(self._schemas.entry(0))
+        return StructType.fromJson(self._loads.entry(0)["schema"])
 
     def declare(self, schema: StructType) -> None:
         """Create the dataset without rows, or make sure that it has these columns."""
         if not self.exists():
-            self._schemas.add(0, schema.toNullable().jsonValue())
+            self._loads.add(0, {"schema": schema.toNullable().jsonValue(), "partitions": []})
         elif schema.simpleString() != self.schema.simpleString():
             raise SchemaMismatchError(f"{self.folder} holds {self.schema.simpleString()}, not {schema.simpleString()}")
 
     def write(self, frame: DataFrame) -> None:
         """Replace the partitions that the frame has rows for, and leave all others untouched."""
         self.declare(frame.schema)
-        writer = unmarked_writer(frame).partitionBy(*self.keys).option("partitionOverwriteMode", "dynamic")
-        writer.parquet(self._data.path, mode="overwrite")
+        written = self._data.write(frame)
+        self._loads.add(len(self._loads), {"partitions": list(written.items())})
 
-    def partition_values(self) -> list[int]:
-        """The values of the first key that have rows, in ascending order."""
-        return sorted(int(name.partition("=")[2]) for name in self._data.names())
+    def partitions(self) -> Partitions:
+        return {tuple(values): path for load in self._loads.entries() for values, path in load["partitions"]}
 
     def read(self, partition: int | None = None) -> DataFrame:
-        """All rows, or those with one value of the first key. Other partitions are then not even listed."""
-        schema = self.schema
-        folder = self._data if partition is None else self._data / f"{self.keys[0]}={partition}"
-        if not folder.exists():
-            return empty_frame(self.folder.spark, schema)
-        rows = self.folder.spark.read.schema(schema).option("basePath", self._data.path).parquet(folder.path)
-        return rows.selectExpr(*map(quoted, schema.names))
+        """All rows, or those with one value of the first key."""
+        paths = [path for values, path in self.partitions().items() if partition in (None, values[0])]
+        return self._data.scan(self.schema, paths)

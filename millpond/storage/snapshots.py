@@ -2,7 +2,7 @@
 
 ::
 
-    <dataset>/data/snapshot_load=<id>/snapshot_run=<epoch microseconds>/part-*.parquet
+    <dataset>/data/lake_load=<id>/lake_run=<epoch microseconds>/part-*.parquet
     <dataset>/loads/<number>.json
 
 A *load* writes any number of runs in one Spark job. Its ledger entry makes them visible, and it is also the durable
@@ -12,7 +12,6 @@ record from which a restarted job learns what is left to do.
 from __future__ import annotations
 
 import json
-import uuid
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
@@ -24,18 +23,16 @@ from pyspark.sql.types import StructType
 
 from millpond.errors import NoDataError
 from millpond.functions.columns import ColumnOrName, quoted
-from millpond.functions.jsonvalue import PARSER_OPTIONS
 from millpond.functions.times import from_micros, stamp, to_micros
 from millpond.operators.cells import keys_by_group, stack_by_key, widen_found
-from millpond.operators.frames import empty_frame
 from millpond.operators.runs import Run, in_runs
 from millpond.session import map_concurrently
 from millpond.storage.folders import Folder, Ledger
-from millpond.storage.scratch import unmarked_writer
+from millpond.storage.partitions import LOAD_COLUMN, PartitionFolders
 
 Transform = Callable[[DataFrame], DataFrame]
 
-_LOAD, _RUN = "snapshot_load", "snapshot_run"
+_RUN = "lake_run"
 
 
 def unchanged(frame: DataFrame) -> DataFrame:
@@ -50,20 +47,22 @@ def snapshot_name(source_name: ColumnOrName) -> Column:
 @dataclass(frozen=True)
 class Snapshot:
     run: Run
-    load_id: str
+    path: str | None
     schema_json: str
-    is_empty: bool
     note: str | None
 
+    @property
+    def is_empty(self) -> bool:
+        return self.path is None
+
 
 class SnapshotStore:
     """The snapshots of one dataset. Rows name their run in ``run_column``, which is stored in the folder name."""
 
     def __init__(self, folder: Folder, file_format: str = "parquet", run_column: str = "fetched_at"):
         self.folder = folder
-        self.file_format = file_format
         self.run_column = run_column
-        self._data = folder / "data"
+        self._data = PartitionFolders(folder / "data", [_RUN], file_format)
         self._loads = Ledger(folder / "loads")
 
     def exists(self) -> bool:
@@ -73,9 +72,8 @@ class SnapshotStore:
         """The finished snapshots, oldest run first. Of a run that was loaded again with late rows, the last load."""
         current = {}
         for load in self._loads.entries():
-            for micros, landed, is_empty in load["runs"]:
-                run = Run(from_micros(micros), landed)
-                current[micros] = Snapshot(run, load["id"], load["schema"], is_empty, load["note"])
+            for micros, landed, path in load["runs"]:
+                current[micros] = Snapshot(Run(from_micros(micros), landed), path, load["schema"], load["note"])
         return [current[micros] for micros in sorted(current)]
 
     def pending(self, runs: Iterable[Run]) -> list[Run]:
@@ -110,8 +108,8 @@ class SnapshotStore:
 
         def stage(keys: tuple[str, ...]) -> dict:
             # The placeholders keep a source's own key from taking the name of a folder column.
-            reserved = frame.withColumns({_LOAD: F.lit(None), _RUN: F.lit(None)})
-            return self.stage(finish(widen_found(reserved, keys).drop(_LOAD, _RUN)), alike[keys])
+            reserved = frame.withColumns({LOAD_COLUMN: F.lit(None), _RUN: F.lit(None)})
+            return self.stage(finish(widen_found(reserved, keys).drop(LOAD_COLUMN, _RUN)), alike[keys])
 
         for load in map_concurrently(frame.sparkSession, stage, alike):
             self.commit(load)
@@ -120,19 +118,13 @@ class SnapshotStore:
         self, frame: DataFrame, runs: Sequence[Run], note: str | None = None, split_by: Sequence[str] = ()
     ) -> dict:
         """Write the runs' rows in one pass, unseen by readers until the returned load is committed."""
-        load_id = uuid.uuid4().hex
-        folder = self._data / f"{_LOAD}={load_id}"
-        if runs:
-            rows = in_runs(frame, runs, self.run_column).withColumn(_RUN, F.unix_micros(self.run_column))
-            writer = unmarked_writer(rows.drop(self.run_column)).partitionBy(_RUN, *split_by)
-            writer.format(self.file_format).save(folder.path)
-        written = set(folder.names())
-        micros = {run: to_micros(run.fetched_at) for run in runs}
+        rows = in_runs(frame, runs, self.run_column).withColumn(_RUN, F.unix_micros(self.run_column))
+        paths = self._data.write(rows.drop(self.run_column), split_by) if runs else {}
+        landed = {to_micros(run.fetched_at): run.landed for run in runs}
         return {
-            "id": load_id,
             "note": note,
             "schema": frame.schema.toNullable().json(),
-            "runs": [(micros[run], run.landed, f"{_RUN}={micros[run]}" not in written) for run in runs],
+            "runs": [(micros, landed[micros], paths.get((micros,))) for micros in landed],
         }
 
     def commit(self, load: dict) -> None:
@@ -153,15 +145,7 @@ class SnapshotStore:
 
     def _scan(self, schema_json: str, snapshots: Sequence[Snapshot]) -> DataFrame:
         schema = StructType.fromJson(json.loads(schema_json))
-        paths = [
-            (self._data / f"{_LOAD}={snapshot.load_id}/{_RUN}={to_micros(snapshot.run.fetched_at)}").path
-            for snapshot in snapshots
-            if not snapshot.is_empty
-        ]
-        if not paths:
-            return empty_frame(self.folder.spark, schema)
-        stored = StructType([field for field in schema if field.name != self.run_column])
-        reader = self.folder.spark.read.schema(stored.add(_LOAD, "string").add(_RUN, "long"))
-        rows = reader.load(paths, self.file_format, basePath=self._data.path, **PARSER_OPTIONS)
+        stored = StructType([field for field in schema if field.name != self.run_column]).add(_RUN, "long")
+        rows = self._data.scan(stored, [snapshot.path for snapshot in snapshots if not snapshot.is_empty])
         run = f"timestamp_micros({_RUN}) AS {quoted(self.run_column)}"
         return rows.selectExpr(*[run if name == self.run_column else quoted(name) for name in schema.names])

@@ -16,8 +16,8 @@ from millpond.streaming.runner import Rollup, for_each_batch
 def store_batch(archive: PartitionedDataset, batch: DataFrame, batch_id: int) -> None:
     """Store a batch as its own partition. Its time is never before that of the previous one, even if a clock is."""
     processed_at = datetime.now(timezone.utc)
-    if earlier := [number for number in archive.partition_values() if number < batch_id]:
-        previous = archive.read(earlier[-1]).select(F.unix_micros("process_timestamp")).first()[0]
+    if earlier := [number for (number,) in archive.partitions() if number < batch_id]:
+        previous = archive.read(max(earlier)).select(F.unix_micros("process_timestamp")).first()[0]
         processed_at = max(processed_at, from_micros(previous))
     archive.write(with_batch_columns(batch, batch_id, processed_at))
 

@@ -1,9 +1,11 @@
 """Streams of JSON responses: into the snapshots of their runs, and through the shape check."""
 
+from collections.abc import Mapping
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from millpond.functions import jsonvalue as js
 from millpond.functions.times import from_micros, to_micros
@@ -19,6 +21,7 @@ from millpond.storage.tables import VersionedTable
 from millpond.streaming.runner import for_each_batch
 
 _RUN = ["source_name", "fetched_at"]
+_ROUTES = (BRONZE, VIOLATIONS, QUARANTINE)
 _TALLY_SCHEMA = "source_name string, fetched_at timestamp, responses bigint, unreadable bigint, batch_id int"
 
 
@@ -31,10 +34,13 @@ class FeedSnapshots:
     def __init__(self, lake: Lake):
         self.lake = lake
         self.tallies = lake.partitions("feed_tallies", STREAMS)
-        self.tallies.declare(empty_frame(lake.spark, _TALLY_SCHEMA).schema)
+        self.tallies.declare(StructType.fromDDL(_TALLY_SCHEMA))
+        self._records: dict[str, PartitionedDataset] = {}
 
     def records(self, source_name: str) -> PartitionedDataset:
-        return self.lake.partitions(f"{source_name}.stream", keys=("run", "batch_id"))
+        """A source's snapshots. The store is kept from batch to batch, so that it reads its ledger only once."""
+        store = self.lake.partitions(f"{source_name}.stream", keys=("run", "batch_id"))
+        return self._records.setdefault(source_name, store)
 
     def current(self, source_name: str) -> VersionedTable:
         """The table that shows a source's newest run."""
@@ -91,11 +97,7 @@ def stream_landing_snapshots(spark: SparkSession, landing_dir: str, lake_root: s
     return snapshots.report()
 
 
-def statement_store(lake: Lake, zone: str) -> PartitionedDataset:
-    return lake.partitions(f"{FLOOD_FORECAST.name}.checked", zone)
-
-
-def route_statements(batch: DataFrame, batch_id: int, lake: Lake) -> None:
+def route_statements(batch: DataFrame, batch_id: int, stores: Mapping[str, PartitionedDataset]) -> None:
     """Send readable statements to bronze, their violations to the violations zone, and the rest to quarantine."""
     with workspace() as keep:
         checked = keep(with_checks(spread(batch), FLOOD_FORECAST))
@@ -112,19 +114,20 @@ def route_statements(batch: DataFrame, batch_id: int, lake: Lake) -> None:
         }
 
         def store(zone: str) -> None:
-            statement_store(lake, zone).write(routed[zone].withColumn("batch_id", F.lit(batch_id)))
+            stores[zone].write(routed[zone].withColumn("batch_id", F.lit(batch_id)))
 
-        map_concurrently(lake.spark, store, routed)
+        map_concurrently(batch.sparkSession, store, routed)
 
 
 def stream_validation_quarantine(spark: SparkSession, landing_dir: str, lake_root: str | None = None) -> DataFrame:
     """Check newly landed flood statements, and list the route that each response has taken."""
     lake, stream = Lake(spark, lake_root), LandingZone(spark, landing_dir).stream(FLOOD_FORECAST.table)
-    for_each_batch(stream, lake, "statement_checks", lambda batch, batch_id: route_statements(batch, batch_id, lake))
-    if not statement_store(lake, BRONZE).exists():
-        route_statements(empty_frame(spark, stream.schema), 0, lake)
+    stores = {zone: lake.partitions(f"{FLOOD_FORECAST.name}.checked", zone) for zone in _ROUTES}
+    for_each_batch(stream, lake, "statement_checks", lambda batch, batch_id: route_statements(batch, batch_id, stores))
+    if not stores[BRONZE].exists():
+        route_statements(empty_frame(spark, stream.schema), 0, stores)
 
     route = F.when(F.col("violation_count") == 0, "clean").otherwise("flagged")
-    passed_on = statement_store(lake, BRONZE).read().withColumn("route", route)
-    set_aside = statement_store(lake, QUARANTINE).read().withColumn("route", F.lit("quarantined"))
+    passed_on = stores[BRONZE].read().withColumn("route", route)
+    set_aside = stores[QUARANTINE].read().withColumn("route", F.lit("quarantined"))
     return stack([passed_on, set_aside]).select("response_id", "fetched_at", "route", "violation_count", "first_loc")

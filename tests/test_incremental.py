@@ -7,7 +7,6 @@ import pytest
 
 from millpond.commands import COMMANDS
 from millpond.storage.folders import Ledger
-from millpond.storage.partitions import PartitionedDataset
 from tests.support.hostile import hostile_tables
 from tests.support.plain import grouped
 from tests.support.results import expected_rows
@@ -34,20 +33,16 @@ BATCH_JOBS = {
 }
 
 
-def stop_after_write(monkeypatch, number):
-    """Make the job die right after its n-th write to the lake has gone through."""
-    writes = count(1)
+def stop_after_first_commit(monkeypatch):
+    """Make the job die once its first commit has gone through. Whatever else it has written stays uncommitted."""
+    add, commits = Ledger.add, count()
 
-    def dying(write):
-        def write_then_die(*arguments):
-            write(*arguments)
-            if next(writes) == number:
-                raise InterruptedError("stopped for the test")
+    def add_then_die(*arguments):
+        if next(commits) == 0:
+            add(*arguments)
+        raise InterruptedError("stopped for the test")
 
-        return write_then_die
-
-    monkeypatch.setattr(Ledger, "add", dying(Ledger.add))
-    monkeypatch.setattr(PartitionedDataset, "write", dying(PartitionedDataset.write))
+    monkeypatch.setattr(Ledger, "add", add_then_die)
 
 
 @pytest.fixture
@@ -62,7 +57,7 @@ def run_in_pieces(spark, new_landing, lake, monkeypatch):
         job()
         new_landing.land(**{table: TABLES[table][0::2]})
         with monkeypatch.context() as patch, pytest.raises(Exception, match="stopped for the test"):
-            stop_after_write(patch, 1)
+            stop_after_first_commit(patch)
             job()
         job()
 

@@ -1,20 +1,36 @@
 """Every job with an exact result, against plain Python or against the SQL that lies beside it."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from millpond.commands import COMMANDS
 from tests.support.results import IN_PYTHON, IN_SQL, run_sql
-from tests.support.tables import assert_same_rows
+from tests.support.tables import assert_same_rows, rows_of
+
+
+@pytest.fixture(scope="session")
+def results(request, spark, landing):
+    """The future columns and rows of each selected job. Small jobs leave most cores idle, so several run at once."""
+
+    def run(name):
+        result = COMMANDS[name](spark, landing.path)
+        return result.columns, rows_of(result)
+
+    selected = (item.callspec.params["name"] for item in request.session.items if "results" in item.fixturenames)
+    with ThreadPoolExecutor(5) as pool:
+        yield {name: pool.submit(run, name) for name in dict.fromkeys(selected)}
+        pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("name", IN_PYTHON)
-def test_agrees_with_plain_python(spark, landing, name):
-    assert_same_rows(COMMANDS[name](spark, landing.path), IN_PYTHON[name](landing))
+def test_agrees_with_plain_python(results, landing, name):
+    _, rows = results[name].result()
+    assert_same_rows(rows, IN_PYTHON[name](landing))
 
 
 @pytest.mark.parametrize("name", IN_SQL)
-def test_agrees_with_its_sql(spark, landing, name):
-    columns, expected = run_sql(name, landing)
-    result = COMMANDS[name](spark, landing.path)
-    assert result.columns == columns
-    assert_same_rows(result, expected)
+def test_agrees_with_its_sql(results, landing, name):
+    (columns, rows), (expected_columns, expected_rows) = results[name].result(), run_sql(name, landing)
+    assert columns == expected_columns
+    assert_same_rows(rows, expected_rows)

@@ -123,11 +123,12 @@ class TestPartitions:
     def test_writing_a_batch_again_replaces_only_that_batch(self, spark, lake):
         stored, schema = lake.partitions("a"), "batch_id int, n int"
         stored.write(frame_of(spark, [(0, 1), (1, 2), (1, 3)], schema))
-        untouched = files_under(stored.folder / "data/batch_id=0")
+        before, of_other_batch = files_under(stored.folder), stored.read(0).inputFiles()
         stored.write(frame_of(spark, [(1, 4)], schema))
 
         assert_same_rows(stored.read(), [(0, 1), (1, 4)])
-        assert files_under(stored.folder / "data/batch_id=0") == untouched
+        assert stored.read(0).inputFiles() == of_other_batch
+        assert before.items() < files_under(stored.folder).items()
         assert all("batch_id=1" in file for file in stored.read(1).inputFiles())
         assert stored.read(7).isEmpty()
         with pytest.raises(SchemaMismatchError):
