@@ -35,7 +35,12 @@ from millpond.plans.publishing import (
     table_schema_overwrite,
     table_time_travel,
 )
-from millpond.plans.reshaping import null_column_repair, recursive_flatten_long, recursive_flatten_wide
+from millpond.plans.reshaping import (
+    null_column_repair,
+    recursive_flatten_long,
+    recursive_flatten_wide,
+    smart_meters_typed,
+)
 from millpond.reports.catalogue import catalogue_duplicate_resources, catalogue_lineage, catalogue_snapshot_diff
 from millpond.reports.chargers import (
     charge_connectors,
@@ -129,6 +134,7 @@ COMMANDS = {
         table_schema_overwrite,
         recursive_flatten_long,
         recursive_flatten_wide,
+        smart_meters_typed,
         null_column_repair,
         # Quality reports and analyses
         catalogue_snapshot_diff,

@@ -118,6 +118,8 @@ class Dataset(ABC):
 class SilverDataset(Dataset):
     """A source whose newest good run is also published as a versioned table for readers."""
 
+    write_mode = "overwrite"
+
     @abstractmethod
     def to_silver(self, bronze: DataFrame) -> DataFrame:
         """Silver rows from bronze rows. ``fetched_at`` may be passed along; it is not stored."""
@@ -144,8 +146,8 @@ class SilverDataset(Dataset):
         snapshot = next(filter(self.may_publish, candidates), None)
         if snapshot:
             rows = self.to_silver(self.bronze.read([snapshot])).drop("fetched_at")
-            commit = self.silver.write(rows, "overwrite", note=snapshot.run.label)
-            self.lake.notify(TableSummary.of(self.name, commit).message)
+            if commit := self.silver.write(rows, self.write_mode, note=snapshot.run.label):
+                self.lake.notify(TableSummary.of(self.name, commit).message)
 
     def replay_silver(self) -> None:
         """Give every snapshot after the published one a silver version of its own, oldest first, in one pass.

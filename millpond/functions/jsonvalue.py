@@ -213,8 +213,9 @@ def _compact(nested: Column) -> Column:
     plain = _untag(F.regexp_replace(nested, _QUOTED_NUMBER, "$1"))
     # The parser writes emoji as pairs of escapes. Reading the text as one JSON string, in which all else is
     # escaped once more, turns just those pairs back into characters.
-    as_json_string = F.concat(F.lit('"'), F.regexp_replace(plain, _ALL_BUT_SURROGATE_ESCAPES, r"\\$1$0"), F.lit('"'))
-    return F.when(F.contains(nested, F.lit(r"\uD")), F.get_json_object(as_json_string, "$")).otherwise(plain)
+    escaped = F.regexp_replace(plain, _ALL_BUT_SURROGATE_ESCAPES, r"\\$1$0")
+    decoded = F.from_json(F.format_string('["%s"]', escaped), "array<string>", PARSER_OPTIONS)[0]
+    return F.when(F.contains(nested, F.lit(r"\uD")), decoded).otherwise(plain)
 
 
 def _text(value: Column) -> Column:

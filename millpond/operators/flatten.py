@@ -36,15 +36,15 @@ def flatten_wide(records: DataFrame, record: str = "record", missing: str = NO_D
     return wide.fillna(missing, [quoted(name) for name in widened_columns(wide).values()])
 
 
-class _Number(str):
-    """A number, kept as it was written."""
+class _Verbatim(str):
+    """A piece of JSON that is passed on as it is, such as a number in its original spelling."""
 
 
 def _leaves(record: str, missing: str) -> Column:
     cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
     def flatten_records(documents: pa.Array) -> pa.Array:
-        decoder = json.JSONDecoder(parse_int=_Number, parse_float=_Number, object_pairs_hook=_in_final_order)
+        decoder = json.JSONDecoder(parse_int=_Verbatim, parse_float=_Verbatim, object_pairs_hook=_in_final_order)
         leaves = [_walk(decoder.decode(text), missing) if text else {} for text in documents.to_pylist()]
         return pa.array([list(found.items()) for found in leaves], pa.map_(pa.string(), pa.string()))
 
@@ -76,8 +76,16 @@ def _walk(record: dict, missing: str) -> dict[str, str]:
 
 
 def _compact(value: object) -> str:
-    if isinstance(value, list):
-        return f"[{','.join(map(_compact, value))}]"
-    if isinstance(value, dict):
-        return "{" + ",".join(f"{_compact(key)}:{_compact(child)}" for key, child in value.items()) + "}"
-    return value if isinstance(value, _Number) else json.dumps(value, ensure_ascii=False)
+    """Compact JSON, written without recursion so that no depth can exhaust the stack."""
+    pieces, waiting = [], [value]
+    while waiting:
+        value = waiting.pop()
+        if value and isinstance(value, list):
+            inner = [part for child in value for part in (_Verbatim(","), child)]
+            waiting.extend(reversed([_Verbatim("["), *inner[1:], _Verbatim("]")]))
+        elif value and isinstance(value, dict):
+            inner = [part for key, child in value.items() for part in (_Verbatim(","), key, _Verbatim(":"), child)]
+            waiting.extend(reversed([_Verbatim("{"), *inner[1:], _Verbatim("}")]))
+        else:
+            pieces.append(value if isinstance(value, _Verbatim) else json.dumps(value, ensure_ascii=False))
+    return "".join(pieces)

@@ -5,12 +5,13 @@ from pyspark.sql import functions as F
 
 from millpond.operators.flatten import flatten_long, flatten_wide
 from millpond.operators.frames import stack
+from millpond.operators.inference import infer_columns
 from millpond.operators.reshape import fill_null_columns, filled_counts
-from millpond.sources.feeds import DATA_ROADMAP, GAS_FIELDS, TRADE_BARRIERS
+from millpond.sources.feeds import DATA_ROADMAP, GAS_FIELDS, SMART_METERS, TRADE_BARRIERS
 from millpond.sources.landing import LandingZone
 from millpond.sources.responses import RECORD_ID, read_records
 from millpond.storage.lake import Lake
-from millpond.storage.scratch import materialize
+from millpond.storage.scratch import materialize, workspace
 
 
 def recursive_flatten_long(spark: SparkSession, landing_dir: str) -> DataFrame:
@@ -28,6 +29,15 @@ def recursive_flatten_wide(spark: SparkSession, landing_dir: str) -> DataFrame:
     return flatten_wide(read_records(LandingZone(spark, landing_dir), TRADE_BARRIERS).select(*RECORD_ID, "record"))
 
 
+def smart_meters_typed(spark: SparkSession, landing_dir: str, lake_root: str | None = None) -> DataFrame:
+    """Publish the newest smart meter run with column types inferred from all of its records."""
+    records = read_records(LandingZone(spark, landing_dir), SMART_METERS, newest_only=True)
+    table = Lake(spark, lake_root).table("smart_meters_typed")
+    with workspace() as keep:
+        table.write(infer_columns(keep(records.select(*RECORD_ID, "record"))))
+    return table.read()
+
+
 def null_column_repair(spark: SparkSession, landing_dir: str, lake_root: str | None = None) -> DataFrame:
     """Store the gas rows with each run's null-only fields set to '', and count the nulls before and after."""
     flows = LandingZone(spark, landing_dir).table("gas_flows")

@@ -18,6 +18,7 @@ CELL_SCHEMA = "problem string, sheet_no int, sheet_name string, row_no int, col_
 # What the zip and XML readers raise for content that is cut, corrupt, encrypted or of another kind.
 DAMAGE = (zipfile.BadZipFile, zlib.error, SyntaxError, LookupError, ValueError, EOFError, RuntimeError, OSError)
 
+_LAST_ROW, _LAST_COLUMN = 2**20, 2**14
 _CELL_TYPES = {"n": "number", "b": "boolean"}
 _ESCAPED_CHARACTER = re.compile(r"_x(00[0-9A-Fa-f]{2})_")
 
@@ -109,6 +110,8 @@ class _Workbook:
                 if text := self._cell_text(cell):
                     cells.append((col_no, _CELL_TYPES.get(cell.get("t", "n"), "string"), text))
             row.clear()
+            if not 0 < row_no <= _LAST_ROW or any(not 0 < cell[0] <= _LAST_COLUMN for cell in cells):
+                raise ValueError(f"row {row_no} lies outside the sheet")
             if cells:
                 yield row_no, cells
 

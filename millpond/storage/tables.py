@@ -169,8 +169,9 @@ class VersionedTable:
         """``replay`` the moments after the latest version, and that version's own if its rows have grown since."""
         head = self._head()
         if head:
-            is_complete = frame.where(F.unix_micros(moment) == head.timestamp_micros).count() == head.row_count
-            frame = frame.where(F.unix_micros(moment) >= head.timestamp_micros + is_complete)
+            latest = from_micros(head.timestamp_micros)
+            has_grown = frame.where(moment == latest).count() > head.row_count
+            frame = frame.where(moment >= latest if has_grown else moment > latest)
         self.replay(frame, moment, drop=drop, note=lambda _: note)
 
     def upsert(

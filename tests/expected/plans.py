@@ -80,6 +80,21 @@ def table_schema_overwrite(tables):
             yield version, key, len(records(run)), sum(value is not None for _, value in seen)
 
 
+def smart_meters_typed(tables):
+    def converter(values):
+        kinds = {kind(value) for value in values} - {"null"}
+        fits = all(abs(int(text(value))) < 2**63 for value in values if kind(value) == "integer")
+        if fits and kinds <= {"integer", "float"}:
+            return float if "float" in kinds else int
+        return "true".__eq__ if kinds == {"boolean"} else str
+
+    run = newest(responses(tables, "smart_meters"))
+    converters = {key: converter([value for _, value in seen]) for key, seen in sorted(field_values(run).items())}
+    for response, pos, record in records(run):
+        cells = {key: text(record, key) for key in converters}
+        yield response.id, pos, *(cell if cell is None else converters[key](cell) for key, cell in cells.items())
+
+
 def json_lines_split(tables):
     for response, pos, device in records(responses(tables, "national_charge_points")):
         names = text(device, "ChargeDeviceId"), text(device, "ChargeDeviceName")

@@ -52,6 +52,11 @@ def test_only_one_complete_text_is_json(evaluate):
     assert evaluate(lambda _: js.is_json("json"), *documents) == expected
 
 
+def test_half_an_emoji_costs_only_that_character(evaluate):
+    cut_off = json.dumps({"a": "wave " + chr(0xD83C), "b": "\U0001f30a"})
+    assert evaluate(js.text, cut_off) == ['{"a":"wave ?","b":"\U0001f30a"}']
+
+
 def test_a_string_that_holds_json_is_not_opened(evaluate):
     assert evaluate(lambda value: js.field(value, "a"), json.dumps('{"a": 1}')) == [None]
     assert evaluate(js.elements, json.dumps("[1]")) == [[]]
