@@ -78,8 +78,13 @@ class Dataset(ABC):
     def store_bronze(self, rows: DataFrame, runs: Sequence[Run]) -> None:
         self.bronze.write(rows, runs)
 
+    @property
+    def gate_zones(self) -> tuple[str, ...]:
+        """The zones in which any finding refuses its run."""
+        return self.finding_zones if self.fail_fast else ()
+
     def refused_runs(self) -> set[Run]:
-        stores = self.findings.values() if self.fail_fast else []
+        stores = [self.findings[zone] for zone in self.gate_zones]
         return {snapshot.run for store in stores for snapshot in store.snapshots() if not snapshot.is_empty}
 
     def is_newest_run_refused(self) -> bool:
@@ -108,9 +113,8 @@ class Dataset(ABC):
                     # Findings are sparse: without a rebalance every task would write a tiny file.
                     self.findings[zone].write(intake.findings[zone].hint("rebalance", "fetched_at"), runs)
 
-            # Only a fail-fast dataset has to wait for its findings before it writes bronze.
-            for zones in [self.finding_zones, [BRONZE]] if self.fail_fast else [[*self.finding_zones, BRONZE]]:
-                map_concurrently(self.lake.spark, store, zones)
+            map_concurrently(self.lake.spark, store, self.gate_zones)
+            map_concurrently(self.lake.spark, store, {BRONZE, *self.finding_zones}.difference(self.gate_zones))
         for run in sorted(self.refused_runs().intersection(runs)):
             self.lake.notify(f"Refused the {self.name} run {run.label}; see its {' and '.join(self.finding_zones)}")
 

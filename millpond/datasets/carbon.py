@@ -18,7 +18,7 @@ from millpond.functions.columns import struct_of
 from millpond.functions.times import day_start
 from millpond.operators.cells import cell, widen_all
 from millpond.operators.frames import spread, stack
-from millpond.operators.keyed import attach
+from millpond.operators.keyed import in_range_of
 from millpond.operators.runs import Run, in_runs, list_runs
 from millpond.sources.feeds import CARBON_INTENSITY
 from millpond.sources.responses import with_checks
@@ -42,6 +42,8 @@ SILVER_NAMES = {
 class CarbonIntensity(SilverDataset):
     name = CARBON_INTENSITY.name
     fail_fast = True
+    # Single polls are refused, in ``intake``, and never whole days.
+    gate_zones = ()
 
     @cached_property
     def polls(self) -> DataFrame:
@@ -61,16 +63,13 @@ class CarbonIntensity(SilverDataset):
         """A late response can move its poll to the next day. Counting the poll for both days reloads both."""
         return list_runs(self.polls.select(F.explode("days").alias("fetched_at"), "responses"), weight="responses")
 
-    def refused_runs(self) -> set[Run]:
-        """Single polls are refused, in ``intake``, and never whole days."""
-        return set()
-
     def is_newest_run_refused(self) -> bool:
         return _newest_poll(self.polls).first() != _newest_poll(self.read_silver()).first()
 
     def rows_of(self, runs: Sequence[Run]) -> DataFrame:
         responses = spread(self.landed(), "fetched_at", "response_id").drop("fetched_at")
-        return responses.join(in_runs(self.polls, runs).drop("responses"), "poll_id")
+        polls = in_runs(self.polls, runs).select("poll_id", "polled_at", "fetched_at")
+        return in_range_of(responses, polls.select("poll_id")).join(polls, "poll_id")
 
     def intake(self, landed: DataFrame, keep: Keep) -> Intake:
         checked = without_readable_bodies(with_checks(landed, CARBON_INTENSITY, spelling=False))
@@ -91,8 +90,11 @@ class CarbonIntensity(SilverDataset):
         )
         findings[VIOLATIONS] = stack([findings[VIOLATIONS], without_reading])
 
-        failed_polls = readings.where("NOT has_reading OR array_size(violations) > 0").select("poll_id").distinct()
-        passed = attach(readings, failed_polls, ["poll_id"], "anti")
+        flawed = readings.where("NOT has_reading OR array_size(violations) > 0")
+        failed_polls = keep(flawed.select("poll_id").distinct())
+        if failures := failed_polls.count():
+            self.lake.notify(f"Refused {failures} {self.name} polls; see their violations and quarantine")
+        passed = readings.join(failed_polls, "poll_id", "anti")
         return Intake(widen_all(passed.drop("body", "records", "violations", "has_reading")), findings)
 
     def may_publish(self, snapshot: Snapshot) -> bool:

@@ -9,14 +9,16 @@ from millpond.functions.times import zulu_date
 from millpond.sources.feeds import CATALOGUE
 from millpond.sources.responses import RECORD_ID
 
-_DATES = ("createdAt", "updatedAt")
-_DATASET_TEXTS = (
-    *("id", "title", "description", "author", "author_email", "maintainer", "maintainer_email"),
-    *("licence", "licence_notes", "update_frequency", "slug", "state", *_DATES, "london_smallest_geography"),
-)
+# The fields of a dataset and of a resource that become columns, in table order.
+_DATASET_TEXTS = """
+    id title description author author_email maintainer maintainer_email licence licence_notes update_frequency
+    slug state createdAt updatedAt london_smallest_geography
+""".split()
 _LISTS = ("tags", "topics")
 _RESOURCE_TEXTS = ("title", "format", "url", "description", "check_hash", "check_size", "check_timestamp")
 
+_DATES = ("createdAt", "updatedAt")
+
 
 class Catalogue(FeedDataset):
     feed = CATALOGUE

@@ -14,22 +14,53 @@ from millpond.sources.responses import RECORD_ID
 from millpond.storage.lake import REJECTS
 from millpond.storage.scratch import Keep
 
-# The columns of the flat register, by the part of a device that they come from.
-_IDENTITY = [f"ChargeDevice{key}" for key in ("Ref", "Id", "Name", "Status", "Manufacturer", "Model")]
-_LOCATION = {"Latitude": "Latitude", "Longitude": "Longitude", "LocationDescription": "LocationLongDescription"}
-_ADDRESS = ["BuildingName", "BuildingNumber", "Street", "Thoroughfare", "PostTown", "County", "PostCode", "Country"]
-_CONTROLLER = {"ControllerName": "OrganisationName", "ControllerContact": "TelephoneNo", "ControllerWebsite": "Website"}
-_OWNER = {"OwnerName": "OrganisationName"}
-_DETAILS = [
-    *("LocationType", "AccessRestrictionDetails", "PaymentDetails", "ParkingFeesDetails", "DeviceNetworks"),
-    *("Attribution", "PublishStatus", "DeviceValidated", "DateCreated", "DateUpdated", "DateDeleted"),
-]
-_FLAGS = ["AccessRestrictionFlag", "Accessible24Hours", "PaymentRequiredFlag", "ParkingFeesFlag"]
-_CONNECTOR_TEXTS = [
-    *("ConnectorId", "ConnectorType", "ChargeMethod", "ChargeMode", "ChargePointStatus"),
-    *("RatedOutputVoltage", "RatedOutputCurrent"),
-]
-_CONNECTOR_NUMBERS = ["RatedOutputkW", "TetheredCable", "Validated"]
+# The columns of the flat register in table order, each with the part of a device and the key that it comes from.
+DEVICE_COLUMNS = {
+    "ChargeDeviceRef": ("record", "ChargeDeviceRef"),
+    "ChargeDeviceId": ("record", "ChargeDeviceId"),
+    "ChargeDeviceName": ("record", "ChargeDeviceName"),
+    "ChargeDeviceStatus": ("record", "ChargeDeviceStatus"),
+    "ChargeDeviceManufacturer": ("record", "ChargeDeviceManufacturer"),
+    "ChargeDeviceModel": ("record", "ChargeDeviceModel"),
+    "Latitude": ("ChargeDeviceLocation", "Latitude"),
+    "Longitude": ("ChargeDeviceLocation", "Longitude"),
+    "LocationType": ("record", "LocationType"),
+    "LocationDescription": ("ChargeDeviceLocation", "LocationLongDescription"),
+    "BuildingName": ("Address", "BuildingName"),
+    "BuildingNumber": ("Address", "BuildingNumber"),
+    "Street": ("Address", "Street"),
+    "Thoroughfare": ("Address", "Thoroughfare"),
+    "PostTown": ("Address", "PostTown"),
+    "County": ("Address", "County"),
+    "PostCode": ("Address", "PostCode"),
+    "Country": ("Address", "Country"),
+    "ControllerName": ("DeviceController", "OrganisationName"),
+    "ControllerContact": ("DeviceController", "TelephoneNo"),
+    "ControllerWebsite": ("DeviceController", "Website"),
+    "OwnerName": ("DeviceOwner", "OrganisationName"),
+    "AccessRestrictionFlag": ("record", "AccessRestrictionFlag"),
+    "AccessRestrictionDetails": ("record", "AccessRestrictionDetails"),
+    "Accessible24Hours": ("record", "Accessible24Hours"),
+    "PaymentRequiredFlag": ("record", "PaymentRequiredFlag"),
+    "PaymentDetails": ("record", "PaymentDetails"),
+    "ParkingFeesFlag": ("record", "ParkingFeesFlag"),
+    "ParkingFeesDetails": ("record", "ParkingFeesDetails"),
+    "DeviceNetworks": ("record", "DeviceNetworks"),
+    "Attribution": ("record", "Attribution"),
+    "PublishStatus": ("record", "PublishStatus"),
+    "DeviceValidated": ("record", "DeviceValidated"),
+    "DateCreated": ("record", "DateCreated"),
+    "DateUpdated": ("record", "DateUpdated"),
+    "DateDeleted": ("record", "DateDeleted"),
+}
+DEVICE_FLAGS = ("AccessRestrictionFlag", "Accessible24Hours", "PaymentRequiredFlag", "ParkingFeesFlag")
+
+# The fields of a stored connector.
+CONNECTOR_FIELDS = """
+    ConnectorId ConnectorType ChargeMethod ChargeMode ChargePointStatus
+    RatedOutputkW RatedOutputVoltage RatedOutputCurrent TetheredCable Validated
+""".split()
+CONNECTOR_NUMBERS = ("RatedOutputkW", "TetheredCable", "Validated")
 
 
 class CityChargePoints(FlatFeedDataset):
@@ -56,40 +87,46 @@ class NationalChargePoints(FeedDataset):
 
 def typed_connector(connector: Column) -> Column:
     """A connector as a struct. Missing texts are ''; a number is zero when absent and null when it is unusable."""
-    keys = _CONNECTOR_TEXTS + _CONNECTOR_NUMBERS
 
-    def convert(texts: Column) -> Column:
-        text_of = {key: texts[place] for place, key in enumerate(keys)}
-        power, tethered, validated = (
-            F.coalesce(text_of[key], F.when(~js.has_key(connector, key), "0")) for key in _CONNECTOR_NUMBERS
-        )
-        return struct_of(
-            **{key: F.coalesce(text_of[key], F.lit("")) for key in _CONNECTOR_TEXTS},
-            RatedOutputkW=decimal(power),
-            TetheredCable=whole_number(tethered) != 0,
-            Validated=whole_number(validated) != 0,
-        )
+    def convert(key: str, text: Column) -> Column:
+        if key not in CONNECTOR_NUMBERS:
+            return F.coalesce(text, F.lit(""))
+        number = F.coalesce(text, F.when(~js.has_key(connector, key), "0"))
+        return decimal(number) if key == "RatedOutputkW" else whole_number(number) != 0
 
-    values = let(js.fields(connector, *keys), lambda values: F.array(*[values[key] for key in keys]))
-    return let(js.texts(values), convert)
+    def as_struct(texts: Column) -> Column:
+        return struct_of(**{key: convert(key, texts[place]) for place, key in enumerate(CONNECTOR_FIELDS)})
+
+    values = let(js.fields(connector, *CONNECTOR_FIELDS), lambda row: F.array(*[row[key] for key in CONNECTOR_FIELDS]))
+    return let(js.texts(values), as_struct)
+
+
+def _open(part: str, *inner_parts: str) -> Column:
+    """For a ``select``: the table's columns that come from one part of a device, and the parts inside it."""
+    return js.unpack(part, *inner_parts, **{name: key for name, (at, key) in DEVICE_COLUMNS.items() if at == part})
 
 
 def open_devices(records: DataFrame) -> DataFrame:
     """Open each device and add ``reason``: the first part that is present but unusable, or null."""
-    parts = ("ChargeDeviceLocation", "DeviceController", "DeviceOwner", "Connector")
-    devices = records.select("*", js.unpack("record", *_IDENTITY, *_DETAILS, *_FLAGS, *parts)).select(
-        "*", js.unpack("ChargeDeviceLocation", "Address", **_LOCATION), computed(listed=js.elements("Connector"))
+    devices = (
+        records.select("*", _open("record", "ChargeDeviceLocation", "DeviceController", "DeviceOwner", "Connector"))
+        .select("*", _open("ChargeDeviceLocation", "Address"), computed(listed=js.elements("Connector")))
+        .select("*", computed(Connectors=F.transform("listed", typed_connector)))
+        .select("*", computed(reason=_reject_reason()))
     )
-    devices = devices.select("*", computed(Connectors=F.transform("listed", typed_connector)))
+    raw_if_rejected = F.when(F.isnotnull("reason"), js.to_json("record"))
+    return devices.drop("ChargeDeviceLocation", "Connector", "listed").withColumn("record", raw_if_rejected)
 
+
+def _reject_reason() -> Column:
     def unless(is_usable: Column, key: str, parent: str = "record") -> Column:
         return F.when(F.when(F.isnull(key), js.has_key(parent, key)).otherwise(~is_usable), key)
 
     def first_bad_number(connector: Column) -> Column:
-        return F.coalesce(*[F.when(F.isnull(connector[key]), key) for key in _CONNECTOR_NUMBERS])
+        return F.coalesce(*[F.when(F.isnull(connector[key]), key) for key in CONNECTOR_NUMBERS])
 
     all_objects = F.forall("listed", lambda connector: F.isnotnull(connector) & js.is_object(connector))
-    reason = F.coalesce(
+    return F.coalesce(
         unless(js.is_object("ChargeDeviceLocation"), "ChargeDeviceLocation"),
         unless(js.is_object("Address"), "Address", parent="ChargeDeviceLocation"),
         unless(js.is_object("DeviceController"), "DeviceController"),
@@ -97,31 +134,22 @@ def open_devices(records: DataFrame) -> DataFrame:
         unless(js.is_list("Connector") & all_objects, "Connector"),
         first_non_null(F.transform("Connectors", first_bad_number)),
     )
-    judged = devices.select("*", computed(reason=reason)).drop("ChargeDeviceLocation", "Connector", "listed")
-    return judged.withColumn("record", F.when(F.isnotnull("reason"), js.to_json("record")))
 
 
 def rejected_devices(devices: DataFrame) -> DataFrame:
-    reference = F.coalesce(js.text("ChargeDeviceRef"), F.lit("Unknown"))
+    device_ref = F.coalesce(js.text("ChargeDeviceRef"), F.lit("Unknown"))
     rejected = devices.where(F.isnotnull("reason"))
-    return rejected.select(*RECORD_ID, "fetched_at", reference.alias("device_ref"), "reason", "record")
+    return rejected.select(*RECORD_ID, "fetched_at", device_ref.alias("device_ref"), "reason", "record")
 
 
 def accepted_devices(devices: DataFrame) -> DataFrame:
-    opened = devices.where(F.isnull("reason")).select(
-        "*",
-        js.unpack("Address", *_ADDRESS),
-        js.unpack("DeviceController", **_CONTROLLER),
-        js.unpack("DeviceOwner", **_OWNER),
-    )
-    flat = opened.select(
-        "fetched_at",
-        *RECORD_ID,
-        js.text_columns(*_IDENTITY, *_LOCATION, *_ADDRESS, *_CONTROLLER, *_OWNER, *_DETAILS, default=""),
-        *[js.is_truthy(flag).alias(flag) for flag in _FLAGS],
-        "Connectors",
-    )
-    return flat.withColumn("ChargeDeviceName", strip("ChargeDeviceName"))
+    """The flat register: text with '' for what is missing, flags, and the list of connectors."""
+    opened = devices.where(F.isnull("reason")).select("*", *map(_open, ("Address", "DeviceController", "DeviceOwner")))
+    ids = ["fetched_at", *RECORD_ID]
+    texts = js.text_columns(*[name for name in DEVICE_COLUMNS if name not in DEVICE_FLAGS], default="")
+    flat = opened.select(*ids, texts, *[js.is_truthy(flag).alias(flag) for flag in DEVICE_FLAGS], "Connectors")
+    trimmed = flat.withColumn("ChargeDeviceName", strip("ChargeDeviceName"))
+    return trimmed.selectExpr(*ids, *DEVICE_COLUMNS, "Connectors")
 
 
 def city_charge_points_job(spark: SparkSession, landing_dir: str, lake_root: str | None = None) -> DataFrame:

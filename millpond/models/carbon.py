@@ -10,7 +10,7 @@ from millpond.datasets.carbon import USUAL_FUELS, fuel_shares, with_reading
 from millpond.functions import jsonvalue as js
 from millpond.functions.columns import computed, let
 from millpond.functions.times import iso_time, utc
-from millpond.models.linear import fit, is_finite
+from millpond.models.linear import fit, is_finite, report
 from millpond.operators.frames import spread
 from millpond.sources.feeds import CARBON_INTENSITY
 from millpond.sources.landing import LandingZone
@@ -44,7 +44,5 @@ def carbon_intensity_model(
     if model:
         predicted = F.least(F.greatest(model.predict(F.col("shares")), F.lit(0.0)), F.lit(sys.float_info.max))
     later = readings.where(F.col("start") >= split_at).select("response_id", "actual", predicted.alias("predicted"))
-
-    error = later.selectExpr("count(actual) AS actuals", "sqrt(avg(pow(predicted - actual, 2))) AS rmse").first()
-    Lake(spark, lake_root).notify(f"Carbon model: root mean squared error {error.rmse} on {error.actuals} readings")
+    report(Lake(spark, lake_root), "carbon_model", model, USUAL_FUELS, later.selectExpr("predicted - actual"))
     return later

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millpond.functions.times import iso_time, utc
-from millpond.models.linear import fit
+from millpond.models.linear import fit, report
 from millpond.reports.faults import INCIDENT, customers, incident_rows
 from millpond.sources.landing import LandingZone
 from millpond.storage.lake import Lake
@@ -46,12 +46,15 @@ def incident_durations(faults: DataFrame) -> DataFrame:
     )
 
 
-def _inputs(training: DataFrame) -> Column:
+def _common_traits(training: DataFrame) -> list[str]:
     counts = training.select(F.explode("traits").alias("trait")).groupBy("trait").count()
-    common = [row.trait for row in counts.orderBy(F.desc("count"), "trait").limit(MAX_TRAITS).collect()]
-    known = F.lit(common).cast("array<string>")
-    traits = F.transform(known, lambda trait: F.array_contains("traits", trait).cast("double"))
-    return F.concat(traits, F.array(F.log1p(F.greatest("customers", F.lit(0)))))
+    return [row.trait for row in counts.orderBy(F.desc("count"), "trait").limit(MAX_TRAITS).collect()]
+
+
+def _inputs(traits: list[str]) -> Column:
+    known = F.lit(traits).cast("array<string>")
+    present = F.transform(known, lambda trait: F.array_contains("traits", trait).cast("double"))
+    return F.concat(present, F.array(F.log1p(F.greatest("customers", F.lit(0)))))
 
 
 def fault_duration_model(
@@ -60,7 +63,8 @@ def fault_duration_model(
     """Learn from the incidents that start before ``split_at``, predict the later ones, and report the error."""
     incidents = materialize(incident_durations(LandingZone(spark, landing_dir).table("fault_rows")))
     training = incidents.where((F.col("start") < split_at) & F.isnotnull("actual_minutes"))
-    inputs = _inputs(training)
+    traits = _common_traits(training)
+    inputs = _inputs(traits)
     model = fit(training, inputs, F.log1p("actual_minutes"))
 
     predicted = F.lit(None).cast("double")
@@ -68,6 +72,6 @@ def fault_duration_model(
         predicted = F.expm1(F.least(F.greatest(model.predict(inputs), F.lit(0.0)), F.lit(_MAX_LOG_MINUTES)))
     later = incidents.where(F.col("start") >= split_at).withColumn("predicted_minutes", predicted)
 
-    actuals, error = later.selectExpr("count(actual_minutes)", "avg(abs(predicted_minutes - actual_minutes))").first()
-    Lake(spark, lake_root).notify(f"Fault model: mean absolute error {error} minutes on {actuals} incidents")
+    errors = later.selectExpr("predicted_minutes - actual_minutes")
+    report(Lake(spark, lake_root), "fault_model", model, [*traits, "log of customers"], errors)
     return later.select(INCIDENT, "actual_minutes", "predicted_minutes")

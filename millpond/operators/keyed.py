@@ -19,11 +19,16 @@ def last_per_key(frame: DataFrame, key: Sequence[str], order: Sequence[str]) ->
     return frame.groupBy(*key).agg(last).select(*key, "last.*").select(*map(quoted, frame.columns))
 
 
-def with_keys_of(stored: DataFrame, keys: DataFrame) -> DataFrame:
-    """The stored rows that match a row of ``keys``. The keys' range reaches the scan, which skips what lies outside."""
+def in_range_of(stored: DataFrame, keys: DataFrame) -> DataFrame:
+    """The stored rows between the least and greatest of each key column. Unlike a join, this reaches the file scan."""
     for name in keys.columns:
         stored = stored.where(F.col(name).between(keys.agg(F.min(name)).scalar(), keys.agg(F.max(name)).scalar()))
-    return stored.join(keys, keys.columns, "semi")
+    return stored
+
+
+def with_keys_of(stored: DataFrame, keys: DataFrame) -> DataFrame:
+    """The stored rows that match a row of ``keys``."""
+    return in_range_of(stored, keys).join(keys, keys.columns, "semi")
 
 
 def attach(frame: DataFrame, lookup: DataFrame, key: Sequence[str], how: str = "inner") -> DataFrame:

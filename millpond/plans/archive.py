@@ -22,10 +22,7 @@ from millpond.storage.lake import BRONZE, Lake
 from millpond.storage.scratch import workspace
 from millpond.storage.snapshots import SnapshotStore, snapshot_name
 
-METER_FIELDS = (
-    *("area_code", "authority", "local_authority"),
-    *("total_meters", "smart_meters", "prepay_meters", "audited", "comment"),
-)
+METER_FIELDS = "area_code authority local_authority total_meters smart_meters prepay_meters audited comment".split()
 
 
 def record_store(lake: Lake, source_name: str) -> SnapshotStore:

@@ -50,11 +50,8 @@ def table_time_travel(spark: SparkSession, landing_dir: str, lake_root: str | No
     latest = max(table.versions(), default=0)
     previous = max(latest - 1, 0)
     rows = table.read(previous) if table.exists() else empty_frame(spark, landing.schema("gas_flows"))
-    return rows.selectExpr(
-        f"{previous}L AS version",
-        f"{latest}L AS latest_version",
-        *("line_id", "fetched_at", "flow_id", "point_key", "value_json", "flow_status"),
-    )
+    versions = (f"{previous}L AS version", f"{latest}L AS latest_version")
+    return rows.selectExpr(*versions, "line_id", "fetched_at", "flow_id", "point_key", "value_json", "flow_status")
 
 
 def table_file_inventory(spark: SparkSession, landing_dir: str, lake_root: str | None = None) -> DataFrame:

@@ -30,6 +30,10 @@ TUNING = {
     "spark.sql.parquet.columnarReaderBatchSize": "512",
     # Landed text compresses twentyfold, so even a file of a few megabytes is worth splitting.
     "spark.sql.files.openCostInBytes": "256k",
+    # Streams that never drop late input need state that can outgrow memory.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
 }
 
 # Spark's defaults for these suit a cluster. On one machine, a task per core is enough.

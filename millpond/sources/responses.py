@@ -6,6 +6,7 @@ works row by row, without a shuffle.
 """
 
 from dataclasses import replace
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -40,15 +41,21 @@ def _records_by_source(document: Column) -> Column:
     return records
 
 
+@cache
+def _records_in_body(feed: Feed | None, spelling: bool) -> Column:
+    """Building this expression takes hundreds of calls into the JVM, and most jobs use it more than once."""
+    return _records_in(js.tag("body", spelling), feed)
+
+
 def with_records(responses: DataFrame, feed: Feed | None = None, spelling: bool = True) -> DataFrame:
     """Add ``records``, an array that is null for an unreadable response."""
-    return responses.select("*", computed(records=_records_in(js.tag("body", spelling), feed)))
+    return responses.select("*", computed(records=_records_in_body(feed, spelling)))
 
 
 def explode_records(responses: DataFrame, feed: Feed | None = None, spelling: bool = True) -> DataFrame:
     """Replace ``body`` with one row per record: ``pos``, its place in the list, and ``record``."""
     kept = [name for name in responses.columns if name != "body"]
-    return responses.select(*kept, F.posexplode(_records_in(js.tag("body", spelling), feed)).alias("pos", "record"))
+    return responses.select(*kept, F.posexplode(_records_in_body(feed, spelling)).alias("pos", "record"))
 
 
 def read_records(landing: LandingZone, feed: Feed, newest_only: bool = False, spelling: bool = True) -> DataFrame:

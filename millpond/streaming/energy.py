@@ -1,8 +1,5 @@
 """Streams of energy data: a change feed of gas records, and daily carbon intensity per region."""
 
-from collections.abc import Iterator
-from contextlib import contextmanager
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,22 +17,6 @@ from millpond.streaming.runner import Rollup, for_each_batch
 
 GAS_VERSION = ["flow_id", "last_update_date_time", "value_json", "flow_status"]
 
-_STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-
-
-@contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Keep the state of streams started in this scope in RocksDB, unless the cluster has chosen a store."""
-    if spark.conf.get(_STATE_STORE_SETTING, None):
-        yield
-        return
-    spark.conf.set(_STATE_STORE_SETTING, _ROCKSDB_STATE_STORE)
-    try:
-        yield
-    finally:
-        spark.conf.unset(_STATE_STORE_SETTING)
-
 
 def first_sightings(flows: DataFrame) -> DataFrame:
     """For a stream in update mode: each version of a gas record in the batch that first brings it.
@@ -51,7 +32,7 @@ def first_sightings(flows: DataFrame) -> DataFrame:
 def stream_gas_revisions(spark: SparkSession, landing_dir: str, lake_root: str | None = None) -> DataFrame:
     """Append each version of a gas record to a change feed when it is first seen, and return the whole feed.
 
-    A version may return arbitrarily late, so none is ever forgotten, and the state must be able to outgrow memory.
+    A version may return arbitrarily late, so none is ever forgotten, and the state is kept on disk.
     """
     lake, flows = Lake(spark, lake_root), LandingZone(spark, landing_dir).stream("gas_flows")
     versions, feed = first_sightings(flows), lake.partitions("gas_revisions", STREAMS)
@@ -60,8 +41,7 @@ def stream_gas_revisions(spark: SparkSession, landing_dir: str, lake_root: str |
     def append(batch: DataFrame, batch_id: int) -> None:
         feed.write(batch.withColumn("batch_id", F.lit(batch_id)))
 
-    with _state_on_disk(spark):
-        for_each_batch(versions, lake, "gas_revisions", append)
+    for_each_batch(versions, lake, "gas_revisions", append)
     return feed.read().select(*GAS_VERSION)
 
 

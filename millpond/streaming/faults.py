@@ -12,6 +12,8 @@ from millpond.storage.lake import Lake
 from millpond.storage.partitions import PartitionedDataset, with_batch_columns
 from millpond.streaming.runner import Rollup, for_each_batch
 
+_LATEST_ROW = ("row_id", "powercuttype", "creationdatetime", "restoreddatetime")
+
 
 def store_batch(archive: PartitionedDataset, batch: DataFrame, batch_id: int) -> None:
     """Store a batch as its own partition. Its time is never before that of the previous one, even if a clock is."""
@@ -32,7 +34,7 @@ def stream_batch_sink(spark: SparkSession, landing_dir: str, lake_root: str | No
 
 
 def _sightings(faults: DataFrame) -> DataFrame:
-    latest = F.struct("row_id", "powercuttype", "creationdatetime", "restoreddatetime")
+    latest = F.struct(*_LATEST_ROW)
     return incident_rows(faults).select(INCIDENT, "fetched_at", customers().alias("customers"), latest.alias("latest"))
 
 
@@ -68,4 +70,7 @@ INCIDENT_STATES = Rollup(
 
 def stream_fault_state(spark: SparkSession, landing_dir: str, lake_root: str | None = None) -> DataFrame:
     """Follow each incident through newly landed sheet rows, and return the table of current states."""
-    return INCIDENT_STATES.run(LandingZone(spark, landing_dir).stream("fault_rows"), Lake(spark, lake_root))
+    # What happens to a batch does not narrow the stream's scan, so the columns are chosen here.
+    needed = (INCIDENT, "fetched_at", "nocustomeraffected", *_LATEST_ROW)
+    stream = LandingZone(spark, landing_dir).stream("fault_rows").select(*needed)
+    return INCIDENT_STATES.run(stream, Lake(spark, lake_root))

@@ -3,6 +3,7 @@
 import re
 from datetime import date
 
+from millpond.datasets.charge_points import CONNECTOR_FIELDS, DEVICE_COLUMNS
 from millpond.sources.feeds import FAULT_HEADERS, FEEDS, GAS_FIELDS
 from tests.support import files
 from tests.support.plain import (
@@ -223,31 +224,22 @@ def reject_reason(device):
 
 
 def national_charge_points_job(tables):
-    address = "BuildingName BuildingNumber Street Thoroughfare PostTown County PostCode Country"
-    details = """LocationType AccessRestrictionDetails PaymentDetails ParkingFeesDetails DeviceNetworks Attribution
-        PublishStatus DeviceValidated DateCreated DateUpdated DateDeleted"""
-    paths = [
-        *([f"ChargeDevice{key}"] for key in ("Ref", "Id", "Name", "Status", "Manufacturer", "Model")),
-        *(["ChargeDeviceLocation", key] for key in ("Latitude", "Longitude", "LocationLongDescription")),
-        *(["ChargeDeviceLocation", "Address", key] for key in address.split()),
-        *(["DeviceController", key] for key in ("OrganisationName", "TelephoneNo", "Website")),
-        ["DeviceOwner", "OrganisationName"],
-        *([key] for key in details.split()),
-    ]
-    flags = "AccessRestrictionFlag Accessible24Hours PaymentRequiredFlag ParkingFeesFlag".split()
-    connector_keys = """ConnectorId ConnectorType ChargeMethod ChargeMode ChargePointStatus
-        RatedOutputVoltage RatedOutputCurrent"""
+    def cell(device, name):
+        part, key = DEVICE_COLUMNS[name]
+        parents = {"record": [], "Address": ["ChargeDeviceLocation", "Address"]}.get(part, [part])
+        value = get(device, *parents, key)
+        if name.endswith(("Flag", "Hours")):
+            return value is not ABSENT and bool(value) and number(value) != 0
+        return text(value, default="").strip() if name == "ChargeDeviceName" else text(value, default="")
+
     for response, pos, device in records(newest(responses(tables, "national_charge_points"))):
         if not reject_reason(device):
-            cells = [text(device, *path, default="") for path in paths]
-            cells[2] = cells[2].strip()
             connectors = [
-                {key: text(connector, key, default="") for key in connector_keys.split()}
+                {key: text(connector, key, default="") for key in CONNECTOR_FIELDS}
                 | dict(zip(CONNECTOR_NUMBERS, connector_numbers(connector)))
                 for connector in elements(get(device, "Connector"))
             ]
-            truths = [bool(members(device).get(key)) and number(get(device, key)) != 0 for key in flags]
-            yield response.id, pos, *cells, *truths, connectors
+            yield response.id, pos, *(cell(device, name) for name in DEVICE_COLUMNS), connectors
 
 
 def files_of(tables, source):

@@ -18,6 +18,7 @@ from millpond.plans.publishing import silver_summary, table_file_inventory
 from millpond.reports.gas import gas_quantiles_approx
 from millpond.reports.profiles import profile_distinct_approx, profile_frequent_values
 from millpond.sources.feeds import GAS_FIELDS
+from millpond.storage.lake import REPORTS
 from tests.expected.datasets import reading_of
 from tests.support import plain
 from tests.support.tables import assert_same_rows, columns_of, rows_of
@@ -135,7 +136,7 @@ def carbon_response(response_id, day, shares, forecast):
     return {"response_id": response_id, "poll_id": 0, "fetched_at": utc(2024, 10, day), "body": body}
 
 
-def test_the_carbon_model_learns_from_earlier_readings_alone(spark, new_landing):
+def test_the_carbon_model_learns_from_earlier_readings_alone(spark, new_landing, lake):
     new_landing.land(carbon_responses=[carbon_response(-1, 20, [10, 20], forecast=9_999)])
     assert rows_of(carbon_intensity_model(spark, new_landing.path)) == [(-1, 9_999, None)]
 
@@ -145,7 +146,10 @@ def test_the_carbon_model_learns_from_earlier_readings_alone(spark, new_landing)
     mixes = [random.Random(seed).sample(range(50), 2) for seed in range(50)]
     readings = [carbon_response(number + 1, 10, mix, mix[0] + 9 * mix[1]) for number, mix in enumerate(mixes)]
     new_landing.land(carbon_responses=readings)
-    assert rows_of(carbon_intensity_model(spark, new_landing.path)) == [(-1, 9_999, pytest.approx(190, abs=0.1))]
+    predictions = rows_of(carbon_intensity_model(spark, new_landing.path, lake.root.path))
+    assert predictions == [(-1, 9_999, pytest.approx(190, abs=0.1))]
+    report = lake.table("carbon_model", REPORTS).read().first()
+    assert (report.cases, report.rms_error, report.weights["coal"]) == pytest.approx((1, 9_809, 9), abs=0.1)
 
 
 def test_one_earlier_incident_is_enough_to_predict(spark, new_landing):
