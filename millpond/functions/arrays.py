@@ -3,20 +3,22 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from millpond.functions.columns import ColumnOrName, let
+from millpond.functions.columns import ColumnOrName, let, struct_of
 
 
 def last_wins_map(entries: ColumnOrName) -> Column:
     """A map from an array of ``key`` and ``value`` structs. Of a repeated key the last value counts."""
 
-    def build(entries: Column) -> Column:
-        keys, count = entries["key"], F.size(entries)
+    def last_ones(entries: Column) -> Column:
+        placed = F.transform(entries, lambda entry, place: struct_of(key=entry["key"], place=place, entry=entry))
+        return let(F.sort_array(placed), last_of_each_key)["entry"]
 
-        def is_last(entry: Column, place: Column) -> Column:
-            return F.array_position(F.reverse(keys), entry["key"]) == count - place
+    def last_of_each_key(ordered: Column) -> Column:
+        return F.filter(ordered, lambda item, place: ~item["key"].eqNullSafe(F.get(ordered, place + 1)["key"]))
 
-        has_repeats = F.size(F.array_distinct(keys)) < count
-        return F.map_from_entries(F.when(has_repeats, F.filter(entries, is_last)).otherwise(entries))
+    def build(entries: Column) -> Column:
+        has_repeats = F.size(F.array_distinct(entries["key"])) < F.size(entries)
+        return F.map_from_entries(F.when(has_repeats, last_ones(entries)).otherwise(entries))
 
     return let(entries, build)
 

@@ -14,10 +14,11 @@ LINE_SCHEMA = "response_id bigint, pos int, kind string, record string"
 def read_json_lists(files: DataFrame) -> DataFrame:
     """The elements of files that hold one JSON list, in the form of ``files.TABULAR_SCHEMA`` plus their ``record``."""
     lists = files.select(*FILE_ID, computed(records=js.parse_list(js.tag(content_text()))))
+    # Counting in the same step as the explode would copy the whole list into each of its rows.
+    counted = lists.withColumn("row_count", F.array_size("records").cast("bigint"))
     # The placeholder in front of the records becomes the row that describes the file.
     entries = F.posexplode(F.concat(F.array(F.lit(None)), F.coalesce("records", F.array())))
-    row_count = F.array_size("records").cast("bigint")
-    rows = lists.select(*FILE_ID, row_count.alias("row_count"), entries.alias("place", "record"))
+    rows = counted.select(*FILE_ID, "row_count", entries.alias("place", "record"))
     return rows.select(
         *FILE_ID,
         F.when(F.isnull("row_count"), "no complete JSON list in UTF-8").alias("problem"),

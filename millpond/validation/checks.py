@@ -223,15 +223,14 @@ class _Check:
         return None
 
     def _entries(self, shape: Shape, value: str, loc: list[str]) -> str:
-        entries, entry, index, found = map(self._variable, ("entries", "entry", "index", "found"))
-        is_last = f"array_position(reverse({entries}.key), {entry}.key) = size({entries}) - {index}"
-        each = _let(
-            found,
-            self.value(shape, f"{entry}.value", [*loc, _untagged(f"{entry}.key")]),
-            f"IF(size({found}) = 0 OR {is_last}, {found}, {_NO_VIOLATIONS})",
-        )
+        """Sorting by key and place puts the entry that counts, the last with its key, before the next key."""
+        entries, entry, index = map(self._variable, ("entries", "entry", "index"))
         parsed = f"map_entries(from_json({value}, 'map<string, string>', {_OPTIONS}))"
-        return _let(entries, parsed, f"flatten(transform({entries}, ({entry}, {index}) -> {each}))")
+        placed = f"named_struct('key', {entry}.key, 'place', {index}, 'value', {entry}.value)"
+        ordered = f"sort_array(transform({parsed}, ({entry}, {index}) -> {placed}))"
+        found = self.value(shape, f"{entry}.value", [*loc, _untagged(f"{entry}.key")])
+        each = f"IF(get({entries}, {index} + 1).key = {entry}.key, {_NO_VIOLATIONS}, {found})"
+        return _let(entries, ordered, f"flatten(transform({entries}, ({entry}, {index}) -> {each}))")
 
     def _fields(self, shape: Object, value: str, loc: list[str]) -> str:
         row, found = self._variable("row"), self._variable("found")

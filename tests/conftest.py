@@ -1,4 +1,5 @@
 import os
+from functools import partial
 
 import pytest
 
@@ -56,6 +57,17 @@ def sample():
     return Landing(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1"))
 
 
+@pytest.fixture
+def set_conf(spark, request):
+    """Changes session settings for one test."""
+
+    def change(name, value):
+        request.addfinalizer(partial(spark.conf.set, name, spark.conf.get(name)))
+        spark.conf.set(name, value)
+
+    return change
+
+
 @pytest.fixture
 def new_landing(tmp_path):
     return Landing(tmp_path / "landing")

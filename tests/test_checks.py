@@ -70,6 +70,11 @@ def test_places_lead_through_lists_and_maps(found):
     ]
 
 
+def test_a_huge_map_with_repeated_keys_is_checked_whole(found):
+    entries = [f'"{key}": null' for key in range(40_000)] + ['"0": "fine"']
+    assert len(found(MapOf(STRING), "{" + ",".join(entries) + "}")[0]) == 39_999
+
+
 @pytest.mark.parametrize("wrong", ["[]", '"{}"', "5"])
 def test_nothing_below_a_violation_is_checked(found, wrong):
     shape = Object.of(optional(Object.of(required(STRING, "b", "c")), "a"))

@@ -74,6 +74,15 @@ def test_late_input_and_a_stop_do_not_change_the_result(run_in_pieces, new_landi
     assert_same_rows(run_in_pieces(name, table), expected_rows(name, new_landing))
 
 
+@pytest.mark.parametrize("name", ["stream_gas_revisions", "stream_fault_state"])
+def test_a_backlog_may_be_cut_into_any_batches(spark, new_landing, monkeypatch, name):
+    monkeypatch.setattr("millpond.sources.landing.MAX_BYTES_PER_TRIGGER", "1")
+    table = STREAMS[name]
+    for piece in (TABLES[table][0::3], [], TABLES[table][1::3], TABLES[table][2::3]):
+        new_landing.land(**{table: piece})
+    assert_same_rows(COMMANDS[name](spark, new_landing.path), expected_rows(name, new_landing))
+
+
 def test_the_fault_archive_has_each_row_once_in_ordered_batches(run_in_pieces):
     rows = rows_of(run_in_pieces("stream_batch_sink", "fault_rows"))
     columns = ("row_id", "fetched_at", "incidentreference", "powercuttype")

@@ -5,6 +5,10 @@ import re
 import pytest
 
 from millpond.commands import COMMANDS
+from millpond.datasets.gas import watched
+from millpond.operators.frames import spread
+from millpond.operators.keyed import attach
+from millpond.storage.scratch import materialize
 
 
 @pytest.fixture
@@ -54,3 +58,33 @@ def test_a_preview_sorts_nothing_but_its_own_rows(plan_of):
 
 def test_the_spatial_join_is_made_of_equi_joins(plan_of):
     assert not re.search("CartesianProduct|NestedLoop", plan_of("chargers_in_built_up_areas"))
+
+
+def test_only_a_scan_with_too_few_splits_is_spread(spark, set_conf):
+    cores = spark.sparkContext.defaultParallelism
+    scan = materialize(spark.range(10_000 * cores, numPartitions=1))
+    assert spread(scan).rdd.getNumPartitions() == cores
+    set_conf("spark.sql.files.maxPartitionBytes", "4k")
+    many_splits = scan.select("id")
+    assert spread(many_splits) is many_splits
+
+
+@pytest.mark.parametrize(
+    "join",
+    [
+        lambda rows: attach(rows, rows.groupBy("point_key").count(), ["point_key"]),
+        lambda rows: watched(rows, materialize(rows.selectExpr("point_key AS point_direction").distinct())),
+    ],
+    ids=["summary", "watchlist"],
+)
+def test_a_hot_key_is_split_when_the_other_side_is_too_large_to_broadcast(spark, set_conf, capsys, join):
+    set_conf("spark.sql.autoBroadcastJoinThreshold", "1k")
+    set_conf("spark.sql.adaptive.advisoryPartitionSizeInBytes", "16k")
+    set_conf("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "16k")
+    rows = spark.range(100_000, numPartitions=8).selectExpr(
+        "id", "'' AS operator_key", "IF(id % 10 = 0, string(id), 'hub') AS point_key", "'' AS direction_key"
+    )
+    joined = join(rows)
+    assert len(joined.collect()) == 100_000
+    joined.explain()
+    assert "skew=true" in capsys.readouterr().out
