@@ -5,7 +5,7 @@ step skips what is finished, so a job that died can simply be started again.
 """
 
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 from itertools import takewhile
@@ -83,18 +83,19 @@ class Dataset(ABC):
         """The zones in which any finding refuses its run."""
         return self.finding_zones if self.fail_fast else ()
 
-    def refused_runs(self) -> set[Run]:
-        stores = [self.findings[zone] for zone in self.gate_zones]
-        return {snapshot.run for store in stores for snapshot in store.snapshots() if not snapshot.is_empty}
+    def refused(self, runs: Iterable[Run]) -> set[Run]:
+        """Those of the runs whose latest check found a flaw."""
+        flawed = {moment for zone in self.gate_zones for moment in self.findings[zone].moments_with_rows()}
+        return {run for run in runs if run.fetched_at in flawed}
 
     def is_newest_run_refused(self) -> bool:
-        return self.fail_fast and not self.refused_runs().isdisjoint(self.runs()[-1:])
+        return self.fail_fast and bool(self.refused(self.runs()[-1:]))
 
     def pending_runs(self) -> list[Run]:
         """The landed runs for which some output is still to be written."""
         runs = self.runs()
         unchecked = {run for store in self.findings.values() for run in store.pending(runs)}
-        return sorted(unchecked | set(self.bronze.pending(runs)) - self.refused_runs())
+        return sorted(unchecked | (set(self.bronze.pending(runs)) - self.refused(runs)))
 
     def refresh(self) -> None:
         self.load_bronze()
@@ -108,14 +109,14 @@ class Dataset(ABC):
 
             def store(zone: str) -> None:
                 if zone == BRONZE:
-                    self.store_bronze(intake.bronze, sorted(set(runs) - self.refused_runs()))
+                    self.store_bronze(intake.bronze, sorted(set(runs) - self.refused(runs)))
                 else:
                     # Findings are sparse: without a rebalance every task would write a tiny file.
                     self.findings[zone].write(intake.findings[zone].hint("rebalance", "fetched_at"), runs)
 
             map_concurrently(self.lake.spark, store, self.gate_zones)
             map_concurrently(self.lake.spark, store, {BRONZE, *self.finding_zones}.difference(self.gate_zones))
-        for run in sorted(self.refused_runs().intersection(runs)):
+        for run in sorted(self.refused(runs)):
             self.lake.notify(f"Refused the {self.name} run {run.label}; see its {' and '.join(self.finding_zones)}")
 
 
@@ -144,8 +145,9 @@ class SilverDataset(Dataset):
 
         If late rows have spoilt the published run, this takes readers back to the last good one.
         """
-        published, spoilt = self.silver.last_note(), {run.fetched_at for run in self.refused_runs()}
-        newest_first = (found for found in reversed(self.bronze.snapshots()) if found.run.fetched_at not in spoilt)
+        published, stored = self.silver.last_note(), self.bronze.snapshots()
+        spoilt = self.refused(found.run for found in stored)
+        newest_first = (found for found in reversed(stored) if found.run not in spoilt)
         candidates = takewhile(lambda found: found.run.label != published, newest_first)
         snapshot = next(filter(self.may_publish, candidates), None)
         if snapshot:

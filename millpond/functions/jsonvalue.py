@@ -23,7 +23,12 @@ from millpond.functions.arrays import last_wins_map
 from millpond.functions.columns import ColumnOrName, let, quoted, sql_string
 from millpond.functions.text import decimal
 
-PARSER_OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "maxStringLen": str(2**31 - 1)}
+PARSER_OPTIONS = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "_corrupt_record",
+    "maxStringLen": str(2**31 - 1),
+}
 
 # The parser passes fractions through a double, which keeps 51.25 but respells 1.50, 1e3 and 0.0001. Where a
 # document has such a number, its numbers are put in quotes. Those quotes get no tag, so the value reads the same.
@@ -33,6 +38,7 @@ _NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+"
 _UP_TO_NEXT_NUMBER = rf'\G((?:[^"\d-]++|"(?:[^"\\]++|\\.)*+")*+)({_NUMBER})(?!\s*+:)'
 _QUOTED_NUMBER = rf'"({_NUMBER})"'
 
+# A quote written as a Unicode escape would get no tag, so it is rewritten with a plain backslash first.
 _UNICODE_ESCAPED_QUOTE = r"(?<!\\)((?:\\\\)*+)\\u0022"
 _ALL_BUT_SURROGATE_ESCAPES = r'(\\)\\|"|\\(?!uD)'
 

@@ -36,9 +36,8 @@ def extend_history(open_rows: DataFrame | None, rows: DataFrame, key: str) -> Da
 
     A history has one row per key and stretch of consecutive runs with one state. ``valid_from`` is the stretch's
     first run; ``valid_to`` is the run in which the key changed or was missing, and null while the stretch lasts.
-    A key has one row per run, so the window below is as short as the list of runs.
+    A key has one row per run, so the window below is as short as the list of runs. ``rows`` is read twice.
     """
-    rows = materialize(rows)
     state_columns = [name for name in rows.columns if name not in ("fetched_at", key)]
     seen = rows.dropna(subset=key).withColumn("valid_from", F.col("fetched_at"))
     if open_rows is not None:

@@ -2,6 +2,7 @@
 
 from collections.abc import Mapping
 from dataclasses import dataclass
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -56,15 +57,13 @@ def ingest_files(
     with workspace() as keep:
         decoded = keep(_decode(spread(known, "source_name", "fetched_at", "file_id"), registry))
 
-        def store(name: str) -> list[Run]:
+        def store(name: str) -> set[datetime]:
             rows = decoded.where(F.col("source_name") == name)
             return _store(rows, registry[name], runs[name], (rules or {}).get(name, Rules()), lake)
 
         status = F.when(F.isnotnull("problem"), "unreadable")
         for name, refused in zip(runs, map_concurrently(lake.spark, store, runs)):
-            if refused:
-                moments = [run.fetched_at for run in refused]
-                status = status.when((F.col("source_name") == name) & F.col("fetched_at").isin(moments), "refused")
+            status = status.when((F.col("source_name") == name) & F.col("fetched_at").isin(refused), "refused")
 
         read = file_reports(decoded).withColumn("status", status.otherwise("loaded"))
         unknown = files.where(~is_registered).select(*FILE_ID, "format", F.lit("unknown_source").alias("status"))
@@ -90,9 +89,9 @@ def _decode(files: DataFrame, registry: Registry) -> DataFrame:
     )
 
 
-def _store(decoded: DataFrame, source: Source, runs: list[Run], rules: Rules, lake: Lake) -> list[Run]:
-    """Check and store one source's rows, and return the runs that were refused."""
-    name, refused = store_name(source.source_name), []
+def _store(decoded: DataFrame, source: Source, runs: list[Run], rules: Rules, lake: Lake) -> set[datetime]:
+    """Check and store one source's rows, and return the ``fetched_at`` of the runs that were refused."""
+    name, refused = store_name(source.source_name), set()
     if rules.shape:
         # Rows of JSON files keep their kinds in ``record``. Cells of sheets and CSV files are checked as strings.
         record = F.coalesce("record", js.parse(F.to_json("cells")))
@@ -101,8 +100,9 @@ def _store(decoded: DataFrame, source: Source, runs: list[Run], rules: Rules, la
         violations = lake.snapshots(name, VIOLATIONS)
         violations.write(violation_rows(checked, "fetched_at", "file_id", "row_no"), runs)
         if source.check_mode == "fail_fast":
-            refused = [snapshot.run for snapshot in violations.snapshots() if not snapshot.is_empty]
-    lake.snapshots(name).write_widened(data_rows(decoded), [run for run in runs if run not in refused], rules.transform)
+            refused = violations.moments_with_rows()
+    accepted = [run for run in runs if run.fetched_at not in refused]
+    lake.snapshots(name).write_widened(data_rows(decoded), accepted, rules.transform)
     return refused
 
 

@@ -8,16 +8,20 @@ from millpond.functions.times import iso_time
 from millpond.operators.changes import extend_history
 from millpond.operators.frames import spread
 from millpond.operators.keyed import last_per_key
-from millpond.operators.runs import Run, in_runs, list_runs
+from millpond.operators.runs import in_runs, list_runs
 from millpond.sources.feeds import NATIONAL_CHARGE_POINTS
 from millpond.sources.landing import LandingZone
 from millpond.sources.responses import RECORD_ID, explode_records
 from millpond.storage.lake import REJECTS, Lake
+from millpond.storage.snapshots import SnapshotStore
 from millpond.storage.tables import VersionedTable
 
 
-def _backlog_then_newest(runs: list[Run], table: VersionedTable) -> list[list[Run]]:
-    """The steps in which runs are applied. The newest gets a version of its own, so its effect can be looked up."""
+def _backlog_then_newest[Item](runs: list[Item], table: VersionedTable) -> list[list[Item]]:
+    """The steps in which runs are applied. The newest gets a version of its own, so its effect can be looked up.
+
+    Without any run, one empty step creates the table.
+    """
     steps = [step for step in (runs[:-1], runs[-1:]) if step]
     return steps if steps or table.exists() else [[]]
 
@@ -81,22 +85,30 @@ def device_states(responses: DataFrame) -> DataFrame:
 def charge_device_history(spark: SparkSession, landing_dir: str, lake_root: str | None = None) -> DataFrame:
     """Apply the charge register's new runs to the stored history of device states, and return that history.
 
-    If responses have landed late for a run that was applied already, the history is rebuilt.
+    The history is made from stored snapshots of each run's states. So it outlives the landed responses, and when some
+    land late for a run that was applied already, it is rebuilt without parsing any other run again.
     """
-    responses = LandingZone(spark, landing_dir).responses(NATIONAL_CHARGE_POINTS)
-    table = Lake(spark, lake_root).table("charge_device_history")
-    runs = list_runs(responses)
+    responses, lake = LandingZone(spark, landing_dir).responses(NATIONAL_CHARGE_POINTS), Lake(spark, lake_root)
+    states, history = lake.snapshots("charge_device_states"), lake.table("charge_device_history")
+    pending = states.pending(list_runs(responses))
+    states.write(device_states(spread(in_runs(responses, pending))), pending)
+    update_history(history, states, "device_id")
+    return history.read()
+
+
+def update_history(history: VersionedTable, states: SnapshotStore, key: str) -> None:
+    """Apply the snapshots that a history lacks. If one of those it was made from has changed, start over."""
+    snapshots = states.snapshots()
 
     def progress(count: int) -> str:
-        return f"{count} runs of {sum(run.landed for run in runs[:count])} responses applied"
+        return f"{count} runs of {sum(snapshot.run.landed for snapshot in snapshots[:count])} landed rows applied"
 
-    applied = {progress(count): count for count in range(len(runs) + 1)}.get(table.last_note(), 0)
-    for step in _backlog_then_newest(runs[applied:], table):
-        states, note = device_states(spread(in_runs(responses, step))), progress(applied + len(step))
+    applied = {progress(count): count for count in range(len(snapshots) + 1)}.get(history.last_note(), 0)
+    for step in _backlog_then_newest(snapshots[applied:], history):
+        rows, note = states.read(step), progress(applied + len(step))
         if applied:
-            open_rows = table.read().where(F.isnull("valid_to"))
-            table.upsert(extend_history(open_rows, states, "device_id"), ["device_id", "valid_from"], note=note)
+            open_rows = history.read().where(F.isnull("valid_to"))
+            history.upsert(extend_history(open_rows, rows, key), [key, "valid_from"], note=note)
         else:
-            table.write(extend_history(None, states, "device_id"), "overwrite", note=note)
+            history.write(extend_history(None, rows, key), "overwrite", note=note)
         applied += len(step)
-    return table.read()

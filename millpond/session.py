@@ -2,14 +2,10 @@
 
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-Item = TypeVar("Item")
-Result = TypeVar("Result")
-
 MAX_CONCURRENT_JOBS = 8
 
 SETTINGS = {
@@ -24,11 +20,11 @@ SETTINGS = {
 TUNING = {
     # Split a hot join key even when the next step then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # The JVM does not compile longer methods, and stages over wide tables would run ten times slower with one.
+    # The JVM does not compile longer methods, and stages over wide tables would run several times slower.
     "spark.sql.codegen.hugeMethodLimit": "8000",
     # A cell can be a whole document or file, and a batch of 4,096 of those does not fit in memory.
     "spark.sql.parquet.columnarReaderBatchSize": "512",
-    # Landed text compresses twentyfold, so even a file of a few megabytes is worth splitting.
+    # Landed text compresses so well that even a file of a few megabytes is worth splitting.
     "spark.sql.files.openCostInBytes": "256k",
     # Streams that never drop late input need state that can outgrow memory.
     "spark.sql.streaming.stateStore.providerClass": (
@@ -58,7 +54,9 @@ def tune(spark: SparkSession) -> None:
             spark.conf.set(name, value)
 
 
-def map_concurrently(spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
+def map_concurrently[Item, Result](
+    spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
+) -> list[Result]:
     """Run one Spark action per item at the same time, so that small jobs fill the gaps that large ones leave."""
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]

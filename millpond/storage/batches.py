@@ -1,6 +1,6 @@
 """Batch sets: snapshots cut into numbered files of equal size, for consumers that take one small file at a time."""
 
-from collections.abc import Collection, Iterable, Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -33,12 +33,14 @@ class BatchSet(SnapshotStore):
         )
         self.commit(self.stage(batches, pending, split_by=["batch"]))
 
-    def read_batches(self, runs: Collection[Run] | None = None) -> DataFrame:
+    def read_batches(self, runs: Iterable[Run] | None = None) -> DataFrame:
         """The batches of some runs, or of all, as one table. Raises ``NoDataError`` if there is not a single one."""
-        filled = [found for found in self.snapshots() if not found.is_empty and (runs is None or found.run in runs)]
-        if not filled:
+        moments = self.moments_with_rows()
+        if runs is not None:
+            moments &= {run.fetched_at for run in runs}
+        if not moments:
             raise NoDataError(f"{self.folder} has no batches")
-        return self.read(filled)
+        return self.read(snapshot for snapshot in self.snapshots() if snapshot.run.fetched_at in moments)
 
     def _writer_count(self) -> int:
         """Writing many small files costs per file and not per byte, so Spark must not merge these tasks by size."""

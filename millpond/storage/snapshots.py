@@ -77,9 +77,16 @@ class SnapshotStore:
         return [current[micros] for micros in sorted(current)]
 
     def pending(self, runs: Iterable[Run]) -> list[Run]:
-        """The runs that have no finished snapshot, or that more rows have landed for since."""
-        finished = {snapshot.run for snapshot in self.snapshots()}
-        return [run for run in runs if run not in finished]
+        """The runs that have no finished snapshot, or that more rows have landed for since.
+
+        A run that has lost rows, because the landing zone is being cleared out, keeps its snapshot.
+        """
+        finished = {snapshot.run.fetched_at: snapshot.run.landed for snapshot in self.snapshots()}
+        return [run for run in runs if run.landed > finished.get(run.fetched_at, 0)]
+
+    def moments_with_rows(self) -> set[datetime]:
+        """The ``fetched_at`` of every snapshot that is not empty."""
+        return {snapshot.run.fetched_at for snapshot in self.snapshots() if not snapshot.is_empty}
 
     def latest(self, as_of: datetime | None = None, skip_empty: bool = False) -> Snapshot:
         """The snapshot of the newest run, or of the one that was newest at a given moment. No data is read."""

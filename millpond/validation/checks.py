@@ -42,7 +42,7 @@ TRUE_WORDS = ("true", "t", "yes", "y", "on", "1")
 FALSE_WORDS = ("false", "f", "no", "n", "off", "0")
 
 _NO_VIOLATIONS = "CAST(array() AS array<struct<loc: string, code: string, expected: string, value: string>>)"
-_OPTIONS = f"map('maxStringLen', '{PARSER_OPTIONS['maxStringLen']}')"
+_OPTIONS = f"map({', '.join(sql_string(part) for option in PARSER_OPTIONS.items() for part in option)})"
 
 
 def violations(shape: Shape, column: str, *, strict: bool = False, at: Sequence[str] = ()) -> Column:
@@ -90,10 +90,10 @@ def _accepts_scalar(shape: Scalar, value: str, strict: bool) -> str:
         BOOLEAN: [
             is_boolean,
             _matches(value, f" (?i:{'|'.join(TRUE_WORDS + FALSE_WORDS)})"),
-            f"{is_number} AND abs({as_double} - 0.5D) = 0.5D",
+            f"{is_number} AND {as_double} IN (0D, -0D, 1D)",
         ],
         TIME: [is_iso_string, is_number, is_decimal_string],
-        ANY: [f"startswith({value}, '')"],
+        ANY: [f"nvl2({value}, true, NULL)"],
     }[shape]
     return " OR ".join([exact] if strict else [exact, *convertible])
 

@@ -88,9 +88,9 @@ class TestSnapshots:
         assert_same_rows(restarted.read(), rows_of(rows))
         assert before.items() <= files_under(store.folder).items()
 
-    def test_late_rows_make_a_new_snapshot_of_their_run(self, lake, numbers):
+    def test_late_rows_make_a_new_snapshot_but_expired_rows_do_not(self, lake, numbers):
         store = lake.snapshots("a", file_format="json")
-        for rows in (numbers((MONDAY, 1)), numbers((MONDAY, 1), (MONDAY, 2))):
+        for rows in (numbers((MONDAY, 1)), numbers((MONDAY, 1), (MONDAY, 2)), numbers((MONDAY, 2))):
             store.write(rows, list_runs(rows))
         assert_same_rows(store.read(), [(MONDAY, 1), (MONDAY, 2)])
 
