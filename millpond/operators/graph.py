@@ -60,11 +60,23 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     Every task first contracts the links it holds. What still spans tasks is merged by alternating the large-star and
     small-star steps of Kiveris et al., "Connected Components in MapReduce and Beyond", which never add links.
+    Nodes that hang by a single link take no further part, so the passes shrink; they get their root on the way back.
     """
-    links = materialize(_contract_in_tasks(links))
-    while not _are_stars(links):
-        links = materialize(_small_star(materialize(_large_star(links))))
-    return links
+    set_aside = []
+    while True:
+        links = materialize(_contract_in_tasks(links))
+        leaves = materialize(_leaves(links))
+        if leaves.count() == links.count():
+            break
+        set_aside.append(leaves)
+        core = materialize(links.join(leaves, "node", "anti"))
+        links = _small_star(materialize(_large_star(core)))
+
+    roots = leaves
+    for leaves in reversed(set_aside):
+        resolved = leaves.join(roots.toDF("root", "least"), "root", "left")
+        roots = materialize(roots.union(resolved.select("node", F.coalesce("least", "root"))))
+    return roots
 
 
 def _contract_in_tasks(links: DataFrame) -> DataFrame:
@@ -88,10 +100,11 @@ def _contract_in_tasks(links: DataFrame) -> DataFrame:
     return links.mapInArrow(contract, "node string, root string")
 
 
-def _are_stars(links: DataFrame) -> bool:
-    """Whether each node has one root at most, and no root has a root of its own."""
-    ends = links.selectExpr("stack(2, node, 1, root, 0) AS (name, as_node)")
-    return ends.groupBy("name").agg(F.expr("max(as_node) = 1 AND count(*) > 1 AS open")).where("open").isEmpty()
+def _leaves(links: DataFrame) -> DataFrame:
+    """The links whose greater end is in no other link."""
+    ends = links.selectExpr("stack(2, node, root, root, NULL) AS (node, root)")
+    counted = ends.groupBy("node").agg(F.max("root").alias("root"), F.count("*").alias("links"))
+    return counted.where("links = 1 AND root IS NOT NULL").drop("links")
 
 
 def _least_roots(links: DataFrame) -> DataFrame:
