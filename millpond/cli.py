@@ -4,7 +4,7 @@ import argparse
 import inspect
 import logging
 import sys
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -92,7 +92,7 @@ def _moment(text: str) -> datetime:
     return moment if moment.tzinfo else moment.replace(tzinfo=timezone.utc)
 
 
-def _settings_of(command) -> dict[str, object]:
+def _settings_of(command: Callable) -> dict[str, object]:
     """The optional parameters of a command, with their defaults."""
     parameters = inspect.signature(command).parameters.values()
     return {parameter.name: parameter.default for parameter in parameters if parameter.default is not parameter.empty}
@@ -107,7 +107,7 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="millpond", description="A bronze and silver lake for open data feeds.")
     actions = parser.add_subparsers(required=True)
 
-    def add(name: str, action, parents: list[argparse.ArgumentParser], summary: str) -> argparse.ArgumentParser:
+    def add(name: str, action: Callable, parents: list, summary: str) -> argparse.ArgumentParser:
         subparser = actions.add_parser(name, parents=parents, help=summary, description=summary)
         subparser.set_defaults(action=action)
         return subparser
@@ -133,7 +133,7 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
-def _add_settings(parser: argparse.ArgumentParser, command) -> None:
+def _add_settings(parser: argparse.ArgumentParser, command: Callable) -> None:
     parser.set_defaults(command=command)
     parser.add_argument("--output", help="write the whole result to this new folder as Parquet instead of showing it")
     for name, default in _settings_of(command).items():

@@ -8,9 +8,10 @@ from millpond.datasets.carbon import carbon_intensity_job
 from millpond.datasets.catalogue import catalogue_job
 from millpond.datasets.charge_points import city_charge_points_job, national_charge_points_job
 from millpond.datasets.environment import flood_areas_job, flood_forecast_job, green_belt_job
+from millpond.datasets.faults import live_faults_job
 from millpond.datasets.gas import gas_flows_job
 from millpond.datasets.schemaless import data_roadmap_bronze, smart_meters_bronze
-from millpond.datasets.sheets import heat_networks_bronze, live_faults_job, renewable_planning_bronze
+from millpond.datasets.sheets import heat_networks_bronze, renewable_planning_bronze
 from millpond.datasets.trade import trade_barriers_job
 from millpond.models.carbon import carbon_intensity_model
 from millpond.models.faults import fault_duration_model
@@ -102,10 +103,10 @@ COMMANDS = {
         flood_areas_job,
         green_belt_job,
         flood_forecast_job,
+        live_faults_job,
         gas_flows_job,
         smart_meters_bronze,
         data_roadmap_bronze,
-        live_faults_job,
         renewable_planning_bronze,
         heat_networks_bronze,
         trade_barriers_job,

@@ -1 +1 @@
-"""One module per source: how its landed data is checked and becomes bronze and silver."""
+"""How the landed data of each source is checked and becomes bronze and silver."""

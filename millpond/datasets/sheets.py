@@ -1,23 +1,18 @@
-"""Sources that publish workbooks: live power faults, renewable energy planning and heat networks."""
+"""Workbooks without a declared layout: renewable energy planning and heat networks."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
-from millpond.datasets.base import Dataset, Intake, SilverDataset
-from millpond.functions.columns import ColumnOrName
-from millpond.operators.cells import cell, filled_cells, widen
+from millpond.datasets.base import Dataset, Intake
+from millpond.operators.cells import cell, filled_cells
 from millpond.operators.reshape import unwrap, wrap
 from millpond.operators.runs import Run
-from millpond.sources.feeds import FAULT_HEADERS
-from millpond.sources.files import data_rows, unreadable_files
+from millpond.sources.files import ROW_ID, data_rows, unreadable_files
 from millpond.sources.workbooks import read_sheet
-from millpond.storage.lake import QUARANTINE, VIOLATIONS
+from millpond.storage.lake import QUARANTINE
 from millpond.storage.scratch import Keep
 
-ROW_ID = ["fetched_at", "file_id", "row_no"]
-
 # The column name for each header of the heat network sheet.
 HEAT_NETWORK_COLUMNS = {
     "Ref. No.": "ref_no",
@@ -29,30 +24,6 @@ HEAT_NETWORK_COLUMNS = {
 }
 
 
-def unknown_fault_headers(headers: ColumnOrName) -> Column:
-    return F.array_except(headers, F.lit(FAULT_HEADERS))
-
-
-class LiveFaults(SilverDataset):
-    """Columns may be missing or reordered, but a run with data under an unknown header is refused."""
-
-    name = "live_faults"
-    fail_fast = True
-
-    def landed(self) -> DataFrame:
-        return self.landing.files(self.name)
-
-    def intake(self, landed: DataFrame, keep: Keep) -> Intake:
-        sheets = keep(read_sheet(landed))
-        rows = data_rows(sheets)
-        unknown = F.explode(unknown_fault_headers(F.map_keys("cells")))
-        violations = rows.select(*ROW_ID, unknown.alias("loc"), F.lit("extra").alias("code"))
-        return Intake(widen(rows, FAULT_HEADERS), {VIOLATIONS: violations, QUARANTINE: unreadable_files(sheets)})
-
-    def to_silver(self, bronze: DataFrame) -> DataFrame:
-        return bronze
-
-
 class NamedSheet(Dataset):
     """A sheet without a declared layout. Each row is stored as one struct, ``items``, with a field per header."""
 
@@ -83,11 +54,6 @@ class HeatNetworks(NamedSheet):
     sheet_name = "Heat Networks"
 
 
-def live_faults_job(spark: SparkSession, landing_dir: str, lake_root: str | None = None) -> DataFrame:
-    """Refresh the live power faults and return silver: the sheet rows of the newest run that was not refused."""
-    return LiveFaults.run(spark, landing_dir, lake_root).read_silver()
-
-
 def renewable_planning_bronze(spark: SparkSession, landing_dir: str, lake_root: str | None = None) -> DataFrame:
     """Land the renewable planning workbooks and return all snapshots in long form: one row per filled cell."""
     return filled_cells(RenewablePlanning.run(spark, landing_dir, lake_root).read_unwrapped())

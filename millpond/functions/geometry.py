@@ -4,15 +4,15 @@ Spark has no built-in reader for WKB, so the two decoders run in Python on Arrow
 """
 
 import struct
-import sys
+from collections.abc import Callable
 
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from millpond.functions.columns import ColumnOrName, as_column
+from millpond.session import ship_with_tasks
 
 EARTH_RADIUS_KM = 6_371.0
 
@@ -55,8 +55,8 @@ def is_position(lat: ColumnOrName, lon: ColumnOrName) -> Column:
     return (F.abs(lat) <= 90) & (F.abs(lon) <= 180)
 
 
-def _decoded(wkb: ColumnOrName, convert, arrow_type: pa.DataType) -> Column:
-    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+def _decoded(wkb: ColumnOrName, convert: Callable, arrow_type: pa.DataType) -> Column:
+    ship_with_tasks(_read)
 
     def decode_wkb(geometries: pa.Array) -> pa.Array:
         shapes = map(_read, geometries.to_pylist())

@@ -9,9 +9,9 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from millpond.datasets.faults import INCIDENT, customers, incident_rows
 from millpond.functions.times import iso_time, utc
 from millpond.models.linear import fit, report
-from millpond.reports.faults import INCIDENT, customers, incident_rows
 from millpond.sources.landing import LandingZone
 from millpond.storage.lake import Lake
 from millpond.storage.scratch import materialize

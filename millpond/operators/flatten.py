@@ -5,16 +5,15 @@ walked once in Python, on Arrow batches, with no shuffle.
 """
 
 import json
-import sys
 
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millpond.functions import jsonvalue as js
 from millpond.functions.columns import quoted
 from millpond.operators.cells import widen_all, widened_columns
+from millpond.session import ship_with_tasks
 from millpond.storage.scratch import materialize
 
 NO_DATA = "No Data"
@@ -41,7 +40,7 @@ class _Verbatim(str):
 
 
 def _leaves(record: str, missing: str) -> Column:
-    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+    ship_with_tasks(_walk)
 
     def flatten_records(documents: pa.Array) -> pa.Array:
         decoder = json.JSONDecoder(parse_int=_Verbatim, parse_float=_Verbatim, object_pairs_hook=_in_final_order)

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from millpond.operators.keyed import attach
@@ -19,7 +19,7 @@ def with_offset(frame: DataFrame, weight: str, order: Sequence[str], within: Seq
     """
     slices = materialize(frame.repartitionByRange(*within, *order).withColumn("slice", F.spark_partition_id()))
 
-    def total_before(partition: Sequence[str], ordering: Sequence[str]):
+    def total_before(partition: Sequence[str], ordering: Sequence[str]) -> Column:
         earlier = Window.partitionBy(*partition).orderBy(*ordering).rowsBetween(Window.unboundedPreceding, -1)
         return F.coalesce(F.sum(weight).over(earlier), F.lit(0))
 

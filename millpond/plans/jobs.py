@@ -11,9 +11,10 @@ from millpond.datasets.carbon import CarbonIntensity
 from millpond.datasets.catalogue import Catalogue
 from millpond.datasets.charge_points import CityChargePoints, NationalChargePoints
 from millpond.datasets.environment import FloodAreas, FloodForecast, GreenBelt
+from millpond.datasets.faults import LiveFaults
 from millpond.datasets.gas import GasFlows
 from millpond.datasets.schemaless import DataRoadmap, SmartMeters
-from millpond.datasets.sheets import HeatNetworks, LiveFaults, RenewablePlanning
+from millpond.datasets.sheets import HeatNetworks, RenewablePlanning
 from millpond.datasets.trade import TradeBarriers
 from millpond.functions.times import utc_date
 from millpond.operators.frames import frame_of, stack

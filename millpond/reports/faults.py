@@ -1,24 +1,15 @@
 """Analyses of power incidents by the postcode sectors they affect."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millpond.functions.text import canonical, whole_number
+from millpond.datasets.faults import INCIDENT, customers, incident_rows
+from millpond.functions.text import canonical
 from millpond.operators.graph import connected_components
 from millpond.operators.keyed import attach
 from millpond.sources.landing import LandingZone
 from millpond.storage.scratch import materialize
 
-INCIDENT = "incidentreference"
-
-
-def incident_rows(faults: DataFrame) -> DataFrame:
-    return faults.where(F.isnotnull(INCIDENT))
-
-
-def customers() -> Column:
-    return whole_number("nocustomeraffected")
-
 
 def _per_sector(rows: DataFrame, *kept: str) -> DataFrame:
     """One row per piece of a row's postcode list. ``sector`` is null for an empty piece or a missing list."""

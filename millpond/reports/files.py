@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millpond.datasets.sheets import LiveFaults, unknown_fault_headers
+from millpond.datasets.faults import LiveFaults, unknown_fault_headers
 from millpond.functions.text import decimal, sorted_list, whole_number
 from millpond.operators.frames import spread
 from millpond.sources.csv_files import read_csv

@@ -1,9 +1,10 @@
-"""Spark session settings that suit the lake's jobs, and a way to run independent jobs side by side."""
+"""Working with a Spark session: settings that suit the lake, shipping task code, and running jobs side by side."""
 
+import sys
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark import inheritable_thread_target
+from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import SparkSession
 
 MAX_CONCURRENT_JOBS = 8
@@ -54,6 +55,11 @@ def tune(spark: SparkSession) -> None:
             spark.conf.set(name, value)
 
 
+def ship_with_tasks(function: Callable) -> None:
+    """Send a function's module along with each task, so that executors need not have this package installed."""
+    cloudpickle.register_pickle_by_value(sys.modules[function.__module__])
+
+
 def map_concurrently[Item, Result](
     spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
 ) -> list[Result]:

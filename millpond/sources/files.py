@@ -3,25 +3,32 @@
 Workbooks and archives cannot be split, so the unit of work is one file and Spark spreads the files over the cluster.
 """
 
-import sys
+import io
+import zipfile
+import zlib
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import islice
 
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from millpond.session import ship_with_tasks
+
 WORKBOOK_SUFFIXES = (".xlsx", ".xls", ".xlsm")
 FILE_ID = ["file_id", "source_name", "fetched_at"]
+ROW_ID = ["fetched_at", "file_id", "row_no"]
 
 # What every reader of tabular files gives. Each file has one row without ``row_no`` that describes it: either a
 # ``problem``, or its ``headers`` and ``row_count``. All other rows are data, with ``cells`` from header to text.
 TABULAR_SCHEMA = """
     problem string, headers array<string>, row_count bigint, row_no int, cells map<string, string>, ragged boolean"""
 
+# What the zip and XML readers raise for content that is cut, corrupt, encrypted or of another kind.
+DAMAGE = (zipfile.BadZipFile, zlib.error, SyntaxError, LookupError, ValueError, EOFError, RuntimeError, OSError)
+
 _ROWS_PER_BATCH = 5_000
 
 
@@ -46,16 +53,19 @@ def file_reports(decoded: DataFrame) -> DataFrame:
 
 
 def data_rows(decoded: DataFrame) -> DataFrame:
-    return decoded.where(F.isnotnull("row_no")).select("fetched_at", "file_id", "row_no", "cells")
+    return decoded.where(F.isnotnull("row_no")).select(*ROW_ID, "cells")
 
 
 def unreadable_files(decoded: DataFrame) -> DataFrame:
     return decoded.where(F.isnotnull("problem")).select(*FILE_ID, F.col("problem").alias("reason"))
 
 
-def ship_with_tasks(function: Callable) -> None:
-    """Send a function's module along with each task, so that executors need not have this package installed."""
-    cloudpickle.register_pickle_by_value(sys.modules[function.__module__])
+def open_archive(content: bytes | None) -> zipfile.ZipFile:
+    """A zip archive whose members all pass their checksum."""
+    archive = zipfile.ZipFile(io.BytesIO(content or b""))
+    if damaged := archive.testzip():
+        raise zipfile.BadZipFile(f"{damaged} is damaged")
+    return archive
 
 
 def decode(

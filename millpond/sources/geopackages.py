@@ -6,8 +6,7 @@ from contextlib import closing
 
 from pyspark.sql import DataFrame
 
-from millpond.sources.files import FILE_ID, decode, ship_with_tasks
-from millpond.sources.workbooks import DAMAGE, open_archive
+from millpond.sources.files import DAMAGE, FILE_ID, decode, open_archive
 
 FEATURE_SCHEMA = "problem string, fid bigint, texts map<string, string>, numbers map<string, double>, wkb binary"
 
@@ -21,7 +20,6 @@ def read_features(archives: DataFrame) -> DataFrame:
 
     ``texts`` has every property of the layer as text, and ``numbers`` has those that are stored as numbers.
     """
-    ship_with_tasks(open_archive)
     return decode(archives, _features, ["content"], FILE_ID, FEATURE_SCHEMA)
 
 

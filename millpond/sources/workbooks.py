@@ -1,23 +1,17 @@
 """Reads the cell values of xlsx workbooks. Styles and formulas are ignored; a formula gives its stored result."""
 
-import io
 import posixpath
 import re
-import zipfile
-import zlib
 from collections.abc import Iterator
 from xml.etree import ElementTree
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from millpond.sources.files import FILE_ID, TABULAR_SCHEMA, decode
+from millpond.sources.files import DAMAGE, FILE_ID, TABULAR_SCHEMA, decode, open_archive
 
 CELL_SCHEMA = "problem string, sheet_no int, sheet_name string, row_no int, col_no int, cell_type string, value string"
 
-# What the zip and XML readers raise for content that is cut, corrupt, encrypted or of another kind.
-DAMAGE = (zipfile.BadZipFile, zlib.error, SyntaxError, LookupError, ValueError, EOFError, RuntimeError, OSError)
-
 _LAST_ROW, _LAST_COLUMN = 2**20, 2**14
 _CELL_TYPES = {"n": "number", "b": "boolean"}
 _ESCAPED_CHARACTER = re.compile(r"_x(00[0-9A-Fa-f]{2})_")
@@ -40,14 +34,6 @@ def read_cells(files: DataFrame) -> DataFrame:
     return decode(files, _all_cells, ["content"], FILE_ID, CELL_SCHEMA)
 
 
-def open_archive(content: bytes | None) -> zipfile.ZipFile:
-    """A zip archive whose members all pass their checksum."""
-    archive = zipfile.ZipFile(io.BytesIO(content or b""))
-    if damaged := archive.testzip():
-        raise zipfile.BadZipFile(f"{damaged} is damaged")
-    return archive
-
-
 def _sheet_rows(content: bytes | None, sheet_name: str | None) -> Iterator[dict]:
     try:
         workbook = _Workbook(content)

@@ -5,8 +5,8 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from millpond.datasets.faults import INCIDENT, customers, incident_rows
 from millpond.functions.times import EPOCH, from_micros, iso_time
-from millpond.reports.faults import INCIDENT, customers, incident_rows
 from millpond.sources.landing import LandingZone
 from millpond.storage.lake import Lake
 from millpond.storage.partitions import PartitionedDataset, with_batch_columns
