@@ -22,6 +22,13 @@ from millpond.validation.checks import TRUE_WORDS
 NOT_AVAILABLE = "N/A"
 TIME_FIELDS = ("last_published_on", "reported_on")
 
+# The columns of a flattened barrier, in table order.
+SILVER_COLUMNS = """
+    id title summary location status_date is_resolved caused_by_trading_bloc trading_bloc name sectors
+    trading_bloc_code trading_bloc_name trading_bloc_short_name
+    trading_bloc_overseas_regions trading_bloc_overseas_region_ids last_published_on reported_on
+""".split()
+
 
 class TradeBarriers(SilverDataset):
     """Bronze is the raw JSON of each run that fits the shape. Silver also needs the run's times to be readable."""
@@ -116,28 +123,25 @@ def texts_under(key: str, objects: str) -> Column:
 
 def flatten_barriers(records: DataFrame) -> DataFrame:
     """One row per barrier with its country and trading bloc merged in. All is text but the two times."""
-    plain = ("id", "title", "summary", "location", "status_date")
-    bloc_causes = ("caused_by_trading_bloc", "trading_bloc")
+    plain = ("id", "title", "summary", "location", "status_date", "caused_by_trading_bloc", "trading_bloc")
+    plain += TIME_FIELDS
     bloc = {f"trading_bloc_{key}": key for key in ("code", "name", "short_name")}
-    keys = (*plain, *bloc_causes, *TIME_FIELDS, "is_resolved", "sectors", "country")
     barriers = (
-        records.select(*RECORD_ID, js.unpack("record", *keys))
+        records.select(*RECORD_ID, js.unpack("record", *plain, "is_resolved", "sectors", "country"))
         .select("*", js.unpack("country", "name", bloc="trading_bloc"))
         .select("*", js.unpack("bloc", "overseas_regions", **bloc))
     )
     in_bloc = F.isnotnull("bloc")
     flat = barriers.select(
         *RECORD_ID,
-        js.text_columns(*plain),
+        js.text_columns(*plain, "name", *bloc),
         (is_resolved("is_resolved") | js.number("is_resolved").eqNullSafe(1)).alias("is_resolved"),
-        js.text_columns(*bloc_causes, "name"),
         texts_under("name", "sectors").alias("sectors"),
-        js.text_columns(*bloc),
         F.when(in_bloc, texts_under("name", "overseas_regions")).alias("trading_bloc_overseas_regions"),
         F.when(in_bloc, texts_under("id", "overseas_regions")).alias("trading_bloc_overseas_region_ids"),
-        js.text_columns(*TIME_FIELDS),
     )
-    return parse_times(all_text(flat, keep=RECORD_ID), TIME_FIELDS).fillna(NOT_AVAILABLE)
+    typed = parse_times(all_text(flat, keep=RECORD_ID), TIME_FIELDS)
+    return typed.selectExpr(*RECORD_ID, *SILVER_COLUMNS).fillna(NOT_AVAILABLE)
 
 
 def trade_barriers_job(spark: SparkSession, landing_dir: str, lake_root: str | None = None) -> DataFrame:
