@@ -1,17 +1,20 @@
 """Following links over chains of any length, in a number of passes that grows with its logarithm.
 
-Each pass is written to the shared folder, which keeps plans short and lets a job survive lost executors.
+Each pass is written to the shared folder, which keeps plans short and lets a job survive lost executors. What a pass
+wrote is removed as soon as no later one needs it.
 """
 
 from collections.abc import Iterator
 from itertools import islice
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from millpond.operators.keyed import attach
-from millpond.storage.scratch import materialize
+from millpond.session import ship_with_tasks
+from millpond.storage.scratch import Keep, materialize, relay, workspace
 
 _BATCHES_PER_CONTRACTION = 100
 
@@ -25,10 +28,24 @@ def walk_to_top(nodes: DataFrame) -> DataFrame:
     Each node points ``ahead`` to an ancestor, and every pass doubles how far. Depths have no gaps, so once a pass
     brings no further node to its top, the remaining ones never get there.
     """
-    nodes = materialize(nodes)
+    with relay() as advance:
+        walks, walking = _first_steps(advance(nodes)), None
+        while True:
+            walks = advance(walks)
+            before, walking = walking, walks.where(~F.col("arrived")).count()
+            if walking in (0, before):
+                break
+            walks = walks.where("arrived").unionByName(_jump(walks))
+
+        results = {"top": F.col("ahead"), "top_parent": F.col("top_parent"), "depth": F.col("depth")}
+        reached = [F.when(F.col("arrived"), value).alias(name) for name, value in results.items()]
+        return materialize(walks.select("node", *reached))
+
+
+def _first_steps(nodes: DataFrame) -> DataFrame:
     parents = nodes.select(F.col("node").alias("parent"), F.lit(False).alias("arrived"))
     is_top = F.isnull("arrived")
-    walks = nodes.join(parents, "parent", "left").select(
+    return nodes.join(parents, "parent", "left").select(
         "node",
         F.when(is_top, F.col("node")).otherwise(F.col("parent")).alias("ahead"),
         F.when(is_top, F.col("parent")).alias("top_parent"),
@@ -36,17 +53,6 @@ def walk_to_top(nodes: DataFrame) -> DataFrame:
         is_top.alias("arrived"),
     )
 
-    walking = None
-    while True:
-        walks = materialize(walks)
-        before, walking = walking, walks.where(~F.col("arrived")).count()
-        if walking in (0, before):
-            break
-        walks = walks.where("arrived").unionByName(_jump(walks))
-
-    results = {"top": F.col("ahead"), "top_parent": F.col("top_parent"), "depth": F.col("depth")}
-    return walks.select("node", *[F.when(F.col("arrived"), value).alias(name) for name, value in results.items()])
-
 
 def _jump(walks: DataFrame) -> DataFrame:
     unfinished = walks.where(~F.col("arrived")).selectExpr("node AS start", "ahead AS node", "depth AS walked")
@@ -56,48 +62,55 @@ def _jump(walks: DataFrame) -> DataFrame:
 
 
 def connected_components(links: DataFrame) -> DataFrame:
-    """For links given as two string columns: each ``node`` that reaches a lesser one, and the least, its ``root``.
+    """For links given as two columns of one type: each ``node`` that reaches a lesser one, and the least, its ``root``.
 
     Every task first contracts the links it holds. What still spans tasks is merged by alternating the large-star and
     small-star steps of Kiveris et al., "Connected Components in MapReduce and Beyond", which never add links.
     Nodes that hang by a single link take no further part, so the passes shrink; they get their root on the way back.
     """
-    set_aside = []
-    while True:
-        links = materialize(_contract_in_tasks(links))
-        leaves = materialize(_leaves(links))
-        if leaves.count() == links.count():
-            break
-        set_aside.append(leaves)
-        core = materialize(links.join(leaves, "node", "anti"))
-        links = _small_star(materialize(_large_star(core)))
-
-    roots = leaves
-    for leaves in reversed(set_aside):
-        resolved = leaves.join(roots.toDF("root", "least"), "root", "left")
-        roots = materialize(roots.union(resolved.select("node", F.coalesce("least", "root"))))
-    return roots
+    with workspace() as keep, relay() as advance:
+        links, set_aside = advance(_contract_in_tasks(links)), []
+        while (leaves := keep(_leaves(links))).count() != links.count():
+            set_aside.append(leaves)
+            with workspace() as keep_for_pass:
+                core = keep_for_pass(links.join(leaves, "node", "anti"))
+                stars = _small_star(keep_for_pass(_large_star(core, keep_for_pass)), keep_for_pass)
+                links = advance(_contract_in_tasks(stars))
+
+        roots = leaves
+        for leaves in reversed(set_aside):
+            resolved = leaves.join(roots.toDF("root", "least"), "root", "left")
+            roots = roots.union(resolved.select("node", F.coalesce("least", "root")))
+            if leaves is not set_aside[0]:
+                roots = advance(roots)
+        return materialize(roots)
+
+
+def contract(left: pa.Array, right: pa.Array) -> pa.RecordBatch:
+    """The components of links that one task holds, in the form that ``connected_components`` gives."""
+    ends = pa.concat_arrays([left, right]).dictionary_encode()
+    order = pc.sort_indices(ends.dictionary).to_numpy()
+    nodes, pairs = ends.dictionary.take(order), np.argsort(order)[ends.indices.to_numpy()].reshape(2, -1)
+    roots = np.arange(len(nodes))
+    while (pairs := pairs[:, pairs[0] != pairs[1]]).size:
+        np.minimum.at(roots, np.maximum(*pairs), np.minimum(*pairs))
+        while (roots != (further := roots[roots])).any():
+            roots = further
+        pairs = roots[pairs]
+    linked = np.flatnonzero(roots != np.arange(len(nodes)))
+    return pa.record_batch({"node": nodes.take(linked), "root": nodes.take(roots[linked])})
+
+
+ship_with_tasks(contract)
 
 
 def _contract_in_tasks(links: DataFrame) -> DataFrame:
-    def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def contract_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         while chunk := list(islice(batches, _BATCHES_PER_CONTRACTION)):
-            lesser: dict[str, str] = {}
-
-            def root(node: str) -> str:
-                while node in lesser:
-                    lesser[node] = node = lesser.get(lesser[node], lesser[node])
-                return node
-
-            for batch in chunk:
-                for ends in zip(*(column.to_pylist() for column in batch.columns)):
-                    low, high = sorted(map(root, ends))
-                    if low != high:
-                        lesser[high] = low
-            if lesser:
-                yield pa.RecordBatch.from_pydict({"node": list(lesser), "root": [root(node) for node in lesser]})
+            yield contract(*(ends.combine_chunks() for ends in pa.Table.from_batches(chunk).columns))
 
-    return links.mapInArrow(contract, "node string, root string")
+    _, kind = links.dtypes[0]
+    return links.mapInArrow(contract_batches, f"node {kind}, root {kind}")
 
 
 def _leaves(links: DataFrame) -> DataFrame:
@@ -111,14 +124,14 @@ def _least_roots(links: DataFrame) -> DataFrame:
     return links.groupBy("node").agg(F.min("root").alias("least"))
 
 
-def _large_star(links: DataFrame) -> DataFrame:
+def _large_star(links: DataFrame, keep: Keep) -> DataFrame:
     """Move each link on to the least neighbour of its lesser end."""
-    onward = attach(links, _least_roots(links).withColumnRenamed("node", "root"), ["root"], "left")
+    onward = links.join(keep(_least_roots(links)).withColumnRenamed("node", "root"), "root", "left")
     return onward.select("node", F.coalesce("least", "root").alias("root")).distinct()
 
 
-def _small_star(links: DataFrame) -> DataFrame:
+def _small_star(links: DataFrame, keep: Keep) -> DataFrame:
     """Link each node, and all its lesser neighbours, to the least of them."""
     moved = F.when(F.col("root") == F.col("least"), F.col("node")).otherwise(F.col("root"))
-    linked = attach(links, _least_roots(links), ["node"])
+    linked = links.join(keep(_least_roots(links)), "node")
     return linked.select(moved.alias("node"), F.col("least").alias("root")).distinct()

@@ -1,8 +1,9 @@
 """Working with a Spark session: settings that suit the lake, shipping task code, and running jobs side by side."""
 
 import sys
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 
 from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -44,7 +45,7 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 
 
 def is_local(spark: SparkSession) -> bool:
-    return spark.sparkContext.master.startswith("local")
+    return spark.sparkContext.master.partition("[")[0] == "local"
 
 
 def tune(spark: SparkSession) -> None:
@@ -55,6 +56,22 @@ def tune(spark: SparkSession) -> None:
             spark.conf.set(name, value)
 
 
+@contextmanager
+def overridden(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change settings for the jobs that start inside the scope, and leave the session as it was."""
+    before = {name: spark.conf.get(name, None) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
 def ship_with_tasks(function: Callable) -> None:
     """Send a function's module along with each task, so that executors need not have this package installed."""
     cloudpickle.register_pickle_by_value(sys.modules[function.__module__])

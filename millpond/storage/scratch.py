@@ -64,6 +64,18 @@ def workspace() -> Iterator[Keep]:
         yield keep
 
 
+@contextmanager
+def relay() -> Iterator[Keep]:
+    """Like ``workspace``, for a loop that makes each frame from the one before: writing one removes its predecessor."""
+    with ExitStack() as cleanup:
+
+        def keep(frame: DataFrame) -> DataFrame:
+            with cleanup.pop_all():
+                return cleanup.enter_context(workspace())(frame)
+
+        yield keep
+
+
 def _write_and_read(frame: DataFrame, folder: Folder) -> DataFrame:
     unmarked_writer(frame).parquet(folder.path)
     return frame.sparkSession.read.schema(frame.schema).parquet(folder.path)
