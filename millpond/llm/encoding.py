@@ -23,8 +23,7 @@ DEFAULT_TOKENIZER = "word_bpe_49k.json"
 _REMEMBERED_CHUNKS = 600_000
 _LONGEST_REMEMBERED = 48
 _LATIN_LETTERS = "".join(filter(str.isalpha, map(chr, range(0x180))))
-_PLAIN_WORD = re.compile(f" [{_LATIN_LETTERS}]+")
-_TRIAL_TEXT = f" It's 12.5, we'll see...\n\n  Café  (naïve),\tend.\r\nA ́b 'x' 日本語。 {_LATIN_LETTERS}.  "
+_TRIAL_TEXT = " It's 12.5, we'll see...\n\n  A Café (naïve),\tend.\r\nA\xa0 ́b 'x' 日本語。 ÜBER Straße.  "
 
 
 def _byte_class(members: bytes) -> np.ndarray:
@@ -86,15 +85,17 @@ class _ChunkIds(dict):
         tokenizer.no_truncation()
         tokenizer.no_padding()
         self._model = tokenizer.model
-        # A space and Latin letters are one pre-token, spelled letter by letter, so they can go straight to the model.
+        # A space and such letters are one pre-token, spelled letter by letter, so they can go straight to the model.
+        letters = "".join(letter for letter in _LATIN_LETTERS if len(self._pre_tokens(f" a{letter}a")) == 1)
+        self._plain_word = re.compile(f" [{letters}]+")
+        self._spelling = {ord(letter): self._pre_tokens(letter)[0] for letter in letters}
+        self._spelling[ord(" ")] = self._pre_tokens(" a")[0].removesuffix("a")
         added = [token.content.strip() for token in tokenizer.get_added_tokens_decoder().values()]
-        self._words_are_plain = not any(_PLAIN_WORD.fullmatch(f" {content}") for content in added)
-        self._spelling = {ord(letter): self._spelled(letter) for letter in _LATIN_LETTERS}
-        self._spelling[ord(" ")] = self._spelled(" a").removesuffix("a")
+        self._has_added_words = any(self._plain_word.fullmatch(f" {content}") for content in added)
 
     def __missing__(self, chunk: bytes) -> bytes:
         text = chunk.decode()
-        if self._words_are_plain and _PLAIN_WORD.fullmatch(text):
+        if self._plain_word.fullmatch(text) and not self._has_added_words:
             ids = [token.id for token in self._model.tokenize(text.translate(self._spelling))]
         else:
             ids = self._tokenizer.encode(text, add_special_tokens=False).ids
@@ -103,10 +104,10 @@ class _ChunkIds(dict):
             self[chunk] = packed
         return packed
 
-    def _spelled(self, text: str) -> str:
+    def _pre_tokens(self, text: str) -> list[str]:
         normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
         text = text if normalizer is None else normalizer.normalize_str(text)
-        return text if splitter is None else "".join(piece for piece, _ in splitter.pre_tokenize_str(text))
+        return [text] if splitter is None else [piece for piece, _ in splitter.pre_tokenize_str(text)]
 
 
 def _cut_into_chunks(texts: pa.StringArray) -> tuple[pa.BinaryArray, np.ndarray]:
