@@ -10,7 +10,14 @@ from collections import Counter
 import numpy as np
 
 Configuration = tuple[int, ...]
-
+Cover = dict[Configuration, float]
+
+# In one round no length has more than this share of its pieces covered.
+_STEP = 0.5
+# A length's weight shrinks by this exponent while all of its pieces are covered.
+_RATE = 0.05
+_MOST_PASSES = 8
+_CLOSE_ENOUGH = 1e-4
 _COVERED = 1e-6
 
 
@@ -19,20 +26,36 @@ def plan_sequences(histogram: np.ndarray) -> Counter[Configuration]:
     return round_cover(fractional_cover(histogram), histogram)
 
 
-def fractional_cover(histogram: np.ndarray, step: float = 0.5, rate: float = 0.01) -> dict[Configuration, float]:
+def fractional_cover(histogram: np.ndarray) -> Cover:
     """Solve the program approximately, by multiplicative weights.
 
-    Each length has a weight, at first the length itself. In each round a knapsack prices the configurations by these
-    weights, and the most valuable ones are used until they have covered another ``step`` of some length's pieces. A
-    weight shrinks by exp(-``rate``) over all of its length's pieces, so lengths that lag behind become worth more.
+    Each length has a weight, at first its share of a sequence. After a pass that covers all pieces, the lengths that
+    ended up in configurations of little weight gain, so that the next pass places them first. The passes end once no
+    solution can be noticeably better, because hardly any room is left unused.
+    """
+    demand, weights = histogram.astype(float), np.linspace(0, 1, len(histogram))
+    least_possible, covers = np.ceil(demand @ weights), []
+    for _ in range(_MOST_PASSES):
+        covers.append(_covering_pass(demand, weights))
+        if sum(covers[-1].values()) <= (1 + _CLOSE_ENOUGH) * least_possible:
+            break
+        costs = np.zeros(len(demand))
+        for configuration, amount in covers[-1].items():
+            np.add.at(costs, list(configuration), amount / weights[list(configuration)].sum())
+        weights = weights * np.sqrt(costs / np.maximum(demand, 1))
+    return min(covers, key=lambda cover: sum(cover.values()))
+
+
+def _covering_pass(demand: np.ndarray, weights: np.ndarray) -> Cover:
+    """In each round a knapsack prices the configurations by the weights, and the most valuable ones are used for a step.
+
+    The weights of what they cover shrink, so lengths that lag behind become worth more.
     """
-    demand = histogram.astype(float)
-    uncovered, weights = demand.copy(), np.arange(len(histogram), dtype=float)
-    cover: dict[Configuration, float] = {}
+    uncovered, cover = demand.copy(), {}
     while (is_open := uncovered > _COVERED).any():
-        allowed = np.where(is_open, np.minimum(uncovered, np.maximum(step * demand, 1)), 0)
+        allowed = np.where(is_open, np.minimum(uncovered, np.maximum(_STEP * demand, 1)), 0)
         left = allowed.tolist()
-        for configuration in _most_valuable(np.where(is_open, weights, 0), tolerance=step * rate):
+        for configuration in _most_valuable(np.where(is_open, weights, 0), tolerance=_STEP * _RATE):
             amount = min(left[length] / configuration.count(length) for length in set(configuration))
             if amount > 0:
                 cover[configuration] = cover.get(configuration, 0) + amount
@@ -40,7 +63,7 @@ def fractional_cover(histogram: np.ndarray, step: float = 0.5, rate: float = 0.0
                     left[length] -= amount
         covered = allowed - left
         uncovered -= covered
-        weights *= np.exp(-rate * covered / np.maximum(demand, 1))
+        weights = weights * np.exp(-_RATE * covered / np.maximum(demand, 1))
     return cover
 
 
@@ -71,7 +94,7 @@ def _most_valuable(values: np.ndarray, tolerance: float) -> list[Configuration]:
     return found
 
 
-def round_cover(cover: dict[Configuration, float], histogram: np.ndarray) -> Counter[Configuration]:
+def round_cover(cover: Cover, histogram: np.ndarray) -> Counter[Configuration]:
     """Use each configuration its whole number of times. The pieces left go, longest first, where they fit best."""
     capacity, left = len(histogram) - 1, histogram.tolist()
     groups = sorted((capacity - sum(lengths), lengths, int(amount)) for lengths, amount in cover.items() if amount >= 1)
