@@ -6,25 +6,24 @@ Turned back, that estimates the median, which is the best guess under absolute e
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millpond.datasets.faults import INCIDENT, customers, incident_rows
 from millpond.functions.times import iso_time, utc
-from millpond.models.linear import fit, report
+from millpond.models.additive import fit_additive
+from millpond.models.linear import report
 from millpond.sources.landing import LandingZone
-from millpond.storage.lake import Lake
+from millpond.storage.lake import REPORTS, Lake
 from millpond.storage.scratch import materialize
 
 CATEGORIES = ("incidentcategory", "incidenttypename", "incidentpriority")
 
-# The most common category values get a weight of their own. Rarer and unseen ones count as average.
-MAX_TRAITS = 500
 _MAX_LOG_MINUTES = 50.0
 
 
 def incident_durations(faults: DataFrame) -> DataFrame:
-    """Per incident with a known ``start``: its first row's ``traits`` and ``customers``, and ``actual_minutes``."""
+    """Per incident with a known ``start``: its first row's categories and ``customers``, and ``actual_minutes``."""
     order = ("fetched_at", "row_id")
     ends = incident_rows(faults).groupBy(INCIDENT).agg(
         F.min(F.struct(*order, "creationdatetime", "nocustomeraffected", *CATEGORIES)).alias("first"),
@@ -40,38 +39,26 @@ def incident_durations(faults: DataFrame) -> DataFrame:
     return timed.where(F.isnotnull("start")).select(
         INCIDENT,
         "start",
-        F.array_compact(F.array(*[F.concat(F.lit(f"{name}="), name) for name in CATEGORIES])).alias("traits"),
+        *CATEGORIES,
         customers().alias("customers"),
         F.when(minutes >= 0, minutes).alias("actual_minutes"),
     )
 
 
-def _common_traits(training: DataFrame) -> list[str]:
-    counts = training.select(F.explode("traits").alias("trait")).groupBy("trait").count()
-    return [row.trait for row in counts.orderBy(F.desc("count"), "trait").limit(MAX_TRAITS).collect()]
-
-
-def _inputs(traits: list[str]) -> Column:
-    known = F.lit(traits).cast("array<string>")
-    present = F.transform(known, lambda trait: F.array_contains("traits", trait).cast("double"))
-    return F.concat(present, F.array(F.log1p(F.greatest("customers", F.lit(0)))))
-
-
 def fault_duration_model(
     spark: SparkSession, landing_dir: str, lake_root: str | None = None, split_at: datetime = utc(2024, 10, 24)
 ) -> DataFrame:
     """Learn from the incidents that start before ``split_at``, predict the later ones, and report the error."""
     incidents = materialize(incident_durations(LandingZone(spark, landing_dir).table("fault_rows")))
     training = incidents.where((F.col("start") < split_at) & F.isnotnull("actual_minutes"))
-    traits = _common_traits(training)
-    inputs = _inputs(traits)
-    model = fit(training, inputs, F.log1p("actual_minutes"))
+    inputs, lake = F.array(F.log1p(F.greatest("customers", F.lit(0)))), Lake(spark, lake_root)
+    later = incidents.where(F.col("start") >= split_at).withColumn("predicted_minutes", F.lit(None).cast("double"))
 
-    predicted = F.lit(None).cast("double")
-    if model:
-        predicted = F.expm1(F.least(F.greatest(model.predict(inputs), F.lit(0.0)), F.lit(_MAX_LOG_MINUTES)))
-    later = incidents.where(F.col("start") >= split_at).withColumn("predicted_minutes", predicted)
+    if model := fit_additive(training, CATEGORIES, inputs, F.log1p("actual_minutes")):
+        bounded = F.least(F.greatest("prediction", F.lit(0.0)), F.lit(_MAX_LOG_MINUTES))
+        later = model.with_prediction(later, inputs).withColumn("predicted_minutes", F.expm1(bounded))
+        lake.table("fault_model_effects", REPORTS).write(model.all_effects())
 
     errors = later.selectExpr("predicted_minutes - actual_minutes")
-    report(Lake(spark, lake_root), "fault_model", model, [*traits, "log of customers"], errors)
+    report(lake, "fault_model", model and model.line, ["log of customers"], errors)
     return later.select(INCIDENT, "actual_minutes", "predicted_minutes")

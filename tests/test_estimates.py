@@ -158,3 +158,15 @@ def test_one_earlier_incident_is_enough_to_predict(spark, new_landing):
     rows = [row | {"row_id": number, "fetched_at": utc(2024, 10, 26)} for number, row in enumerate([earlier, later])]
     new_landing.land(fault_rows=rows)
     assert rows_of(fault_duration_model(spark, new_landing.path)) == [("b", None, pytest.approx(60))]
+
+
+def test_thousands_of_cause_codes_each_get_their_own_effect(spark, new_landing):
+    def incident(number):
+        cause, start = number % 4_000, utc(2024, 10, 1 if number < 12_000 else 25)
+        end = start + timedelta(minutes=random.Random(cause).randint(10, 1_000))
+        names = {"row_id": number, "incidentreference": str(number), "incidentcategory": str(cause)}
+        return names | {"fetched_at": end, "creationdatetime": start.isoformat(), "restoreddatetime": end.isoformat()}
+
+    new_landing.land(fault_rows=[incident(number) for number in range(16_000)])
+    predictions = rows_of(fault_duration_model(spark, new_landing.path))
+    assert error_ratio(predictions, fault_actuals(new_landing)[0], median, power=1) <= 0.3
