@@ -3,6 +3,7 @@
 Rings differ in size by orders of magnitude, so each is registered in a grid whose cells suit its own size, and a
 point looks itself up once in each grid in use. A candidate then meets only the edges in a thin horizontal band of the
 ring. A huge outline is thus never copied per point, and its work is spread over as many join keys as it has bands.
+The points of a crowded cell are dealt over several join keys as well.
 """
 
 from collections.abc import Sequence
@@ -11,15 +12,21 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millpond.functions.geometry import wkb_rings
+from millpond.operators.keyed import crowded_groups, in_every_part, with_part
+from millpond.session import map_concurrently
 from millpond.storage.scratch import materialize
 
+POINTS_PER_KEY = 10_000
+
 # The cells of grid level n are GRID_STEP ** n degrees wide.
 _GRID_STEP = 4
 _FINEST_LEVEL = -8
 _MIN_EDGES_PER_BAND = 8
 
 
-def points_in_polygons(points: DataFrame, shapes: DataFrame, shape_id: str, wkb: str) -> DataFrame:
+def points_in_polygons(
+    points: DataFrame, shapes: DataFrame, shape_id: str, wkb: str, points_per_key: int = POINTS_PER_KEY
+) -> DataFrame:
     """One row per point and shape where the point lies inside an outline and in none of that polygon's holes.
 
     ``points`` has distinct rows with ``lon`` and ``lat``. The result has the columns of both, but for the WKB.
@@ -27,14 +34,19 @@ def points_in_polygons(points: DataFrame, shapes: DataFrame, shape_id: str, wkb:
     ring_id = [shape_id, "polygon", "ring"]
     shape_columns = [name for name in shapes.columns if name != wkb]
     pair = [*points.columns, *shape_columns]
-    rings = materialize(_measured_rings(shapes.select(*shape_columns, F.inline(wkb_rings(wkb)))))
+    rings = _measured_rings(shapes.select(*shape_columns, F.inline(wkb_rings(wkb))))
+    points, rings = map_concurrently(points.sparkSession, materialize, [points, rings])
     levels = [row.level for row in rings.select("level").distinct().collect()]
 
+    cell = ["level", "cell_x", "cell_y"]
+    visits = points.withColumn("level", F.explode(F.lit(levels).cast("array<int>")))
+    visits = visits.withColumns({"cell_x": _cell("lon"), "cell_y": _cell("lat")})
+    crowded = materialize(crowded_groups(visits, cell, points_per_key))
+
     in_box = F.expr("lon BETWEEN west AND east AND lat BETWEEN south AND north")
     candidates = (
-        points.withColumn("level", F.explode(F.lit(levels).cast("array<int>")))
-        .withColumns({"cell_x": _cell("lon"), "cell_y": _cell("lat")})
-        .join(_ring_cells(rings), ["level", "cell_x", "cell_y"])
+        with_part(visits, crowded, *points.columns)
+        .join(in_every_part(_ring_cells(rings), crowded), [*cell, "part"])
         .where(in_box)
         .select(*pair, "polygon", "ring", _band(F.col("lat")).alias("band"))
     )

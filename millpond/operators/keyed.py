@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millpond.functions.columns import quoted
@@ -38,3 +38,21 @@ def attach(frame: DataFrame, lookup: DataFrame, key: Sequence[str], how: str = "
     threshold. Above it, both sides are plain shuffles, which is the form in which Spark splits a hot key over tasks.
     """
     return frame.join(materialize(lookup), list(key), how)
+
+
+def crowded_groups(frame: DataFrame, key: Sequence[str], limit: int, load: Column | None = None) -> DataFrame:
+    """The keys with more than ``limit`` rows, or that much ``load``, and the number of ``parts`` that each needs."""
+    parts = F.ceil(F.sum(F.lit(1) if load is None else load) / limit)
+    return frame.groupBy(*key).agg(parts.alias("parts")).where("parts > 1")
+
+
+def with_part(frame: DataFrame, crowded: DataFrame, *member: str) -> DataFrame:
+    """Add ``part``, which deals the members of ``crowded_groups`` evenly over their parts and is 0 in other groups."""
+    dealt = frame.join(crowded, crowded.columns[:-1], "left")
+    return dealt.withColumn("part", F.pmod(F.xxhash64(*member), F.coalesce("parts", F.lit(1)))).drop("parts")
+
+
+def in_every_part(frame: DataFrame, crowded: DataFrame) -> DataFrame:
+    """The other side of ``with_part``: a copy of each row for every ``part`` of its group."""
+    copied = frame.join(crowded, crowded.columns[:-1], "left")
+    return copied.withColumn("part", F.explode(F.sequence(F.lit(0), F.coalesce("parts", F.lit(1)) - 1))).drop("parts")

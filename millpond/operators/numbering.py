@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from millpond.operators.keyed import attach
+from millpond.functions.columns import let
 from millpond.storage.scratch import materialize
 
 BATCH_SIZE = 2_000
@@ -37,14 +37,34 @@ def with_offset(frame: DataFrame, weight: str, order: Sequence[str], within: Seq
 
 
 def with_batch_number(
-    frame: DataFrame, order: Sequence[str], size: int = BATCH_SIZE, within: Sequence[str] = ()
+    frame: DataFrame, order: Sequence[str], tasks: int, size: int = BATCH_SIZE, within: Sequence[str] = ()
 ) -> DataFrame:
     """Add ``batch_number``, from 1, so that each batch of a group but its last has exactly ``size`` rows.
 
-    ``order`` must be free of nulls and identify each row of a group. Only those columns are sorted.
+    ``order`` must be free of nulls and identify each row of a group. Those columns alone are ranked, to cut the rows
+    into about ``tasks`` stretches of whole batches. The full rows are then shuffled once, each batch to one task.
     """
     if size < 1:
         raise ValueError(f"A batch must hold at least one row, not {size}")
     key = [*within, *order]
     ranked = with_offset(frame.select(*key, F.lit(1).alias("rows")), "rows", order, within)
-    return attach(frame, ranked.select(*key, F.expr(f"offset div {size} + 1").alias("batch_number")), key)
+    stretch_rows = size * (frame.count() // (size * tasks) + 1)
+    firsts = F.sort_array(F.collect_list(F.struct(F.struct(*key).alias("key"), "offset")))
+    # This has one entry per task and one more per group, however many rows there are.
+    stretches = ranked.where(F.col("offset") % stretch_rows == 0).agg(firsts).scalar()
+
+    def locate(stretches: Column) -> Column:
+        def halve(found: Column, bit: Column) -> Column:
+            further = found + F.call_function("shiftleft", F.lit(1), bit)
+            return F.when(F.get(stretches, further)["key"] <= F.struct(*key), further).otherwise(found)
+
+        def describe(found: Column) -> Column:
+            return F.struct(found.alias("stretch"), F.get(stretches, found)["offset"].alias("stretch_offset"))
+
+        bits = F.sequence(F.log2(F.size(stretches) + 1).cast("int"), F.lit(0))
+        return F.aggregate(bits, F.lit(0), halve, describe)
+
+    located = frame.withColumn("stretches", stretches).withColumn("stretches", let(F.col("stretches"), locate))
+    dealt = located.select("*", "stretches.*").drop("stretches").repartitionById(tasks, "stretch")
+    place = F.col("stretch_offset") + F.row_number().over(Window.partitionBy("stretch").orderBy(*order)) - 1
+    return dealt.withColumn("batch_number", F.floor(place / size) + 1).drop("stretch", "stretch_offset")

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from millpond.functions.geometry import EARTH_RADIUS_KM, haversine_km
 from millpond.operators.frames import stack
 from millpond.operators.keyed import attach
-from millpond.storage.scratch import materialize
+from millpond.storage.scratch import Keep, materialize, workspace
 
 MAX_SITES_PER_CELL = 256
 
@@ -33,9 +33,18 @@ def nearest_within(
     Both frames have ``lat`` and ``lon``, and ``sites`` also has ``site``, a name. Equal positions are measured once.
     """
     points = materialize(points)
+    with workspace() as keep:
+        found = attach(points, _totals(points, sites, radius_km, max_sites_per_cell, keep), ["lat", "lon"], "left")
+    return found.select(
+        *points.columns, F.coalesce("sites", F.lit(0)).alias("sites_within"), "nearest.site", "nearest.distance_km"
+    )
+
+
+def _totals(points: DataFrame, sites: DataFrame, radius_km: float, max_sites_per_cell: int, keep: Keep) -> DataFrame:
+    """For each position of a point that has sites within the radius, their number and the ``nearest``."""
     side = 2 * (radius_km + _MARGIN_KM)
     positions = sites.groupBy("lat", "lon").agg(F.count("*").alias("sites"), F.min("site").alias("site"))
-    sites = materialize(_in_space(positions).withColumn("cell", _cell(side)))
+    sites = keep(_in_space(positions).withColumn("cell", _cell(side)))
     corners = [_cell(side, shift) for shift in product((-0.5, 0.5), repeat=len(_AXES))]
     visits = _in_space(points.select("lat", "lon").distinct()).withColumns(
         {"cell": F.explode(F.array_distinct(F.array(*corners))), "counted": F.lit(False)}
@@ -46,20 +55,16 @@ def nearest_within(
         crowded = sites.groupBy("cell").count().where(F.col("count") > max_sites_per_cell)
         if crowded.isEmpty():
             break
-        crowded = materialize(crowded)
+        crowded = keep(crowded)
         findings.append(_measure(visits, sites.join(crowded, "cell", "anti"), radius_km))
         side /= _PARTS_PER_SIDE
         divided = sites.join(crowded, "cell", "semi").withColumns({"parent": F.col("cell"), "cell": _cell(side)})
-        sites = materialize(divided)
-        parts = materialize(_visit_parts(visits, sites, radius_km))
+        sites = keep(divided)
+        parts = keep(_visit_parts(visits, sites, radius_km, keep))
         findings.append(parts.select("lat", "lon", "sites"))
         visits = parts.where("opened").select(*visits.columns)
     findings.append(_measure(visits, sites, radius_km))
-
-    totals = stack(findings).groupBy("lat", "lon").agg(F.sum("sites").alias("sites"), F.min("nearest").alias("nearest"))
-    return attach(points, totals, ["lat", "lon"], "left").select(
-        *points.columns, F.coalesce("sites", F.lit(0)).alias("sites_within"), "nearest.site", "nearest.distance_km"
-    )
+    return stack(findings).groupBy("lat", "lon").agg(F.sum("sites").alias("sites"), F.min("nearest").alias("nearest"))
 
 
 def _in_space(frame: DataFrame) -> DataFrame:
@@ -83,7 +88,7 @@ def _measure(visits: DataFrame, sites: DataFrame, radius_km: float) -> DataFrame
     )
 
 
-def _visit_parts(visits: DataFrame, sites: DataFrame, radius_km: float) -> DataFrame:
+def _visit_parts(visits: DataFrame, sites: DataFrame, radius_km: float, keep: Keep) -> DataFrame:
     """Each part in reach of a visit to a divided cell: the ``sites`` to count now, and whether it is ``opened``."""
     bounds = [F.expr(f"{bound}({axis}) AS {bound}_{axis}") for axis in _AXES for bound in ("min", "max")]
     boxes = sites.groupBy("parent", "cell").agg(F.sum("sites").alias("sites"), *bounds)
@@ -97,7 +102,8 @@ def _visit_parts(visits: DataFrame, sites: DataFrame, radius_km: float) -> DataF
     is_inside = F.col("counted") | (most <= chord)
     may_be_nearest = least <= F.min(most).over(Window.partitionBy("lat", "lon"))
     return (
-        attach(visits.withColumnRenamed("cell", "parent"), boxes, ["parent"])
+        visits.withColumnRenamed("cell", "parent")
+        .join(keep(boxes), "parent")
         .where(least <= chord)
         .select(
             "lat",

@@ -112,7 +112,7 @@ def fixed_size_batches(spark: SparkSession, landing_dir: str, lake_root: str | N
 
     batches = Lake(spark, lake_root).batches("gas_flows.batches", run_column="exported_at")
     # Rows that landed twice share a line_id. Their place in storage tells them apart, the same way in every task.
-    order = [F.col("line_id"), F.col("_metadata.row_index"), F.col("_metadata.file_path")]
+    order = [F.col("line_id"), F.col("_metadata.row_index"), F.xxhash64("_metadata.file_path")]
     batches.write_batches(flows.withColumn("exported_at", exported_at), exports, order)
     stored = batches.read_batches(exports) if exports else batches.read([])
     return stored.groupBy("batch_number").agg(

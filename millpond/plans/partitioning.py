@@ -33,7 +33,9 @@ def partitioned_batch_write(
     stored = Lake(spark, lake_root).partitions("gas_flows.partitions")
     stored.write(with_batch_columns(flows, batch_id, loaded_at))
     stored.write(with_batch_columns(in_runs(flows, runs[-1:]), batch_id, reloaded_at))
-    return stored.read().select("batch_id", "process_timestamp", "line_id", "flow_id", "value_json").orderBy("batch_id")
+    rows = stored.read().select("batch_id", "process_timestamp", "line_id", "flow_id", "value_json")
+    # A sort cannot divide the rows of one value, so by batch alone each whole run would go to one task.
+    return rows.orderBy("batch_id", "line_id")
 
 
 def single_partition_read(

@@ -4,7 +4,7 @@ Each report reduces the records to one row per field within the tasks that parse
 the number of fields and not on the number of records.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millpond.functions import jsonvalue as js
@@ -12,6 +12,7 @@ from millpond.functions.text import sorted_list
 from millpond.operators.changes import compare_runs
 from millpond.operators.ddl import FALLBACK_TYPE, LOAD_COLUMNS, type_for_kinds
 from millpond.operators.frames import spread, stack
+from millpond.operators.keyed import attach
 from millpond.operators.numbering import with_offset
 from millpond.sources.feeds import CATALOGUE, NATIONAL_CHARGE_POINTS, SHARED_TABLE, TRADE_BARRIERS, shared_feeds
 from millpond.sources.landing import LandingZone
@@ -46,8 +47,9 @@ def field_presence_census(spark: SparkSession, landing_dir: str) -> DataFrame:
         F.count_if(F.isnull("value")).alias("null_count"),
         F.count_if(js.is_empty("value")).alias("empty_count"),
     )
-    counted = fields.withColumn("records", F.sum("first_in_record").over(Window.partitionBy("source_name")))
-    return counted.where(F.isnotnull("field")).selectExpr(
+    fields = materialize(fields)
+    totals = fields.groupBy("source_name").agg(F.sum("first_in_record").alias("records"))
+    return attach(fields, totals, ["source_name"]).where(F.isnotnull("field")).selectExpr(
         "source_name",
         "field",
         "records",

@@ -25,13 +25,8 @@ class BatchSet(SnapshotStore):
         sort_columns = {f"batch_order_{place}": column for place, column in enumerate(order)}
         rows = in_runs(frame, pending, self.run_column).withColumns(sort_columns)
         name = F.format_string("%.8s_%04d", stamp(self.run_column), "batch_number")
-        batches = (
-            with_batch_number(rows, list(sort_columns), size, within=[self.run_column])
-            .drop(*sort_columns)
-            .repartition(self._writer_count(), self.run_column, "batch_number")
-            .withColumn("batch", name)
-        )
-        self.commit(self.stage(batches, pending, split_by=["batch"]))
+        numbered = with_batch_number(rows, list(sort_columns), self._writer_count(), size, within=[self.run_column])
+        self.commit(self.stage(numbered.drop(*sort_columns).withColumn("batch", name), pending, split_by=["batch"]))
 
     def read_batches(self, runs: Iterable[Run] | None = None) -> DataFrame:
         """The batches of some runs, or of all, as one table. Raises ``NoDataError`` if there is not a single one."""
