@@ -13,9 +13,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from millpond.llm.arrays import from_lists, to_lists
-from millpond.llm.frames import crowded_groups, steps, with_part
+from millpond.llm.frames import steps
 from millpond.llm.hilbert import Curves
 from millpond.operators.frames import empty_frame
+from millpond.operators.keyed import crowded_groups, in_every_part, with_part
 from millpond.operators.numbering import with_offset
 from millpond.storage.scratch import Keep, materialize
 
@@ -157,9 +158,7 @@ def _search_windows(
     touched = f"sequence(greatest(place - {window}, 0) div {page_size}, (place + {window}) div {page_size})"
     visits = along_curves(queries).withColumn("page", F.explode(F.expr(touched)))
     crowded = materialize(crowded_groups(visits, ["curve", "page"], page_size))
-    pages = along_curves(vectors).withColumn("page", F.expr(f"place div {page_size}"))
-    copies = F.explode(F.sequence(F.lit(0), F.coalesce("parts", F.lit(1)) - 1))
-    pages = pages.join(crowded, ["curve", "page"], "left").withColumn("part", copies).drop("parts")
+    pages = in_every_part(along_curves(vectors).withColumn("page", F.expr(f"place div {page_size}")), crowded)
 
     def search_page(visitors: pa.Table, page: pa.Table) -> pa.Table:
         ids, places, matrix = page["id"].to_numpy(), page["place"].to_numpy(), _matrix(page["vector"], dimensions)

@@ -26,9 +26,10 @@ from millpond.llm.arrays import (
     to_lists,
     to_struct,
 )
-from millpond.llm.frames import boxed, crowded_groups, document_key, least_linked_ids, steps, unboxed, with_part
+from millpond.llm.frames import boxed, document_key, least_linked_ids, steps, unboxed
 from millpond.llm.texts import split_words, text_function
 from millpond.operators.graph import contract
+from millpond.operators.keyed import crowded_groups, with_part
 from millpond.storage.scratch import Keep, materialize
 
 SHINGLE_WORDS = 3

@@ -17,9 +17,10 @@ from pyspark.sql import functions as F
 
 from millpond.functions.columns import ColumnOrName, let
 from millpond.llm.arrays import from_lists, hash_pairs, hash_strings, owners_of, to_lists
-from millpond.llm.frames import crowded_groups, document_key, least_linked_ids, steps, with_part
+from millpond.llm.frames import document_key, least_linked_ids, steps
 from millpond.llm.texts import plain_words, text_function
 from millpond.operators.graph import contract
+from millpond.operators.keyed import crowded_groups, with_part
 from millpond.storage.scratch import Keep, materialize, workspace
 
 # Articles and forms of "to be" and "to have" in English, German, French and Spanish.
