@@ -93,9 +93,12 @@ def _moment(text: str) -> datetime:
 
 
 def _settings_of(command: Callable) -> dict[str, object]:
-    """The optional parameters of a command, with their defaults."""
-    parameters = inspect.signature(command).parameters.values()
-    return {parameter.name: parameter.default for parameter in parameters if parameter.default is not parameter.empty}
+    """The optional parameters of a command, with their defaults. Keyword-only ones take objects and have no option."""
+    return {
+        parameter.name: parameter.default
+        for parameter in inspect.signature(command).parameters.values()
+        if parameter.default is not parameter.empty and parameter.kind is not parameter.KEYWORD_ONLY
+    }
 
 
 def _parser() -> argparse.ArgumentParser:

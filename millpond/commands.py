@@ -10,7 +10,8 @@ from millpond.datasets.charge_points import city_charge_points_job, national_cha
 from millpond.datasets.environment import flood_areas_job, flood_forecast_job, green_belt_job
 from millpond.datasets.faults import live_faults_job
 from millpond.datasets.gas import gas_flows_job
-from millpond.datasets.schemaless import data_roadmap_bronze, smart_meters_bronze
+from millpond.datasets.gas_responses import gas_response_landing
+from millpond.datasets.schemaless import data_roadmap_bronze, data_roadmap_typed, smart_meters_bronze
 from millpond.datasets.sheets import heat_networks_bronze, renewable_planning_bronze
 from millpond.datasets.trade import trade_barriers_job
 from millpond.models.carbon import carbon_intensity_model
@@ -23,8 +24,8 @@ from millpond.plans.archive import (
     parquet_snapshot_latest,
 )
 from millpond.plans.browser import table_browser_report
-from millpond.plans.drills import lake_backfill_resume, table_write_modes
-from millpond.plans.ingest import registry_driven_ingest
+from millpond.plans.drills import lake_backfill_resume, late_arrival_catch_up, table_write_modes
+from millpond.plans.ingest import meter_extracts_job, registry_driven_ingest
 from millpond.plans.jobs import energy_daily_run, environment_daily_run, infrastructure_weekly_run
 from millpond.plans.merges import charge_device_history, gas_upsert
 from millpond.plans.partitioning import partitioned_batch_write, single_partition_read
@@ -47,11 +48,12 @@ from millpond.reports.chargers import (
     charge_connectors,
     charge_opening_hours,
     charger_capacity_by_town,
+    charger_outage_exposure,
     charger_register_reconciliation,
     chargers_in_built_up_areas,
     chargers_near_flood_areas,
 )
-from millpond.reports.faults import fault_clusters, fault_postcode_impact
+from millpond.reports.faults import fault_clusters, fault_customer_minutes, fault_postcode_impact
 from millpond.reports.files import csv_file_scan, fault_sheet_header_check, workbook_cells
 from millpond.reports.gas import (
     gas_daily_balance,
@@ -60,6 +62,7 @@ from millpond.reports.gas import (
     gas_request_filter,
     gas_value_kinds,
 )
+from millpond.reports.planning import planning_capacity_by_status
 from millpond.reports.profiles import (
     missing_values_profile,
     profile_distinct_approx,
@@ -105,8 +108,10 @@ COMMANDS = {
         flood_forecast_job,
         live_faults_job,
         gas_flows_job,
+        gas_response_landing,
         smart_meters_bronze,
         data_roadmap_bronze,
+        data_roadmap_typed,
         renewable_planning_bronze,
         heat_networks_bronze,
         trade_barriers_job,
@@ -119,7 +124,9 @@ COMMANDS = {
         table_browser_report,
         table_write_modes,
         lake_backfill_resume,
+        late_arrival_catch_up,
         registry_driven_ingest,
+        meter_extracts_job,
         environment_daily_run,
         infrastructure_weekly_run,
         energy_daily_run,
@@ -147,8 +154,10 @@ COMMANDS = {
         charger_register_reconciliation,
         chargers_in_built_up_areas,
         chargers_near_flood_areas,
+        charger_outage_exposure,
         fault_postcode_impact,
         fault_clusters,
+        fault_customer_minutes,
         workbook_cells,
         fault_sheet_header_check,
         csv_file_scan,
@@ -168,6 +177,7 @@ COMMANDS = {
         schema_drift,
         table_ddl_mapping,
         trade_barriers_by_sector,
+        planning_capacity_by_status,
         catalogue_violations,
         charge_registry_violations,
         forecast_violations,

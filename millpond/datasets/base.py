@@ -61,8 +61,8 @@ class Dataset(ABC):
         """The source's rows in the landing zone, with their id as the first column."""
 
     @abstractmethod
-    def intake(self, landed: DataFrame, keep: Keep) -> Intake:
-        """Decode and check landed rows. Pass what several outputs share through ``keep``."""
+    def intake(self, runs: Sequence[Run], keep: Keep) -> Intake:
+        """Decode and check the landed rows of some runs. Pass what several outputs share through ``keep``."""
 
     @cached_property
     def bronze(self) -> SnapshotStore:
@@ -105,7 +105,7 @@ class Dataset(ABC):
         if not runs and self.bronze.exists():
             return
         with workspace() as keep:
-            intake = self.intake(self.rows_of(runs), keep)
+            intake = self.intake(runs, keep)
 
             def store(zone: str) -> None:
                 if zone == BRONZE:
@@ -133,8 +133,9 @@ class SilverDataset(Dataset):
     def silver(self) -> VersionedTable:
         return self.lake.table(self.name)
 
-    def may_publish(self, snapshot: Snapshot) -> bool:
-        return True
+    def silver_rows(self, snapshot: Snapshot, keep: Keep) -> DataFrame | None:
+        """What readers get from a snapshot, or None if it may not be published."""
+        return self.to_silver(self.bronze.read([snapshot]))
 
     def refresh(self) -> None:
         self.load_bronze()
@@ -148,26 +149,29 @@ class SilverDataset(Dataset):
         published, stored = self.silver.last_note(), self.bronze.snapshots()
         spoilt = self.refused(found.run for found in stored)
         newest_first = (found for found in reversed(stored) if found.run not in spoilt)
-        candidates = takewhile(lambda found: found.run.label != published, newest_first)
-        snapshot = next(filter(self.may_publish, candidates), None)
-        if snapshot:
-            rows = self.to_silver(self.bronze.read([snapshot])).drop("fetched_at")
-            if commit := self.silver.write(rows, self.write_mode, note=snapshot.run.label):
-                self.lake.notify(TableSummary.of(self.name, commit).message)
+        for snapshot in takewhile(lambda found: found.run.label != published, newest_first):
+            with workspace() as keep:
+                if (rows := self.silver_rows(snapshot, keep)) is None:
+                    continue
+                if self.silver.write(rows.drop("fetched_at"), self.write_mode, snapshot.run.label, snapshot.run):
+                    self._announce()
+                return
 
     def replay_silver(self) -> None:
-        """Give every snapshot after the published one a silver version of its own, oldest first, in one pass.
+        """Give every snapshot that is new or has grown a silver version, in one pass, and leave the newest current.
 
         This suits datasets whose ``to_silver`` treats each row on its own.
         """
-        published = self.silver.last_note()
-        newer = (found for found in self.bronze.snapshots() if not published or found.run > Run.from_label(published))
-        snapshots = list(filter(self.may_publish, newer))
-        if snapshots:
-            labels = {snapshot.run.fetched_at: snapshot.run.label for snapshot in snapshots}
-            rows = self.to_silver(self.bronze.read(snapshots))
-            commits = self.silver.replay(rows, F.col("fetched_at"), also=labels, drop=["fetched_at"], note=labels.get)
-            self.lake.notify(TableSummary.of(self.name, commits[-1]).message)
+        versions, snapshots = self.silver.versions(), {found.run: found for found in self.bronze.snapshots()}
+        if runs := self.silver.pending(snapshots):
+            rows = self.to_silver(self.bronze.read([snapshots[run] for run in runs]))
+            self.silver.replay(rows, F.col("fetched_at"), runs, drop=["fetched_at"], note=lambda run: run.label)
+        self.silver.restore_newest()
+        if self.silver.versions() != versions:
+            self._announce()
+
+    def _announce(self) -> None:
+        self.lake.notify(TableSummary.of(self.name, self.silver.describe()).message)
 
     def read_silver(self) -> DataFrame:
         """The published table; no rows, but the right columns, while nothing could be published."""

@@ -35,8 +35,8 @@ class BuiltUpAreas(Dataset):
     def landed(self) -> DataFrame:
         return self.landing.files(self.name)
 
-    def intake(self, landed: DataFrame, keep: Keep) -> Intake:
-        decoded = keep(convert_features(read_features(landed)))
+    def intake(self, runs: Sequence[Run], keep: Keep) -> Intake:
+        decoded = keep(convert_features(read_features(self.rows_of(runs))))
         features = decoded.where(F.isnull("problem"))
         return Intake(
             features.where(F.isnull("reason")).select("fetched_at", *_FEATURE_ID, *_FEATURE_COLUMNS),

@@ -16,7 +16,7 @@ from millpond.functions import jsonvalue as js
 from millpond.functions.arrays import last_wins_map
 from millpond.functions.columns import struct_of
 from millpond.functions.times import day_start
-from millpond.operators.cells import cell, widen_all
+from millpond.operators.cells import cell, widen_found
 from millpond.operators.frames import spread, stack
 from millpond.operators.keyed import in_range_of
 from millpond.operators.runs import Run, in_runs, list_runs
@@ -67,12 +67,12 @@ class CarbonIntensity(SilverDataset):
         return _newest_poll(self.polls).first() != _newest_poll(self.read_silver()).first()
 
     def rows_of(self, runs: Sequence[Run]) -> DataFrame:
+        """All responses in the range of the runs' polls. Unlike a join with the polls, this moves no bodies."""
         responses = spread(self.landed(), "fetched_at", "response_id").drop("fetched_at")
-        polls = in_runs(self.polls, runs).select("poll_id", "polled_at", "fetched_at")
-        return in_range_of(responses, polls.select("poll_id")).join(polls, "poll_id")
+        return in_range_of(responses, in_runs(self.polls, runs).select("poll_id"))
 
-    def intake(self, landed: DataFrame, keep: Keep) -> Intake:
-        checked = without_readable_bodies(with_checks(landed, CARBON_INTENSITY, spelling=False))
+    def intake(self, runs: Sequence[Run], keep: Keep) -> Intake:
+        checked = without_readable_bodies(with_checks(self.rows_of(runs), CARBON_INTENSITY, spelling=False))
         readings = keep(
             with_reading(checked).select(
                 *checked.columns,
@@ -84,21 +84,29 @@ class CarbonIntensity(SilverDataset):
                 F.transform_keys(fuel_shares(), lambda fuel, _: F.concat(F.lit(MIX_PREFIX), fuel)).alias("cells"),
             )
         )
-        findings = response_findings(readings.select(*checked.columns), "poll_id")
-        without_reading = readings.where("NOT has_reading AND array_size(violations) = 0").selectExpr(
+        verdicts = readings.groupBy("poll_id").agg(
+            F.expr("every(has_reading AND array_size(violations) = 0) AS passed"),
+            F.array_distinct(F.flatten(F.collect_set(F.map_keys("cells")))).alias("fuels"),
+        )
+        polls = keep(verdicts.join(in_runs(self.polls, runs).select("poll_id", "polled_at", "fetched_at"), "poll_id"))
+        fuels = dict(polls.select(F.explode(F.expr("IF(passed, fuels, array(NULL))"))).groupBy("col").count().collect())
+        if failures := fuels.pop(None, 0):
+            self.lake.notify(f"Refused {failures} {self.name} polls; see their violations and quarantine")
+
+        flawed = readings.where("NOT has_reading OR array_size(violations) > 0")
+        flawed = flawed.join(polls.where("NOT passed"), "poll_id")
+        findings = response_findings(flawed.select("polled_at", "fetched_at", *checked.columns), "poll_id")
+        without_reading = flawed.where("array_size(violations) = 0").selectExpr(
             "fetched_at", "response_id", "poll_id", "'data.0.data.0' AS loc", "'missing' AS code"
         )
         findings[VIOLATIONS] = stack([findings[VIOLATIONS], without_reading])
 
-        flawed = readings.where("NOT has_reading OR array_size(violations) > 0")
-        failed_polls = keep(flawed.select("poll_id").distinct())
-        if failures := failed_polls.count():
-            self.lake.notify(f"Refused {failures} {self.name} polls; see their violations and quarantine")
-        passed = readings.join(failed_polls, "poll_id", "anti")
-        return Intake(widen_all(passed.drop("body", "records", "violations", "has_reading")), findings)
+        passed = polls.where("passed").drop("passed", "fuels")
+        bronze = passed.join(readings.drop("body", "records", "violations", "has_reading"), "poll_id")
+        return Intake(widen_found(bronze, sorted(fuels)), findings)
 
-    def may_publish(self, snapshot: Snapshot) -> bool:
-        return not snapshot.is_empty
+    def silver_rows(self, snapshot: Snapshot, keep: Keep) -> DataFrame | None:
+        return None if snapshot.is_empty else super().silver_rows(snapshot, keep)
 
     def to_silver(self, bronze: DataFrame) -> DataFrame:
         return bronze.where(F.col("poll_id") == _newest_poll(bronze).scalar()).withColumnsRenamed(SILVER_NAMES)

@@ -1,18 +1,22 @@
 """Vehicle charge points: a city's flat list, and the deeply nested national register."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millpond.datasets.base import Intake
-from millpond.datasets.json_feeds import FeedDataset, FlatFeedDataset
+from millpond.datasets.json_feeds import FeedDataset, FlatFeedDataset, record_findings
 from millpond.functions import jsonvalue as js
 from millpond.functions.arrays import first_non_null
 from millpond.functions.columns import computed, let, struct_of
 from millpond.functions.text import decimal, strip, whole_number
+from millpond.operators.runs import Run
 from millpond.sources.feeds import CITY_CHARGE_POINTS, NATIONAL_CHARGE_POINTS
-from millpond.sources.responses import RECORD_ID
+from millpond.sources.responses import RECORD_ID, check_each_record
 from millpond.storage.lake import REJECTS
 from millpond.storage.scratch import Keep
+from millpond.validation.checks import FALSE_WORDS
 
 # The columns of the flat register in table order, each with the part of a device and the key that it comes from.
 DEVICE_COLUMNS = {
@@ -76,10 +80,10 @@ class NationalChargePoints(FeedDataset):
     def to_bronze(self, records: DataFrame) -> DataFrame:
         return open_devices(records)
 
-    def intake(self, landed: DataFrame, keep: Keep) -> Intake:
-        opened = super().intake(landed, keep)
-        devices = keep(opened.bronze)
-        return Intake(accepted_devices(devices), opened.findings | {REJECTS: rejected_devices(devices)})
+    def intake(self, runs: Sequence[Run], keep: Keep) -> Intake:
+        checked = keep(self.to_bronze(check_each_record(self.rows_of(runs), self.feed)))
+        devices = checked.where(F.isnotnull("pos"))
+        return Intake(accepted_devices(devices), record_findings(checked) | {REJECTS: rejected_devices(devices)})
 
     def to_silver(self, bronze: DataFrame) -> DataFrame:
         return bronze
@@ -142,12 +146,17 @@ def rejected_devices(devices: DataFrame) -> DataFrame:
     return rejected.select(*RECORD_ID, "fetched_at", device_ref.alias("device_ref"), "reason", "record")
 
 
+def _is_set(flag: str) -> Column:
+    """A word for true or false goes by its meaning. Any other value counts as set unless it is zero or empty."""
+    return js.is_truthy(flag) & ~F.lower(flag).isin(*map(js.tagged_key, FALSE_WORDS))
+
+
 def accepted_devices(devices: DataFrame) -> DataFrame:
     """The flat register: text with '' for what is missing, flags, and the list of connectors."""
     opened = devices.where(F.isnull("reason")).select("*", *map(_open, ("Address", "DeviceController", "DeviceOwner")))
     ids = ["fetched_at", *RECORD_ID]
     texts = js.text_columns(*[name for name in DEVICE_COLUMNS if name not in DEVICE_FLAGS], default="")
-    flat = opened.select(*ids, texts, *[js.is_truthy(flag).alias(flag) for flag in DEVICE_FLAGS], "Connectors")
+    flat = opened.select(*ids, texts, *[_is_set(flag).alias(flag) for flag in DEVICE_FLAGS], "Connectors")
     trimmed = flat.withColumn("ChargeDeviceName", strip("ChargeDeviceName"))
     return trimmed.selectExpr(*ids, *DEVICE_COLUMNS, "Connectors")
 

@@ -7,6 +7,7 @@ from millpond.datasets.json_feeds import FeedDataset, FlatFeedDataset
 from millpond.functions import jsonvalue as js
 from millpond.functions.arrays import last_non_empty
 from millpond.sources.feeds import FLOOD_AREAS, FLOOD_FORECAST, FLOOD_SOURCES, FORECAST_DAYS, GREEN_BELT
+from millpond.storage.scratch import Keep
 from millpond.storage.snapshots import Snapshot
 
 _STATEMENT_TEXTS = ("area_of_concern_url", "headline", "pdf_url", "issued_at", "next_issue_due_at")
@@ -29,9 +30,9 @@ class FloodForecast(FeedDataset):
     def to_bronze(self, records: DataFrame) -> DataFrame:
         return records.select("fetched_at", "response_id", js.to_json("record").alias("statement"))
 
-    def may_publish(self, snapshot: Snapshot) -> bool:
+    def silver_rows(self, snapshot: Snapshot, keep: Keep) -> DataFrame | None:
         """A day on which nothing readable arrived leaves the previous forecast in place."""
-        return not snapshot.is_empty
+        return None if snapshot.is_empty else super().silver_rows(snapshot, keep)
 
     def to_silver(self, bronze: DataFrame) -> DataFrame:
         return flatten_statements(bronze.orderBy(F.desc("response_id")).limit(1))

@@ -1,5 +1,7 @@
 """Live power faults: a sheet with one row per incident, published again every few hours until it is restored."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,6 +9,7 @@ from millpond.datasets.base import Intake, SilverDataset
 from millpond.functions.columns import ColumnOrName
 from millpond.functions.text import whole_number
 from millpond.operators.cells import widen
+from millpond.operators.runs import Run
 from millpond.sources.feeds import FAULT_HEADERS
 from millpond.sources.files import ROW_ID, data_rows, unreadable_files
 from millpond.sources.workbooks import read_sheet
@@ -38,8 +41,8 @@ class LiveFaults(SilverDataset):
     def landed(self) -> DataFrame:
         return self.landing.files(self.name)
 
-    def intake(self, landed: DataFrame, keep: Keep) -> Intake:
-        sheets = keep(read_sheet(landed))
+    def intake(self, runs: Sequence[Run], keep: Keep) -> Intake:
+        sheets = keep(read_sheet(self.rows_of(runs)))
         rows = data_rows(sheets)
         unknown = F.explode(unknown_fault_headers(F.map_keys("cells")))
         violations = rows.select(*ROW_ID, unknown.alias("loc"), F.lit("extra").alias("code"))

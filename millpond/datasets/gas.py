@@ -10,7 +10,7 @@ from millpond.functions import jsonvalue as js
 from millpond.functions.columns import computed
 from millpond.functions.text import WHOLE_NUMBER
 from millpond.functions.times import utc_date, written_date
-from millpond.operators.frames import stack
+from millpond.operators.frames import frame_of, stack
 from millpond.operators.reshape import repair_null_columns
 from millpond.operators.runs import Run, in_runs
 from millpond.storage.lake import VIOLATIONS
@@ -78,8 +78,9 @@ def watched(flows: DataFrame, watchlist: DataFrame) -> DataFrame:
     return flows.join(watchlist, point_direction() == watchlist["point_direction"], "semi")
 
 
-def requested(flows: DataFrame, watchlist: DataFrame) -> DataFrame:
-    return watched(flows.where(is_daily_measure() & age_in_days().isin(*range(TRAILING_DAYS + 1))), watchlist)
+def is_in_request() -> Column:
+    """Whether a row has the request's fixed terms and lies in its trailing week."""
+    return is_daily_measure() & age_in_days().isin(*range(TRAILING_DAYS + 1))
 
 
 class GasFlows(SilverDataset):
@@ -96,15 +97,21 @@ class GasFlows(SilverDataset):
         """These rows need no costly decoding, so they are not worth spreading."""
         return in_runs(self.landed(), runs)
 
-    def intake(self, landed: DataFrame, keep: Keep) -> Intake:
-        rows = requested(landed, self.landing.table("gas_watchlist"))
-        kinds = keep(rows.select("fetched_at", "line_id", "value_json", value_kind().alias("found_kind")))
-        wrong_kinds = kinds.where(~F.col("found_kind").isin(*ALLOWED_KINDS)).selectExpr(
+    def intake(self, runs: Sequence[Run], keep: Keep) -> Intake:
+        """The check reads a few columns and reduces them to one row per run and series before it meets the watchlist."""
+        flows, watchlist = self.rows_of(runs).where(is_in_request()), self.landing.table("gas_watchlist")
+        kinds = flows.select("fetched_at", *SERIES, "line_id", "value_json", computed(found_kind=value_kind()))
+        flaw = F.when(~F.col("found_kind").isin(*ALLOWED_KINDS), F.struct("line_id", "found_kind", "value_json"))
+        answers = keep(watched(kinds.groupBy("fetched_at", *SERIES, flaw.alias("flaw")).count(), watchlist))
+
+        flaws = answers.where("flaw IS NOT NULL").selectExpr("fetched_at", "inline(array_repeat(flaw, int(count)))")
+        wrong_kinds = flaws.selectExpr(
             "fetched_at", "line_id", "'value' AS loc", "'type' AS code", "found_kind", "value_json AS found"
         )
-        unanswered = landed.select("fetched_at").distinct().subtract(kinds.select("fetched_at").distinct())
+        moments = frame_of(self.lake.spark, [(run.fetched_at,) for run in runs], "fetched_at timestamp")
+        unanswered = moments.join(answers.select("fetched_at").distinct(), "fetched_at", "anti")
         nothing_requested = unanswered.selectExpr("fetched_at", "'requested rows' AS loc", "'missing' AS code")
-        return Intake(rows, {VIOLATIONS: stack([wrong_kinds, nothing_requested])})
+        return Intake(watched(flows, watchlist), {VIOLATIONS: stack([wrong_kinds, nothing_requested])})
 
     def to_silver(self, bronze: DataFrame) -> DataFrame:
         unquoted = bronze.withColumn("value_json", value_text()).withColumnRenamed("value_json", "value")

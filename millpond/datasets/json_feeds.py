@@ -1,7 +1,7 @@
 """The common parts of datasets whose source answers with JSON of a declared shape."""
 
 from abc import abstractmethod
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,6 +11,7 @@ from millpond.functions import jsonvalue as js
 from millpond.functions.columns import quoted
 from millpond.functions.text import whole_number
 from millpond.operators.cells import widen
+from millpond.operators.runs import Run
 from millpond.sources.feeds import Feed
 from millpond.sources.responses import RECORD_ID, checked_records, unreadable_rows, violation_rows, with_checks
 from millpond.storage.lake import QUARANTINE, VIOLATIONS
@@ -23,6 +24,11 @@ def response_findings(checked: DataFrame, *ids: str) -> dict[str, DataFrame]:
     return {VIOLATIONS: violations, QUARANTINE: unreadable_rows(checked)}
 
 
+def record_findings(checked: DataFrame) -> dict[str, DataFrame]:
+    """The findings among rows of ``check_each_record``, whatever has been added to them."""
+    return response_findings(checked.select("response_id", "fetched_at", "body", "records", "violations"))
+
+
 def without_readable_bodies(responses: DataFrame) -> DataFrame:
     """Only the quarantine needs a body once the records are out of it, so the others need not be kept."""
     return responses.withColumn("body", F.when(F.isnull("records"), F.col("body")))
@@ -44,8 +50,8 @@ class FeedDataset(SilverDataset):
     def landed(self) -> DataFrame:
         return self.landing.responses(self.feed)
 
-    def intake(self, landed: DataFrame, keep: Keep) -> Intake:
-        checked = keep(without_readable_bodies(with_checks(landed, self.feed)))
+    def intake(self, runs: Sequence[Run], keep: Keep) -> Intake:
+        checked = keep(without_readable_bodies(with_checks(self.rows_of(runs), self.feed)))
         return Intake(self.to_bronze(checked_records(checked)), response_findings(checked))
 
 

@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from millpond.datasets.base import Dataset, Intake
 from millpond.datasets.json_feeds import without_readable_bodies
 from millpond.functions import jsonvalue as js
+from millpond.functions.times import to_micros
 from millpond.operators.cells import cell, filled_cells
+from millpond.operators.inference import as_json_records, infer_nested_types, typed_leaves, with_nested_types
 from millpond.operators.runs import Run
 from millpond.sources.feeds import DATA_ROADMAP, SMART_METERS, Feed
 from millpond.sources.registry import Registry
@@ -38,14 +40,17 @@ class SchemalessFeed(Dataset):
 
     def runs(self) -> list[Run]:
         """Only a registered source is loaded."""
-        if self.name in Registry(self.landing):
+        if self.feed.name in Registry(self.landing):
             return super().runs()
         self.lake.notify(f"Skipped {self.name}: it is not in the feed registry")
         return []
 
-    def intake(self, landed: DataFrame, keep: Keep) -> Intake:
-        responses = keep(without_readable_bodies(with_records(landed, self.feed)))
-        return Intake(keep(as_cells(checked_records(responses))), {QUARANTINE: unreadable_rows(responses)})
+    def to_bronze(self, records: DataFrame) -> DataFrame:
+        return as_cells(records)
+
+    def intake(self, runs: Sequence[Run], keep: Keep) -> Intake:
+        responses = keep(without_readable_bodies(with_records(self.rows_of(runs), self.feed)))
+        return Intake(keep(self.to_bronze(checked_records(responses))), {QUARANTINE: unreadable_rows(responses)})
 
     def store_bronze(self, rows: DataFrame, runs: Sequence[Run]) -> None:
         self.bronze.write_widened(rows, runs)
@@ -59,6 +64,20 @@ class DataRoadmap(SchemalessFeed):
     feed = DATA_ROADMAP
 
 
+class TypedRoadmap(DataRoadmap):
+    """The tickets with numbers, arrays and structs. Each run has the nested schema that fits all its own records."""
+
+    name = f"{DATA_ROADMAP.name}.typed"
+    runs = Dataset.runs
+
+    def to_bronze(self, records: DataFrame) -> DataFrame:
+        return records.where(js.is_object("record"))
+
+    def store_bronze(self, rows: DataFrame, runs: Sequence[Run]) -> None:
+        found = infer_nested_types(rows, F.unix_micros("fetched_at"))
+        self.bronze.write_shaped(rows, runs, lambda run: found.get(to_micros(run.fetched_at), {}), with_nested_types)
+
+
 def smart_meters_bronze(spark: SparkSession, landing_dir: str, lake_root: str | None = None) -> DataFrame:
     """Land the smart meter counts and return all snapshots in long form: one row per record and filled field."""
     return SmartMeters.run(spark, landing_dir, lake_root).bronze.read(prepare=filled_cells)
@@ -70,3 +89,8 @@ def data_roadmap_bronze(spark: SparkSession, landing_dir: str, lake_root: str |
     return tickets.select(
         snapshot_name(F.lit(DATA_ROADMAP.name)), *RECORD_ID, *[cell(tickets, key).alias(key) for key in ROADMAP_FIELDS]
     )
+
+
+def data_roadmap_typed(spark: SparkSession, landing_dir: str, lake_root: str | None = None) -> DataFrame:
+    """Store the roadmap's tickets with inferred nested types, and return every stored value under its JSON Pointer."""
+    return TypedRoadmap.run(spark, landing_dir, lake_root).bronze.read(prepare=as_json_records).transform(typed_leaves)

@@ -33,8 +33,8 @@ class NamedSheet(Dataset):
     def landed(self) -> DataFrame:
         return self.landing.files(self.name)
 
-    def intake(self, landed: DataFrame, keep: Keep) -> Intake:
-        sheets = keep(read_sheet(landed, self.sheet_name))
+    def intake(self, runs: Sequence[Run], keep: Keep) -> Intake:
+        sheets = keep(read_sheet(self.rows_of(runs), self.sheet_name))
         return Intake(data_rows(sheets), {QUARANTINE: unreadable_files(sheets)})
 
     def store_bronze(self, rows: DataFrame, runs: Sequence[Run]) -> None:

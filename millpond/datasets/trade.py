@@ -1,5 +1,6 @@
 """Trade barriers. One flaw fails a whole run, and readers keep the last good one meanwhile."""
 
+from collections.abc import Sequence
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
@@ -13,8 +14,9 @@ from millpond.functions.columns import let
 from millpond.functions.times import written_date
 from millpond.operators.frames import spread
 from millpond.operators.reshape import all_text, parse_times
+from millpond.operators.runs import Run
 from millpond.sources.feeds import TRADE_BARRIERS
-from millpond.sources.responses import RECORD_ID, explode_records, with_checks
+from millpond.sources.responses import RECORD_ID, checked_records, explode_records, with_checks
 from millpond.storage.scratch import Keep
 from millpond.storage.snapshots import Snapshot, SnapshotStore
 from millpond.validation.checks import TRUE_WORDS
@@ -43,19 +45,22 @@ class TradeBarriers(SilverDataset):
     def landed(self) -> DataFrame:
         return self.landing.responses(TRADE_BARRIERS)
 
-    def intake(self, landed: DataFrame, keep: Keep) -> Intake:
-        checked = keep(with_checks(landed, TRADE_BARRIERS, spelling=False))
+    def intake(self, runs: Sequence[Run], keep: Keep) -> Intake:
+        checked = with_checks(self.rows_of(runs), TRADE_BARRIERS, spelling=False)
+        # Bronze takes the bodies, so all that is needed of the records is whether there is a list.
+        checked = keep(checked.withColumn("records", F.slice("records", 1, 0)))
         return Intake(checked.select("fetched_at", "response_id", "body"), response_findings(checked))
 
-    def may_publish(self, snapshot: Snapshot) -> bool:
-        """Check the snapshot as it is stored: the shape may have been tightened since it was written."""
+    def silver_rows(self, snapshot: Snapshot, keep: Keep) -> DataFrame | None:
+        """Check the snapshot as it is stored, as the shape may have been tightened since, and flatten what was read."""
+        checked = keep(check_exports(spread(self.bronze.read([snapshot])), spelling=True).drop("body"))
         try:
-            for verdict in judge_runs(check_exports(spread(self.bronze.read([snapshot])))).collect():
+            for verdict in judge_runs(checked).collect():
                 refuse_unless_passed(verdict)
         except RunRefusedError as refusal:
             self.lake.notify(str(refusal))
-            return False
-        return True
+            return None
+        return flatten_barriers(checked_records(checked))
 
     def is_newest_run_refused(self) -> bool:
         """A run can also be stopped on its way from bronze to silver."""
@@ -65,7 +70,7 @@ class TradeBarriers(SilverDataset):
         return flatten_barriers(explode_records(bronze, TRADE_BARRIERS))
 
 
-def check_exports(responses: DataFrame) -> DataFrame:
+def check_exports(responses: DataFrame, spelling: bool = False) -> DataFrame:
     """Add ``records``, ``violations`` and ``bad_times``: the places of time strings that are no ISO time."""
 
     def places(record: Column, pos: Column) -> Column:
@@ -82,7 +87,7 @@ def check_exports(responses: DataFrame) -> DataFrame:
         return let(js.fields(record, *TIME_FIELDS), bad_ones)
 
     bad_times = F.array_compact(F.flatten(F.transform("records", places)))
-    return with_checks(responses, TRADE_BARRIERS, spelling=False).withColumn("bad_times", bad_times)
+    return with_checks(responses, TRADE_BARRIERS, spelling).withColumn("bad_times", bad_times)
 
 
 def judge_runs(checked: DataFrame) -> DataFrame:

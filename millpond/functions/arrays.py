@@ -7,11 +7,12 @@ from millpond.functions.columns import ColumnOrName, let, struct_of
 
 
 def last_wins_map(entries: ColumnOrName) -> Column:
-    """A map from an array of ``key`` and ``value`` structs. Of a repeated key the last value counts."""
+    """A map from an array of ``key`` and ``value`` structs. Of a repeated key the last entry stays, in its place."""
 
     def last_ones(entries: Column) -> Column:
         placed = F.transform(entries, lambda entry, place: struct_of(key=entry["key"], place=place, entry=entry))
-        return let(F.sort_array(placed), last_of_each_key)["entry"]
+        kept = let(F.sort_array(placed), last_of_each_key)
+        return F.sort_array(F.transform(kept, lambda item: item.dropFields("key")))["entry"]
 
     def last_of_each_key(ordered: Column) -> Column:
         return F.filter(ordered, lambda item, place: ~item["key"].eqNullSafe(F.get(ordered, place + 1)["key"]))

@@ -29,6 +29,16 @@ def let(value: ColumnOrName, body: Callable[[Column], Column]) -> Column:
     return F.get(F.transform(F.array(value), body), 0)
 
 
+def let_sql(name: str, value: str, body: str) -> str:
+    """``let`` in SQL text: ``body`` calls the value by ``name``."""
+    return f"transform(array({value}), {name} -> {body})[0]"
+
+
+def apply_sql(value: ColumnOrName, name: str, body: str) -> Column:
+    """``let`` for a body in SQL text, which is much faster to build than a large expression of Columns."""
+    return F.call_function("transform", F.array(value), F.expr(f"{name} -> {body}"))[0]
+
+
 def struct_of(**columns: Column) -> Column:
     """A struct with explicit field names. Aliases inside ``struct`` are lost when a generator is in the same select."""
     return F.named_struct(*[part for name, column in columns.items() for part in (F.lit(name), column)])

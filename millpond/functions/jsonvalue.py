@@ -12,31 +12,24 @@ quote. Tagged JSON is valid exactly when the original is, but each string in it
 Such a string is what this module calls a *value*. ``parse`` and ``parse_list`` produce values; ``field``,
 ``unpack``, ``elements`` and ``members`` go down one level; ``text``, ``number``, ``kind`` and ``to_json`` turn a
 value into an ordinary column. Asking a value for something it does not hold gives null or nothing, never an error.
+A document that exceeds the limits of Spark's parser is read in the form that ``jsonlimits`` gives it.
 """
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from millpond.functions import jsonlimits
 from millpond.functions.arrays import last_wins_map
-from millpond.functions.columns import ColumnOrName, let, quoted, sql_string
+from millpond.functions.columns import ColumnOrName, apply_sql, as_column, let, quoted, sql_string
+from millpond.functions.jsonlimits import PARSER_OPTIONS
 from millpond.functions.text import decimal
 
-PARSER_OPTIONS = {
-    "allowSingleQuotes": "false",
-    "allowNonNumericNumbers": "false",
-    "columnNameOfCorruptRecord": "_corrupt_record",
-    "maxStringLen": str(2**31 - 1),
-}
-
 # The parser passes fractions through a double, which keeps 51.25 but respells 1.50, 1e3 and 0.0001. Where a
 # document has such a number, its numbers are put in quotes. Those quotes get no tag, so the value reads the same.
 _STABLE_NUMBER = r"0|-?[1-9]\d*+|-?(?!0\.000)\d{1,7}\.(?:0|\d{0,7}[1-9])"
 _HAS_FRAGILE_NUMBER = rf"[:,\[]\s*+(?=[-\d])(?!(?:{_STABLE_NUMBER})[\s,\]}}])[-+.\deE]++\s*+[,\]}}]"
-_NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+"
-_UP_TO_NEXT_NUMBER = rf'\G((?:[^"\d-]++|"(?:[^"\\]++|\\.)*+")*+)({_NUMBER})(?!\s*+:)'
-_QUOTED_NUMBER = rf'"({_NUMBER})"'
 
 # A quote written as a Unicode escape would get no tag, so it is rewritten with a plain backslash first.
 _UNICODE_ESCAPED_QUOTE = r"(?<!\\)((?:\\\\)*+)\\u0022"
@@ -57,7 +50,7 @@ def tag(json_text: ColumnOrName, spelling: bool = True) -> Column:
 
     def protect_numbers(source: Column) -> Column:
         at_risk = F.rlike(source, F.lit(r"^\s*+[-\d]")) | F.rlike(source, F.lit(_HAS_FRAGILE_NUMBER))
-        return F.when(at_risk, F.regexp_replace(source, _UP_TO_NEXT_NUMBER, '$1"$2"')).otherwise(source)
+        return F.when(at_risk, F.regexp_replace(source, jsonlimits.UP_TO_NEXT_NUMBER, '$1"$2"')).otherwise(source)
 
     tagged = let(json_text, tag_strings)
     return let(tagged, protect_numbers) if spelling else tagged
@@ -88,8 +81,7 @@ def _read_between(opening: str, document: ColumnOrName, closing: str, schema: st
 
 def _boxed(document: ColumnOrName) -> Column:
     """An array that starts with the document's value; null unless the document is one complete JSON text."""
-    pair = _read_between("[", document, ',"end"]', "array<string>")
-    return let(pair, lambda pair: F.when(F.get(pair, 1) == "end", pair))
+    return apply_sql(document, "document", jsonlimits.boxed_sql("document"))
 
 
 def parse_tagged(document: ColumnOrName) -> Column:
@@ -97,6 +89,12 @@ def parse_tagged(document: ColumnOrName) -> Column:
     return F.get(_boxed(document), 0)
 
 
+def top_level_object(document: ColumnOrName) -> Column:
+    """A tagged document that is known to be an object, in a form to take fields and keys from, without copying it."""
+    is_within_limits = F.isnotnull(F.json_object_keys(document))
+    return F.when(is_within_limits, F.ltrim(document, F.lit(" \t\r\n"))).otherwise(parse_tagged(document))
+
+
 def parse(json_text: ColumnOrName) -> Column:
     """The value of a JSON text; null unless it is one complete JSON text."""
     return parse_tagged(tag(json_text))
@@ -112,6 +110,16 @@ def parse_list(document: ColumnOrName, key: str | None = None) -> Column:
 
     Null unless the tagged document is one complete JSON text with a list in that place.
     """
+
+    def read(document: Column) -> Column:
+        # The parser's limits spoil the single pass, as does a repeated key whose earlier value is no list.
+        value = parse_tagged(document) if key is None else field(parse_tagged(document), key)
+        return F.coalesce(_list_in_one_pass(document, key), let(value, _list_or_null))
+
+    return let(document, read)
+
+
+def _list_in_one_pass(document: Column, key: str | None) -> Column:
     if key is None:
         lists = _read_between("[", document, ',["end"]]', "array<array<string>>")
         return let(lists, lambda lists: F.when(F.get(F.get(lists, 1), 0) == "end", F.get(lists, 0)))
@@ -123,12 +131,7 @@ def parse_list(document: ColumnOrName, key: str | None = None) -> Column:
         is_complete = parsed["_corrupt_record"].isNull() & F.get(parsed["pages"], 1)["end"]
         return F.when(is_complete, F.get(parsed["pages"], 0)[name])
 
-    def read(document: Column) -> Column:
-        in_one_pass = let(_read_between('{"pages":[', document, ',{"end":true}]}', schema), if_clean)
-        # A repeated key whose earlier value is no list also spoils the single pass, so failures get a second look.
-        return F.coalesce(in_one_pass, let(field(parse_tagged(document), key), _list_or_null))
-
-    return let(document, read)
+    return let(_read_between('{"pages":[', document, ',{"end":true}]}', schema), if_clean)
 
 
 def is_string(value: ColumnOrName) -> Column:
@@ -147,6 +150,10 @@ def _if_object(value: Column, schema: str) -> Column:
     return F.from_json(F.when(is_object(value), value), schema, PARSER_OPTIONS)
 
 
+def _of_object(value: ColumnOrName, sql: Callable[[str], str]) -> Column:
+    return apply_sql(value, "object", f"IF(startswith(object, '{{'), {sql('object')}, NULL)")
+
+
 def _list_or_null(value: Column) -> Column:
     return F.from_json(F.when(is_list(value), value), "array<string>", PARSER_OPTIONS)
 
@@ -190,7 +197,7 @@ def has_key(value: ColumnOrName, key: str) -> Column:
 
 def keys(value: ColumnOrName, other_than: Iterable[str] = ()) -> Column:
     """The distinct keys of an object. What is no object has none."""
-    found = let(value, lambda value: F.json_object_keys(F.when(is_object(value), value)))
+    found = _of_object(value, jsonlimits.keys_sql)
     excluded = F.expr(f"array({', '.join(sql_string(tagged_key(key)) for key in other_than)})")
     return F.transform(F.array_except(F.coalesce(found, F.array()), excluded), _content)
 
@@ -202,7 +209,7 @@ def elements(value: ColumnOrName) -> Column:
 
 def members(value: ColumnOrName) -> Column:
     """An object as a map from key to value. Of a repeated key the last value counts; what is no object is empty."""
-    pairs = last_wins_map(F.map_entries(let(value, lambda value: _if_object(value, "map<string, string>"))))
+    pairs = last_wins_map(_of_object(value, jsonlimits.entries_sql))
     return F.coalesce(F.transform_keys(pairs, lambda key, _: _content(key)), F.create_map())
 
 
@@ -216,7 +223,7 @@ def _content(string: Column) -> Column:
 
 def _compact(nested: Column) -> Column:
     """A list or object as compact JSON."""
-    plain = _untag(F.regexp_replace(nested, _QUOTED_NUMBER, "$1"))
+    plain = _untag(jsonlimits.restored(nested))
     # The parser writes emoji as pairs of escapes. Reading the text as one JSON string, in which all else is
     # escaped once more, turns just those pairs back into characters.
     escaped = F.regexp_replace(plain, _ALL_BUT_SURROGATE_ESCAPES, r"\\$1$0")
@@ -261,6 +268,11 @@ def to_json(value: ColumnOrName) -> Column:
     return let(value, lambda value: F.when(is_string(value), json_string(_content(value))).otherwise(_compact(value)))
 
 
+def reopened(value: ColumnOrName) -> Column:
+    """The same value. Whatever goes down hundreds of levels has to pass each through this before it looks inside."""
+    return F.when(jsonlimits.is_folded(value), parse(_compact(as_column(value)))).otherwise(as_column(value))
+
+
 def json_string(content: ColumnOrName) -> Column:
     """Any text as a JSON string, in quotes and escaped."""
     return F.btrim(F.to_json(F.array(content)), F.lit("[]"))

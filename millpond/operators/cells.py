@@ -5,40 +5,34 @@ exact while Spark's column names ignore case, so a key that would clash gets a n
 Every widened column carries its key as metadata, and readers go by that.
 """
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from itertools import chain, count
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import DataType, StringType, StructField, StructType
 
 from millpond.functions.columns import quoted, sql_string
 from millpond.operators.frames import stack
 
-# A table gets at most this many discovered columns. Further keys lose nothing: they stay in one map column.
-MAX_COLUMNS = 999
 OTHER_CELLS = "other_fields"
 
 _KEY = "source_key"
 
 
-def keys_by_group(frame: DataFrame, group: Column, cells: str = "cells", limit: int = MAX_COLUMNS) -> dict:
-    """The keys found in each group, sorted. At most ``limit + 1`` each, so that an overflow shows.
-
-    Spark applies a limit of up to 1,000 in every task, so even a source that uses ids as keys is never gathered in one.
-    """
+def keys_by_group(frame: DataFrame, group: Column, cells: str = "cells") -> dict:
+    """All keys found in each group, sorted. Only the distinct names are collected, which a schema needs in any case."""
     found = frame.select(group.alias("group"), F.explode(F.map_keys(cells)).alias("key")).distinct()
-    place = F.row_number().over(Window.partitionBy("group").orderBy("key"))
-    first = found.withColumn("place", place).where(F.col("place") <= limit + 1)
-    return dict(first.groupBy("group").agg(F.sort_array(F.collect_list("key"))).collect())
+    keys = {}
+    for name, key in sorted(found.collect()):
+        keys.setdefault(name, []).append(key)
+    return keys
 
 
 def widen(frame: DataFrame, keys: Sequence[str], cells: str = "cells", keep_others: bool = False) -> DataFrame:
     """Replace the cells with one column per key. With ``keep_others``, remaining cells stay in ``other_fields``."""
     kept = [name for name in frame.columns if name != cells]
-    value_type = frame.schema[cells].dataType.valueType
-    names = _column_names(keys, taken=kept)
-    row_type = StructType([StructField(names[key], value_type, metadata={_KEY: key}) for key in keys])
+    row_type = keyed_struct(dict.fromkeys(keys, frame.schema[cells].dataType.valueType), taken=kept)
     row = F.expr(f"struct({', '.join(f'{quoted(cells)}[{sql_string(key)}]' for key in keys)})").cast(row_type)
 
     others = []
@@ -49,14 +43,24 @@ def widen(frame: DataFrame, keys: Sequence[str], cells: str = "cells", keep_othe
     return nested.select(*[f"{quoted(name)}.*" if name == cells else quoted(name) for name in nested.columns])
 
 
-def widen_found(frame: DataFrame, found: Sequence[str], cells: str = "cells", limit: int = MAX_COLUMNS) -> DataFrame:
+def widen_found(frame: DataFrame, found: Sequence[str], cells: str = "cells") -> DataFrame:
     """``widen`` for keys that come from ``keys_by_group``. Without any, ``other_fields`` keeps the rows storable."""
-    return widen(frame, found[:limit], cells, keep_others=not 0 < len(found) <= limit)
+    return widen(frame, found, cells, keep_others=not found)
 
 
-def widen_all(frame: DataFrame, cells: str = "cells", limit: int = MAX_COLUMNS) -> DataFrame:
+def widen_all(frame: DataFrame, cells: str = "cells") -> DataFrame:
     """One column for each key in any row. This reads the frame once to find the keys."""
-    return widen_found(frame, keys_by_group(frame, F.lit(0), cells, limit).get(0, []), cells, limit)
+    return widen_found(frame, keys_by_group(frame, F.lit(0), cells).get(0, []), cells)
+
+
+def keyed_struct(types: Mapping[str, DataType], taken: Iterable[str] = ()) -> StructType:
+    """A field for each key, under a name that clashes with no other and with none that is ``taken``."""
+    names = _column_names(types, taken)
+    return StructType([StructField(names[key], kind, metadata={_KEY: key}) for key, kind in types.items()])
+
+
+def key_of(field: StructField) -> str:
+    return field.metadata.get(_KEY, field.name)
 
 
 def widened_columns(frame: DataFrame) -> dict[str, str]:
@@ -71,7 +75,7 @@ def narrow(frame: DataFrame, cells: str = "cells") -> DataFrame:
     gathered = F.expr(f"map({pairs})").cast("map<string, string>")
     if OTHER_CELLS in frame.columns:
         gathered = F.map_zip_with(gathered, F.coalesce(OTHER_CELLS, F.create_map()), lambda _, a, b: F.coalesce(a, b))
-    kept = [name for name in frame.columns if name != OTHER_CELLS and name not in columns.values()]
+    kept = [field.name for field in frame.schema if field.name != OTHER_CELLS and _KEY not in field.metadata]
     return frame.select(*map(quoted, kept), gathered.alias(cells))
 
 

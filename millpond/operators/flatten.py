@@ -1,24 +1,60 @@
-"""Flattening JSON records of any depth, without a schema.
+"""Walking JSON records of any depth without a schema, and flattening them.
 
-Column expressions cannot recurse, and a pass per level would parse deep records over and over. So each record is
-walked once in Python, on Arrow batches, with no shuffle.
+An expression cannot call itself, but it can loop. A walk keeps the nodes of one record in an array and replaces, level
+by level, each open node with its children until none is open. That needs neither Python nor a shuffle.
 """
 
-import json
+from collections.abc import Callable
+from functools import cache
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millpond.functions import jsonvalue as js
-from millpond.functions.columns import quoted
+from millpond.functions.arrays import last_wins_map
+from millpond.functions.columns import let, quoted, sql_string, struct_of
 from millpond.operators.cells import widen_all, widened_columns
-from millpond.session import ship_with_tasks
 from millpond.storage.scratch import materialize
 
 NO_DATA = "No Data"
 
 
+def node(path: Column | str, value: Column | str, is_open: Column | bool) -> Column:
+    """A node of a ``walk``. Plain strings and booleans are taken literally, and null is not open."""
+    return struct_of(path=F.lit(path), value=F.lit(value), is_open=F.lit(is_open).eqNullSafe(True))
+
+
+def walk(record: str, children: Callable[[Column, Column], Column], more_levels: int = 0) -> Column:
+    """The closed nodes that a record comes down to, in order. The record itself is the open node with the path ''.
+
+    ``children`` gives the array of nodes that replaces an open one, from its path and value. Each step is expected to
+    go one level into the record, apart from at most ``more_levels`` on any path.
+    """
+
+    def opened(each: Column) -> Column:
+        inner = let(js.reopened(each["value"]), lambda value: children(each["path"], value))
+        return F.when(each["is_open"], inner).otherwise(F.array(each))
+
+    def with_progress(nodes: Column) -> Column:
+        return struct_of(nodes=nodes, is_done=~F.array_contains(nodes["is_open"], True))
+
+    def next_level(state: Column, _: Column) -> Column:
+        deeper = let(F.flatten(F.transform(state["nodes"], opened)), with_progress)
+        return F.when(state["is_done"], state).otherwise(deeper)
+
+    # No record has more levels than opening brackets.
+    without_brackets = F.replace(F.replace(record, F.lit("{")), F.lit("["))
+    levels = F.octet_length(record) - F.octet_length(without_brackets) + more_levels
+    start = struct_of(nodes=F.array(node("", F.col(record), True)), is_done=F.lit(False))
+    return F.aggregate(F.sequence(F.lit(0), levels), start, next_level)["nodes"]
+
+
+def branches(value: Column) -> Column:
+    """The ``key`` and ``value`` of each member of an object, or each index, as text, and element of a list."""
+    elements = F.transform(js.elements(value), lambda each, index: struct_of(key=index.cast("string"), value=each))
+    return F.when(js.is_list(value), elements).otherwise(F.map_entries(js.members(value)))
+
+
 def flatten_long(records: DataFrame, record: str = "record", missing: str = NO_DATA) -> DataFrame:
     """Replace each record with one row per leaf: its ``path`` and its text as ``value``.
 
@@ -32,59 +68,21 @@ def flatten_long(records: DataFrame, record: str = "record", missing: str = NO_D
 def flatten_wide(records: DataFrame, record: str = "record", missing: str = NO_DATA) -> DataFrame:
     """Replace each record with one text column per leaf path of any record. Gaps hold ``missing``."""
     wide = widen_all(materialize(records.withColumn(record, _leaves(record, missing))), record)
-    return wide.fillna(missing, [quoted(name) for name in widened_columns(wide).values()])
+    leaves = widened_columns(wide).values()
+    kept = [quoted(name) for name in records.columns if name != record]
+    return wide.selectExpr(*kept, *[f"coalesce({quoted(name)}, {sql_string(missing)}) AS {quoted(name)}" for name in leaves])
+
 
+@cache
+def _leaves(record: str, missing: str) -> Column:
+    def children(path: Column, value: Column) -> Column:
+        def child(branch: Column) -> Column:
+            is_open = js.is_object(branch["value"]) | (js.is_list(branch["value"]) & js.is_object(value))
+            return node(F.concat(path, F.lit("_"), branch["key"]), branch["value"], is_open)
 
-class _Verbatim(str):
-    """A piece of JSON that is passed on as it is, such as a number in its original spelling."""
+        return F.transform(branches(value), child)
 
+    def cell(leaf: Column) -> Column:
+        return struct_of(key=F.substr(leaf["path"], F.lit(2)), value=F.coalesce(js.text(leaf["value"]), F.lit(missing)))
 
-def _leaves(record: str, missing: str) -> Column:
-    ship_with_tasks(_walk)
-
-    def flatten_records(documents: pa.Array) -> pa.Array:
-        decoder = json.JSONDecoder(parse_int=_Verbatim, parse_float=_Verbatim, object_pairs_hook=_in_final_order)
-        leaves = [_walk(decoder.decode(text), missing) if text else {} for text in documents.to_pylist()]
-        return pa.array([list(found.items()) for found in leaves], pa.map_(pa.string(), pa.string()))
-
-    return F.arrow_udf(flatten_records, "map<string, string>")(F.when(js.is_object(record), js.to_json(record)))
-
-
-def _in_final_order(pairs: list[tuple]) -> dict:
-    """An object in which a repeated key has both the value and the place of its last occurrence."""
-    members = dict(pairs)
-    if len(members) == len(pairs):
-        return members
-    return {key: members[key] for key in reversed(dict(reversed(pairs)))}
-
-
-def _walk(record: dict, missing: str) -> dict[str, str]:
-    leaves = {}
-    waiting = [(key, value, False) for key, value in reversed(record.items())]
-    while waiting:
-        path, value, in_list = waiting.pop()
-        if isinstance(value, str):
-            leaves[path] = value
-        elif isinstance(value, dict):
-            waiting.extend((f"{path}_{key}", child, False) for key, child in reversed(value.items()))
-        elif isinstance(value, list) and not in_list:
-            waiting.extend((f"{path}_{index}", value[index], True) for index in reversed(range(len(value))))
-        else:
-            leaves[path] = missing if value is None else _compact(value)
-    return leaves
-
-
-def _compact(value: object) -> str:
-    """Compact JSON, written without recursion so that no depth can exhaust the stack."""
-    pieces, waiting = [], [value]
-    while waiting:
-        value = waiting.pop()
-        if value and isinstance(value, list):
-            inner = [part for child in value for part in (_Verbatim(","), child)]
-            waiting.extend(reversed([_Verbatim("["), *inner[1:], _Verbatim("]")]))
-        elif value and isinstance(value, dict):
-            inner = [part for key, child in value.items() for part in (_Verbatim(","), key, _Verbatim(":"), child)]
-            waiting.extend(reversed([_Verbatim("{"), *inner[1:], _Verbatim("}")]))
-        else:
-            pieces.append(value if isinstance(value, _Verbatim) else json.dumps(value, ensure_ascii=False))
-    return "".join(pieces)
+    return F.when(js.is_object(record), last_wins_map(F.transform(walk(record, children), cell)))

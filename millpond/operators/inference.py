@@ -1,17 +1,44 @@
 """Typed columns for records that have no declared shape.
 
-Types come from all records and not from a sample, so a rare value can neither break a load nor be lost in it.
+Types come from all records and not from a sample, so a rare value can neither break a load nor be lost in it. Only the
+distinct places and kinds are collected, which is no more than the schema itself.
 """
 
-from pyspark.sql import DataFrame
+from __future__ import annotations
+
+from collections import defaultdict
+from collections.abc import Iterator
+from dataclasses import dataclass, field
+from functools import cache
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import (
+    ArrayType,
+    BooleanType,
+    DataType,
+    DoubleType,
+    LongType,
+    StringType,
+    StructField,
+    StructType,
+)
 
 from millpond.functions import jsonvalue as js
-from millpond.functions.columns import quoted
-from millpond.operators.cells import MAX_COLUMNS, widen_found, widened_columns
-from millpond.operators.ddl import type_for_kinds
+from millpond.functions.columns import computed, let, quoted, sql_string, struct_of
+from millpond.operators.cells import OTHER_CELLS, key_of, keyed_struct, widen_found, widened_columns
+from millpond.operators.flatten import branches, node, walk
 
-_CAST_TYPES = ("BIGINT", "DOUBLE", "BOOLEAN")
+# The column type for each set of JSON kinds that has one other than string.
+SCALAR_TYPES = {
+    frozenset({"integer"}): LongType(),
+    frozenset({"float"}): DoubleType(),
+    frozenset({"integer", "float"}): DoubleType(),
+    frozenset({"boolean"}): BooleanType(),
+}
+
+# In a place, which is written like a JSON Pointer, this step stands for all elements of a list.
+_ELEMENTS = "~"
 
 
 def infer_columns(records: DataFrame, record: str = "record") -> DataFrame:
@@ -19,12 +46,185 @@ def infer_columns(records: DataFrame, record: str = "record") -> DataFrame:
 
     A field becomes bigint, double or boolean if all its values are. Any other holds text, nested values as JSON.
     """
-    values = records.select(F.explode(js.members(record)).alias("key", "value")).withColumn("kind", js.kind("value"))
-    is_too_long = (F.col("kind") == "integer") & F.isnull(js.integer("value"))
-    kinds = F.array_remove(F.collect_set(F.when(is_too_long, "string").otherwise(F.col("kind"))), "null")
-    fields = values.groupBy("key").agg(kinds.alias("kinds")).select("key", type_for_kinds("kinds"))
-    types = dict(fields.orderBy("key").limit(MAX_COLUMNS + 1).collect())
+    values = records.select(F.explode(js.members(record)).alias("key", "value"))
+    found = values.groupBy("key").agg(F.collect_set(_storable_kind("value"))).collect()
+    types = {key: _scalar_type(set(kinds)) for key, kinds in sorted(found)}
 
     wide = widen_found(records.withColumn(record, js.member_texts(record)), list(types), record)
-    names = {key: name for key, name in widened_columns(wide).items() if types[key] in _CAST_TYPES}
+    names = {key: name for key, name in widened_columns(wide).items() if types[key] != StringType()}
     return wide.withColumns({name: F.col(quoted(name)).cast(types[key]) for key, name in names.items()})
+
+
+def _storable_kind(value: str) -> Column:
+    """A value's kind, where a number that no bigint or double can hold counts as a string."""
+
+    def checked(kind: Column) -> Column:
+        is_too_long = (kind == "integer") & F.isnull(js.integer(value))
+        is_too_large = (kind == "float") & (F.abs(js.number(value)) == float("inf"))
+        return F.when(is_too_long | is_too_large, "string").otherwise(kind)
+
+    return let(js.kind(value), checked)
+
+
+def _scalar_type(kinds: set[str]) -> DataType:
+    return SCALAR_TYPES.get(frozenset(kinds - {"null"}), StringType())
+
+
+@dataclass
+class _Place:
+    """The kinds of the values at one place in the records, and the places one step further."""
+
+    kinds: set[str] = field(default_factory=set)
+    steps: defaultdict[str, _Place] = field(default_factory=lambda: defaultdict(_Place))
+
+    def absorb(self, other: _Place) -> _Place:
+        self.kinds |= other.kinds
+        for step, place in other.steps.items():
+            self.steps[step].absorb(place)
+        return self
+
+    def data_type(self) -> DataType:
+        if "array" in self.kinds:
+            members = {step: place for step, place in self.steps.items() if step != _ELEMENTS}
+            return ArrayType(self.steps[_ELEMENTS].absorb(_Place(self.kinds - {"array"}, members)).data_type())
+        if self.kinds - {"null"} == {"object"}:
+            # Parquet cannot store a struct without fields.
+            return keyed_struct(self.member_types()) or StructType().add(OTHER_CELLS, "string")
+        return _scalar_type(self.kinds)
+
+    def member_types(self) -> dict[str, DataType]:
+        keys = {step.replace("~1", "/").replace("~0", "~"): place for step, place in self.steps.items()}
+        return {key: keys[key].data_type() for key in sorted(keys)}
+
+
+def infer_nested_types(records: DataFrame, group: Column, record: str = "record") -> dict[object, dict[str, DataType]]:
+    """For each group of object records, the type under each top-level key, with arrays and structs at any depth.
+
+    The elements of lists share one place. Any list makes a place an array, and the other values there count as its
+    elements. Only objects make a struct of all their keys. All else is as for ``infer_columns``.
+    """
+    found = records.select(group.alias("group"), F.inline(_all_places(record)))
+    tops = defaultdict(_Place)
+    for name, path, kind in found.select("group", "path", _storable_kind("value")).distinct().collect():
+        place = tops[name]
+        for step in path.split("/")[1:]:
+            place = place.steps[step]
+        place.kinds.add(kind)
+    return {name: top.member_types() for name, top in tops.items()}
+
+
+def with_nested_types(records: DataFrame, types: dict[str, DataType], record: str = "record") -> DataFrame:
+    """Replace each object record with a column for each of the keys and types that ``infer_nested_types`` gave."""
+    kept = [name for name in records.columns if name != record]
+    if not types:
+        return records.drop(record)
+    row_type = keyed_struct(types, taken=kept)
+    parsed = F.from_json(_fitted_json(record, row_type), ArrayType(_under_exact_keys(row_type)), js.PARSER_OPTIONS)
+    rows = records.select(*map(quoted, kept), computed(**{record: parsed[0].cast(row_type)}))
+    return rows.select(*map(quoted, kept), f"{quoted(record)}.*")
+
+
+def as_json_records(table: DataFrame) -> DataFrame:
+    """The inverse of ``with_nested_types``. Every double gets a fraction, so a value's kind tells its stored type."""
+    names = list(widened_columns(table).values())
+    kept = [quoted(name) for name in table.columns if name not in names]
+    row = F.struct(*map(quoted, names)).cast(_under_exact_keys(StructType([table.schema[name] for name in names])))
+    return table.select(*kept, computed(record=js.parse(F.to_json(row))))
+
+
+def typed_leaves(records: DataFrame) -> DataFrame:
+    """Replace each of ``as_json_records`` with one row per non-null value that is neither a struct nor an array.
+
+    It has the value's JSON Pointer as ``path`` and its ``data_type``, and the value is in the column for that type.
+    """
+    kept = [quoted(name) for name in records.columns if name != "record"]
+    leaves = records.select(*kept, F.inline(_all_pointers("record"))).where(F.isnotnull("value"))
+
+    data_type = F.expr("decode(kind, 'integer', 'bigint', 'float', 'double', kind)")
+    typed = leaves.select(*kept, "path", computed(kind=js.kind("value"), text=js.text("value")))
+    values = [
+        F.when(data_type == name, F.col("text").cast(name)).alias(f"{name}_value")
+        for name in ("bigint", "double", "boolean", "string")
+    ]
+    return typed.select(*kept, "path", data_type.alias("data_type"), *values)
+
+
+def _under_exact_keys(data_type: DataType) -> DataType:
+    if isinstance(data_type, ArrayType):
+        return ArrayType(_under_exact_keys(data_type.elementType))
+    if isinstance(data_type, StructType):
+        return StructType([StructField(key_of(each), _under_exact_keys(each.dataType)) for each in data_type])
+    return data_type
+
+
+def _step(path: Column, key: Column) -> Column:
+    return F.concat(path, F.lit("/"), F.replace(F.replace(key, F.lit("~"), F.lit("~0")), F.lit("/"), F.lit("~1")))
+
+
+def _child(path: Column, value: Column) -> Column:
+    return node(path, value, js.is_object(value) | js.is_list(value))
+
+
+@cache
+def _all_pointers(record: str) -> Column:
+    def children(path: Column, value: Column) -> Column:
+        return F.transform(branches(value), lambda branch: _child(_step(path, branch["key"]), branch["value"]))
+
+    return walk(record, children)
+
+
+@cache
+def _all_places(record: str) -> Column:
+    """A node for every value in a record. Of a list or object it has only the opening bracket."""
+
+    def children(path: Column, value: Column) -> Column:
+        def place(key: Column) -> Column:
+            return F.when(js.is_list(value), F.concat(path, F.lit(f"/{_ELEMENTS}"))).otherwise(_step(path, key))
+
+        inner = F.transform(branches(value), lambda branch: _child(place(branch["key"]), branch["value"]))
+        return F.concat(F.array(node(path, F.left(value, F.lit(1)), False)), inner)
+
+    return walk(record, children)
+
+
+def _types_by_place(data_type: DataType, path: str = "") -> Iterator[tuple[str, str]]:
+    yield path, data_type.typeName()
+    if isinstance(data_type, ArrayType):
+        yield from _types_by_place(data_type.elementType, f"{path}/{_ELEMENTS}")
+    elif isinstance(data_type, StructType):
+        for each in data_type:
+            yield from _types_by_place(each.dataType, f"{path}/{key_of(each).replace('~', '~0').replace('/', '~1')}")
+
+
+def _fitted_json(record: str, row_type: StructType) -> Column:
+    """The record, in a list, as JSON that has the type: lone values are in lists, and values for strings are text."""
+    places = dict(_types_by_place(row_type))
+    type_at = F.expr(f"map({', '.join(sql_string(part) for place in places.items() for part in place)})")
+
+    def piece(text: Column | str) -> Column:
+        return F.array(node("", text, False))
+
+    def children(path: Column, value: Column) -> Column:
+        def fitted(wanted: Column) -> Column:
+            def entry(branch: Column, index: Column) -> Column:
+                label = F.when(wanted == "struct", F.concat(js.json_string(branch["key"]), F.lit(":")))
+                place = F.coalesce(_step(path, branch["key"]), F.concat(path, F.lit(f"/{_ELEMENTS}")))
+                before = F.concat_ws("", F.when(index > 0, ","), label)
+                return F.concat(piece(before), F.array(node(place, branch["value"], True)))
+
+            elements = F.when(js.is_list(value), js.elements(value)).otherwise(F.array(value))
+            keyless = F.transform(elements, lambda each: struct_of(key=F.lit(None).cast("string"), value=each))
+            is_array = wanted == "array"
+            inner = F.transform(F.when(is_array, keyless).otherwise(F.map_entries(js.members(value))), entry)
+            opening, closing = (piece(F.when(is_array, square).otherwise(curly)) for square, curly in ("[{", "]}"))
+            return (
+                F.when(F.isnull(value), piece("null"))
+                .when(wanted.isin("array", "struct"), F.concat(opening, F.flatten(inner), closing))
+                .when(wanted == "string", piece(js.json_string(js.text(value))))
+                .otherwise(piece(F.when(wanted == "double", js.number(value).cast("string")).otherwise(value)))
+            )
+
+        return let(type_at[path], fitted)
+
+    pieces = walk(record, children, more_levels=max(path.count("/") for path in places))["value"]
+    return F.concat(F.lit("["), F.array_join(pieces, ""), F.lit("]"))

@@ -39,10 +39,11 @@ def list_runs(landed: DataFrame, weight: str | None = None) -> list[Run]:
     return sorted(Run(from_micros(micros), count) for micros, count in counts)
 
 
-def runs_by_source(landed: DataFrame) -> dict[str, list[Run]]:
-    """The runs of each ``source_name``, oldest first."""
+def runs_by_source(landed: DataFrame, weight: str | None = None) -> dict[str, list[Run]]:
+    """``list_runs`` for each ``source_name``."""
+    counts = landed.groupBy("source_name", F.unix_micros("fetched_at")).agg(F.sum(weight or F.lit(1))).collect()
     runs = defaultdict(list)
-    for source, micros, count in sorted(landed.groupBy("source_name", F.unix_micros("fetched_at")).count().collect()):
+    for source, micros, count in sorted(counts):
         runs[source].append(Run(from_micros(micros), count))
     return dict(runs)
 

@@ -8,11 +8,11 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from millpond.datasets.gas_responses import as_gas_fields
 from millpond.errors import RunRefusedError
-from millpond.functions import jsonvalue as js
 from millpond.operators.keyed import attach
 from millpond.operators.numbering import with_offset
-from millpond.sources.feeds import CARBON_INTENSITY, FEEDS, GAS_KEYS, GAS_RESPONSES
+from millpond.sources.feeds import CARBON_INTENSITY, FEEDS, GAS_RESPONSES
 from millpond.sources.files import content_text
 from millpond.sources.landing import LandingZone
 from millpond.sources.registry import Registry
@@ -49,15 +49,10 @@ def _land_gas_rows(landing: LandingZone, files: DataFrame) -> None:
         pages = keep(with_records(responses, GAS_RESPONSES).drop("body").withColumn("rows", F.array_size("records")))
         if unreadable := pages.where(F.isnull("rows")).select("path").first():
             raise RunRefusedError(f"{unreadable.path} has no list under {GAS_RESPONSES.record_key}")
-        numbered = _numbered(pages, "first_id", _next_id(landing, GAS_RESPONSES.table, "line_id"), rows="rows")
+        numbered = _numbered(pages, "first_id", _next_id(landing, GAS_RESPONSES.name, "line_id"), rows="rows")
         records = numbered.select("first_id", "fetched_at", F.posexplode("records").alias("pos", "record"))
-        rows = records.select("*", js.unpack("record", **GAS_KEYS)).select(
-            (F.col("first_id") + F.col("pos")).alias("line_id"),
-            "fetched_at",
-            js.text_columns(*[name for name in GAS_KEYS if name != "value_json"]),
-            js.to_json("value_json").alias("value_json"),
-        )
-        landing.append(GAS_RESPONSES.table, rows)
+        lines = records.withColumn("line_id", F.col("first_id") + F.col("pos"))
+        landing.append(GAS_RESPONSES.name, as_gas_fields(lines))
 
 
 def _next_id(landing: LandingZone, table: str, column: str) -> int:

@@ -6,14 +6,17 @@ Each works in a new lake under the shared folder, so it can be run next to produ
 from datetime import datetime
 from itertools import product
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from millpond.errors import LakeError, TableExistsError
 from millpond.functions.times import utc
 from millpond.operators.frames import frame_of, stack, stack_as
+from millpond.operators.keyed import attach
 from millpond.plans.archive import backfill, record_rows, record_store, registered_runs
+from millpond.plans.publishing import publish_records, records_table
 from millpond.session import map_concurrently
+from millpond.sources.feeds import SHARED_TABLE
 from millpond.sources.landing import LandingZone
 from millpond.storage.lake import Lake
 from millpond.storage.snapshots import snapshot_name
@@ -74,3 +77,37 @@ def lake_backfill_resume(spark: SparkSession, landing_dir: str, stop_at: datetim
     return finished.join(counts, run, "left").select(
         *finished.columns, snapshot_name("source_name"), F.coalesce("count", F.lit(0)).alias("row_count")
     )
+
+
+def late_arrival_catch_up(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Load the responses that came in time, then all of them twice, and list every table version as it reads back."""
+    responses, lake = LandingZone(spark, landing_dir).table(SHARED_TABLE), Lake(spark)
+    for load_no, given in enumerate((_in_time(responses), responses, responses), start=1):
+        publish_records(given, lake, note=str(load_no))
+
+    tables = {name: records_table(lake, name) for (name,) in responses.select("source_name").distinct().collect()}
+    commits = [(name, table.describe(version)) for name, table in tables.items() for version in table.versions()]
+    versions = frame_of(
+        spark,
+        [(name, commit.version, int(commit.note), commit.run.fetched_at, commit.reason) for name, commit in commits],
+        "source_name string, version bigint, load_no int, fetched_at timestamp, reason string",
+    )
+    stored = [
+        tables[name].read(commit.version).select(F.lit(name).alias("source_name"), F.lit(commit.version).alias("version"))
+        for name, commit in commits
+    ]
+    counts = stack_as(spark, stored, "source_name string, version bigint").groupBy("source_name", "version").count()
+    return versions.join(counts, ["source_name", "version"], "left").select(
+        *versions.columns,
+        F.coalesce("count", F.lit(0)).alias("row_count"),
+        (F.col("version") == F.max("version").over(Window.partitionBy("source_name"))).alias("is_current"),
+    )
+
+
+def _in_time(responses: DataFrame) -> DataFrame:
+    """The responses that arrived before any response of a later run of their source."""
+    run = ["source_name", "fetched_at"]
+    later_runs = Window.partitionBy("source_name").orderBy(F.desc("fetched_at")).rowsBetween(Window.unboundedPreceding, -1)
+    firsts = responses.groupBy(*run).agg(F.min("response_id").alias("first_id"))
+    deadlines = firsts.select(*run, F.min("first_id").over(later_runs).alias("deadline"))
+    return attach(responses, deadlines, run).where("(response_id > deadline) IS NOT TRUE").select(*responses.columns)

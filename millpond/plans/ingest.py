@@ -1,40 +1,63 @@
 """One generic way into bronze for downloaded files, driven by the feed registry instead of code per source."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass
-from datetime import datetime
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millpond.functions import jsonvalue as js
-from millpond.operators.frames import spread, stack
+from millpond.functions.text import whole_number
+from millpond.operators.cells import cell
+from millpond.operators.frames import empty_frame, spread, stack_as
 from millpond.operators.runs import Run, runs_by_source
-from millpond.session import map_concurrently
-from millpond.sources.csv_files import read_csv
-from millpond.sources.files import FILE_ID, data_rows, file_format, file_reports, has_suffix
-from millpond.sources.json_files import read_json_lists
+from millpond.session import map_concurrently, ship_with_tasks
+from millpond.sources.csv_files import csv_rows
+from millpond.sources.files import (
+    FILE_ID,
+    ROW_ID,
+    TABULAR_SCHEMA,
+    content_text,
+    decode,
+    file_format,
+    file_reports,
+    has_suffix,
+)
+from millpond.sources.json_files import explode_json_lists
 from millpond.sources.landing import LandingZone
 from millpond.sources.registry import Registry, Source
 from millpond.sources.responses import violation_rows
-from millpond.sources.workbooks import read_sheet
+from millpond.sources.workbooks import sheet_rows
 from millpond.storage.lake import REPORTS, VIOLATIONS, Lake
-from millpond.storage.scratch import workspace
+from millpond.storage.scratch import Keep, workspace
 from millpond.storage.snapshots import Transform, unchanged
 from millpond.validation import checks
-from millpond.validation.shapes import Object
+from millpond.validation.shapes import INTEGER, STRING, Object, required
+
+METER_EXTRACTS = "meter_extracts"
+METER_TEXTS = ("area_code", "authority", "quarter")
+METER_COUNTS = ("total_meters", "smart_meters")
+
+_REPORT_SCHEMA = """
+    file_id bigint, source_name string, fetched_at timestamp, format string, status string, row_count bigint,
+    problem string"""
 
 
 @dataclass(frozen=True)
 class Rules:
     """Optional extras for one source.
 
-    Each row is checked against ``shape``; if the registry says ``fail_fast``, a violation keeps the run out of
-    bronze. ``transform`` receives a run's rows with one column per field, and has to keep ``fetched_at``.
+    Each raw row is checked against ``shape``, and ``count_as`` names a column for its number of violations. If the
+    ``check_mode``, by default the registry's, is ``fail_fast``, a violation keeps the run out of bronze. ``transform``
+    receives a run's rows with one column per field, and has to keep ``fetched_at``.
     """
 
     shape: Object | None = None
     transform: Transform = unchanged
+    count_as: str | None = None
+    check_mode: str | None = None
 
 
 def store_name(source_name: str) -> str:
@@ -42,72 +65,135 @@ def store_name(source_name: str) -> str:
     return f"{source_name}.files"
 
 
+class _SourceIngest:
+    """One source's stores. The report on a run's files is written last, so it also says that the run is finished."""
+
+    def __init__(self, source: Source, rules: Rules, lake: Lake, name: str):
+        self.rules = rules
+        self.fails_fast = (rules.check_mode or source.check_mode) == "fail_fast"
+        self.bronze, self.violations = lake.snapshots(name), lake.snapshots(name, VIOLATIONS)
+        self.reports = lake.snapshots(name, REPORTS)
+
+    def store(self, decoded: DataFrame, runs: list[Run], keep: Keep) -> None:
+        rows, counts = decoded.where(F.isnotnull("row_no")), []
+        if self.rules.shape:
+            # Rows of JSON files keep their kinds in ``record``. Cells of sheets and CSV files are checked as strings.
+            record = F.when(F.col("format") == "json", F.col("record")).otherwise(js.parse(F.to_json("cells")))
+            found = checks.violations(self.rules.shape, "record").alias("violations")
+            rows = keep(rows.withColumn("record", record).select(*ROW_ID, "cells", found))
+            self.violations.write(violation_rows(rows, *ROW_ID).hint("rebalance", "fetched_at"), runs)
+            counts = [F.size("violations").cast("bigint").alias(self.rules.count_as)] if self.rules.count_as else []
+
+        refused = self.violations.moments_with_rows() if self.fails_fast else set()
+        accepted = [run for run in runs if run.fetched_at not in refused]
+        self.bronze.write_widened(rows.select(*ROW_ID, *counts, "cells"), accepted, self.rules.transform)
+
+        status = F.when(F.isnotnull("problem"), "unreadable").when(F.col("fetched_at").isin(refused), "refused")
+        report = file_reports(decoded).withColumn("status", status.otherwise("loaded"))
+        loaded_rows = "IF(status = 'loaded', row_count, 0) AS row_count"
+        self.reports.write(report.selectExpr(*FILE_ID, "format", "status", loaded_rows, "problem"), runs)
+
+
 def ingest_files(
-    files: DataFrame, registry: Registry, lake: Lake, rules: Mapping[str, Rules] | None = None
+    files: DataFrame,
+    registry: Registry,
+    lake: Lake,
+    rules: Mapping[str, Rules] | None = None,
+    stored_as: Callable[[str], str] = store_name,
 ) -> DataFrame:
     """Store one bronze snapshot per registered source and run, and return a report with one row per file.
 
-    Zip archives are left to their own job. A file that cannot be read is reported and stops no other.
+    Only runs that are new or have gained files are decoded. Zip archives are left to their own job. A file that cannot
+    be read is reported and stops no other.
     """
     files = files.where(~has_suffix(".zip")).withColumn("format", file_format())
-    is_registered = F.col("source_name").isin(list(registry))
-    known = files.where(is_registered)
-    runs = runs_by_source(known)
+    runs = runs_by_source(files)
+    if unknown := sorted(set(runs) - set(registry)):
+        lake.notify(f"Skipped files of sources that are not in the feed registry: {', '.join(unknown)}")
+    sources = {
+        name: _SourceIngest(registry[name], (rules or {}).get(name, Rules()), lake, stored_as(name))
+        for name in runs
+        if name in registry
+    }
 
-    with workspace() as keep:
-        decoded = keep(_decode(spread(known, "source_name", "fetched_at", "file_id"), registry))
+    if pending := {name: due for name, source in sources.items() if (due := source.reports.pending(runs[name]))}:
+        is_pending = [
+            (F.col("source_name") == name) & F.col("fetched_at").isin([run.fetched_at for run in due])
+            for name, due in pending.items()
+        ]
+        with workspace() as keep:
+            wanted = spread(files.where(reduce(or_, is_pending)), "source_name", "fetched_at", "file_id")
+            decoded = keep(_decode(wanted, registry))
 
-        def store(name: str) -> set[datetime]:
-            rows = decoded.where(F.col("source_name") == name)
-            return _store(rows, registry[name], runs[name], (rules or {}).get(name, Rules()), lake)
+            def store(name: str) -> None:
+                sources[name].store(decoded.where(F.col("source_name") == name), pending[name], keep)
 
-        status = F.when(F.isnotnull("problem"), "unreadable")
-        for name, refused in zip(runs, map_concurrently(lake.spark, store, runs)):
-            status = status.when((F.col("source_name") == name) & F.col("fetched_at").isin(refused), "refused")
+            map_concurrently(lake.spark, store, pending)
 
-        read = file_reports(decoded).withColumn("status", status.otherwise("loaded"))
-        unknown = files.where(~is_registered).select(*FILE_ID, "format", F.lit("unknown_source").alias("status"))
-        report = lake.table("file_ingest", REPORTS)
-        report.write(
-            stack([read, unknown]).selectExpr(
-                *FILE_ID, "format", "status", "IF(status = 'loaded', row_count, 0) AS row_count", "problem"
-            )
-        )
-    return report.read()
+    skipped = files.where(F.col("source_name").isin(unknown)).selectExpr(
+        *FILE_ID, "format", "'unknown_source' AS status", "0L AS row_count"
+    )
+    return stack_as(lake.spark, [*(source.reports.read() for source in sources.values()), skipped], _REPORT_SCHEMA)
 
 
 def _decode(files: DataFrame, registry: Registry) -> DataFrame:
+    """The rows of files of all formats from one scan. JSON passes the Python readers as text and is parsed after them."""
+    ship_with_tasks(sheet_rows)
+    ship_with_tasks(csv_rows)
+
+    def rows_of(file_format: str, content: bytes | None, sheet_name: str | None) -> Iterable[dict]:
+        if file_format == "json":
+            return [{}]
+        return csv_rows(content) if file_format == "csv" else sheet_rows(content, sheet_name)
+
     sheets = {name: source.sheet_name for name, source in registry.items() if source.sheet_name is not None}
-    sheet_name = F.map_from_arrays(F.lit(list(sheets)), F.lit(list(sheets.values()))).cast("map<string, string>")
-    readers = {
-        "workbook": lambda workbooks: read_sheet(workbooks, sheet_name[F.col("source_name")]),
-        "csv": read_csv,
-        "json": read_json_lists,
-    }
-    return stack(
-        read(files.where(F.col("format") == name)).withColumn("format", F.lit(name)) for name, read in readers.items()
+    sheet_names = F.map_from_arrays(F.lit(list(sheets)), F.lit(list(sheets.values()))).cast("map<string, string>")
+    is_json = F.col("format") == "json"
+    routed = files.withColumns(
+        {
+            "sheet_name": sheet_names[F.col("source_name")],
+            "json_text": F.when(is_json, content_text()),
+            "content": F.when(~is_json, F.col("content")),
+        }
     )
+    kept = [*FILE_ID, "format", "json_text"]
+    rows = decode(routed, rows_of, ["format", "content", "sheet_name"], kept, TABULAR_SCHEMA)
+    return explode_json_lists(rows, is_json, "json_text")
 
 
-def _store(decoded: DataFrame, source: Source, runs: list[Run], rules: Rules, lake: Lake) -> set[datetime]:
-    """Check and store one source's rows, and return the ``fetched_at`` of the runs that were refused."""
-    name, refused = store_name(source.source_name), set()
-    if rules.shape:
-        # Rows of JSON files keep their kinds in ``record``. Cells of sheets and CSV files are checked as strings.
-        record = F.coalesce("record", js.parse(F.to_json("cells")))
-        rows = decoded.where(F.isnotnull("row_no")).withColumn("record", record)
-        checked = rows.withColumn("violations", checks.violations(rules.shape, "record"))
-        violations = lake.snapshots(name, VIOLATIONS)
-        violations.write(violation_rows(checked, "fetched_at", "file_id", "row_no"), runs)
-        if source.check_mode == "fail_fast":
-            refused = violations.moments_with_rows()
-    accepted = [run for run in runs if run.fetched_at not in refused]
-    lake.snapshots(name).write_widened(data_rows(decoded), accepted, rules.transform)
-    return refused
-
-
-def registry_driven_ingest(spark: SparkSession, landing_dir: str, lake_root: str | None = None) -> DataFrame:
-    """Land every downloaded file with the reader that its suffix calls for, and say what became of each."""
+def registry_driven_ingest(
+    spark: SparkSession, landing_dir: str, lake_root: str | None = None, *, rules: Mapping[str, Rules] | None = None
+) -> DataFrame:
+    """Land every downloaded file with the reader that its suffix calls for, and say what became of each.
+
+    From Python, ``rules`` gives any source a shape to check and a transform.
+    """
     landing = LandingZone(spark, landing_dir)
-    report = ingest_files(landing.table("landed_files"), Registry(landing), Lake(spark, lake_root))
+    report = ingest_files(landing.table("landed_files"), Registry(landing), Lake(spark, lake_root), rules)
     return report.select("file_id", "source_name", "format", "status", "row_count")
+
+
+def typed_meter_counts(rows: DataFrame) -> DataFrame:
+    """The fields of meter extracts with the counts as numbers, and how many meters are not smart."""
+    total, smart = (whole_number(cell(rows, key)) for key in METER_COUNTS)
+    return rows.select(
+        "fetched_at",
+        "file_id",
+        F.col("row_no").alias("record_no"),
+        *[cell(rows, key).alias(key) for key in METER_TEXTS],
+        total.alias("total_meters"),
+        smart.alias("smart_meters"),
+        (total - smart).alias("other_meters"),
+        "violations",
+    )
+
+
+def meter_extracts_job(spark: SparkSession, landing_dir: str, lake_root: str | None = None) -> DataFrame:
+    """Check the CSV and JSON meter extracts leniently, land them as typed snapshots, and return all of those."""
+    landing, lake, name = LandingZone(spark, landing_dir), Lake(spark, lake_root), METER_EXTRACTS
+    shape = Object.of(required(STRING, *METER_TEXTS), required(INTEGER, *METER_COUNTS))
+    rules = Rules(shape, typed_meter_counts, count_as="violations", check_mode="lenient")
+    ingest_files(landing.files(name), Registry(landing), lake, {name: rules}, stored_as=lambda _: name)
+    if lake.snapshots(name).exists():
+        return lake.snapshots(name).read()
+    return typed_meter_counts(empty_frame(spark, "fetched_at timestamp, file_id bigint, row_no int, violations bigint"))

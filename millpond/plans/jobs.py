@@ -13,7 +13,8 @@ from millpond.datasets.charge_points import CityChargePoints, NationalChargePoin
 from millpond.datasets.environment import FloodAreas, FloodForecast, GreenBelt
 from millpond.datasets.faults import LiveFaults
 from millpond.datasets.gas import GasFlows
-from millpond.datasets.schemaless import DataRoadmap, SmartMeters
+from millpond.datasets.gas_responses import GasResponses
+from millpond.datasets.schemaless import DataRoadmap, SmartMeters, TypedRoadmap
 from millpond.datasets.sheets import HeatNetworks, RenewablePlanning
 from millpond.datasets.trade import TradeBarriers
 from millpond.functions.times import utc_date
@@ -42,7 +43,8 @@ JOBS = {
     "infrastructure_daily": Job((LiveFaults,)),
     "location_manual": Job((BuiltUpAreas,)),
     "smart_meters": Job((SmartMeters,)),
-    "data_roadmap": Job((DataRoadmap,)),
+    "data_roadmap": Job((DataRoadmap, TypedRoadmap)),
+    "gas_responses": Job((GasResponses,)),
     "renewable_planning": Job((RenewablePlanning,)),
     "heat_networks": Job((HeatNetworks,)),
 }
@@ -70,12 +72,11 @@ def run_accounts(dataset: SilverDataset) -> DataFrame:
 
     ``silver_version`` is the last version made from the run, if any, and ``is_current`` says whether readers see it.
     """
-    commits = [dataset.silver.describe(version) for version in reversed(dataset.silver.versions())]
-    published = {Run.from_label(commit.note).fetched_at: commit for commit in commits}
+    published, current = dataset.silver.published_runs(), dataset.silver.versions()[:1]
 
     def describe(run: Run) -> tuple:
         commit = published.get(run.fetched_at)
-        in_silver = (commit.version, commit.row_count, commit is commits[-1]) if commit else (None, 0, False)
+        in_silver = (commit.version, commit.row_count, commit.version in current) if commit else (None, 0, False)
         return dataset.name, run.fetched_at, run.landed, *in_silver
 
     runs = frame_of(

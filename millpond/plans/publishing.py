@@ -7,14 +7,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millpond.datasets.schemaless import as_cells
+from millpond.functions import jsonvalue as js
 from millpond.functions.times import to_micros, week_start
 from millpond.operators.cells import keys_by_group, narrow, widen_found
 from millpond.operators.frames import empty_frame, frame_of, stack_as
-from millpond.operators.runs import in_runs, list_runs
+from millpond.operators.runs import in_runs, list_runs, runs_by_source
 from millpond.session import map_concurrently
-from millpond.sources.feeds import SHARED_TABLE, SMART_METERS, TRADE_BARRIERS
+from millpond.sources.feeds import SHARED_TABLE, SMART_METERS, TRADE_BARRIERS, shared_feed_named
 from millpond.sources.landing import FLAT_TABLES, LandingZone
-from millpond.sources.responses import read_records
+from millpond.sources.responses import explode_records, read_records
 from millpond.storage.lake import MIRROR, Lake
 from millpond.storage.scratch import workspace
 from millpond.storage.summary import TableSummary
@@ -28,6 +29,28 @@ def publish_weekly(landing: LandingZone, lake: Lake, name: str) -> VersionedTabl
     return table
 
 
+def records_table(lake: Lake, source_name: str) -> VersionedTable:
+    return lake.table(f"{source_name}.records")
+
+
+def publish_records(responses: DataFrame, lake: Lake, note: str | None = None) -> None:
+    """Give every run of the shared feeds that is new or has gained responses a version of its source's record table.
+
+    What was loaded before is read from the tables' histories, and each source's newest run ends up current.
+    """
+    runs = runs_by_source(responses)
+
+    def publish(name: str) -> None:
+        table = records_table(lake, name)
+        if pending := table.pending(runs[name]):
+            own = in_runs(responses.where(F.col("source_name") == name), pending).drop("source_name")
+            records = explode_records(own, shared_feed_named(name)).withColumn("record", js.to_json("record"))
+            table.replay(records, F.col("fetched_at"), pending, note=lambda _: note)
+        table.restore_newest(note)
+
+    map_concurrently(lake.spark, publish, runs)
+
+
 def silver_summary(spark: SparkSession, landing_dir: str, lake_root: str | None = None) -> DataFrame:
     """Publish the flat landed tables unchanged, and give the schema, shape and size of what was stored."""
     landing, lake = LandingZone(spark, landing_dir), Lake(spark, lake_root)
@@ -95,9 +118,9 @@ def table_schema_overwrite(spark: SparkSession, landing_dir: str, lake_root: str
         records = read_records(LandingZone(spark, landing_dir), SMART_METERS)
         rows = keep(as_cells(records).select("fetched_at", "cells"))
         found = keys_by_group(rows, F.unix_micros("fetched_at"))
-        for keys, runs in groupby(list_runs(rows), lambda run: found.get(to_micros(run.fetched_at), [])):
-            wide = widen_found(in_runs(rows, runs), keys)
-            table.catch_up(wide, F.col("fetched_at"), drop=["fetched_at"])
+        for keys, runs in groupby(table.pending(list_runs(rows)), lambda run: found.get(to_micros(run.fetched_at), [])):
+            table.replay(widen_found(rows, keys), F.col("fetched_at"), list(runs), drop=["fetched_at"])
+    table.restore_newest()
 
     def count_cells(version: int) -> DataFrame:
         cells = narrow(table.read(version)).select(F.explode("cells").alias("column_name", "value"))

@@ -4,16 +4,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millpond.datasets.charge_points import typed_connector
+from millpond.datasets.faults import INCIDENT, incident_rows
 from millpond.functions import jsonvalue as js
-from millpond.functions.columns import computed
+from millpond.functions.columns import computed, let
 from millpond.functions.geometry import is_position
 from millpond.functions.text import canonical, decimal
 from millpond.operators.containment import points_in_polygons
-from millpond.operators.keyed import last_per_key
+from millpond.operators.keyed import attach, last_per_key
 from millpond.operators.proximity import nearest_within
+from millpond.operators.runs import list_runs
+from millpond.reports.faults import per_sector
 from millpond.sources.feeds import CITY_CHARGE_POINTS, FLOOD_AREAS, NATIONAL_CHARGE_POINTS, Feed
 from millpond.sources.landing import LandingZone
 from millpond.sources.responses import RECORD_ID, read_records
+from millpond.storage.scratch import materialize, workspace
 
 SCHEDULES = {"regular": "RegularOpenings", "annual": "AnnualOpenings"}
 FLOOD_RADIUS_KM = 2.0
@@ -152,3 +156,41 @@ def chargers_near_flood_areas(spark: SparkSession, landing_dir: str, radius_km:
     return nearest_within(_current_positions(landing), centres, radius_km).selectExpr(
         *RECORD_ID, "device_id", "sites_within AS areas_within", "site AS fwdcode", "distance_km"
     )
+
+
+def _located_devices(landing: LandingZone) -> DataFrame:
+    """Every record of every run of the register, with its device's postcode ``sector`` and what is counted of it."""
+    keys = {"device_id": "ChargeDeviceId", "status": "ChargeDeviceStatus", "location": "ChargeDeviceLocation"}
+    opened = read_records(landing, NATIONAL_CHARGE_POINTS).select("*", js.unpack("record", "Connector", **keys))
+    postcode = canonical(js.text(js.field("location", "Address", "PostCode")))
+    return opened.select(
+        "fetched_at",
+        *RECORD_ID,
+        js.text("device_id").alias("device_id"),
+        let(postcode, lambda code: F.left(code, F.length(code) - 2)).alias("sector"),
+        (js.text("status") == "In service").alias("in_service"),
+        F.size(js.elements("Connector")).alias("connectors"),
+    )
+
+
+def charger_outage_exposure(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """The charge devices in the postcode sectors of each power incident, by the register as it stood at the time."""
+    landing = LandingZone(spark, landing_dir)
+    listed = per_sector(incident_rows(landing.table("fault_rows")), "fetched_at")
+    touched = materialize(listed.groupBy(INCIDENT, "sector").agg(F.min("fetched_at").alias("first_seen")))
+
+    with workspace() as keep:
+        records = keep(_located_devices(landing))
+        runs = F.lit([run.fetched_at for run in list_runs(records)]).cast("array<timestamp>")
+        register_run = F.array_max(F.filter(runs, lambda run: run <= F.col("first_seen"))).alias("register_run")
+        incidents = touched.groupBy(INCIDENT).agg(F.min("first_seen").alias("first_seen")).select(INCIDENT, register_run)
+
+        devices = last_per_key(records.where(F.isnotnull("device_id")), ["fetched_at", "device_id"], RECORD_ID)
+        sectors = devices.groupBy(F.col("fetched_at").alias("register_run"), "sector").agg(
+            F.count("*").alias("devices"),
+            F.count_if("in_service").alias("in_service"),
+            F.sum("connectors").alias("connectors"),
+        )
+        exposed = attach(attach(touched, incidents, [INCIDENT]), sectors, ["register_run", "sector"], "left")
+    totals = [F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in ("devices", "in_service", "connectors")]
+    return exposed.groupBy(INCIDENT, "register_run").agg(*totals)

@@ -1,17 +1,23 @@
-"""Analyses of power incidents by the postcode sectors they affect."""
+"""Analyses of power incidents by the postcode sectors and substations they affect."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millpond.datasets.faults import INCIDENT, customers, incident_rows
+from millpond.functions.columns import computed
 from millpond.functions.text import canonical
+from millpond.functions.times import SECONDS_PER_DAY, iso_time
 from millpond.operators.graph import connected_components
 from millpond.operators.keyed import attach
+from millpond.operators.numbering import with_offset
 from millpond.sources.landing import LandingZone
 from millpond.storage.scratch import materialize
 
+_MICROS_PER_MINUTE = 60 * 10**6
+_MICROS_PER_DAY = SECONDS_PER_DAY * 10**6
 
-def _per_sector(rows: DataFrame, *kept: str) -> DataFrame:
+
+def per_sector(rows: DataFrame, *kept: str) -> DataFrame:
     """One row per piece of a row's postcode list. ``sector`` is null for an empty piece or a missing list."""
     pieces = rows.select(INCIDENT, *kept, F.explode_outer(F.split("postcodesaffected", ";")).alias("sector"))
     return pieces.withColumn("sector", F.nullif(canonical("sector"), F.lit("")))
@@ -23,7 +29,7 @@ def fault_postcode_impact(spark: SparkSession, landing_dir: str) -> DataFrame:
         {"peak": customers(), "is_planned": F.col("incidenttypename") == "Planned"}
     )
     worst = [F.max("peak").alias("peak"), F.max("is_planned").alias("is_planned")]
-    touched = materialize(_per_sector(rows, "peak", "is_planned").groupBy(INCIDENT, "sector").agg(*worst))
+    touched = materialize(per_sector(rows, "peak", "is_planned").groupBy(INCIDENT, "sector").agg(*worst))
     incidents = touched.groupBy(INCIDENT).agg(*worst, F.count("sector").alias("sectors"))
     return (
         attach(touched.select(INCIDENT, "sector").dropna(), incidents, [INCIDENT])
@@ -39,7 +45,7 @@ def fault_postcode_impact(spark: SparkSession, landing_dir: str) -> DataFrame:
 def fault_clusters(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Group incidents into wider outages: chains of incidents listed in the same run for the same sector."""
     rows = incident_rows(LandingZone(spark, landing_dir).table("fault_rows"))
-    listed = _per_sector(rows, "fetched_at").where(F.isnotnull("sector"))
+    listed = per_sector(rows, "fetched_at").where(F.isnotnull("sector"))
 
     # Linking everyone in a run and sector to its least incident connects them as well as all their pairs would.
     place = ["fetched_at", "sector"]
@@ -51,3 +57,41 @@ def fault_clusters(spark: SparkSession, landing_dir: str) -> DataFrame:
     clustered = incidents.withColumn("cluster_id", F.coalesce("cluster_id", INCIDENT))
     sized = attach(clustered, roots.groupBy("cluster_id").count(), ["cluster_id"], "left")
     return sized.select(INCIDENT, "cluster_id", (F.coalesce("count", F.lit(0)) + 1).alias("cluster_size"))
+
+
+def _daily_outages(rows: DataFrame) -> DataFrame:
+    """One row per incident and UTC ``day`` on which it is active, with its ``start`` and ``end`` within that day."""
+    latest = F.max(F.struct("fetched_at", "row_id", "primaryname", "creationdatetime", "restoreddatetime"))
+    incidents = rows.groupBy(INCIDENT).agg(latest.alias("latest"), F.max(customers()).alias("customers"))
+    spans = incidents.select(
+        F.coalesce("latest.primaryname", F.lit("")).alias("substation"),
+        F.greatest("customers", F.lit(0)).cast("decimal(18)").alias("customers"),
+        computed(
+            start=F.unix_micros(iso_time("latest.creationdatetime")),
+            end=F.unix_micros(F.coalesce(iso_time("latest.restoreddatetime"), "latest.fetched_at")),
+        ),
+    )
+    first_day, last_day = (f"{moment} - pmod({moment}, {_MICROS_PER_DAY})" for moment in ("start", "end - 1"))
+    days = F.expr(f"explode(sequence({first_day}, {last_day}, {_MICROS_PER_DAY}))")
+    return spans.where("start < end").withColumn("day", days).withColumns(
+        {"start": F.greatest("start", "day"), "end": F.least("end", F.col("day") + _MICROS_PER_DAY)}
+    )
+
+
+def fault_customer_minutes(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Per substation and day: its incidents, the customer minutes lost, and the most customers off supply at once.
+
+    Every outage adds its customers when it starts and takes them off when it ends, within its day. One running total
+    over all substations and days is therefore the number off supply, and no busy substation is sorted by one task.
+    """
+    outages = _daily_outages(incident_rows(LandingZone(spark, landing_dir).table("fault_rows")))
+    lost = f"double(customers) * ((end - start) / {_MICROS_PER_MINUTE})"
+    changes = f"stack(2, start, customers, 1L, {lost}, end, -customers, 0L, 0D) AS (moment, change, incidents, lost)"
+    order, sums = ["substation", "day", "moment"], [F.sum(name).alias(name) for name in ("change", "incidents", "lost")]
+    timeline = with_offset(outages.selectExpr("substation", "day", changes).groupBy(*order).agg(*sums), "change", order)
+    outage_date = F.date_from_unix_date(F.expr(f"int(day div {_MICROS_PER_DAY})")).alias("outage_date")
+    return timeline.groupBy("substation", outage_date).agg(
+        F.sum("incidents").alias("incidents"),
+        F.sum("lost").alias("customer_minutes"),
+        F.max("offset").try_cast("bigint").alias("peak_customers"),
+    )

@@ -17,12 +17,13 @@ def read_csv(files: DataFrame) -> DataFrame:
     """The records of UTF-8 CSV files, in the form of ``files.TABULAR_SCHEMA``.
 
     The first record is the header, and ``row_no`` counts the later ones from 1. Empty lines are skipped. A record
-    with more or fewer cells than the header is ``ragged``; surplus cells are dropped, and empty cells are null.
+    with more or fewer cells than the header is ``ragged``; surplus cells are dropped, cut-off cells are absent, and
+    empty cells are null.
     """
-    return decode(files, _csv_rows, ["content"], FILE_ID, TABULAR_SCHEMA)
+    return decode(files, csv_rows, ["content"], FILE_ID, TABULAR_SCHEMA)
 
 
-def _csv_rows(content: bytes | None) -> Iterator[dict]:
+def csv_rows(content: bytes | None) -> Iterator[dict]:
     if content is None:
         yield {"problem": "no content"}
         return
@@ -41,6 +42,6 @@ def _csv_rows(content: bytes | None) -> Iterator[dict]:
 
     row_no = 0
     for row_no, record in enumerate(records, start=1):
-        cells = {name: record[place] or None if place < len(record) else None for name, place in places.items()}
+        cells = {name: record[place] or None for name, place in places.items() if place < len(record)}
         yield {"row_no": row_no, "cells": cells, "ragged": len(record) != len(header)}
     yield {"headers": list(places), "row_count": row_no}

@@ -262,8 +262,6 @@ FAULT_HEADERS = """
     SecondaryAlias DeadDeviceAlias
 """.split()
 
-GAS_RESPONSES = Feed("gas_flows", table="gas_flows", record_key="operationalData")
-
 # The fields of a gas transport record: the column in the landing zone, and the publisher's key.
 GAS_KEYS = {
     "flow_id": "id",
@@ -304,6 +302,20 @@ GAS_KEYS = {
 }
 GAS_FIELDS = list(GAS_KEYS)
 
+_UNTYPED_GAS_KEYS = ("dataSet", "isUnlimited", "isCamRelevant", "isNA", "isCmpRelevant", "idPointType", "isArchived")
+
+GAS_RESPONSES = Feed(
+    "gas_flows",
+    table="gas_responses",
+    record_key="operationalData",
+    strict=True,
+    record=Object.of(
+        optional(STRING, *[key for key in GAS_KEYS.values() if key not in (*_UNTYPED_GAS_KEYS, "value")]),
+        optional(ANY, *_UNTYPED_GAS_KEYS),
+        optional(OneOf((INTEGER, STRING)), "value"),
+    ),
+)
+
 
 def shared_feeds() -> list[Feed]:
     """The known feeds that land together in one table."""

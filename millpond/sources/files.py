@@ -4,6 +4,7 @@ Workbooks and archives cannot be split, so the unit of work is one file and Spar
 """
 
 import io
+import lzma
 import zipfile
 import zlib
 from collections.abc import Callable, Iterable, Iterator, Sequence
@@ -27,7 +28,10 @@ TABULAR_SCHEMA = """
     problem string, headers array<string>, row_count bigint, row_no int, cells map<string, string>, ragged boolean"""
 
 # What the zip and XML readers raise for content that is cut, corrupt, encrypted or of another kind.
-DAMAGE = (zipfile.BadZipFile, zlib.error, SyntaxError, LookupError, ValueError, EOFError, RuntimeError, OSError)
+DAMAGE = (
+    *(zipfile.BadZipFile, zlib.error, lzma.LZMAError),
+    *(SyntaxError, LookupError, ValueError, OverflowError, EOFError, RuntimeError, OSError),
+)
 
 _ROWS_PER_BATCH = 5_000
 
@@ -68,6 +72,13 @@ def open_archive(content: bytes | None) -> zipfile.ZipFile:
     return archive
 
 
+def validated[Item](read: Callable[[], Iterator[Item]]) -> Iterator[Item]:
+    """What ``read`` yields, once it has been seen to get to its end. A long file is read twice instead of being held."""
+    items = read()
+    first = list(islice(items, _ROWS_PER_BATCH))
+    return read() if sum(1 for _ in items) else iter(first)
+
+
 def decode(
     frame: DataFrame, decoder: Callable[..., Iterable[dict]], inputs: Sequence[str], keep: Sequence[str], ddl: str
 ) -> DataFrame:
@@ -88,4 +99,4 @@ def decode(
                 yield pa.RecordBatch.from_arrays(kept.columns + added.columns, [*keep, *arrow_schema.names])
 
     schema = StructType(frame.select(*keep).schema.fields + decoded_schema.fields)
-    return frame.select(*keep, *inputs).mapInArrow(run, schema.toNullable())
+    return frame.select(*dict.fromkeys([*keep, *inputs])).mapInArrow(run, schema.toNullable())

@@ -1,12 +1,13 @@
 """Reads the feature layer of zipped GeoPackages. Each is opened in the task's memory, so no local disk is needed."""
 
 import sqlite3
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import closing
+from zipfile import ZipFile
 
 from pyspark.sql import DataFrame
 
-from millpond.sources.files import DAMAGE, FILE_ID, decode, open_archive
+from millpond.sources.files import DAMAGE, FILE_ID, decode, open_archive, validated
 
 FEATURE_SCHEMA = "problem string, fid bigint, texts map<string, string>, numbers map<string, double>, wkb binary"
 
@@ -14,6 +15,8 @@ FEATURE_SCHEMA = "problem string, fid bigint, texts map<string, string>, numbers
 _HEADER_BYTES = 8
 _ENVELOPE_BYTES = {0: 0, 1: 32, 2: 48, 3: 48, 4: 64}
 
+_READ_BYTES = 2**20
+
 
 def read_features(archives: DataFrame) -> DataFrame:
     """One row per feature, or one row with a ``problem`` for an archive that cannot be read.
@@ -23,21 +26,30 @@ def read_features(archives: DataFrame) -> DataFrame:
     return decode(archives, _features, ["content"], FILE_ID, FEATURE_SCHEMA)
 
 
-def _features(content: bytes | None) -> list[dict]:
+def _features(content: bytes | None) -> Iterable[dict]:
     try:
         archive = open_archive(content)
         members = [name for name in archive.namelist() if name.endswith("gpkg")]
-        return list(_layer_rows(archive.read(members[0]))) if members else [{"problem": "no GeoPackage in the archive"}]
+        if not members:
+            return [{"problem": "no GeoPackage in the archive"}]
+        return validated(lambda: _layer_rows(archive, members[0]))
     except (*DAMAGE, sqlite3.Error) as error:
         return [{"problem": f"no intact GeoPackage archive: {error}"}]
 
 
-def _layer_rows(package: bytes) -> Iterator[dict]:
-    image = bytearray(package)
+def _database_image(archive: ZipFile, member: str) -> bytearray:
+    image = bytearray()
+    with archive.open(member) as stream:
+        while piece := stream.read(_READ_BYTES):
+            image += piece
     # A file last saved with a write-ahead log opens from memory only once its header says "rollback journal".
     image[18:20] = b"\x01\x01"
+    return image
+
+
+def _layer_rows(archive: ZipFile, member: str) -> Iterator[dict]:
     with closing(sqlite3.connect(":memory:")) as connection:
-        connection.deserialize(image)
+        connection.deserialize(_database_image(archive, member))
         layers = connection.execute("SELECT table_name, column_name FROM gpkg_geometry_columns").fetchall()
         layer, geometry_column = layers[0]
         cursor = connection.execute('SELECT rowid, * FROM "{}"'.format(str(layer).replace('"', '""')))

@@ -1,48 +1,44 @@
 """JSON as files: lists of records in downloaded files, and JSON Lines, which Spark can scan in pieces."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millpond.functions import jsonvalue as js
 from millpond.functions.columns import computed
-from millpond.sources.files import FILE_ID, content_text
 from millpond.sources.responses import RECORD_ID
 
-LINE_SCHEMA = "response_id bigint, pos int, kind string, record string"
 
+def explode_json_lists(rows: DataFrame, is_json: Column, json_text: str) -> DataFrame:
+    """Among rows in the form of ``files.TABULAR_SCHEMA``, replace each that stands for a JSON file with that file's.
 
-def read_json_lists(files: DataFrame) -> DataFrame:
-    """The elements of files that hold one JSON list, in the form of ``files.TABULAR_SCHEMA`` plus their ``record``."""
-    lists = files.select(*FILE_ID, computed(records=js.parse_list(js.tag(content_text()))))
+    Such a file holds one list. Its rows also have each element as ``record``, which is null in all others.
+    """
+    lists = rows.select("*", computed(records=js.parse_list(js.tag(json_text)))).drop(json_text)
     # Counting in the same step as the explode would copy the whole list into each of its rows.
-    counted = lists.withColumn("row_count", F.array_size("records").cast("bigint"))
+    counted = lists.withColumn("row_count", F.coalesce("row_count", F.array_size("records")))
     # The placeholder in front of the records becomes the row that describes the file.
     entries = F.posexplode(F.concat(F.array(F.lit(None)), F.coalesce("records", F.array())))
-    rows = counted.select(*FILE_ID, "row_count", entries.alias("place", "record"))
-    return rows.select(
-        *FILE_ID,
-        F.when(F.isnull("row_count"), "no complete JSON list in UTF-8").alias("problem"),
-        "row_count",
-        F.nullif("place", F.lit(0)).alias("row_no"),
-        js.member_texts("record").alias("cells"),
-        "record",
+    problem = F.when(is_json & F.isnull("row_count"), "no complete JSON list in UTF-8")
+    return (
+        counted.select(*counted.drop("records").columns, entries.alias("place", "record"))
+        .withColumns(
+            {
+                "problem": F.coalesce("problem", problem),
+                "row_no": F.coalesce("row_no", F.nullif("place", F.lit(0))),
+                "cells": F.coalesce("cells", js.member_texts("record")),
+            }
+        )
+        .drop("place")
     )
 
 
 def write_json_lines(records: DataFrame, path: str) -> None:
     """Write one line per record to a new folder. The record is embedded as JSON, with all its fields and kinds."""
-    line = F.format_string(
-        '{"response_id":%d,"pos":%d,"kind":"%s","record":%s}',
-        *RECORD_ID,
-        js.kind("record"),
-        F.coalesce(js.to_json("record"), F.lit("null")),
-    )
-    records.select(line).write.text(path)
+    record = F.coalesce(js.to_json("record"), F.lit("null"))
+    records.select(F.format_string('{"response_id":%d,"pos":%d,"record":%s}', *RECORD_ID, record)).write.text(path)
 
 
 def read_json_lines(spark: SparkSession, path: str) -> DataFrame:
     """Read what ``write_json_lines`` wrote."""
-    lines = spark.read.schema(LINE_SCHEMA).options(mode="FAILFAST", **js.PARSER_OPTIONS).json(path)
-    # The reader hands over anything but a string as its JSON text. A string loses its quotes and gets them back here.
-    json_text = F.when(F.col("kind") == "string", js.json_string("record")).otherwise(F.col("record"))
-    return lines.select(*RECORD_ID, computed(record=js.parse(json_text)))
+    lines = spark.read.text(path).select(js.unpack(js.parse("value"), *RECORD_ID, "record"))
+    return lines.selectExpr("bigint(response_id) AS response_id", "int(pos) AS pos", "record")

@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from millpond.session import tune
 from millpond.sources.feeds import FAULT_HEADERS, GAS_FIELDS, SHARED_TABLE, Feed
 from millpond.storage.folders import Folder
 
@@ -29,6 +28,7 @@ SCHEMAS = {
     "charge_registry": _RESPONSES,
     "catalogue_exports": _RESPONSES,
     "trade_exports": _RESPONSES,
+    "gas_responses": _RESPONSES,
     SHARED_TABLE: "response_id bigint, source_name string, fetched_at timestamp, body string",
     "landed_files": "file_id bigint, source_name string, fetched_at timestamp, file_name string, content binary",
     "feed_registry": """
@@ -46,7 +46,6 @@ class LandingZone:
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        tune(spark)
         self.spark = spark
         self.root = Folder(spark, str(path))
 

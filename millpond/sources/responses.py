@@ -66,20 +66,52 @@ def read_records(landing: LandingZone, feed: Feed, newest_only: bool = False, sp
 
 def with_checks(responses: DataFrame, feed: Feed, spelling: bool = True) -> DataFrame:
     """Add ``records`` and ``violations``, two arrays that are null for an unreadable response."""
-    place = feed.record_key or feed.wrapped_as
-    options = {"strict": feed.strict, "at": [place] if place else []}
-    parsed = responses.select("*", computed(document=js.tag("body", spelling)))
-    parsed = parsed.select("*", computed(records=_records_in("document", feed)))
-
+    parsed = _with_envelope_check(responses, feed, spelling)
     if feed.single:
         parsed = parsed.withColumn("record", F.get("records", 0))
-        found = checks.violations(feed.record, "record", **options)
+        found = checks.violations(feed.record, "record", **_check_options(feed))
     else:
-        found = checks.element_violations(feed.record, "records", **options)
-    if feed.envelope:
-        parsed = parsed.withColumn("document", F.ltrim("document", F.lit(" \t\r\n")))
-        found = F.concat(_envelope_violations(feed), found)
-    return parsed.select(*responses.columns, "records", computed(violations=F.when(F.isnotnull("records"), found)))
+        found = checks.element_violations(feed.record, "records", **_check_options(feed))
+    return parsed.select(*responses.columns, "records", computed(violations=F.concat("violations", found)))
+
+
+def check_each_record(responses: DataFrame, feed: Feed) -> DataFrame:
+    """One row per record with its own ``violations``, so that records can be converted in the pass that checks them.
+
+    Each response also has a row without ``pos``. It holds the violations of the envelope, or, if ``records`` is null,
+    the unreadable ``body``.
+    """
+    parsed = _with_envelope_check(responses, feed, spelling=True).withColumns(
+        {
+            "listed": F.expr("concat(array(NULL), coalesce(records, array()))"),
+            "body": F.expr("IF(records IS NULL, body, NULL)"),
+            "records": F.slice("records", 1, 0),
+        }
+    )
+    rows = parsed.select(*responses.columns, "records", "violations", F.posexplode("listed").alias("pos", "record"))
+    own = checks.violations(feed.record, "record", index="pos", **_check_options(feed))
+    return rows.withColumn("pos", F.expr("nullif(pos, 0) - 1")).withColumn(
+        "violations", F.when(F.isnull("pos"), F.col("violations")).otherwise(own)
+    )
+
+
+def _check_options(feed: Feed) -> dict:
+    place = feed.record_key or feed.wrapped_as
+    return {"strict": feed.strict, "at": [place] if place else []}
+
+
+def _with_envelope_check(responses: DataFrame, feed: Feed, spelling: bool) -> DataFrame:
+    """Add ``records`` and the ``violations`` of all that lies around them."""
+    if not feed.envelope:
+        parsed = with_records(responses, feed, spelling)
+        return parsed.withColumn("violations", F.when(F.isnotnull("records"), F.array()))
+    parsed = responses.select("*", computed(document=js.tag("body", spelling)))
+    parsed = parsed.select(
+        *responses.columns,
+        computed(records=_records_in("document", feed), document=js.top_level_object("document")),
+    )
+    found = computed(violations=F.when(F.isnotnull("records"), _envelope_violations(feed)))
+    return parsed.select(*responses.columns, "records", found)
 
 
 def _envelope_violations(feed: Feed) -> Column:

@@ -8,7 +8,7 @@ from xml.etree import ElementTree
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from millpond.sources.files import DAMAGE, FILE_ID, TABULAR_SCHEMA, decode, open_archive
+from millpond.sources.files import DAMAGE, FILE_ID, TABULAR_SCHEMA, decode, open_archive, validated
 
 CELL_SCHEMA = "problem string, sheet_no int, sheet_name string, row_no int, col_no int, cell_type string, value string"
 
@@ -26,7 +26,7 @@ def read_sheet(files: DataFrame, sheet_name: Column | str | None = None) -> Data
     row is a later row with a non-empty cell, and ``row_no`` is its number in the sheet.
     """
     wanted = files.withColumn("sheet_name", F.lit(sheet_name).cast("string"))
-    return decode(wanted, _sheet_rows, ["content", "sheet_name"], FILE_ID, TABULAR_SCHEMA)
+    return decode(wanted, sheet_rows, ["content", "sheet_name"], FILE_ID, TABULAR_SCHEMA)
 
 
 def read_cells(files: DataFrame) -> DataFrame:
@@ -34,45 +34,51 @@ def read_cells(files: DataFrame) -> DataFrame:
     return decode(files, _all_cells, ["content"], FILE_ID, CELL_SCHEMA)
 
 
-def _sheet_rows(content: bytes | None, sheet_name: str | None) -> Iterator[dict]:
+def sheet_rows(content: bytes | None, sheet_name: str | None) -> Iterator[dict]:
     try:
         workbook = _Workbook(content)
         parts = [part for name, part in workbook.sheets if sheet_name in (None, name)]
         if not parts:
             yield {"problem": f"no sheet {sheet_name!r}"}
             return
-        rows = dict(workbook.rows(parts[0]))
+        rows = validated(lambda: workbook.rows(parts[0]))
     except DAMAGE as error:
         yield {"problem": f"no intact workbook: {error}"}
         return
 
     columns: dict[str, int] = {}
-    for col_no, _, header in sorted(rows.pop(1, [])):
-        columns.setdefault(header, col_no)
-    headers = {col_no: header for header, col_no in columns.items()}
-    yield {"headers": list(columns), "row_count": len(rows)}
-    for row_no, cells in rows.items():
-        filled = {headers[col_no]: text for col_no, _, text in cells if col_no in headers}
-        yield {"row_no": row_no, "cells": dict.fromkeys(columns) | filled}
+    row_count = 0
+    for row_no, cells in rows:
+        if row_no == 1:
+            for col_no, _, header in sorted(cells):
+                columns.setdefault(header, col_no)
+        else:
+            row_count += 1
+            texts = {col_no: text for col_no, _, text in cells}
+            yield {"row_no": row_no, "cells": {header: texts.get(col_no) for header, col_no in columns.items()}}
+    yield {"headers": list(columns), "row_count": row_count}
 
 
 def _all_cells(content: bytes | None) -> Iterator[dict]:
+    def read() -> Iterator[tuple[dict, list[Cell]]]:
+        for sheet_no, (name, part) in enumerate(workbook.sheets, start=1):
+            for row_no, cells in workbook.rows(part):
+                yield {"sheet_no": sheet_no, "sheet_name": name, "row_no": row_no}, cells
+
     try:
         workbook = _Workbook(content)
-        sheets = [(name, list(workbook.rows(part))) for name, part in workbook.sheets]
+        rows = validated(read)
     except DAMAGE as error:
         yield {"problem": f"no intact workbook: {error}"}
         return
-    for sheet_no, (name, rows) in enumerate(sheets, start=1):
-        for row_no, cells in rows:
-            place = {"sheet_no": sheet_no, "sheet_name": name, "row_no": row_no}
-            yield from (place | {"col_no": col_no, "cell_type": kind, "value": text} for col_no, kind, text in cells)
+    for place, cells in rows:
+        yield from (place | {"col_no": col_no, "cell_type": kind, "value": text} for col_no, kind, text in cells)
 
 
 class _Workbook:
     def __init__(self, content: bytes | None):
         self._archive = open_archive(content)
-        links = list(self._elements("xl/_rels/workbook.xml.rels", "Relationship"))
+        links = [dict(link.attrib) for link in self._elements("xl/_rels/workbook.xml.rels", "Relationship")]
         parts = {link.get("Id"): _part_name(link) for link in links}
         # The sheet list gives the order. The numbers in the names of the sheet files mean nothing.
         self.sheets = [
@@ -95,7 +101,6 @@ class _Workbook:
                 col_no = _column_number(cell.get("r")) if cell.get("r") else col_no + 1
                 if text := self._cell_text(cell):
                     cells.append((col_no, _CELL_TYPES.get(cell.get("t", "n"), "string"), text))
-            row.clear()
             if not 0 < row_no <= _LAST_ROW or any(not 0 < cell[0] <= _LAST_COLUMN for cell in cells):
                 raise ValueError(f"row {row_no} lies outside the sheet")
             if cells:
@@ -113,16 +118,20 @@ class _Workbook:
         return stored
 
     def _elements(self, part: str, name: str) -> Iterator[ElementTree.Element]:
+        """Each element is emptied when the next is asked for, so a part is never in memory as a whole."""
         with self._archive.open(part) as stream:
-            yield from (element for _, element in ElementTree.iterparse(stream) if _local(element.tag) == name)
+            for _, element in ElementTree.iterparse(stream):
+                if _local(element.tag) == name:
+                    yield element
+                    element.clear()
 
 
 def _local(name: str) -> str:
     return name.rpartition("}")[2]
 
 
-def _part_name(link: ElementTree.Element) -> str:
-    return posixpath.normpath(posixpath.join("/xl", link.attrib["Target"])).lstrip("/")
+def _part_name(link: dict[str, str]) -> str:
+    return posixpath.normpath(posixpath.join("/xl", link["Target"])).lstrip("/")
 
 
 def _string_item(item: ElementTree.Element) -> str:

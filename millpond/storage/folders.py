@@ -36,10 +36,13 @@ class Folder:
 
     def names(self) -> list[str]:
         """The files and folders directly inside, sorted, without hidden ones."""
-        return sorted(self._listing())
+        statuses = self._file_system.listStatus(self._hadoop_path) if self.exists() else []
+        names = (status.getPath().getName() for status in statuses)
+        return sorted(name for name in names if not name.startswith(("_", ".")))
 
-    def file_sizes(self) -> dict[str, int]:
-        return {name: status.getLen() for name, status in self._listing().items()}
+    def size_bytes(self) -> int:
+        """The total size of the files inside."""
+        return self._file_system.getContentSummary(self._hadoop_path).getLength()
 
     def read_text(self, name: str) -> str:
         stream = self._file_system.open((self / name)._hadoop_path)
@@ -59,11 +62,6 @@ class Folder:
         if self._file_system.exists(target) or not self._file_system.rename(draft, target):
             raise FileExistsError(f"{self / name} exists already")
 
-    def _listing(self) -> dict:
-        statuses = self._file_system.listStatus(self._hadoop_path) if self.exists() else []
-        named = {status.getPath().getName(): status for status in statuses}
-        return {name: status for name, status in named.items() if not name.startswith(("_", "."))}
-
     @cached_property
     def _hadoop_path(self):
         return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)

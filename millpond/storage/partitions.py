@@ -19,7 +19,7 @@ from pyspark.sql.types import StructType
 
 from millpond.errors import NoDataError, SchemaMismatchError
 from millpond.functions.columns import quoted
-from millpond.functions.jsonvalue import PARSER_OPTIONS
+from millpond.functions.jsonlimits import PARSER_OPTIONS
 from millpond.operators.frames import empty_frame
 from millpond.storage.folders import Folder, Ledger
 from millpond.storage.scratch import unmarked_writer

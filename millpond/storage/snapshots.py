@@ -16,6 +16,7 @@ from collections import defaultdict
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 from datetime import datetime
+from itertools import groupby
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,7 +24,7 @@ from pyspark.sql.types import StructType
 
 from millpond.errors import NoDataError
 from millpond.functions.columns import ColumnOrName, quoted
-from millpond.functions.times import from_micros, stamp, to_micros
+from millpond.functions.times import EPOCH, from_micros, stamp, to_micros
 from millpond.operators.cells import keys_by_group, stack_by_key, widen_found
 from millpond.operators.runs import Run, in_runs
 from millpond.session import map_concurrently
@@ -109,14 +110,31 @@ class SnapshotStore:
         """Store rows of ``cells``, giving each run's snapshot exactly the columns found in that run."""
         pending = self.pending(runs)
         found = keys_by_group(in_runs(frame, pending, self.run_column), F.unix_micros(self.run_column))
-        alike = defaultdict(list) if pending or self.exists() else {(): []}
-        for run in pending:
-            alike[tuple(found.get(to_micros(run.fetched_at), ()))].append(run)
 
-        def stage(keys: tuple[str, ...]) -> dict:
+        def keys_of(run: Run) -> list[str]:
+            return found.get(to_micros(run.fetched_at), [])
+
+        def widened(rows: DataFrame, keys: list[str]) -> DataFrame:
+            return finish(widen_found(rows, keys).drop(LOAD_COLUMN, _RUN))
+
+        self.write_shaped(frame, pending, keys_of, widened)
+
+    def write_shaped[Layout](
+        self,
+        frame: DataFrame,
+        runs: Iterable[Run],
+        layout_of: Callable[[Run], Layout],
+        shape: Callable[[DataFrame, Layout], DataFrame],
+    ) -> None:
+        """Store each pending run in a layout of its own. Consecutive runs with an equal one are written together."""
+        alike = [(layout, list(group)) for layout, group in groupby(self.pending(runs), layout_of)]
+        if not alike and not self.exists():
+            alike = [(layout_of(Run(EPOCH, 0)), [])]
+
+        def stage(group: tuple[Layout, list[Run]]) -> dict:
             # The placeholders keep a source's own key from taking the name of a folder column.
             reserved = frame.withColumns({LOAD_COLUMN: F.lit(None), _RUN: F.lit(None)})
-            return self.stage(finish(widen_found(reserved, keys).drop(LOAD_COLUMN, _RUN)), alike[keys])
+            return self.stage(shape(reserved, group[0]).drop(LOAD_COLUMN, _RUN), group[1])
 
         for load in map_concurrently(frame.sparkSession, stage, alike):
             self.commit(load)

@@ -5,7 +5,7 @@
     <table>/data/<write id>/part-*.parquet
     <table>/history/<version>.json
 
-A history entry holds the version's schema and data files, so a reader sees the old version or the new one and never
+A history entry holds the version's schema and data folders, so a reader sees the old version or the new one and never
 a mix. Data files are never changed or removed.
 """
 
@@ -14,19 +14,20 @@ from __future__ import annotations
 import json
 import uuid
 from collections.abc import Callable, Iterable, Sequence
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
 from datetime import datetime, timezone
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from millpond.errors import NoDataError, SchemaMismatchError, TableExistsError
-from millpond.functions.columns import quoted
+from millpond.functions.columns import quoted, struct_of
 from millpond.functions.times import from_micros, to_micros, utc_text
 from millpond.operators.frames import empty_frame
 from millpond.operators.keyed import with_keys_of
 from millpond.operators.reshape import columns_first
+from millpond.operators.runs import Run, in_runs, list_runs
 from millpond.storage.folders import Folder, Ledger
 from millpond.storage.scratch import unmarked_writer, workspace
 
@@ -35,45 +36,67 @@ WRITE_MODES = ("append", "overwrite", "ignore", "error")
 _MOMENT = "table_moment"
 _HISTORY_SCHEMA = """
     version bigint, timestamp bigint, operation string, mode string, note string, rows_written bigint,
-    files array<struct<path: string, size_bytes: bigint, row_count: bigint>>"""
+    folders array<struct<path: string, superseded: array<string>>>"""
+_DATA_FOLDER = rf"(data/\w+(?:/{_MOMENT}=[-\d]+)?)/[^/]+$"
 
 
 @dataclass(frozen=True)
-class DataFile:
+class DataFolder:
+    """What one write left. The totals do not count the ``superseded`` files, whose rows an upsert has rewritten."""
+
     path: str
     size_bytes: int
     row_count: int
-
-    @property
-    def name(self) -> str:
-        return self.path.rpartition("/")[2]
+    superseded: Sequence[str] = ()
+
+    def without(self, files: Iterable[Row]) -> DataFolder:
+        own = [file for file in files if file.folder == self.path]
+        return DataFolder(
+            self.path,
+            self.size_bytes - sum(file.size_bytes for file in own),
+            self.row_count - sum(file.row_count for file in own),
+            (*self.superseded, *(file.name for file in own)),
+        )
 
 
 @dataclass(frozen=True)
 class Commit:
-    """One version of a table. ``timestamp`` is its commit time in epoch milliseconds; runs can be closer than that."""
+    """One version of a table. ``timestamp`` is its commit time in epoch milliseconds.
+
+    A version that holds a run has that run's label and a ``reason``: the run is 'new', has 'grown' by late rows, or is
+    the newest and was 'restored' after an older one.
+    """
 
     version: int
     timestamp: int
-    timestamp_micros: int
     operation: str
     mode: str
     note: str | None
+    run_label: str | None
+    reason: str | None
     rows_written: int
     schema_json: str
-    files: tuple[DataFile, ...]
+    folders: tuple[DataFolder, ...]
+
+    @classmethod
+    def from_entry(cls, entry: dict) -> Commit:
+        return cls(**{**entry, "folders": tuple(DataFolder(**folder) for folder in entry["folders"])})
 
     @property
     def schema(self) -> StructType:
         return StructType.fromJson(json.loads(self.schema_json))
 
+    @property
+    def run(self) -> Run | None:
+        return Run.from_label(self.run_label) if self.run_label else None
+
     @property
     def row_count(self) -> int:
-        return sum(file.row_count for file in self.files)
+        return sum(folder.row_count for folder in self.folders)
 
     @property
     def size_bytes(self) -> int:
-        return sum(file.size_bytes for file in self.files)
+        return sum(folder.size_bytes for folder in self.folders)
 
 
 class VersionedTable:
@@ -90,13 +113,22 @@ class VersionedTable:
         return list(reversed(range(len(self._history))))
 
     def describe(self, version: int | None = None) -> Commit:
-        """A version's schema, files and commit details; the latest by default. No data is read."""
+        """A version's schema, folders and commit details; the latest by default. No data is read."""
         count = len(self._history)
         number = count - 1 if version is None else version
         if not 0 <= number < count:
             raise NoDataError(f"{self.folder} has no version {number}" if count else f"{self.folder} is no table")
-        entry = self._history.entry(number)
-        return Commit(**{**entry, "files": tuple(DataFile(**file) for file in entry["files"])})
+        return Commit.from_entry(self._history.entry(number))
+
+    def published_runs(self) -> dict[datetime, Commit]:
+        """The last version made from each run, by the run's ``fetched_at``."""
+        commits = map(Commit.from_entry, self._history.entries())
+        return {commit.run.fetched_at: commit for commit in commits if commit.run}
+
+    def pending(self, runs: Iterable[Run]) -> list[Run]:
+        """The runs, however old, that have no version yet or that more rows have landed for since."""
+        landed = {moment: commit.run.landed for moment, commit in self.published_runs().items()}
+        return [run for run in runs if run.landed > landed.get(run.fetched_at, 0)]
 
     def last_note(self) -> str | None:
         """The note of the latest write. Jobs use it to remember what they have published."""
@@ -105,23 +137,28 @@ class VersionedTable:
     def read(self, version: int | None = None) -> DataFrame:
         """The table as of a version; the latest by default."""
         commit = self.describe(version)
-        return self._scan(commit.schema, commit.files)
+        return self._scan(commit.schema, commit.folders)
 
     def history(self) -> DataFrame:
         """One row per version, newest first, with a readable commit time. No data is read."""
         entries = self._entries().withColumnsRenamed({"note": "userMetadata", "rows_written": "row_count"})
-        readable = entries.drop("files").withColumn("timestamp", utc_text(F.timestamp_millis("timestamp")))
+        readable = entries.drop("folders").withColumn("timestamp", utc_text(F.timestamp_millis("timestamp")))
         return columns_first(readable, ["timestamp", "version", "operation", "userMetadata"]).orderBy(F.desc("version"))
 
     def files(self) -> DataFrame:
-        """One row per version and data file, with the file's size and row count. No data is read."""
-        return self._entries().select("version", F.inline("files"))
-
-    def write(self, frame: DataFrame, mode: str = "overwrite", note: str | None = None) -> Commit | None:
+        """One row per version and data file that has rows, with its size and row count. Only footers are read."""
+        paths = {folder.path for version in self.versions() for folder in self.describe(version).folders}
+        listed = self._entries().select("version", F.inline("folders")).withColumnRenamed("path", "folder")
+        found = listed.join(self._measure(sorted(paths)), "folder").where("NOT array_contains(superseded, name)")
+        return found.select("version", F.concat_ws("/", "folder", "name").alias("path"), "size_bytes", "row_count")
+
+    def write(
+        self, frame: DataFrame, mode: str = "overwrite", note: str | None = None, run: Run | None = None
+    ) -> Commit | None:
         """Write a new version. Every mode creates a table that does not exist; they differ when it does.
 
         ``overwrite`` replaces rows and schema, ``append`` adds rows, ``ignore`` does nothing and returns None, and
-        ``error`` raises ``TableExistsError``.
+        ``error`` raises ``TableExistsError``. ``run`` records which run the rows are.
         """
         if not isinstance(frame, DataFrame):
             raise TypeError(f"Only a DataFrame can be written to a table, not {type(frame).__name__}")
@@ -134,45 +171,48 @@ class VersionedTable:
             raise TableExistsError(f"{self.folder} exists already")
         kept = ()
         if head and mode == "append":
-            frame, kept = self._aligned(frame, head), head.files
-        return self._commit(head, frame.schema, self._write_files(frame), kept=kept, mode=mode, note=note)
+            frame, kept = self._aligned(frame, head), head.folders
+        return self._commit(head, frame.schema, [self._write_folder(frame)], kept=kept, mode=mode, note=note, run=run)
 
     def replay(
         self,
         frame: DataFrame,
         moment: Column,
-        *,
-        also: Iterable[datetime] = (),
+        runs: Sequence[Run],
         drop: Sequence[str] = (),
-        note: Callable[[datetime], str | None] = lambda moment: None,
-    ) -> list[Commit]:
-        """Overwrite the table once per distinct ``moment``, oldest first, each time with that moment's rows.
+        note: Callable[[Run], str | None] = lambda run: None,
+    ) -> None:
+        """Overwrite the table once per run, oldest first, each time with the rows whose ``moment`` it is, even none.
 
-        The moments become the commit times; those in ``also`` get a version even without rows. However many versions
-        this makes, the input is read and written once.
+        The runs' moments become the commit times. However many versions this makes, the rows are written in one pass.
         """
+        if not runs:
+            return
         path = self._new_path()
-        rows = frame.withColumn(_MOMENT, F.unix_micros(moment)).drop(*drop)
-        rows.write.partitionBy(_MOMENT).parquet((self.folder / path).path)
-        written = self.spark.read.schema(rows.schema).parquet((self.folder / path).path)
-        counts = {(row[0], row[1]): row[2] for row in written.groupBy(_MOMENT, "_metadata.file_name").count().collect()}
-
-        commits, head, schema = [], self._head(), rows.drop(_MOMENT).schema
-        for micros in sorted({micros for micros, _ in counts} | set(map(to_micros, also))):
-            files = self._list_files(f"{path}/{_MOMENT}={micros}", lambda name: counts[micros, name])
-            at = from_micros(micros)
-            head = self._commit(head, schema, files, mode="overwrite", note=note(at), at=at)
-            commits.append(head)
-        return commits
-
-    def catch_up(self, frame: DataFrame, moment: Column, drop: Sequence[str] = (), note: str | None = None) -> None:
-        """``replay`` the moments after the latest version, and that version's own if its rows have grown since."""
-        head = self._head()
-        if head:
-            latest = from_micros(head.timestamp_micros)
-            has_grown = frame.where(moment == latest).count() > head.row_count
-            frame = frame.where(moment >= latest if has_grown else moment > latest)
-        self.replay(frame, moment, drop=drop, note=lambda _: note)
+        rows = in_runs(frame.withColumn(_MOMENT, moment), runs, _MOMENT).drop(*drop)
+        rows = rows.withColumn(_MOMENT, F.unix_micros(_MOMENT))
+        unmarked_writer(rows).partitionBy(_MOMENT).parquet((self.folder / path).path)
+        counts = dict(self._read(rows.schema, [path]).groupBy(_MOMENT).count().collect())
+
+        head, schema = self._head(), rows.drop(_MOMENT).schema
+        for run in sorted(runs):
+            micros = to_micros(run.fetched_at)
+            written = [self._data_folder(f"{path}/{_MOMENT}={micros}", counts[micros])] if micros in counts else []
+            head = self._commit(head, schema, written, mode="overwrite", note=note(run), run=run, at=run.fetched_at)
+
+    def restore_newest(self, note: str | None = None) -> None:
+        """If late rows have left an older run current, add a version with the newest one's folders. No data is copied."""
+        published, head = self.published_runs(), self._head()
+        if published and head.run and head.run.fetched_at < max(published):
+            newest = published[max(published)]
+            restored = replace(newest, version=head.version + 1, note=note or newest.note, reason="restored")
+            self._history.add(restored.version, asdict(restored))
+
+    def catch_up(self, frame: DataFrame, moment: Column, note: str | None = None) -> None:
+        """Give each ``moment`` that is new or has gained rows a version, and leave the newest one current."""
+        runs = self.pending(list_runs(frame.select(moment.alias("fetched_at"))))
+        self.replay(frame, moment, runs, note=lambda _: note)
+        self.restore_newest()
 
     def upsert(
         self,
@@ -189,18 +229,21 @@ class VersionedTable:
         """
         head = self._head()
         if head is None:
-            return self._commit(None, updates.schema, self._write_files(updates), mode="upsert", note=note)
+            return self._commit(None, updates.schema, [self._write_folder(updates)], mode="upsert", note=note)
         with workspace() as keep:
             updates = keep(self._aligned(updates, head))
             keys = updates.select(*key)
-            located = self._scan(head.schema, head.files, located=True).select(*key, "table_file")
-            hit = {row.table_file for row in with_keys_of(located, keys).select("table_file").distinct().collect()}
-            affected = self._scan(head.schema, [file for file in head.files if file.name in hit])
+            located = self._scan(head.schema, head.folders, located=True).select(*key, "table_file")
+            hit = with_keys_of(located, keys).select(F.concat_ws("/", "table_file.folder", "table_file.name"))
+            touched = [path for (path,) in hit.distinct().collect()]
+            affected = self._read(head.schema, touched)
             if combine:
                 updates = combine(affected.join(keys, list(key), "semi").unionByName(updates))
-            files = self._write_files(self._aligned(affected.join(keys, list(key), "anti").unionByName(updates), head))
-        kept = [file for file in head.files if file.row_count and file.name not in hit]
-        return self._commit(head, head.schema, files, kept=kept, mode="upsert", note=note)
+            merged = affected.join(keys, list(key), "anti").unionByName(updates)
+            written = self._write_folder(self._aligned(merged, head))
+        superseded = self._measure(touched).collect()
+        kept = [rest for folder in head.folders if (rest := folder.without(superseded)).row_count]
+        return self._commit(head, head.schema, [written], kept=kept, mode="upsert", note=note)
 
     def _head(self) -> Commit | None:
         return self.describe() if self.exists() else None
@@ -216,50 +259,65 @@ class VersionedTable:
             return empty_frame(self.spark, _HISTORY_SCHEMA)
         return self.spark.read.schema(_HISTORY_SCHEMA).json(self._history.folder.path)
 
-    def _scan(self, schema: StructType, files: Sequence[DataFile], located: bool = False) -> DataFrame:
-        paths = [(self.folder / file.path).path for file in files]
-        rows = self.spark.read.schema(schema).parquet(*paths) if paths else empty_frame(self.spark, schema)
-        if located:
-            return rows.withColumn("table_file", F.col("_metadata.file_name") if paths else F.lit(""))
-        return rows
+    def _read(self, schema: StructType, paths: Sequence[str], located: bool = False) -> DataFrame:
+        """The rows under some relative paths; if ``located``, with the ``table_file`` that each is in."""
+        if not paths:
+            nowhere = F.lit(None).cast("struct<folder: string, name: string, size_bytes: bigint>")
+            return empty_frame(self.spark, schema).withColumns({"table_file": nowhere} if located else {})
+        rows = self.spark.read.schema(schema).parquet(*[(self.folder / path).path for path in paths])
+        if not located:
+            return rows
+        file = rows.metadataColumn("_metadata")
+        folder = F.regexp_extract(file["file_path"], _DATA_FOLDER, 1)
+        return rows.withColumn(
+            "table_file", struct_of(folder=folder, name=file["file_name"], size_bytes=file["file_size"])
+        )
+
+    def _scan(self, schema: StructType, folders: Sequence[DataFolder], located: bool = False) -> DataFrame:
+        rows = self._read(schema, [folder.path for folder in folders], located)
+        superseded = [name for folder in folders for name in folder.superseded]
+        return rows.where(~rows.metadataColumn("_metadata")["file_name"].isin(superseded)) if superseded else rows
+
+    def _measure(self, paths: Sequence[str]) -> DataFrame:
+        """The ``folder``, ``name``, ``size_bytes`` and ``row_count`` of each file under some relative paths."""
+        files = self._read(StructType().add(_MOMENT, "long"), paths, located=True).select("table_file.*")
+        return files.groupBy(*files.columns).agg(F.count("*").alias("row_count"))
 
     def _new_path(self) -> str:
         return f"data/{uuid.uuid4().hex}"
 
-    def _write_files(self, frame: DataFrame) -> list[DataFile]:
-        path = self._new_path()
-        unmarked_writer(frame).parquet((self.folder / path).path)
-        written = self.spark.read.schema(frame.schema).parquet((self.folder / path).path)
-        counts = dict(written.groupBy("_metadata.file_name").count().collect())
-        return self._list_files(path, lambda name: counts.get(name, 0))
+    def _write_folder(self, frame: DataFrame) -> DataFolder:
+        path, written = self._new_path(), Observation()
+        unmarked_writer(frame.observe(written, F.count("*").alias("rows"))).parquet((self.folder / path).path)
+        return self._data_folder(path, written.get["rows"])
 
-    def _list_files(self, path: str, row_count: Callable[[str], int]) -> list[DataFile]:
-        sizes = (self.folder / path).file_sizes()
-        return [DataFile(f"{path}/{name}", sizes[name], row_count(name)) for name in sorted(sizes)]
+    def _data_folder(self, path: str, row_count: int) -> DataFolder:
+        return DataFolder(path, (self.folder / path).size_bytes(), row_count)
 
     def _commit(
         self,
         head: Commit | None,
         schema: StructType,
-        written: Sequence[DataFile],
+        written: Sequence[DataFolder],
         *,
         mode: str,
         note: str | None,
-        kept: Sequence[DataFile] = (),
+        kept: Sequence[DataFolder] = (),
+        run: Run | None = None,
         at: datetime | None = None,
     ) -> Commit:
         """Record the version after ``head``. If another job has taken that number meanwhile, this raises."""
-        micros = to_micros(at or datetime.now(timezone.utc))
         commit = Commit(
             version=head.version + 1 if head else 0,
-            timestamp=micros // 1000,
-            timestamp_micros=micros,
+            timestamp=to_micros(at or datetime.now(timezone.utc)) // 1000,
             operation="MERGE" if mode == "upsert" else "WRITE",
             mode=mode,
             note=note,
-            rows_written=sum(file.row_count for file in written),
+            run_label=run and run.label,
+            reason=run and ("grown" if run.fetched_at in self.published_runs() else "new"),
+            rows_written=sum(folder.row_count for folder in written),
             schema_json=schema.toNullable().json(),
-            files=(*kept, *written),
+            folders=(*kept, *written),
         )
         self._history.add(commit.version, asdict(commit))
         return commit

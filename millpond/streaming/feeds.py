@@ -1,15 +1,15 @@
 """Streams of JSON responses: into the snapshots of their runs, and through the shape check."""
 
 from collections.abc import Mapping
-from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from millpond.functions import jsonvalue as js
-from millpond.functions.times import from_micros, to_micros
+from millpond.functions.times import to_micros
 from millpond.operators.frames import empty_frame, spread, stack, stack_as
+from millpond.operators.runs import runs_by_source
 from millpond.session import map_concurrently
 from millpond.sources.feeds import FLOOD_FORECAST, SHARED_TABLE
 from millpond.sources.landing import LandingZone
@@ -53,29 +53,26 @@ class FeedSnapshots:
                 F.count("*").alias("responses"), F.count_if(F.isnull("records")).alias("unreadable")
             )
             self.tallies.write(tallies.withColumn("batch_id", F.lit(batch_id)))
-            newest = self._newest_runs_touched(batch_id)
 
             def store_source(name: str) -> None:
                 records = checked_records(responses.where(F.col("source_name") == name)).withColumns(
                     {"record": js.to_json("record"), "run": F.unix_micros("fetched_at"), "batch_id": F.lit(batch_id)}
                 )
                 self.records(name).write(records)
-                if newest[name]:
-                    snapshot = self.records(name).read(to_micros(newest[name])).drop("run", "batch_id")
-                    self.current(name).write(snapshot, "overwrite", note=newest[name].isoformat())
-
-            map_concurrently(self.lake.spark, store_source, newest)
-
-    def _newest_runs_touched(self, batch_id: int) -> dict[str, datetime | None]:
-        """For each source in a batch, its newest run if the batch added to that run."""
-        run = F.unix_micros("fetched_at")
-        run_in_batch = F.when(F.col("batch_id") == batch_id, run)
-        sources = self.tallies.read().groupBy("source_name").agg(F.max(run), F.max(run_in_batch))
-        return {
-            name: from_micros(newest) if in_batch == newest else None
-            for name, newest, in_batch in sources.collect()
-            if in_batch is not None
-        }
+
+            map_concurrently(self.lake.spark, store_source, runs_by_source(self.tallies.read(batch_id)))
+
+    def publish(self) -> None:
+        """Show each source's newest run in its table, if that run is new or has grown since it was last shown."""
+        runs = runs_by_source(self.tallies.read(), weight="responses")
+
+        def publish_source(name: str) -> None:
+            table = self.current(name)
+            for run in table.pending(runs[name][-1:]):
+                snapshot = self.records(name).read(to_micros(run.fetched_at)).drop("run", "batch_id")
+                table.write(snapshot, "overwrite", run.fetched_at.isoformat(), run)
+
+        map_concurrently(self.lake.spark, publish_source, runs)
 
     def report(self) -> DataFrame:
         tallies = self.tallies.read()
@@ -94,6 +91,7 @@ def stream_landing_snapshots(spark: SparkSession, landing_dir: str, lake_root: s
     lake = Lake(spark, lake_root)
     snapshots = FeedSnapshots(lake)
     for_each_batch(LandingZone(spark, landing_dir).stream(SHARED_TABLE), lake, "feed_snapshots", snapshots.store)
+    snapshots.publish()
     return snapshots.report()
 
 

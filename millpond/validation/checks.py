@@ -17,8 +17,9 @@ from functools import partial
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from millpond.functions.columns import quoted, sql_string
-from millpond.functions.jsonvalue import PARSER_OPTIONS, object_schema, tagged_key
+from millpond.functions.columns import let_sql, quoted, sql_string
+from millpond.functions.jsonlimits import SQL_OPTIONS, entries_sql, keys_sql
+from millpond.functions.jsonvalue import object_schema, tagged_key
 from millpond.functions.text import DECIMAL
 from millpond.functions.times import ISO_TIME
 from millpond.validation.shapes import (
@@ -42,12 +43,14 @@ TRUE_WORDS = ("true", "t", "yes", "y", "on", "1")
 FALSE_WORDS = ("false", "f", "no", "n", "off", "0")
 
 _NO_VIOLATIONS = "CAST(array() AS array<struct<loc: string, code: string, expected: string, value: string>>)"
-_OPTIONS = f"map({', '.join(sql_string(part) for option in PARSER_OPTIONS.items() for part in option)})"
 
 
-def violations(shape: Shape, column: str, *, strict: bool = False, at: Sequence[str] = ()) -> Column:
-    """The violations of the value in a column. Each ``loc`` starts with the keys in ``at``."""
-    return F.expr(_Check(strict).record(shape, quoted(column), [sql_string(key) for key in at]))
+def violations(
+    shape: Shape, column: str, *, strict: bool = False, at: Sequence[str] = (), index: str | None = None
+) -> Column:
+    """The violations of the value in a column. Each ``loc`` starts with the keys in ``at`` and the column ``index``."""
+    loc = [*map(sql_string, at), *([f"string({quoted(index)})"] if index else [])]
+    return F.expr(_Check(strict).record(shape, quoted(column), loc))
 
 
 def element_violations(shape: Shape, column: str, *, strict: bool = False, at: Sequence[str] = ()) -> Column:
@@ -138,10 +141,6 @@ def _untagged(key: str) -> str:
     return f"""replace(substr({key}, 2), '" ', '"')"""
 
 
-def _let(name: str, value: str, body: str) -> str:
-    return f"transform(array({value}), {name} -> {body})[0]"
-
-
 class _Check:
     """Writes the SQL for one check. ``value`` is the SQL of a value and ``loc`` that of each step leading to it."""
 
@@ -177,7 +176,7 @@ class _Check:
             return self.value(shape, value, loc)
         row, schema = self._variable("row"), _struct_schema(shape, "_corrupt_record: string")
         is_clean = f"{row}._corrupt_record IS NULL AND {self._is_clean(shape, row, json=value)}"
-        is_cleared = _let(row, f"from_json({value}, {sql_string(schema)}, {_OPTIONS})", is_clean)
+        is_cleared = let_sql(row, f"from_json({value}, {sql_string(schema)}, {SQL_OPTIONS})", is_clean)
         return f"IF({self.accepts(shape, value)} AND {is_cleared}, {_NO_VIOLATIONS}, {self.value(shape, value, loc)})"
 
     def elements(self, check: Callable[[str, list[str]], str], values: str, loc: list[str]) -> str:
@@ -212,7 +211,7 @@ class _Check:
         """The violations inside a value of the right type, or None if the shape says nothing about its inside."""
         match shape:
             case ListOf() if shape.element != ANY:
-                values = f"from_json({value}, 'array<string>', {_OPTIONS})"
+                values = f"from_json({value}, 'array<string>', {SQL_OPTIONS})"
                 return self.elements(partial(self.value, shape.element), values, loc)
             case MapOf() if shape.element != ANY:
                 return self._entries(shape.element, value, loc)
@@ -225,12 +224,11 @@ class _Check:
     def _entries(self, shape: Shape, value: str, loc: list[str]) -> str:
         """Sorting by key and place puts the entry that counts, the last with its key, before the next key."""
         entries, entry, index = map(self._variable, ("entries", "entry", "index"))
-        parsed = f"map_entries(from_json({value}, 'map<string, string>', {_OPTIONS}))"
         placed = f"named_struct('key', {entry}.key, 'place', {index}, 'value', {entry}.value)"
-        ordered = f"sort_array(transform({parsed}, ({entry}, {index}) -> {placed}))"
+        ordered = f"sort_array(transform({entries_sql(value)}, ({entry}, {index}) -> {placed}))"
         found = self.value(shape, f"{entry}.value", [*loc, _untagged(f"{entry}.key")])
         each = f"IF(get({entries}, {index} + 1).key = {entry}.key, {_NO_VIOLATIONS}, {found})"
-        return _let(entries, ordered, f"flatten(transform({entries}, ({entry}, {index}) -> {each}))")
+        return let_sql(entries, ordered, f"flatten(transform({entries}, ({entry}, {index}) -> {each}))")
 
     def _fields(self, shape: Object, value: str, loc: list[str]) -> str:
         row, found = self._variable("row"), self._variable("found")
@@ -241,8 +239,8 @@ class _Check:
             if inside := self._below(field.shape, child, child_loc):
                 deeper.append(f"IF({self.accepts(field.shape, child)}, {inside}, {_NO_VIOLATIONS})")
         own = f"filter(array({', '.join(here)}), {found} -> {found} IS NOT NULL)"
-        parsed = f"from_json({value}, {sql_string(object_schema(shape.keys))}, {_OPTIONS})"
-        return _let(row, parsed, f"concat({', '.join([own, *deeper])})")
+        parsed = f"from_json({value}, {sql_string(object_schema(shape.keys))}, {SQL_OPTIONS})"
+        return let_sql(row, parsed, f"concat({', '.join([own, *deeper])})")
 
     def _field(self, field: Field, parent: str, value: str, loc: list[str]) -> str:
         """The violation at the field itself, or null. The parent's keys are listed only when the value is null."""
@@ -257,4 +255,4 @@ class _Check:
         key = self._variable("key")
         declared = ", ".join(sql_string(tagged_key(name)) for name in known)
         extra = _violation([*loc, _untagged(key)], "'extra'", "nothing", "string(NULL)")
-        return f"transform(array_except(json_object_keys({value}), array({declared})), {key} -> {extra})"
+        return f"transform(array_except({keys_sql(value)}, array({declared})), {key} -> {extra})"
