@@ -1,13 +1,16 @@
 """Bronze and silver of each source, and the reports of the jobs that refresh several."""
 
+import math
 import re
+from collections import Counter
 from datetime import date
 
-from millpond.datasets.charge_points import CONNECTOR_FIELDS, DEVICE_COLUMNS
-from millpond.sources.feeds import FAULT_HEADERS, FEEDS, GAS_FIELDS
 from tests.support import files
+from tests.support.declared import FAULT_HEADERS, FEEDS, GAS_FIELDS, GAS_RESPONSES
 from tests.support.plain import (
     ABSENT,
+    BOOLEAN_WORDS,
+    Response,
     by_run,
     compact,
     decimal,
@@ -31,6 +34,28 @@ from tests.support.plain import (
 FUELS = ("biomass", "coal", "imports", "gas", "nuclear", "other", "hydro", "solar", "wind")
 TRUE_WORDS = ("true", "t", "yes", "y", "on", "1")
 CONNECTOR_NUMBERS = ("RatedOutputkW", "TetheredCable", "Validated")
+CONNECTOR_FIELDS = """
+    ConnectorId ConnectorType ChargeMethod ChargeMode ChargePointStatus RatedOutputkW RatedOutputVoltage
+    RatedOutputCurrent TetheredCable Validated
+""".split()
+DEVICE_COLUMNS = """
+    ChargeDeviceRef ChargeDeviceId ChargeDeviceName ChargeDeviceStatus ChargeDeviceManufacturer ChargeDeviceModel
+    Latitude Longitude LocationType LocationDescription BuildingName BuildingNumber Street Thoroughfare PostTown County
+    PostCode Country ControllerName ControllerContact ControllerWebsite OwnerName AccessRestrictionFlag
+    AccessRestrictionDetails Accessible24Hours PaymentRequiredFlag PaymentDetails ParkingFeesFlag ParkingFeesDetails
+    DeviceNetworks Attribution PublishStatus DeviceValidated DateCreated DateUpdated DateDeleted
+""".split()
+# Where the columns come from that are not a device's own field of the same name.
+DEVICE_PATHS = {
+    "Latitude": "ChargeDeviceLocation.Latitude",
+    "Longitude": "ChargeDeviceLocation.Longitude",
+    "LocationDescription": "ChargeDeviceLocation.LocationLongDescription",
+    **{name: f"ChargeDeviceLocation.Address.{name}" for name in DEVICE_COLUMNS[10:18]},
+    "ControllerName": "DeviceController.OrganisationName",
+    "ControllerContact": "DeviceController.TelephoneNo",
+    "ControllerWebsite": "DeviceController.Website",
+    "OwnerName": "DeviceOwner.OrganisationName",
+}
 
 
 def flood_areas_job(tables):
@@ -175,6 +200,16 @@ def gas_flows_job(tables):
         yield row["line_id"], *("" if name in never_filled else row[name] for name in GAS_FIELDS)
 
 
+def gas_response_landing(tables):
+    found = sorted((Response(row, GAS_RESPONSES) for row in tables["gas_responses"]), key=lambda response: response.id)
+    flaws = Counter((response.id, int(loc.split(".")[1])) for response in found for loc, _, _ in response.violations())
+    for line_id, (response, pos, record) in enumerate(records(found), start=1):
+        cells = {key: text(record, key) for key in GAS_RESPONSES.record.keys}
+        if cells["value"] is not None:
+            cells["value"] = compact(record["value"])
+        yield response.id, pos, line_id, response.fetched_at, *cells.values(), flaws[response.id, pos]
+
+
 def catalogue_job(tables):
     def day(written):
         moment = re.fullmatch(r".{10}T..:..:..(\.\d+)?Z", written) and iso_time(written)
@@ -225,10 +260,10 @@ def reject_reason(device):
 
 def national_charge_points_job(tables):
     def cell(device, name):
-        part, key = DEVICE_COLUMNS[name]
-        parents = {"record": [], "Address": ["ChargeDeviceLocation", "Address"]}.get(part, [part])
-        value = get(device, *parents, key)
+        value = get(device, *DEVICE_PATHS.get(name, name).split("."))
         if name.endswith(("Flag", "Hours")):
+            if isinstance(value, str) and value.lower() in BOOLEAN_WORDS:
+                return value.lower() in TRUE_WORDS
             return value is not ABSENT and bool(value) and number(value) != 0
         return text(value, default="").strip() if name == "ChargeDeviceName" else text(value, default="")
 
@@ -333,6 +368,34 @@ def data_roadmap_bronze(tables):
         )
 
 
+def typed_values(place):
+    """``(owner, pointer, type, value)`` for all that is stored from the ``(owner, pointer, value)`` of one place."""
+    place = [entry for entry in place if entry[2] is not None]
+    kinds = {kind(value) for _, _, value in place}
+    if "array" in kinds:
+        listed = [(owner, path, value if kind(value) == "array" else [value]) for owner, path, value in place]
+        yield from typed_values((o, f"{path}/{n}", each) for o, path, values in listed for n, each in enumerate(values))
+    elif kinds == {"object"}:
+        for key in {key for _, _, value in place for key in value}:
+            step = key.replace("~", "~0").replace("/", "~1")
+            yield from typed_values((owner, f"{path}/{step}", value.get(key)) for owner, path, value in place)
+    else:
+        numbers = [value for _, _, value in place if kind(value) in ("integer", "float")]
+        fits = all(-(2**63) <= int(text(n)) < 2**63 if kind(n) == "integer" else math.isfinite(number(n)) for n in numbers)
+        name, convert = ("boolean", bool) if kinds == {"boolean"} else ("string", text)
+        if fits and len(numbers) == len(place):
+            name, convert = ("double", number) if "float" in kinds else ("bigint", lambda value: int(text(value)))
+        yield from ((owner, path, name, convert(value)) for owner, path, value in place)
+
+
+def data_roadmap_typed(tables):
+    for moment, run in by_run(responses(tables, "data_roadmap")).items():
+        tickets = [((response.id, pos), "", record) for response, pos, record in records(run) if kind(record) == "object"]
+        for owner, path, name, value in typed_values(tickets):
+            cells = [value if name == column else None for column in ("bigint", "double", "boolean", "string")]
+            yield moment, *owner, path, name, *cells
+
+
 def environment_daily_run(tables):
     served = {
         "flood_areas": [response.id for response in newest(responses(tables, "flood_areas"))],

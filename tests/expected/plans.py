@@ -1,15 +1,17 @@
 """The jobs that archive, publish, flatten and stream JSON feeds and downloaded files."""
 
-from itertools import groupby
+from itertools import accumulate, groupby
 from statistics import fmean
 
 from millpond.functions.times import utc
-from tests.expected.datasets import reading_of
+from millpond.validation.shapes import INTEGER, STRING, Object, required
+from tests.expected.datasets import files_of, reading_of
 from tests.expected.reports import field_values
 from tests.support import files
 from tests.support.plain import (
     by_run,
     by_source,
+    check,
     elements,
     first,
     get,
@@ -24,6 +26,7 @@ from tests.support.plain import (
     records,
     responses,
     text,
+    whole,
 )
 
 
@@ -55,6 +58,38 @@ def registry_driven_ingest(tables):
         yield file["file_id"], source, file_format, status, len(rows) if status == "loaded" else 0
 
 
+def _csv_records(content):
+    header, *lines = files.read_csv(content) or [[]]
+    return [{name: line[header.index(name)] or None for name in header[: len(line)]} for line in lines]
+
+
+def meter_extracts_job(tables):
+    texts, counts = ("area_code", "authority", "quarter"), ("total_meters", "smart_meters")
+    shape = Object.of(required(STRING, *texts), required(INTEGER, *counts))
+    is_registered = any(row["source_name"] == "meter_extracts" for row in tables["feed_registry"])
+    for file in files_of(tables, "meter_extracts") if is_registered else []:
+        read = _csv_records if file["file_name"].lower().endswith(".csv") else _json_list
+        for record_no, record in enumerate(read(file["content"]) or [], start=1):
+            total, smart = (whole(text(record, key)) for key in counts)
+            numbers = total, smart, None if None in (total, smart) else total - smart, len(list(check(shape, record)))
+            yield file["fetched_at"], file["file_id"], record_no, *(text(record, key) for key in texts), *numbers
+
+
+def late_arrival_catch_up(tables):
+    for source, found in by_source(responses(tables)).items():
+        newest_so_far = accumulate((response.fetched_at for response in found), max)
+        in_time = [response for response, moment in zip(found, newest_so_far) if response.fetched_at == moment]
+        versions, loaded = [], {}
+        for load_no, runs in ((1, by_run(in_time)), (2, by_run(found))):
+            for moment, run in runs.items():
+                if run != loaded.get(moment):
+                    versions.append((load_no, moment, "grown" if moment in loaded else "new", len(records(run))))
+            if versions[-1][1] != max(runs):
+                versions.append((load_no, max(runs), "restored", len(records(runs[max(runs)]))))
+            loaded = runs
+        yield from ((source, number, *version, number == len(versions) - 1) for number, version in enumerate(versions))
+
+
 def lake_backfill_resume(tables):
     registered = {row["source_name"] for row in tables["feed_registry"]}
     for source, found in by_source(responses(tables)).items():

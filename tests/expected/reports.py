@@ -3,11 +3,12 @@
 import math
 import re
 from collections import Counter
+from datetime import timedelta
 from itertools import pairwise
 
-from millpond.sources.feeds import FAULT_HEADERS, FEEDS
-from tests.expected.datasets import TRUE_WORDS, connector_numbers, files_of, reject_reason, trade_flaws
+from tests.expected.datasets import TRUE_WORDS, connector_numbers, files_of, reject_reason, sheet_rows, trade_flaws
 from tests.support import files
+from tests.support.declared import FAULT_HEADERS, FEEDS
 from tests.support.plain import (
     ABSENT,
     by_run,
@@ -16,6 +17,7 @@ from tests.support.plain import (
     elements,
     get,
     grouped,
+    iso_time,
     kind,
     last_records,
     members,
@@ -352,3 +354,59 @@ def fault_clusters(tables):
                 merged = clusters[other] | clusters[row["incidentreference"]]
                 clusters.update(dict.fromkeys(merged, merged))
     return [(incident, min(cluster), len(cluster)) for incident, cluster in clusters.items()]
+
+
+def incidents_of(tables):
+    """The rows of each incident, oldest first."""
+    rows = sorted(tables["fault_rows"], key=lambda row: (row["fetched_at"], row["row_id"]))
+    return grouped((row for row in rows if row["incidentreference"] is not None), lambda row: row["incidentreference"])
+
+
+def fault_customer_minutes(tables):
+    outages = {}
+    for rows in incidents_of(tables).values():
+        start = iso_time(rows[-1]["creationdatetime"])
+        end = iso_time(rows[-1]["restoreddatetime"]) or rows[-1]["fetched_at"]
+        customers = max(0, *(whole(row["nocustomeraffected"]) or 0 for row in rows))
+        while start and start < end:
+            midnight = start.replace(hour=0, minute=0, second=0, microsecond=0) + timedelta(days=1)
+            day = outages.setdefault((rows[-1]["primaryname"] or "", start.date()), [])
+            day.append((start, min(end, midnight), customers))
+            start = midnight
+    for key, spans in outages.items():
+        minutes = sum(customers * ((end - start) / timedelta(minutes=1)) for start, end, customers in spans)
+        peak = max(sum(customers for start, end, customers in spans if start <= at < end) for at, _, _ in spans)
+        yield *key, len(spans), minutes, peak
+
+
+def charger_outage_exposure(tables):
+    runs = by_run(responses(tables, "national_charge_points"))
+    registers = {
+        moment: grouped(
+            last_records(run, "ChargeDeviceId").values(),
+            lambda device: canonical(device, "ChargeDeviceLocation", "Address", "PostCode")[:-2],
+        )
+        for moment, run in runs.items()
+        if records(run)
+    }
+    for incident, rows in incidents_of(tables).items():
+        sectors = {piece.strip(" ").upper() for row in rows for piece in (row["postcodesaffected"] or "").split(";")}
+        moment = max((moment for moment in registers if moment <= rows[0]["fetched_at"]), default=None)
+        devices = [device for sector in sectors - {""} for device in registers.get(moment, {}).get(sector, [])]
+        in_service = sum(text(device, "ChargeDeviceStatus") == "In service" for device in devices)
+        yield incident, moment, len(devices), in_service, sum(len(elements(get(each, "Connector"))) for each in devices)
+
+
+def planning_capacity_by_status(tables):
+    for source, sheet, reference, technology, capacity in (
+        ("renewable_planning", "REPD", "Ref ID", "Technology", "Capacity (MW)"),
+        ("heat_networks", "Heat Networks", "Ref. No.", "Heat Source", "Capacity (MWth)"),
+    ):
+        moment = max((file["fetched_at"] for file in files_of(tables, source)), default=None)
+        rows = sorted(row for row in sheet_rows(tables, source, sheet) if row[0][0] == moment)
+        projects = {cells[reference]: cells for _, cells in rows if reference in cells}.values()
+        headers = (technology, "Development Status")
+        groups = grouped(projects, lambda cells: tuple(cells.get(header, "").strip(" ").lower() for header in headers))
+        for key, found in groups.items():
+            capacities = [decimal(cells.get(capacity)) for cells in found]
+            yield source, *key, len(found), capacities.count(None), sum(filter(None, capacities), 0.0)

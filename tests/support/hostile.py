@@ -10,8 +10,9 @@ from datetime import timedelta
 from itertools import count
 
 from millpond.functions.times import utc
-from millpond.sources.feeds import FAULT_HEADERS, FEEDS, GAS_FIELDS, Feed
+from millpond.sources.feeds import Feed
 from millpond.validation.shapes import ANY, INTEGER, STRING, ListOf, MapOf, Object, OneOf, optional
+from tests.support.declared import FAULT_HEADERS, FEEDS, GAS_FIELDS, GAS_RESPONSES
 from tests.support.files import geopackage_archive, multipolygon_wkb, polygon_wkb, workbook, zipped
 
 ESCAPED_QUOTE = "\\" + "u0022"
@@ -113,6 +114,8 @@ class Generator:
         """JSON text for a shape; ``dirt`` is the chance of each single part being wrong."""
         if self.chance(dirt) or shape == ANY:
             return self.pick(*ODD_VALUES)
+        if isinstance(shape, OneOf) and STRING in shape.options:
+            return self.value(self.pick(*shape.options), dirt)
         if isinstance(shape, OneOf):
             schedules = Object.of(optional(ListOf(SCHEDULE), "RegularOpenings", "AnnualOpenings", "Other"))
             return self.value(self.pick(schedules, schedules, ListOf(ANY)), dirt)
@@ -372,5 +375,6 @@ def hostile_tables(seed):
         "fault_rows": generator.numbered([generator.fault_row() for _ in range(300)], "row_id"),
         "area_features": generator.area_features(),
         "landed_files": generator.landed_files(),
+        "gas_responses": generator.responses(GAS_RESPONSES, [0.08, 0, 0.3]),
         "feed_registry": registry(),
     }

@@ -6,8 +6,9 @@ from collections import defaultdict
 from datetime import datetime, timezone
 from decimal import Decimal
 
-from millpond.sources.feeds import FEEDS, Feed
+from millpond.sources.feeds import Feed
 from millpond.validation.shapes import ANY, Field, ListOf, MapOf, Object, OneOf
+from tests.support.declared import FEEDS
 
 ABSENT = type("Absent", (), {})()
 BOOLEAN_WORDS = {"true", "false", "t", "f", "yes", "no", "y", "n", "on", "off", "0", "1"}
@@ -126,7 +127,7 @@ def check(shape, value, loc=(), strict=False):
         if shape != ANY:
             yield here, "null", value
     elif isinstance(shape, OneOf):
-        if all(list(check(option, value)) for option in shape.options):
+        if all(list(check(option, value, strict=strict)) for option in shape.options):
             yield here, "type", value
     elif isinstance(shape, ListOf) and isinstance(value, list):
         for index, child in enumerate(value):

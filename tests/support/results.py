@@ -1,5 +1,6 @@
 """The expected rows of a job, from plain Python or from the SQL that lies beside the job."""
 
+import re
 from pathlib import Path
 
 import duckdb
@@ -8,7 +9,7 @@ from pyarrow.types import is_timestamp
 import millpond
 from millpond.commands import COMMANDS
 from millpond.sources.landing import SCHEMAS
-from tests.expected import datasets, plans, reports
+from tests.expected import columns, datasets, plans, reports
 from tests.support.tables import ARROW_TYPES
 
 _FUNCTIONS = vars(datasets) | vars(plans) | vars(reports)
@@ -32,3 +33,11 @@ def run_sql(name, landing):
 
 def expected_rows(name, landing):
     return IN_PYTHON[name](landing) if name in IN_PYTHON else run_sql(name, landing)[1]
+
+
+def expected_columns(name, landing):
+    """The name and type of each column of a job's result."""
+    listed = dict(re.findall(r"^(\w+):\n((?: .*\n)+)", Path(columns.__file__).with_suffix(".txt").read_text(), re.M))
+    if name not in listed:
+        return getattr(columns, name)(landing)
+    return [tuple(column.split()) for column in listed[name].split(",")]

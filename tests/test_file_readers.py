@@ -1,17 +1,20 @@
 """Workbooks and GeoPackages as other programs write them. The damaged ones are made up for the tests."""
 
 import io
+import tracemalloc
 import zipfile
 
 import pytest
 
 from millpond.functions.times import utc
 from millpond.operators.frames import frame_of
+from millpond.plans.ingest import registry_driven_ingest
 from millpond.sources.geopackages import read_features
 from millpond.sources.landing import SCHEMAS
-from millpond.sources.workbooks import read_cells
+from millpond.sources.workbooks import read_cells, sheet_rows
 from tests.support.files import geopackage_archive, polygon_wkb, workbook, zipped
-from tests.support.tables import rows_of
+from tests.support.hostile import registry
+from tests.support.tables import assert_same_rows, rows_of
 
 
 @pytest.fixture
@@ -56,3 +59,23 @@ def test_a_large_geopackage_that_was_saved_with_a_write_ahead_log(landed):
     package[18:20] = b"\x02\x02"
     features = read_features(landed(zipped({"tile.gpkg": bytes(package)})))
     assert rows_of(features.select("fid", "numbers.size", "wkb")) == [(size + 1, size, wkb) for size in range(12_000)]
+
+
+def test_a_corrupt_member_of_any_compression_stops_no_other_file(spark, new_landing):
+    contents = []
+    for method in (zipfile.ZIP_STORED, zipfile.ZIP_DEFLATED, zipfile.ZIP_BZIP2, zipfile.ZIP_LZMA):
+        intact = zipped({"a": "some text " * 99} | parts_of(workbook({"Now": [["Message"], ["x"]]})), method)
+        contents += [intact, intact[:40] + b"\xff" * 6 + intact[46:]]
+    file = {"source_name": "live_faults", "fetched_at": utc(2024, 10, 1), "file_name": "f.xlsx"}
+    files = [file | {"file_id": number, "content": content} for number, content in enumerate(contents)]
+    report = registry_driven_ingest(spark, new_landing.land(feed_registry=registry(), landed_files=files).path)
+    assert_same_rows(report.select("file_id", "status"), list(enumerate(["loaded", "unreadable"] * 4)))
+
+
+def test_a_long_sheet_is_not_held_in_memory():
+    content = workbook_with(f'<x:row><x:c t="str"><x:v>{"x" * 1_000}</x:v></x:c></x:row>' * 25_000)
+    tracemalloc.start()
+    rows = sum(1 for row in sheet_rows(content, None) if "row_no" in row)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert rows == 24_999 and peak < 15 * 2**20

@@ -25,6 +25,7 @@ STREAMS = {
 BATCH_JOBS = {
     "green_belt_job": "open_feeds",
     "smart_meters_bronze": "open_feeds",
+    "meter_extracts_job": "landed_files",
     "built_up_areas_job": "landed_files",
     "live_faults_job": "landed_files",
     "carbon_intensity_job": "carbon_responses",

@@ -95,3 +95,25 @@ def test_numbers_keep_kind_and_size_without_their_spelling(evaluate):
         return F.transform(values, lambda value: F.struct(js.kind(value), js.number(value)))
 
     assert evaluate(describe, "[1e3, 1.50, 7]") == [[("float", 1000.0), ("float", 1.5), ("integer", 7.0)]]
+
+
+BEYOND_THE_PARSER = {
+    "deep": '{"k":[1.50,' * 750 + '"a \\" ]é\U0001f30a~",{},null' + "]}" * 750,
+    "long_number": f'[{"9" * 1_100},"1"]',
+    "long_key": f'{{"a":1,"{"k" * 60_000}":{{"b":[2]}},"{"é" * 60_000}":null}}',
+}
+
+
+@pytest.mark.parametrize("value", BEYOND_THE_PARSER.values(), ids=BEYOND_THE_PARSER)
+def test_values_beyond_the_limits_of_the_parser_are_read_exactly(evaluate, value):
+    spaced = value.replace(":", " : ").replace("é", "\\u00e9")
+    document = f'{{"before": 1, "odd": {spaced}, "again": [{spaced}], "after": "x"}}'
+    assert evaluate(js.member_texts, document) == [{"before": "1", "odd": value, "again": f"[{value}]", "after": "x"}]
+    broken = [document[:-1], f"{document},1", document.replace("{},", "{,}").replace("[2]", "[2").replace("99,", "9 9")]
+    assert evaluate(lambda _: js.is_json("json"), document, *broken) == [True, False, False, False]
+
+
+def test_a_very_long_key_is_a_key_like_any_other(evaluate):
+    expected = {"a": "1", "k" * 60_000: '{"b":[2]}', "é" * 60_000: None}
+    assert evaluate(js.member_texts, BEYOND_THE_PARSER["long_key"]) == [expected]
+    assert evaluate(js.keys, BEYOND_THE_PARSER["long_key"]) == [list(expected)]

@@ -5,9 +5,12 @@ import re
 import pytest
 
 from millpond.commands import COMMANDS
+from millpond.datasets.carbon import CarbonIntensity
 from millpond.datasets.gas import watched
 from millpond.operators.frames import spread
 from millpond.operators.keyed import attach
+from millpond.operators.numbering import with_batch_number
+from millpond.sources.landing import LandingZone
 from millpond.storage.scratch import materialize
 
 
@@ -22,7 +25,9 @@ def plan_of(spark, sample, capsys):
     return explain
 
 
-@pytest.mark.parametrize("name", ["charge_connectors", "charge_opening_hours", "carbon_strict_vs_lax"])
+@pytest.mark.parametrize(
+    "name", ["charge_connectors", "charge_opening_hours", "carbon_strict_vs_lax", "recursive_flatten_long"]
+)
 def test_reshaping_json_needs_neither_python_nor_a_shuffle_by_key(plan_of, name):
     assert not re.search("EvalPython|MapInArrow|hashpartitioning|SinglePartition", plan_of(name))
 
@@ -88,3 +93,35 @@ def test_a_hot_key_is_split_when_the_other_side_is_too_large_to_broadcast(spark,
     assert len(joined.collect()) == 100_000
     joined.explain()
     assert "skew=true" in capsys.readouterr().out
+
+
+def test_the_sort_by_batch_has_more_tasks_than_there_are_batches(spark, sample, set_conf):
+    rows = COMMANDS["partitioned_batch_write"](spark, sample.path)
+    set_conf("spark.sql.shuffle.partitions", "60")
+    set_conf("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    tasks, batches = rows.selectExpr("spark_partition_id() AS task", "batch_id").toArrow().columns
+    assert len(tasks.unique()) == 60 > len(batches.unique())
+
+
+def test_carbon_bodies_are_parsed_before_any_join(spark, sample, lake, set_conf, capsys):
+    set_conf("spark.sql.autoBroadcastJoinThreshold", "-1")
+    carbon = CarbonIntensity(LandingZone(spark, sample.path), lake)
+    carbon.rows_of(carbon.runs()).explain()
+    assert not re.search("Join|hashpartitioning", capsys.readouterr().out)
+
+
+def test_numbering_batches_shuffles_the_full_rows_once(spark, set_conf, capsys):
+    set_conf("spark.sql.autoBroadcastJoinThreshold", "-1")
+    numbered = with_batch_number(spark.range(1_000).selectExpr("id * 3 AS id", "'wide' AS text"), ["id"], 7, size=30)
+    numbered.explain()
+    own_plan = capsys.readouterr().out.partition("+- Subquery")[0]
+    assert own_plan.count("Exchange") == 1 and "Join" not in own_plan
+    rows = numbered.selectExpr("id", "batch_number", "spark_partition_id()").collect()
+    assert all(batch == key // 90 + 1 and task == (batch - 1) // 5 for key, batch, task in rows)
+
+
+def test_opening_a_landing_zone_leaves_the_session_alone(spark, sample):
+    session = spark.newSession()
+    before = session.conf.getAll
+    LandingZone(session, sample.path)
+    assert session.conf.getAll == before

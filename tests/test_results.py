@@ -5,7 +5,7 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 
 from millpond.commands import COMMANDS
-from tests.support.results import IN_PYTHON, IN_SQL, run_sql
+from tests.support.results import IN_PYTHON, IN_SQL, expected_columns, run_sql
 from tests.support.tables import assert_same_rows, rows_of
 
 
@@ -15,7 +15,7 @@ def results(request, spark, landing):
 
     def run(name):
         result = COMMANDS[name](spark, landing.path)
-        return result.columns, rows_of(result)
+        return result.dtypes, rows_of(result)
 
     selected = (item.callspec.params["name"] for item in request.session.items if "results" in item.fixturenames)
     with ThreadPoolExecutor(5) as pool:
@@ -31,6 +31,12 @@ def test_agrees_with_plain_python(results, landing, name):
 
 @pytest.mark.parametrize("name", IN_SQL)
 def test_agrees_with_its_sql(results, landing, name):
-    (columns, rows), (expected_columns, expected_rows) = results[name].result(), run_sql(name, landing)
-    assert columns == expected_columns
+    (columns, rows), (expected_names, expected_rows) = results[name].result(), run_sql(name, landing)
+    assert [column for column, _ in columns] == expected_names
     assert_same_rows(rows, expected_rows)
+
+
+@pytest.mark.parametrize("name", COMMANDS)
+def test_has_its_column_names_and_types(results, landing, name):
+    columns, _ = results[name].result()
+    assert columns == expected_columns(name, landing)

@@ -176,6 +176,12 @@ class TestVersionedTables:
         assert sorted((file.version, file.row_count) for file in inventory) == [(0, 5), (0, 5), (1, 3), (1, 5), (1, 5)]
         assert all(Path(table.folder.path, file.path).stat().st_size == file.size_bytes for file in inventory)
 
+    def test_a_history_entry_does_not_grow_with_the_number_of_files(self, spark, lake):
+        commit = lake.table("a").write(spark.range(40, numPartitions=40))
+        assert (commit.row_count, len(commit.folders)) == (40, 1)
+        assert commit.size_bytes == sum(path.stat().st_size for path in files_under(lake.root))
+        assert "part-" not in next(Path(lake.root.path).rglob("0*.json")).read_text()
+
     def test_catching_up_adds_only_new_and_grown_moments(self, lake, numbers):
         table, rows = lake.table("a"), [(MONDAY, 1)]
         for arrived in ([], [], [(MONDAY, 2), (TUESDAY, 3)], []):
@@ -185,8 +191,10 @@ class TestVersionedTables:
 
     def test_an_upsert_rewrites_only_the_files_it_touches(self, spark, lake):
         table = lake.table("a")
-        before = table.write(spark.range(8, numPartitions=4).withColumn("state", F.lit("old")))
-        after = table.upsert(frame_of(spark, [(7, "new"), (9, "new")], "id bigint, state string"), ["id"])
+        table.write(spark.range(8, numPartitions=4).withColumn("state", F.lit("old")))
+        table.upsert(frame_of(spark, [(7, "new"), (9, "new")], "id bigint, state string"), ["id"])
         assert_same_rows(table.read(), [*((key, "old") for key in range(7)), (7, "new"), (9, "new")])
-        assert len(set(before.files) & set(after.files)) == 3
+        assert table.files().groupBy("path").count().where("count = 2").count() == 3
+        current = table.files().where("version = 1").agg(F.sum("row_count"), F.sum("size_bytes")).first()
+        assert current == (9, table.describe().size_bytes) and table.describe().row_count == 9
         assert table.read(0).where("state = 'new'").isEmpty()
