@@ -47,7 +47,7 @@ def fractional_cover(histogram: np.ndarray) -> Cover:
 
 
 def _covering_pass(demand: np.ndarray, weights: np.ndarray) -> Cover:
-    """In each round a knapsack prices the configurations by the weights, and the most valuable ones are used for a step.
+    """In each round a knapsack prices the configurations by the weights, and the best ones are used for a step.
 
     The weights of what they cover shrink, so lengths that lag behind become worth more.
     """

@@ -9,7 +9,7 @@ Tokens are the words between ASCII white space, with A to Z in lower case, and o
 known by 64-bit hashes.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
@@ -129,8 +129,8 @@ def _discounted(counts: np.ndarray, discounts: np.ndarray) -> np.ndarray:
     return counts * discounts.take(counts.astype(np.int64), mode="clip")
 
 
-def _log_probabilities(places: np.ndarray, by_length: list[np.ndarray], discounts: tuple[np.ndarray, ...]) -> np.ndarray:
-    """The recursion for the tokens at ``places``. ``by_length[n]`` has the entry of the n tokens ending at each place."""
+def _log_probabilities(places: np.ndarray, by_length: list[np.ndarray], discounts: Sequence[np.ndarray]) -> np.ndarray:
+    """The recursion for the tokens at ``places``. ``by_length[n]`` has the entry of the n-gram ending at each place."""
     if not discounts:
         return np.zeros(len(places))
     counts, (_, totals, backoffs) = by_length[-1][0, places], by_length[-2]
@@ -147,7 +147,7 @@ def _blocks_for(docs: DataFrame, block_bytes: int) -> int:
 
 
 def _token_stream(texts: pa.StringArray, order: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The hashes of all tokens, each text after ``order`` - 1 start marks; the places of the tokens; and texts' sizes."""
+    """The hashes of all tokens, each text after ``order`` - 1 start marks; the tokens' places; and texts' sizes."""
     words, owners = split_words(pc.ascii_lower(texts))
     distinct = words.dictionary_encode()
     # No word has a space in it, so no word is one of these marks.

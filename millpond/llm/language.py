@@ -117,7 +117,7 @@ def _count_ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 @dataclass(frozen=True)
 class _Evidence:
-    """The distinct words of several texts: their ``likelihoods`` by language, their ``counts``, and texts' ``sizes``."""
+    """The distinct words of several texts: their ``likelihoods`` by language and ``counts``, and texts' ``sizes``."""
 
     likelihoods: np.ndarray
     counts: np.ndarray

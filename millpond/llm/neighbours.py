@@ -58,7 +58,8 @@ def nearest_neighbours(
             return _best(empty_frame(spark, _SCORED_SCHEMA), k)
         dimensions = max(dimensions, query_dimensions)
 
-        places = materialize(_places(vectors, queries, Curves.draw(curves, dimensions, seed), dimensions, longest, keep))
+        drawn = Curves.draw(curves, dimensions, seed)
+        places = materialize(_places(vectors, queries, drawn, dimensions, longest, keep))
         vectors = vectors.join(places.where("indexed = 1"), "id").select("id", "vector", "places")
         queries = queries.join(places.where("indexed = 0"), "id").select("id", "vector", "places")
         if window is None:
@@ -69,7 +70,7 @@ def nearest_neighbours(
 
 def _usable(rows: DataFrame) -> DataFrame:
     norm = F.aggregate("embedding", F.lit(0.0), lambda total, component: F.hypot(total, component))
-    rows = rows.select(F.col("vec_id").cast("bigint").alias("id"), F.col("embedding").alias("vector"), norm.alias("norm"))
+    rows = rows.select(F.expr("bigint(vec_id) AS id"), F.col("embedding").alias("vector"), norm.alias("norm"))
     usable = rows.where(F.isnotnull("id") & (F.col("norm") > 0) & (F.col("norm") < float("inf")))
     return usable.groupBy("id").agg(F.max(F.struct("vector", "norm")).alias("row")).select("id", "row.*")
 

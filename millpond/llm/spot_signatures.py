@@ -198,7 +198,7 @@ def _compare_blocks(pairs: DataFrame, threshold: float) -> DataFrame:
 
 
 def _links(left: pa.StructArray, right: pa.StructArray, threshold: float) -> pa.RecordBatch:
-    """As few links as connect all similar sets of two blocks. Overlaps are counted by multiplying incidence matrices."""
+    """As few links as connect all similar sets of two blocks. Overlaps are products of incidence matrices."""
     (left_values, left_sizes), (right_values, right_sizes) = (from_lists(side.field("set")) for side in (left, right))
     common = np.intersect1d(left_values, right_values)
     overlaps = np.zeros((len(left), len(right)))

@@ -95,7 +95,7 @@ def _cut_into_leaves(texts: pa.StringArray, encoder: Encoder, leaf_chunks: int)
 
 
 def _build_trees(leaves: np.ndarray, counts: np.ndarray) -> pa.StructArray:
-    """Trees as arrays in which node n has the children 2n and 2n + 1, node 1 is the root, and leaves are the last half."""
+    """Trees as arrays: node 1 is the root, node n has the children 2n and 2n + 1, and the last half are leaves."""
     widths = 2 ** np.ceil(np.log2(counts)).astype(np.int64)
     origins = starts_of(2 * widths)
     sums = np.zeros((2, 2 * widths.sum()), np.int32)
@@ -115,7 +115,7 @@ class _Draft:
         self.stale: set[int] = set()
 
     def replace(self, start: int, length: int, replacement: str) -> None:
-        """Merge the leaves from the character before the edit to the one after it, so the cuts around them stay valid."""
+        """Merge the leaves from the character before the edit to the one after it, so their outer cuts stay valid."""
         start, end = (min(max(place, 0), len(self.text)) for place in (start, start + length))
         first, size = self._leaf_at(max(start - 1, 0)), len(replacement) - (end - start)
         for leaf in range(first, self._leaf_at(min(end, len(self.text) - 1)) + 1):
@@ -131,7 +131,7 @@ class _Draft:
         return [self.text[start : start + self.chars[leaf]] for leaf, start in starts.items()]
 
     def settle(self, fresh: list[list[list[int]]]) -> None:
-        """Put the leaves made from each stale text in its place. Where one has become several, lay the tree out anew."""
+        """Put the leaves made from each stale text in its place. If one has become several, lay the tree out anew."""
         replaced = dict(zip(sorted(self.stale), fresh))
         if all(len(leaves) == 1 for leaves in fresh):
             for leaf, (sizes,) in replaced.items():

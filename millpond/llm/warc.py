@@ -55,7 +55,7 @@ def header(head: ColumnOrName, name: str) -> Column:
 
 
 def headers(head: ColumnOrName) -> Column:
-    """All header lines after the start line as ``name`` in lower case and ``value``, in their order and with repeats."""
+    """All header lines after the start line as ``name`` in lower case and ``value``, in order and with repeats."""
     lines = F.regexp_extract_all(head, F.lit(r"\n([^\s:]+:[^\r\n]*)"))
 
     def entry(line: Column) -> Column:

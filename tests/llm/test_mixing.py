@@ -59,13 +59,14 @@ def test_each_leaf_takes_the_start_of_its_seeded_epochs(spark, rng):
             used += len(row.text.split())
     assert sorted((row.doc_id, row.epoch) for row in mixed) == sorted(expected)
     assert sum(granted.values()) == sum(len(row[1].split()) for row in rows)
-    assert {row.source: row.epoch for row in sorted(mixed, key=lambda row: row.epoch) if row.lang == "en"} == {"a": 2, "b": 0}
+    assert [max(row.epoch for row in mixed if row.leaf == ["en", source]) for source in "ab"] == [2, 0]
 
 
 def test_odd_rows_and_clashing_columns(spark):
     rows = [(1, "a b", None, None, None)] * 2 + [(2, None, None, None, 4), (None, "c " * 10**6, "en", "a", 0)]
     rows += [(3, "", "de", "a", 0)]
-    docs = frame_of(spark, rows, DOCUMENT_SCHEMA).withColumns(dict.fromkeys(["path", "row", "key", "Epoch"], F.lit("x")))
+    clashing = dict.fromkeys(["path", "row", "key", "Epoch"], F.lit("x"))
+    docs = frame_of(spark, rows, DOCUMENT_SCHEMA).withColumns(clashing)
     mixed = mix_sources(docs, LEVELS, total_tokens=10**9).drop("text").collect()
     drawn = Counter(row.doc_id for row in mixed)
     assert (drawn[1], drawn[None], drawn[3]) == (4, 2, 0) and drawn[2] in (1, 2)

@@ -23,7 +23,8 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, rng, encode_whole):
     passage, long_text = prose(rng, 6), very_long_text()
     odd = [
         *[(100, None, "en"), (101, "", None), (102, "12 34 !!", "de"), (103, prose(rng, 9, "de"), None)],
-        *[(104, clean[0][0], "en"), (1, *clean[1]), (105, long_text, "en"), (106, with_changes(rng, long_text, 3), "en")],
+        *[(104, clean[0][0], "en"), (1, *clean[1])],
+        *[(105, long_text, "en"), (106, with_changes(rng, long_text, 3), "en")],
         *[(107, f"{prose(rng, 9)}\n{passage}", "en"), (108, f"{passage}\n{prose(rng, 9)}", "en"), (109, passage, "en")],
         (None, prose(rng, 9, "es"), "es"),
     ]
@@ -61,7 +62,7 @@ def test_without_any_label_only_texts_without_letters_go(spark):
     assert keep_identified(spark, docs, "unused").collect() == [(0, "word", None, None, None)]
 
 
-@pytest.mark.parametrize(("stage", "rows"), zip(dict(STAGES[1:]).values(), [1, 3, 0, 3]), ids=dict(STAGES[1:]))
+@pytest.mark.parametrize(("stage", "rows"), list(zip(dict(STAGES[1:]).values(), [1, 3, 0, 3])), ids=dict(STAGES[1:]))
 def test_later_stages_take_rows_of_nulls_as_well(spark, stage, rows):
     docs = frame_of(spark, [(None,) * 5, (None,) * 5, (1, "", None, None, None)], DOCUMENT_SCHEMA)
     assert len(stage(spark, docs, "unused").collect()) == rows

@@ -104,13 +104,15 @@ def test_only_permitted_headers_are_merged(spark):
     sent = ["Content-Length: 0", "LINK: c", "link: d", "Connection: close, Server", "Server: new", "Expires: 12:00"]
     merged = resolve_revisits(records_of(spark, response("r", 0, *stored), revisit("v", 1, *sent))).first().headers
     assert [": ".join(each) for each in merged] == [
-        *("content-length: 1", "content-type: text/html", "server: old", "age: 5", "link: c", "link: d", "expires: 12:00")
+        *("content-length: 1", "content-type: text/html", "server: old", "age: 5"),
+        *("link: c", "link: d", "expires: 12:00"),
     ]
 
 
 def test_odd_records_and_clashing_columns(spark):
     archives = [None, b"", *[response("empty", 0, body=b"")] * 2, response("error", 1, status=500)]
-    archives += [response("cut", 2, more=["WARC-Truncated: length"]), response("same_moment", 3), *[revisit("v", 3)] * 2]
+    archives += [response("cut", 2, more=["WARC-Truncated: length"]), response("same_moment", 3)]
+    archives += [revisit("v", 3)] * 2
     archives += [revisit("undated", None), revisit("nowhere", 9, url=""), revisit("other_profile", 9, more=())]
     records = records_of(spark, *archives).withColumns(dict.fromkeys(["row", "match", "outcome"], F.lit("x")))
     all_null = spark.range(1).select([F.lit(None).cast(kind).alias(name) for name, kind in records.dtypes])

@@ -58,7 +58,8 @@ def test_odd_rows_and_clashing_columns(spark, rng):
     docs = texts_frame(spark, rows).withColumns(dict.fromkeys(["key", "copy", "fingerprint"], F.lit("x")))
     components = simhash_components(docs).selectExpr("doc_id", f"least(component_id, {2**62})")
     assert_same_rows(components, [(1, 1), (2, 1), (3, 3), (3, 3), (4, 3), (None, 3), (None, 2**62)])
-    assert_same_rows(drop_near_duplicates(docs), [(*row, "x", "x", "x") for row in [(1, None), (3, text), (None, lonely)]])
+    kept = [(1, None), (3, text), (None, lonely)]
+    assert_same_rows(drop_near_duplicates(docs), [(*row, "x", "x", "x") for row in kept])
 
 
 def test_an_empty_table_gives_no_rows(spark):

@@ -36,7 +36,7 @@ def test_signatures_and_likeness_agree_with_plain_python(spark, rng, distance, l
     pairs = [(text, with_changes(rng, text, 3)) for text in texts]
     pairs += [(left, right) for left in (*ODD_TEXTS, "the", "The END.", "the end") for right in (None, "the end", left)]
     rule = SpotRule(spot_distance=distance, chain_length=length)
-    sets = frame_of(spark, pairs, "a string, b string").select([spot_signatures(side, rule).alias(side) for side in "ab"])
+    sets = frame_of(spark, pairs, "a string, b string").withColumns({on: spot_signatures(on, rule) for on in "ab"})
     plain = [[plain_signatures(text, distance, length) for text in pair] for pair in pairs]
     assert sets.select(F.size("a"), likeness("a", "b")).collect() == [(len(a), jaccard(a, b)) for a, b in plain]
 

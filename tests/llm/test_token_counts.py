@@ -37,8 +37,8 @@ def test_counts_follow_any_edits_like_encoding_the_whole_text(spark, rng, name,
 
         rows = indexed.orderBy("doc_id").collect()
         assert [row.text for row in rows] == texts
-        assert [row.n_tokens for row in rows] == [len(tokenizer.encode(text, add_special_tokens=False)) for text in texts]
         for row in rows:
+            assert row.n_tokens == len(tokenizer.encode(row.text, add_special_tokens=False))
             assert row.token_tree.chars[1] == len(row.text)
             assert_sums_up(row.token_tree.chars)
             assert_sums_up(row.token_tree.tokens)
