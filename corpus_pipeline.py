@@ -34,7 +34,7 @@ def keep_identified(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the least id of each group of copies and near copies. Texts without words are one group."""
+    """Keep the first document by id of each group of copies and near copies. Texts without words are one group."""
     return drop_near_duplicates(docs)
 
 
@@ -73,5 +73,5 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def _working_on(docs: DataFrame, *names: str) -> DataFrame:
-    """The named columns beside the whole row, so that what an operator adds cannot replace a column of the documents."""
+    """The named columns beside the whole row, so that what an operator adds cannot replace one of its columns."""
     return boxed(docs, **{name: F.col(name) for name in names})
