@@ -98,7 +98,7 @@ class GasFlows(SilverDataset):
         return in_runs(self.landed(), runs)
 
     def intake(self, runs: Sequence[Run], keep: Keep) -> Intake:
-        """The check reads a few columns and reduces them to one row per run and series before it meets the watchlist."""
+        """The check reduces a few columns to one row per run and series before it meets the watchlist."""
         flows, watchlist = self.rows_of(runs).where(is_in_request()), self.landing.table("gas_watchlist")
         kinds = flows.select("fetched_at", *SERIES, "line_id", "value_json", computed(found_kind=value_kind()))
         flaw = F.when(~F.col("found_kind").isin(*ALLOWED_KINDS), F.struct("line_id", "found_kind", "value_json"))

@@ -54,5 +54,6 @@ def fit_additive(training: DataFrame, categories: Sequence[str], inputs: Column,
 def _with_effects(rows: DataFrame, effects: Mapping[str, DataFrame]) -> DataFrame:
     rows = rows.withColumn("effects", F.lit(0.0))
     for name, table in effects.items():
-        rows = rows.join(table, name, "left").withColumn("effects", F.expr("effects + coalesce(effect, 0)")).drop("effect")
+        joined = rows.join(table, name, "left")
+        rows = joined.withColumn("effects", F.expr("effects + coalesce(effect, 0)")).drop("effect")
     return rows

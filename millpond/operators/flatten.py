@@ -68,9 +68,9 @@ def flatten_long(records: DataFrame, record: str = "record", missing: str = NO_D
 def flatten_wide(records: DataFrame, record: str = "record", missing: str = NO_DATA) -> DataFrame:
     """Replace each record with one text column per leaf path of any record. Gaps hold ``missing``."""
     wide = widen_all(materialize(records.withColumn(record, _leaves(record, missing))), record)
-    leaves = widened_columns(wide).values()
     kept = [quoted(name) for name in records.columns if name != record]
-    return wide.selectExpr(*kept, *[f"coalesce({quoted(name)}, {sql_string(missing)}) AS {quoted(name)}" for name in leaves])
+    leaves = map(quoted, widened_columns(wide).values())
+    return wide.selectExpr(*kept, *[f"coalesce({name}, {sql_string(missing)}) AS {name}" for name in leaves])
 
 
 @cache

@@ -93,7 +93,7 @@ def late_arrival_catch_up(spark: SparkSession, landing_dir: str) -> DataFrame:
         "source_name string, version bigint, load_no int, fetched_at timestamp, reason string",
     )
     stored = [
-        tables[name].read(commit.version).select(F.lit(name).alias("source_name"), F.lit(commit.version).alias("version"))
+        tables[name].read(commit.version).select(F.lit(name), F.lit(commit.version)).toDF("source_name", "version")
         for name, commit in commits
     ]
     counts = stack_as(spark, stored, "source_name string, version bigint").groupBy("source_name", "version").count()
@@ -107,7 +107,8 @@ def late_arrival_catch_up(spark: SparkSession, landing_dir: str) -> DataFrame:
 def _in_time(responses: DataFrame) -> DataFrame:
     """The responses that arrived before any response of a later run of their source."""
     run = ["source_name", "fetched_at"]
-    later_runs = Window.partitionBy("source_name").orderBy(F.desc("fetched_at")).rowsBetween(Window.unboundedPreceding, -1)
+    newest_first = Window.partitionBy("source_name").orderBy(F.desc("fetched_at"))
+    later_runs = newest_first.rowsBetween(Window.unboundedPreceding, -1)
     firsts = responses.groupBy(*run).agg(F.min("response_id").alias("first_id"))
     deadlines = firsts.select(*run, F.min("first_id").over(later_runs).alias("deadline"))
     return attach(responses, deadlines, run).where("(response_id > deadline) IS NOT TRUE").select(*responses.columns)

@@ -137,7 +137,7 @@ def ingest_files(
 
 
 def _decode(files: DataFrame, registry: Registry) -> DataFrame:
-    """The rows of files of all formats from one scan. JSON passes the Python readers as text and is parsed after them."""
+    """The rows of files of all formats from one scan. JSON passes the Python readers as text and is parsed later."""
     ship_with_tasks(sheet_rows)
     ship_with_tasks(csv_rows)
 

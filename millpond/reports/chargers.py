@@ -183,7 +183,8 @@ def charger_outage_exposure(spark: SparkSession, landing_dir: str) -> DataFrame:
         records = keep(_located_devices(landing))
         runs = F.lit([run.fetched_at for run in list_runs(records)]).cast("array<timestamp>")
         register_run = F.array_max(F.filter(runs, lambda run: run <= F.col("first_seen"))).alias("register_run")
-        incidents = touched.groupBy(INCIDENT).agg(F.min("first_seen").alias("first_seen")).select(INCIDENT, register_run)
+        first_sightings = touched.groupBy(INCIDENT).agg(F.min("first_seen").alias("first_seen"))
+        incidents = first_sightings.select(INCIDENT, register_run)
 
         devices = last_per_key(records.where(F.isnotnull("device_id")), ["fetched_at", "device_id"], RECORD_ID)
         sectors = devices.groupBy(F.col("fetched_at").alias("register_run"), "sector").agg(

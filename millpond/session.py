@@ -39,7 +39,7 @@ LOCAL_TASK_COUNTS = ("spark.sql.shuffle.partitions", "spark.sql.sources.parallel
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start a tuned session, or join and tune the running one. Results do not depend on these settings, only speed does."""
+    """Start a session or join the running one, and tune it. Only speed depends on these settings, not results."""
     builder = SparkSession.builder.appName("millpond").config(map={**SETTINGS, **(settings or {})})
     spark = (builder.master(master) if master else builder).getOrCreate()
     tune(spark)

@@ -73,7 +73,7 @@ def open_archive(content: bytes | None) -> zipfile.ZipFile:
 
 
 def validated[Item](read: Callable[[], Iterator[Item]]) -> Iterator[Item]:
-    """What ``read`` yields, once it has been seen to get to its end. A long file is read twice instead of being held."""
+    """What ``read`` yields, once it is known to get to its end. A long file is read twice instead of being held."""
     items = read()
     first = list(islice(items, _ROWS_PER_BATCH))
     return read() if sum(1 for _ in items) else iter(first)

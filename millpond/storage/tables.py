@@ -23,7 +23,7 @@ from pyspark.sql.types import StructType
 
 from millpond.errors import NoDataError, SchemaMismatchError, TableExistsError
 from millpond.functions.columns import quoted, struct_of
-from millpond.functions.times import from_micros, to_micros, utc_text
+from millpond.functions.times import to_micros, utc_text
 from millpond.operators.frames import empty_frame
 from millpond.operators.keyed import with_keys_of
 from millpond.operators.reshape import columns_first
@@ -201,7 +201,7 @@ class VersionedTable:
             head = self._commit(head, schema, written, mode="overwrite", note=note(run), run=run, at=run.fetched_at)
 
     def restore_newest(self, note: str | None = None) -> None:
-        """If late rows have left an older run current, add a version with the newest one's folders. No data is copied."""
+        """If late rows have left an older run current, add a version that names the newest one's folders again."""
         published, head = self.published_runs(), self._head()
         if published and head.run and head.run.fetched_at < max(published):
             newest = published[max(published)]

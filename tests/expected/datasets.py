@@ -381,7 +381,8 @@ def typed_values(place):
             yield from typed_values((owner, f"{path}/{step}", value.get(key)) for owner, path, value in place)
     else:
         numbers = [value for _, _, value in place if kind(value) in ("integer", "float")]
-        fits = all(-(2**63) <= int(text(n)) < 2**63 if kind(n) == "integer" else math.isfinite(number(n)) for n in numbers)
+        integers = [int(text(value)) for value in numbers if kind(value) == "integer"]
+        fits = all(-(2**63) <= each < 2**63 for each in integers) and all(map(math.isfinite, map(number, numbers)))
         name, convert = ("boolean", bool) if kinds == {"boolean"} else ("string", text)
         if fits and len(numbers) == len(place):
             name, convert = ("double", number) if "float" in kinds else ("bigint", lambda value: int(text(value)))
@@ -390,7 +391,7 @@ def typed_values(place):
 
 def data_roadmap_typed(tables):
     for moment, run in by_run(responses(tables, "data_roadmap")).items():
-        tickets = [((response.id, pos), "", record) for response, pos, record in records(run) if kind(record) == "object"]
+        tickets = [((page.id, pos), "", record) for page, pos, record in records(run) if kind(record) == "object"]
         for owner, path, name, value in typed_values(tickets):
             cells = [value if name == column else None for column in ("bigint", "double", "boolean", "string")]
             yield moment, *owner, path, name, *cells

@@ -34,8 +34,8 @@ def beside_an_ordinary_record(template="%s"):
 
 
 def test_such_bodies_are_readable(run):
-    bodies = {"catalogue_exports": beside_an_ordinary_record(), "trade_exports": beside_an_ordinary_record('{"barriers":%s}')}
-    assert run("unreadable_responses", **bodies).isEmpty()
+    lists, pages = beside_an_ordinary_record(), beside_an_ordinary_record('{"barriers":%s}')
+    assert run("unreadable_responses", catalogue_exports=lists, trade_exports=pages).isEmpty()
 
 
 def test_they_are_flattened_to_the_bottom(run):

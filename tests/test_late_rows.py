@@ -9,6 +9,7 @@ from millpond.functions.times import utc
 from tests.support.tables import assert_same_rows, rows_of
 
 FIRST, SECOND, NEWEST = utc(2024, 10, 7), utc(2024, 10, 14), utc(2024, 10, 21)
+ID_COLUMNS = ["line_id", "row_id", "response_id"]
 
 # The first run grows to three rows, the second arrives wholly late, and then the newest is shown again.
 ARRIVALS = [[FIRST, NEWEST, NEWEST], [FIRST, FIRST, *[SECOND] * 4], []]
@@ -20,11 +21,12 @@ def after_late_rows(spark, new_landing, lake):
     def run(name, *tables):
         ids = iter(range(100))
         for moments in ARRIVALS:
-            rows = [{"fetched_at": at} | dict.fromkeys(["line_id", "row_id", "response_id"], next(ids)) for at in moments]
+            rows = [{"fetched_at": at} | dict.fromkeys(ID_COLUMNS, next(ids)) for at in moments]
             for table in tables:
                 body = {"ChargeDevice": [{}, {"Connector": 5}]} if table == "charge_registry" else [{"a": 1}]
                 source_name = "city_charge_points" if "charge_registry" in tables else "smart_meters"
-                new_landing.land(**{table: [row | {"source_name": source_name, "body": json.dumps(body)} for row in rows]})
+                response = {"source_name": source_name, "body": json.dumps(body)}
+                new_landing.land(**{table: [row | response for row in rows]})
             result = COMMANDS[name](spark, new_landing.path, lake.root.path)
         return result
 
@@ -33,7 +35,11 @@ def after_late_rows(spark, new_landing, lake):
 
 @pytest.mark.parametrize(
     ("name", "table"),
-    [("table_history", "trade_exports"), ("table_browser_report", "fault_rows"), ("table_schema_overwrite", "open_feeds")],
+    [
+        ("table_history", "trade_exports"),
+        ("table_browser_report", "fault_rows"),
+        ("table_schema_overwrite", "open_feeds"),
+    ],
 )
 def test_each_new_or_grown_run_gets_a_version(after_late_rows, name, table):
     assert_same_rows(after_late_rows(name, table).select("version", "row_count").distinct(), VERSIONS)

@@ -25,7 +25,7 @@ def device(device_id, postcode, status, connectors):
 
 
 DEVICES = [device("a", "N9 9ZZ", "Planned", 5), device("a", " n1 1ab ", "In service", 2), device("b", "N2 2CD", "", 1)]
-PROJECTS = [["Ref ID", "Technology", "Capacity (MW)"], [1, "Solar", 9], [1, " Wind ", 2.5], [2, "WIND", "tbc"], [None, "x"]]
+PROJECTS = [["Ref ID", "Technology", "Capacity (MW)"], [1, "Sun", 9], [1, " Wind ", 2.5], [2, "WIND", "?"], [None, "x"]]
 TICKETS = '[{"labels": "x", "plan": {"a/b": 1, "done": true}}, {"labels": ["y", 2], "plan": {"a/b": 2.5}, "n": 3}, 4]'
 
 TABLES = dict.fromkeys(SCHEMAS, []) | {
@@ -37,7 +37,8 @@ TABLES = dict.fromkeys(SCHEMAS, []) | {
         (3, LATER, "a", "entry", "2024-10-17", "12", "2024-10-19T11:00Z"),
         (4, LATER, "c", "entry", "2024-10-21", "0", None),
         (5, LATER, None, "entry", "2024-10-29", "1.5", None),
-        **{"indicator_name": "Physical Flow", "period_type": "day", "data_set": "1", "operator_key": "O", "point_key": "P"},
+        **{"indicator_name": "Physical Flow", "period_type": "day", "data_set": "1"},
+        **{"operator_key": "O", "point_key": "P"},
     ),
     "gas_watchlist": table("point_direction", ["OPentry"], ["OPentry"]),
     "fault_rows": table(
@@ -70,7 +71,9 @@ TABLES = dict.fromkeys(SCHEMAS, []) | {
         (2, "renewable_planning", "r.xlsx", workbook({"REPD": PROJECTS})),
         fetched_at=MONDAY,
     ),
-    "feed_registry": table("source_name cadence", ("gas_flows", "weekly"), ("meter_extracts", "monthly"), ("idle", None)),
+    "feed_registry": table(
+        "source_name cadence", ("gas_flows", "weekly"), ("meter_extracts", "monthly"), ("idle", None)
+    ),
 }
 
 WRITTEN_TO_NOTHING = [(mode, False, "written", 0, 1) for mode in ("append", "overwrite", "ignore", "error")]
@@ -85,13 +88,15 @@ EXAMPLES = {
     "gas_daily_balance": (
         "true",
         "gas_day entry_amount exit_amount net_amount series_count without_amount",
-        [(date(2024, 10, 17), 12, 4, 8, 2, 0), (date(2024, 10, 21), 0, 0, 0, 1, 0), (date(2024, 10, 29), 0, 0, 0, 1, 1)],
+        [(date(2024, 10, 17), 12, 4, 8, 2, 0), (date(2024, 10, 21), 0, 0, 0, 1, 0)]
+        + [(date(2024, 10, 29), 0, 0, 0, 1, 1)],
     ),
     "gas_missing_days": ("true", "*", [("O", "P", "entry", date(2024, 10, 18), date(2024, 10, 20), 3)]),
     "gas_request_filter": (
         "true",
         "fetched_at outcome row_count",
-        [(SUNDAY, "requested", 1), (SUNDAY, "not_watched", 2), *((LATER, why, 1) for why in ("too_old", "requested", "future"))],
+        [(SUNDAY, "requested", 1), (SUNDAY, "not_watched", 2)]
+        + [(LATER, outcome, 1) for outcome in ("too_old", "requested", "future")],
     ),
     "gas_value_kinds": (
         "true",
