@@ -9,7 +9,7 @@ Tokens are the words between ASCII white space, with A to Z in lower case, and o
 known by 64-bit hashes.
 """
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
@@ -21,13 +21,15 @@ from pyspark.sql import functions as F
 
 from millpond.llm.arrays import hash_pairs, hash_strings, ranges, starts_of
 from millpond.llm.frames import document_key, steps
-from millpond.llm.sharded import SHARD_SCHEMA, deal, look_up, unpack
+from millpond.llm.sharded import SENT_SCHEMA, SHARD_SCHEMA, Entries, Layout, Request, ShardedTable, deal, gather, unpack
 from millpond.llm.texts import filled, split_words, text_slices
 from millpond.operators.frames import empty_frame
 from millpond.storage.scratch import materialize
 
 BLOCK_BYTES = 4 * 2**20
+MAX_FAN_OUT = 1024
 
+_SMALLEST_BLOCK_BYTES = 2**17
 _SCORES_SCHEMA = "doc_id bigint, n_tokens bigint, n_known bigint, base_score double, score double"
 _EMPTY_CONTEXT = np.uint64(0)
 
@@ -40,38 +42,43 @@ class KatzModel:
     ``vocabulary`` the distinct ones.
     """
 
-    table: DataFrame
-    shards: int
+    table: ShardedTable
     discounts: tuple[np.ndarray, ...]
     tokens: int
     vocabulary: int
 
 
-def train_katz(docs: DataFrame, order: int = 2, max_discounted: int = 5, block_bytes: int = BLOCK_BYTES) -> KatzModel:
+def train_katz(
+    docs: DataFrame,
+    order: int = 2,
+    max_discounted: int = 5,
+    block_bytes: int = BLOCK_BYTES,
+    max_fan_out: int = MAX_FAN_OUT,
+) -> KatzModel:
     """Count all n-grams up to ``order`` in every whole ``text``, and store the model in the shared folder.
 
-    There is a shard for every ``block_bytes`` of text, which bounds a task's memory and changes no result. A null or
+    ``block_bytes`` of text per shard and ``max_fan_out`` bound what a task holds, and change no result. A null or
     empty text is one end token, and repeated rows count each time. Other columns are ignored. An empty table gives a
     model in which every token is the unknown word and has probability 1.
     """
     if order < 1:
         raise ValueError(f"The order must be at least 1, not {order}")
-    shards = _blocks_for(docs, block_bytes)
-    tables, discounts, shorter = [], [], empty_frame(docs.sparkSession, SHARD_SCHEMA)
+    layout = Layout.for_shards(_blocks_for(docs, block_bytes), max_fan_out)
+    tables, discounts, shorter = [], [], ShardedTable(empty_frame(docs.sparkSession, SHARD_SCHEMA), 1, layout)
     with steps(docs.sparkSession) as keep:
         for length in range(1, order + 1):
-            counted = keep(_count_ngrams(docs, length, shards, max_discounted, block_bytes))
+            counted = keep(_count_ngrams(docs, length, layout, max_discounted, block_bytes))
             tokens, spectrum = _totals(counted, max_discounted)
             if length == 1:
                 vocabulary = int(spectrum.sum())
             discounts.append(good_turing_discounts(spectrum[:-1]))
 
             ngrams = counted.select(F.col("shard").alias("block"), "bundle")
-            contexts = materialize(_weigh_contexts(ngrams, shorter, discounts[-1], shards))
-            tables += [contexts, materialize(_counts_by_key(ngrams, shards))]
+            contexts = ShardedTable(materialize(_weigh_contexts(ngrams, shorter, discounts[-1])), 3, layout)
+            tables += [contexts.rows, materialize(_counts_by_key(ngrams, layout.shards))]
             if length < order:
-                shorter = keep(_probabilities(ngrams, contexts, discounts[-1], shards))
-    return KatzModel(reduce(DataFrame.union, tables), shards, tuple(discounts), tokens, vocabulary)
+                shorter = ShardedTable(keep(_probabilities(ngrams, contexts, discounts[-1])), 1, layout)
+    return KatzModel(ShardedTable(reduce(DataFrame.union, tables), 3, layout), tuple(discounts), tokens, vocabulary)
 
 
 def score_texts(docs: DataFrame, model: KatzModel, passes: int = 3, block_bytes: int = BLOCK_BYTES) -> DataFrame:
@@ -82,10 +89,10 @@ def score_texts(docs: DataFrame, model: KatzModel, passes: int = 3, block_bytes:
     text is one end token. Rows that are repeated or have no ``doc_id`` are each scored like any other. An empty table
     gives no rows; other columns are ignored.
     """
-    blocks = _blocks_for(docs, block_bytes * passes)
+    blocks = _blocks_for(docs, block_bytes, passes)
     order, discounts, add_one_total = len(model.discounts), model.discounts, model.tokens + model.vocabulary + 1
 
-    def prepare(rows: pa.Table) -> tuple[np.ndarray, Callable[[np.ndarray], pa.Table]]:
+    def prepare(rows: pa.Table) -> Request:
         stream, places, sizes = _token_stream(filled(rows["text"].combine_chunks()), order)
 
         def finish(found: np.ndarray) -> pa.Table:
@@ -104,11 +111,11 @@ def score_texts(docs: DataFrame, model: KatzModel, passes: int = 3, block_bytes:
 
         return np.concatenate([[_EMPTY_CONTEXT], *_keys_by_length(stream, order)]), finish
 
-    lot = F.pmod(F.xxhash64(document_key(), F.octet_length("text")), F.lit(blocks * passes)).cast("int")
-    dealt = docs.select(F.col("doc_id").cast("bigint"), "text", lot.alias("block"))
+    lot = F.pmod(F.xxhash64(document_key(), F.octet_length("text")), F.lit(blocks * passes))
+    columns = F.col("doc_id").cast("bigint"), "text", F.floor(lot / passes).cast("int").alias("block")
     with steps(docs.sparkSession):
-        parts = [dealt.where(F.col("block") % passes == part) for part in range(passes)]
-        scored = [materialize(look_up(part, prepare, model.table, 3, model.shards, _SCORES_SCHEMA)) for part in parts]
+        parts = [docs.where(lot % passes == part).select(*columns) for part in range(passes)]
+        scored = [materialize(model.table.look_up(part, blocks, prepare, _SCORES_SCHEMA)) for part in parts]
     return reduce(DataFrame.union, scored)
 
 
@@ -141,9 +148,11 @@ def _log_probabilities(places: np.ndarray, by_length: list[np.ndarray], discount
     return logs
 
 
-def _blocks_for(docs: DataFrame, block_bytes: int) -> int:
-    size = docs.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + 16)).first()[0] or 0
-    return size // block_bytes + 1
+def _blocks_for(docs: DataFrame, block_bytes: int, passes: int = 1) -> int:
+    """Enough blocks per pass to keep each within ``block_bytes``, and one per partition unless that makes them tiny."""
+    size = (docs.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + 16)).first()[0] or 0) // passes
+    partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return max(size // block_bytes + 1, min(partitions, size // _SMALLEST_BLOCK_BYTES))
 
 
 def _token_stream(texts: pa.StringArray, order: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -173,7 +182,7 @@ def _keys_by_length(stream: np.ndarray, order: int) -> list[np.ndarray]:
     return [hash_pairs(*_halves(stream, length)) for length in range(1, order + 1)]
 
 
-def _added_up(contexts: np.ndarray, suffixes: np.ndarray, counts: np.ndarray | None) -> tuple[np.ndarray, list]:
+def _added_up(contexts: np.ndarray, suffixes: np.ndarray, counts: np.ndarray | None) -> Entries:
     """The sorted distinct keys of some n-grams, and for each its context, suffix and total count."""
     keys, places = np.unique(hash_pairs(contexts, suffixes), return_inverse=True)
     examples = np.empty(len(keys), np.int64)
@@ -181,7 +190,7 @@ def _added_up(contexts: np.ndarray, suffixes: np.ndarray, counts: np.ndarray | N
     return keys, [contexts[examples], suffixes[examples], np.bincount(places, counts).astype(float)]
 
 
-def _count_ngrams(docs: DataFrame, length: int, shards: int, max_discounted: int, block_bytes: int) -> DataFrame:
+def _count_ngrams(docs: DataFrame, length: int, layout: Layout, max_discounted: int, block_bytes: int) -> DataFrame:
     """Per shard a bundle of context, suffix and count, with the sum of its counts and its ``spectrum`` of counts."""
 
     def count_in_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -190,18 +199,22 @@ def _count_ngrams(docs: DataFrame, length: int, shards: int, max_discounted: int
             for part in text_slices(texts, block_bytes):
                 stream, places, _ = _token_stream(texts[part], length)
                 contexts, suffixes = _halves(stream, length)
-                yield from deal(*_added_up(contexts[places], suffixes[places], None), shards).to_batches()
+                yield from deal(*_added_up(contexts[places], suffixes[places], None), layout.fan_out).to_batches()
+
+    def merge(rows: pa.Table) -> Entries:
+        halves, (counts,) = unpack(rows["bundle"], 2, 1)
+        return _added_up(*halves, counts)
 
     def count_in_shard(rows: pa.Table) -> pa.Table:
-        halves, (counts,) = unpack(rows, 2, 1)
-        keys, columns = _added_up(*halves, counts)
+        keys, columns = merge(rows)
         counts = columns[-1].astype(np.int64)
         spectrum = np.bincount(np.minimum(counts, max_discounted + 2), minlength=max_discounted + 3)
-        bundled = deal(keys, columns, shards)
+        bundled = deal(keys, columns, layout.shards)
         return bundled.append_column("tokens", [[counts.sum()]]).append_column("spectrum", [[spectrum]])
 
-    partial = docs.select("text").mapInArrow(count_in_task, SHARD_SCHEMA)
-    return partial.groupBy("shard").applyInArrow(count_in_shard, f"{SHARD_SCHEMA}, tokens long, spectrum array<long>")
+    sent = docs.select("text").mapInArrow(count_in_task, SHARD_SCHEMA).withColumn("sender", F.spark_partition_id())
+    schema = f"{SHARD_SCHEMA}, tokens bigint, spectrum array<bigint>"
+    return gather(sent, merge, layout).applyInArrow(count_in_shard, schema)
 
 
 def _totals(counted: DataFrame, max_discounted: int) -> tuple[int, np.ndarray]:
@@ -210,50 +223,56 @@ def _totals(counted: DataFrame, max_discounted: int) -> tuple[int, np.ndarray]:
     return tokens, np.array(spectrum, float)
 
 
-def _weigh_contexts(ngrams: DataFrame, shorter: DataFrame, discounts: np.ndarray, shards: int) -> DataFrame:
+def _weigh_contexts(ngrams: DataFrame, shorter: ShardedTable, discounts: np.ndarray) -> DataFrame:
     """Each context's total and backoff weight, given the probabilities of the ``shorter`` n-grams.
 
     The weight is the mass that the context's n-grams give up, over the mass that the shorter context has for all
     other words. A context whose n-grams give up nothing counts one event more, so that no word is impossible after it.
     """
+    layout = shorter.layout
 
-    def sum_by_context(contexts: np.ndarray, columns: list[np.ndarray]) -> tuple[np.ndarray, list[np.ndarray]]:
+    def sum_by_context(contexts: np.ndarray, columns: Sequence[np.ndarray]) -> Entries:
         keys, places = np.unique(contexts, return_inverse=True)
-        return keys, [np.bincount(places, column) for column in columns]
+        return keys, [keys, *(np.bincount(places, column) for column in columns)]
 
-    def prepare(rows: pa.Table) -> tuple[np.ndarray, Callable[[np.ndarray], pa.Table]]:
-        (contexts, suffixes), (counts,) = unpack(rows, 2, 1)
+    def prepare(rows: pa.Table) -> Request:
+        (contexts, suffixes), (counts,) = unpack(rows["bundle"], 2, 1)
 
         def finish(found: np.ndarray) -> pa.Table:
-            keys, sums = sum_by_context(contexts, [counts, counts - _discounted(counts, discounts), found[0]])
-            return deal(keys, [keys, *sums], shards)
+            sums = sum_by_context(contexts, [counts, counts - _discounted(counts, discounts), found[0]])
+            return deal(*sums, layout.fan_out, rows["block"][0])
 
         return suffixes, finish
 
+    def merge(rows: pa.Table) -> Entries:
+        (contexts,), partial_sums = unpack(rows["bundle"], 1, 3)
+        return sum_by_context(contexts, partial_sums)
+
     def weigh(rows: pa.Table) -> pa.Table:
-        (contexts,), partial_sums = unpack(rows, 1, 3)
-        keys, (totals, freed, taken) = sum_by_context(contexts, partial_sums)
+        keys, (_, totals, freed, taken) = merge(rows)
         totals, freed = totals + (freed == 0), freed + (freed == 0)
-        return deal(keys, [keys, np.zeros(len(keys)), totals, np.log10(freed / totals / (1 - taken))], shards)
+        return deal(keys, [keys, np.zeros(len(keys)), totals, np.log10(freed / totals / (1 - taken))], layout.shards)
 
-    return look_up(ngrams, prepare, shorter, 1, shards, SHARD_SCHEMA).groupBy("shard").applyInArrow(weigh, SHARD_SCHEMA)
+    sent = shorter.look_up(ngrams, layout.shards, prepare, SENT_SCHEMA)
+    return gather(sent, merge, layout).applyInArrow(weigh, SHARD_SCHEMA)
 
 
-def _probabilities(ngrams: DataFrame, contexts: DataFrame, discounts: np.ndarray, shards: int) -> DataFrame:
-    def prepare(rows: pa.Table) -> tuple[np.ndarray, Callable[[np.ndarray], pa.Table]]:
-        halves, (counts,) = unpack(rows, 2, 1)
+def _probabilities(ngrams: DataFrame, contexts: ShardedTable, discounts: np.ndarray) -> DataFrame:
+    shards = contexts.layout.shards
+
+    def prepare(rows: pa.Table) -> Request:
+        halves, (counts,) = unpack(rows["bundle"], 2, 1)
         keys = hash_pairs(*halves)
         return halves[0], lambda found: deal(keys, [keys, _discounted(counts, discounts) / found[1]], shards)
 
-    return look_up(ngrams, prepare, contexts, 3, shards, SHARD_SCHEMA)
+    return contexts.look_up(ngrams, shards, prepare, SHARD_SCHEMA)
 
 
 def _counts_by_key(ngrams: DataFrame, shards: int) -> DataFrame:
     def rekey(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row in range(len(batch)):
-                halves, (counts,) = unpack(batch[row : row + 1], 2, 1)
-                keys, nothing = hash_pairs(*halves), np.zeros(len(counts))
-                yield from deal(keys, [keys, counts, nothing, nothing], shards).to_batches()
+        for bundle in (bundle for batch in batches for bundle in batch["bundle"]):
+            halves, (counts,) = unpack([bundle], 2, 1)
+            keys, nothing = hash_pairs(*halves), np.zeros(len(counts))
+            yield from deal(keys, [keys, counts, nothing, nothing], shards).to_batches()
 
     return ngrams.mapInArrow(rekey, SHARD_SCHEMA)

@@ -3,17 +3,47 @@
 An n-gram table has about as many entries as its corpus has words, and a Spark row for each would be several times the
 size of the text. Here a row is a ``shard``, which is a range of hashes, and a compressed ``bundle`` of columns. Spark
 partitions, stores and groups the rows; a task works on the arrays of one shard or one block of input at a time.
+
+If every block sent to every shard, bundles would shrink to single entries as the corpus grows. So with many shards the
+entries travel in several hops, each to a finer range, and are merged on the way. Every group then stays the size of a
+block, and every bundle a fixed fraction of that.
 """
 
+import math
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import functions as F
 
 SHARD_SCHEMA = "shard int, bundle binary"
-_MESSAGE_SCHEMA = f"{SHARD_SCHEMA}, block int"
+SENT_SCHEMA = f"{SHARD_SCHEMA}, sender int"
+
+Entries = tuple[np.ndarray, Sequence[np.ndarray]]
+Request = tuple[np.ndarray, Callable[[np.ndarray], pa.Table]]
+
+
+@dataclass(frozen=True)
+class Layout:
+    """Each of the ``hops`` divides a range of hashes into ``fan_out`` finer ones. The finest are the shards."""
+
+    fan_out: int
+    hops: int
+
+    @classmethod
+    def for_shards(cls, shards: int, max_fan_out: int) -> "Layout":
+        if max_fan_out < 2:
+            raise ValueError(f"A hop must divide a range at least in two, not in {max_fan_out}")
+        hops = next(hops for hops in count(1) if max_fan_out**hops >= shards)
+        return cls(math.ceil(shards ** (1 / hops)), hops)
+
+    @property
+    def shards(self) -> int:
+        return self.fan_out**self.hops
 
 
 def pack(columns: Sequence[np.ndarray]) -> bytes:
@@ -21,60 +51,99 @@ def pack(columns: Sequence[np.ndarray]) -> bytes:
     return zstandard.compress(b"".join(column.tobytes() for column in columns), 1)
 
 
-def unpack(rows: pa.Table | pa.RecordBatch, hashes: int, numbers: int) -> tuple[np.ndarray, np.ndarray]:
-    """The columns of all bundles of some rows, one bundle after the other: first those of hashes, then of floats."""
+def unpack(bundles: pa.ChunkedArray | Sequence[pa.Scalar], hashes: int, numbers: int) -> tuple[np.ndarray, np.ndarray]:
+    """The columns of some bundles, one bundle after the other: first those of hashes, then those of floats."""
     width = hashes + numbers
-    parts = [np.frombuffer(zstandard.decompress(each.as_buffer()), np.uint64) for each in rows["bundle"]]
+    parts = [np.frombuffer(zstandard.decompress(bundle.as_buffer()), np.uint64) for bundle in bundles]
     columns = np.hstack([np.empty((width, 0), np.uint64), *(part.reshape(width, -1) for part in parts)])
     return columns[:hashes], columns[hashes:].view(float)
 
 
-def deal(keys: np.ndarray, columns: Sequence[np.ndarray], shards: int) -> pa.Table:
-    """Rows that bundle the ``columns`` by the shards of their sorted ``keys``."""
-    homes = ((keys >> 32) * np.uint64(shards) >> 32).astype(np.int32)
+def deal(keys: np.ndarray, columns: Sequence[np.ndarray], ranges: int, sender: pa.Scalar | None = None) -> pa.Table:
+    """Rows that bundle the ``columns`` by which of so many ``ranges`` their sorted ``keys`` are in."""
+    homes = ((keys >> 32) * np.uint64(ranges) >> 32).astype(np.int32)
     starts = np.flatnonzero(np.diff(homes, prepend=-1))
     bundles = [pack([column[start:end] for column in columns]) for start, end in zip(starts, [*starts[1:], None])]
-    return pa.table({"shard": homes[starts], "bundle": pa.array(bundles, pa.binary())})
-
-
-def look_up(
-    blocks: DataFrame,
-    prepare: Callable[[pa.Table], tuple[np.ndarray, Callable[[np.ndarray], pa.Table]]],
-    table: DataFrame,
-    numbers: int,
-    shards: int,
-    schema: str,
-) -> DataFrame:
-    """Join each ``block`` of rows with a table whose bundles are a column of keys and ``numbers`` columns of floats.
-
-    ``prepare`` gives the keys that a block needs, and a function that makes its result rows from their numbers. These
-    are 0 for a key that is missing, and added up for a key in several bundles. A block asks for each key once, so a
-    frequent key weighs no more on its shard than any other key that every block has.
-    """
-
-    def ask(rows: pa.Table) -> pa.Table:
-        keys = np.sort(prepare(rows)[0])
-        keys = np.append(keys[:1], keys[1:][keys[1:] != keys[:-1]])
-        questions = deal(keys, [keys], shards)
-        return questions.append_column("block", pa.repeat(rows["block"][0], len(questions)))
-
-    def answer(questions: pa.Table, stored: pa.Table) -> pa.Table:
-        entries = [unpack(stored[row : row + 1], 1, numbers) for row in range(len(stored))]
-        answers = []
-        for row in range(len(questions)):
-            (wanted,), _ = unpack(questions[row : row + 1], 1, 0)
-            found = np.zeros((numbers, len(wanted)))
-            for (keys,), values in entries:
-                places = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
-                found += np.where(keys[places] == wanted, values.take(places, axis=1), 0)
-            answers.append(pack(found))
-        return questions.set_column(1, "bundle", pa.array(answers, pa.binary()))
-
-    def conclude(rows: pa.Table, answers: pa.Table) -> pa.Table:
-        keys, finish = prepare(rows)
-        _, found = unpack(answers.sort_by("shard"), 0, numbers)
-        return finish(found.take(np.unique(keys, return_inverse=True)[1], axis=1))
-
-    questions = blocks.groupBy("block").applyInArrow(ask, _MESSAGE_SCHEMA)
-    answers = questions.groupBy("shard").cogroup(table.groupBy("shard")).applyInArrow(answer, _MESSAGE_SCHEMA)
-    return blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(conclude, schema)
+    rows = pa.table({"shard": homes[starts], "bundle": pa.array(bundles, pa.binary())})
+    return rows if sender is None else rows.append_column("sender", pa.repeat(sender, len(rows)))
+
+
+def gather(sent: DataFrame, merge: Callable[[pa.Table], Entries], layout: Layout) -> GroupedData:
+    """Group by shard the rows that were dealt for the first hop. ``merge`` adds up the bundles that meet on the way."""
+
+    def pass_on(ranges: int) -> Callable[[pa.Table], pa.Table]:
+        return lambda rows: deal(*merge(rows), ranges, rows["sender"][0])
+
+    for hop in range(1, layout.hops):
+        meetings = sent.withColumn("sender", F.col("sender") % layout.fan_out ** (layout.hops - hop))
+        sent = meetings.groupBy("shard", "sender").applyInArrow(pass_on(layout.fan_out ** (hop + 1)), SENT_SCHEMA)
+    return sent.groupBy("shard")
+
+
+@dataclass(frozen=True)
+class ShardedTable:
+    """``rows`` whose bundles are a sorted column of keys and so many columns of ``numbers``."""
+
+    rows: DataFrame
+    numbers: int
+    layout: Layout
+
+    def look_up(self, rows: DataFrame, blocks: int, prepare: Callable[[pa.Table], Request], schema: str) -> DataFrame:
+        """Join the table to each ``block`` of rows, numbered from 0 up to ``blocks``.
+
+        ``prepare`` gives the keys that a block needs, and a function that makes its result rows from their numbers.
+        These are 0 for a key that is missing, and added up for a key in several bundles. Whoever asks does so once per
+        key, so a frequent key weighs no more than any other. With more blocks than shards, the shards are copied.
+        """
+        return self._relay(rows.withColumn("shard", F.lit(0)), 1, -(-blocks // self.layout.shards), prepare, schema)
+
+    def _relay(
+        self, askers: DataFrame, hop: int, copies: int, prepare: Callable[[pa.Table], Request], schema: str
+    ) -> DataFrame:
+        fan_out, numbers, group = self.layout.fan_out, self.numbers, ["shard", "block"]
+
+        def ask(rows: pa.Table) -> pa.Table:
+            keys = np.sort(prepare(rows)[0])
+            keys = np.append(keys[:1], keys[1:][keys[1:] != keys[:-1]])
+            return deal(keys, [keys], fan_out**hop, rows["block"][0])
+
+        def answer(questions: pa.Table, stored: pa.Table) -> pa.Table:
+            keys, finish = _pooled(questions)
+            return finish(_search(stored, numbers, keys))
+
+        def conclude(rows: pa.Table, answers: pa.Table) -> pa.Table:
+            keys, finish = prepare(rows)
+            _, found = unpack(answers.sort_by("range")["bundle"], 0, numbers)
+            return finish(found.take(np.unique(keys, return_inverse=True)[1], axis=1))
+
+        asked = askers.groupBy(group).applyInArrow(ask, SENT_SCHEMA)
+        questions = asked.withColumn("block", F.expr(f"int(sender div {fan_out})"))
+        if hop < self.layout.hops:
+            answers = self._relay(questions, hop + 1, copies, _pooled, SENT_SCHEMA)
+        else:
+            stored = self.rows.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(copies - 1))))
+            answers = questions.groupBy(group).cogroup(stored.groupBy(group)).applyInArrow(answer, SENT_SCHEMA)
+        back = answers.selectExpr(f"int(shard div {fan_out}) AS shard", "sender AS block", "shard AS range", "bundle")
+        return askers.groupBy(group).cogroup(back.groupBy(group)).applyInArrow(conclude, schema)
+
+
+def _pooled(questions: pa.Table) -> Request:
+    """The keys of several senders as one request, whose result is an answer to each."""
+    asked = [unpack([bundle], 1, 0)[0][0] for bundle in questions["bundle"]]
+
+    def finish(found: np.ndarray) -> pa.Table:
+        answers = np.split(found, np.cumsum([len(keys) for keys in asked], dtype=np.int64), axis=1)[:-1]
+        bundles = pa.array(map(pack, answers), pa.binary())
+        return pa.table({"shard": questions["shard"], "bundle": bundles, "sender": questions["sender"]})
+
+    return np.concatenate([np.empty(0, np.uint64), *asked]), finish
+
+
+def _search(stored: pa.Table, numbers: int, wanted: np.ndarray) -> np.ndarray:
+    found = np.zeros((numbers, len(wanted)))
+    for bundle in stored["bundle"]:
+        (keys,), values = unpack([bundle], 1, numbers)
+        places = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
+        hits = np.flatnonzero(keys[places] == wanted)
+        found[:, hits] += values[:, places[hits]]
+    return found

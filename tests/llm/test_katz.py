@@ -67,17 +67,17 @@ def chained_text(rng):
 
 
 @pytest.mark.usefixtures("many_tasks")
-@pytest.mark.parametrize("order", [1, 2, 3, 4])
-def test_scores_agree_with_a_plain_model_that_sums_to_one(spark, rng, order):
+@pytest.mark.parametrize(("order", "max_fan_out", "hops"), [(1, 2, 3), (2, 3, 2), (3, 99, 1), (4, 99, 1)])
+def test_scores_agree_with_a_plain_model_that_sums_to_one(spark, rng, order, max_fan_out, hops):
     texts = [chained_text(rng) for _ in range(260)]
     plain = PlainKatz(texts[:200], order)
     vocabulary = [*plain.followers[()], "unknown"]
     for context in [*rng.choices(list(plain.followers), k=20), ("unknown",) * (order - 1)]:
         assert sum(plain.probability(context, word) for word in vocabulary) == pytest.approx(1, abs=1e-12)
 
-    model = train_katz(texts_frame(spark, enumerate(texts[:200])), order, block_bytes=4000)
-    scored = score_texts(texts_frame(spark, enumerate(texts)), model, passes=2, block_bytes=4000).collect()
-    assert model.shards > 5
+    model = train_katz(texts_frame(spark, enumerate(texts[:200])), order, block_bytes=4000, max_fan_out=max_fan_out)
+    scored = score_texts(texts_frame(spark, enumerate(texts)), model, passes=2, block_bytes=1000).collect()
+    assert model.table.layout.shards > 5 and model.table.layout.hops == hops
     assert_same_rows(scored, [(doc_id, *plain.scores(text)) for doc_id, text in enumerate(texts)])
     assert sum(row.score - row.base_score for row in scored if row.doc_id >= 200) > 0
 
