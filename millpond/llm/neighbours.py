@@ -23,7 +23,7 @@ from millpond.storage.scratch import Keep, materialize
 PAGE_SIZE = 4096
 
 _SCORED_SCHEMA = "query_id bigint, vec_id bigint, score double"
-_QUERIES_AT_ONCE = 128
+_QUERIES_AT_ONCE = 64
 
 
 def nearest_neighbours(
@@ -110,6 +110,8 @@ def _top_pairs(
     A matrix product finds the contenders. Its rounding depends on the shapes, so they are scored again by adding the
     components in order; a pair then has the same score in every task, and equal vectors tie exactly.
     """
+    if not allowed.any():
+        return *np.nonzero(allowed), np.zeros(0)
     rough = np.where(allowed, queries @ vectors.T, -np.inf)
     last = -min(k, len(vectors))
     margin = 1e-12 * np.abs(queries).sum(axis=1) * np.abs(vectors).max()
@@ -162,14 +164,20 @@ def _search_windows(
     pages = in_every_part(along_curves(vectors).withColumn("page", F.expr(f"place div {page_size}")), crowded)
 
     def search_page(visitors: pa.Table, page: pa.Table) -> pa.Table:
-        ids, places, matrix = page["id"].to_numpy(), page["place"].to_numpy(), _matrix(page["vector"], dimensions)
+        """Queries that are neighbours on the curve have nearly the same window, so a few are scored together."""
+        visitors, page = visitors.sort_by("place"), page.sort_by("place")
+        ids, matrix = page["id"].to_numpy(), _matrix(page["vector"], dimensions)
+        centres, places = visitors["place"].to_numpy()[:, None], page["place"].to_numpy()
+        lows, highs = np.searchsorted(places, centres - window), np.searchsorted(places, centres + window, "right")
+
         found = [pa.table({"query_id": ids[:0], "vec_id": ids[:0], "score": np.zeros(0)})]
-        for start in range(0, len(visitors) if len(page) else 0, _QUERIES_AT_ONCE):
-            some = visitors[start : start + _QUERIES_AT_ONCE]
-            query_ids, centres = some["id"].to_numpy(), some["place"].to_numpy()[:, None]
-            allowed = (centres - window <= places) & (places <= centres + window) & (query_ids[:, None] != ids)
-            rows, columns, scores = _top_pairs(_matrix(some["vector"], dimensions), matrix, ids, allowed, k)
-            found.append(pa.table({"query_id": query_ids[rows], "vec_id": ids[columns], "score": scores}))
+        for start in range(0, len(visitors), _QUERIES_AT_ONCE):
+            some = slice(start, start + _QUERIES_AT_ONCE)
+            query_ids, queries = visitors["id"][some].to_numpy(), _matrix(visitors["vector"][some], dimensions)
+            near = np.arange(lows[some].min(), highs[some].max())
+            allowed = (lows[some] <= near) & (near < highs[some]) & (query_ids[:, None] != ids[near])
+            rows, columns, scores = _top_pairs(queries, matrix[near], ids[near], allowed, k)
+            found.append(pa.table({"query_id": query_ids[rows], "vec_id": ids[near[columns]], "score": scores}))
         return pa.concat_tables(found)
 
     key = ["curve", "page", "part"]
