@@ -2,8 +2,12 @@
 
 Each stage takes a session, the documents that the stage before it kept, and the folder of tables. All but the last
 return the columns that they were given. A table without rows passes through every stage.
+
+    spark-submit --conf spark.checkpoint.dir=SHARED_FOLDER corpus_pipeline.py TABLES_FOLDER OUTPUT_FOLDER
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +19,7 @@ from millpond.llm.packing import pack_documents
 from millpond.llm.queries import read_table, standard_mix
 from millpond.llm.sentence_spans import remove_repeated_spans
 from millpond.llm.simhash import drop_near_duplicates
+from millpond.session import build_session
 from millpond.storage.scratch import materialize
 
 MIN_LANGUAGE_SCORE = 0.5
@@ -75,3 +80,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 def _working_on(docs: DataFrame, *names: str) -> DataFrame:
     """The named columns beside the whole row, so that what an operator adds cannot replace one of its columns."""
     return boxed(docs, **{name: F.col(name) for name in names})
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description="Clean, mix and pack a corpus.")
+    parser.add_argument("tables", help="folder that holds documents.parquet")
+    parser.add_argument("output", help="new folder for the packed pieces")
+    options = parser.parse_args()
+    run(build_session(), options.tables).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()
