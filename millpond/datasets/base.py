@@ -14,7 +14,7 @@ from typing import Self
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millpond.operators.frames import spread
+from millpond.operators.frames import compacted, spread
 from millpond.operators.runs import Run, in_runs, list_runs
 from millpond.session import map_concurrently
 from millpond.sources.landing import LandingZone
@@ -111,8 +111,7 @@ class Dataset(ABC):
                 if zone == BRONZE:
                     self.store_bronze(intake.bronze, sorted(set(runs) - self.refused(runs)))
                 else:
-                    # Findings are sparse: without a rebalance every task would write a tiny file.
-                    self.findings[zone].write(intake.findings[zone].hint("rebalance", "fetched_at"), runs)
+                    self.findings[zone].write(compacted(intake.findings[zone]), runs)
 
             map_concurrently(self.lake.spark, store, self.gate_zones)
             map_concurrently(self.lake.spark, store, {BRONZE, *self.finding_zones}.difference(self.gate_zones))

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from millpond.datasets.json_feeds import FeedDataset, FlatFeedDataset
 from millpond.functions import jsonvalue as js
 from millpond.functions.arrays import last_non_empty
+from millpond.functions.columns import let
 from millpond.sources.feeds import FLOOD_AREAS, FLOOD_FORECAST, FLOOD_SOURCES, FORECAST_DAYS, GREEN_BELT
 from millpond.storage.scratch import Keep
 from millpond.storage.snapshots import Snapshot
@@ -41,9 +42,8 @@ class FloodForecast(FeedDataset):
 def flatten_statements(bronze: DataFrame) -> DataFrame:
     """One all-text row per statement, with '' for whatever is missing."""
     days = {f"flood_risk_{day}": day for day in FORECAST_DAYS}
-    statement = js.unpack(
-        js.parse("statement"), *_STATEMENT_TEXTS, "flood_risk_trend", "public_forecast", "sources", "risk_areas"
-    )
+    stored = let(js.tag("statement"), js.top_level_object)
+    statement = js.unpack(stored, *_STATEMENT_TEXTS, "flood_risk_trend", "public_forecast", "sources", "risk_areas")
     opened = bronze.select("response_id", statement).select(
         "*",
         js.unpack("flood_risk_trend", **days),

@@ -119,13 +119,25 @@ def parse_list(document: ColumnOrName, key: str | None = None) -> Column:
     return let(document, read)
 
 
+def parse_field(document: ColumnOrName, key: str) -> Column:
+    """The value under a top-level key, read in a single pass; null unless the tagged document is one complete text."""
+
+    def read(document: Column) -> Column:
+        return F.coalesce(_member_in_one_pass(document, key, "string"), field(parse_tagged(document), key))
+
+    return let(document, read)
+
+
 def _list_in_one_pass(document: Column, key: str | None) -> Column:
     if key is None:
         lists = _read_between("[", document, ',["end"]]', "array<array<string>>")
         return let(lists, lambda lists: F.when(F.get(F.get(lists, 1), 0) == "end", F.get(lists, 0)))
+    return _member_in_one_pass(document, key, "array<string>")
+
 
+def _member_in_one_pass(document: Column, key: str, data_type: str) -> Column:
     name = tagged_key(key)
-    schema = f"pages array<struct<{quoted(name)}: array<string>, end: boolean>>, _corrupt_record string"
+    schema = f"pages array<struct<{quoted(name)}: {data_type}, end: boolean>>, _corrupt_record string"
 
     def if_clean(parsed: Column) -> Column:
         is_complete = parsed["_corrupt_record"].isNull() & F.get(parsed["pages"], 1)["end"]

@@ -49,6 +49,11 @@ def spread(scan: DataFrame, *keep_together: str) -> DataFrame:
     return scan.repartitionByRange(cores, *keep_together) if keep_together else scan.repartition(cores)
 
 
+def compacted(sparse: DataFrame) -> DataFrame:
+    """At most one task per core for rows that are few and far between, so that writing them makes few files."""
+    return sparse.coalesce(sparse.sparkSession.sparkContext.defaultParallelism)
+
+
 def _is_small(scan: DataFrame, cores: int) -> bool:
     splits = scan.rdd.getNumPartitions()
     if not cores <= splits <= 2 * cores:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from millpond.functions import jsonvalue as js
 from millpond.functions.text import whole_number
 from millpond.operators.cells import cell
-from millpond.operators.frames import empty_frame, spread, stack_as
+from millpond.operators.frames import compacted, empty_frame, spread, stack_as
 from millpond.operators.runs import Run, runs_by_source
 from millpond.session import map_concurrently, ship_with_tasks
 from millpond.sources.csv_files import csv_rows
@@ -81,7 +81,7 @@ class _SourceIngest:
             record = F.when(F.col("format") == "json", F.col("record")).otherwise(js.parse(F.to_json("cells")))
             found = checks.violations(self.rules.shape, "record").alias("violations")
             rows = keep(rows.withColumn("record", record).select(*ROW_ID, "cells", found))
-            self.violations.write(violation_rows(rows, *ROW_ID).hint("rebalance", "fetched_at"), runs)
+            self.violations.write(compacted(violation_rows(rows, *ROW_ID)), runs)
             counts = [F.size("violations").cast("bigint").alias(self.rules.count_as)] if self.rules.count_as else []
 
         refused = self.violations.moments_with_rows() if self.fails_fast else set()

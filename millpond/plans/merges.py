@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from millpond.functions import jsonvalue as js
 from millpond.functions.times import iso_time
 from millpond.operators.changes import extend_history
-from millpond.operators.frames import spread
+from millpond.operators.frames import compacted, spread
 from millpond.operators.keyed import last_per_key
 from millpond.operators.runs import in_runs, list_runs
 from millpond.sources.feeds import NATIONAL_CHARGE_POINTS
@@ -60,7 +60,7 @@ def gas_upsert(spark: SparkSession, landing_dir: str, lake_root: str | None = No
     pending = keyless.pending(list_runs(flows))
     for runs in _backlog_then_newest(pending, table):
         merge_gas_rows(table, in_runs(flows, runs))
-    keyless.write(flows.where(F.isnull("flow_id")).hint("rebalance", "fetched_at"), pending)
+    keyless.write(compacted(flows.where(F.isnull("flow_id"))), pending)
     return table.read().select(
         "flow_id", "line_id", "value_json", "flow_status", "updated_at", "first_fetched_at", "last_fetched_at"
     )

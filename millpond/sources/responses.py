@@ -28,7 +28,7 @@ def _records_in(document: ColumnOrName, feed: Feed | None) -> Column:
     if feed is None:
         return let(document, _records_by_source)
     if feed.single:
-        record = js.field(js.parse_tagged(document), feed.record_key)
+        record = js.parse_field(document, feed.record_key)
         return let(record, lambda record: F.when(js.is_object(record), F.array(record)))
     return js.parse_list(document, feed.record_key)
 

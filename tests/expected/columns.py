@@ -11,9 +11,9 @@ RECORD_ID = [("response_id", "bigint"), ("pos", "int")]
 
 
 def _after_record_id(found):
-    """A name that is empty or differs from an earlier one only in case gets a number. An empty map stands for none."""
+    """A name that is empty or differs from an earlier one only in case gets a number."""
     taken, named = {""}, []
-    for key, kind in RECORD_ID + (found or [("other_fields", "map<string,string>")]):
+    for key, kind in RECORD_ID + found:
         candidates = (key.replace("${", "$_{") + (f"~{number}" if number > 1 else "") for number in count(1))
         name = next(name for name in candidates if name.lower() not in taken)
         taken.add(name.lower())
@@ -38,4 +38,4 @@ def smart_meters_typed(tables):
     cells = list(zip(*plans.smart_meters_typed(tables)))[len(RECORD_ID) :]
     kinds = [names[next((type(cell) for cell in column if cell is not None), str)] for column in cells]
     keys = sorted(field_values(newest(responses(tables, "smart_meters"))))
-    return _after_record_id(list(zip(keys, kinds)))
+    return _after_record_id(list(zip(keys, kinds)) or [("other_fields", "map<string,string>")])
