@@ -45,8 +45,9 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut passages that came earlier in the corpus, count ``n_chars`` anew, and drop documents that this empties."""
-    cleaned = remove_repeated_spans(_working_on(docs, "doc_id", "text"))
-    remaining = cleaned.where("removed_chars = 0 OR text != ''")
+    # The row's own text is about to be replaced, so it need not travel beside the working copy.
+    rows = _working_on(docs, "doc_id", "text").withColumn("row", F.col("row").withField("text", F.lit("")))
+    remaining = remove_repeated_spans(rows).where("removed_chars = 0 OR text != ''")
     return unboxed(remaining, text=F.col("text"), n_chars=F.length("text").cast("bigint"))
 
 
