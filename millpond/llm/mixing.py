@@ -106,7 +106,7 @@ def leaf_budgets(leaves: DataFrame, levels: Sequence[Level], total_tokens: int |
     capacity = F.sum(F.when(is_wanted, F.floor(F.col("available") * max_epochs)).otherwise(0))
     total = F.sum("available") if total_tokens is None else F.lit(total_tokens)
 
-    granted = leaves.agg(F.array().cast("array<string>"), F.least(total, capacity))
+    granted = leaves.groupBy(F.slice("path", 1, 0)).agg(F.least(total, capacity))
     for depth, weight in enumerate(weights, 1):
         nodes = leaves.groupBy(F.slice("path", 1, depth).alias("path")).agg(capacity.alias("capacity"))
         nodes = nodes.where("capacity > 0").withColumns({"parent": F.slice("path", 1, depth - 1), "weight": weight})
