@@ -5,6 +5,7 @@ characters and tokens below it, so the root holds the document's count. An edit
 character sums. Only those leaves are encoded again, and the sums above them are updated.
 """
 
+from functools import partial
 from itertools import islice
 
 import numpy as np
@@ -16,9 +17,14 @@ from millpond.llm.arrays import owners_of, ranges, starts_of, to_lists, to_struc
 from millpond.llm.encoding import Encoder
 from millpond.llm.frames import boxed, unboxed
 from millpond.llm.texts import filled, text_function, text_slices, utf8_of
+from millpond.operators.keyed import crowded_groups
+from millpond.operators.numbering import with_offset
+from millpond.storage.scratch import materialize, relay
 
 LEAF_CHUNKS = 48
+EDITS_AT_ONCE = 100_000
 
+_EDIT_ORDER = ["revision", "start", "length", "replacement"]
 _TREE_TYPE = "struct<chars: array<int>, tokens: array<int>>"
 
 
@@ -33,26 +39,47 @@ def index_tokens(docs: DataFrame, encoder: Encoder, leaf_chunks: int = LEAF_CHUN
     return unboxed(rows, n_tokens=_count("tree"), token_tree=F.col("tree"))
 
 
-def apply_edits(indexed: DataFrame, edits: DataFrame, encoder: Encoder, leaf_chunks: int = LEAF_CHUNKS) -> DataFrame:
+def apply_edits(
+    indexed: DataFrame,
+    edits: DataFrame,
+    encoder: Encoder,
+    leaf_chunks: int = LEAF_CHUNKS,
+    edits_at_once: int = EDITS_AT_ONCE,
+) -> DataFrame:
     """The rows of ``index_tokens`` after ``edits``, with ``text``, ``n_tokens`` and ``token_tree`` up to date.
 
     An edit has ``doc_id``, ``revision``, and the ``start`` and ``length``, in code points, of what ``replacement``
     replaces. A document's edits apply by revision, each to the result of the last; ties go by the other three fields.
-    Added are ``n_edits`` and ``reencoded_chars``. A document and its edits of one call are held by one task together.
+    Added are ``n_edits`` and ``reencoded_chars``. A document with more than ``edits_at_once`` takes them in turns.
 
     A range is clipped to the text. A null length or replacement is 0 or '', a null revision comes first, and an edit
     without ``start`` or a matching ``doc_id`` does nothing. A repeated edit counts once, and a repeated document is
     edited each time. A null text is edited as an empty one and otherwise stays null. Either table may be empty.
     Other columns of ``indexed`` are kept, except those that have the name of an added one.
     """
-    edit = F.struct(
-        "revision",
-        F.col("start").cast("bigint").alias("start"),
-        F.greatest(F.col("length").cast("bigint"), F.lit(0)).alias("length"),
-        F.coalesce("replacement", F.lit("")).alias("replacement"),
+    rows = boxed(indexed, doc_id=F.col("doc_id"), n_edits=F.lit(0).cast("bigint"), reencoded=F.lit(0))
+    edits = edits.dropna(subset=["doc_id", "start"]).selectExpr(
+        "doc_id", "revision", "start", "greatest(length, 0) AS length", "coalesce(replacement, '') AS replacement"
     )
-    in_order = F.transform(F.sort_array(F.collect_set(edit)), lambda each: each.dropFields("revision"))
-    logs = edits.dropna(subset=["doc_id", "start"]).groupBy("doc_id").agg(in_order.alias("log"))
+    edited = partial(_edited, encoder=encoder, leaf_chunks=leaf_chunks)
+
+    crowded = materialize(crowded_groups(edits, ["doc_id"], edits_at_once))
+    if turns := crowded.agg(F.max("parts")).first()[0]:
+        busy, waiting = (frame.join(crowded, "doc_id", "semi") for frame in (rows, edits))
+        queue = materialize(with_offset(waiting.distinct().withColumn("one", F.lit(1)), "one", _EDIT_ORDER, ["doc_id"]))
+        with relay() as advance:
+            for turn, store in enumerate([advance] * (turns - 1) + [materialize]):
+                busy = store(edited(busy, queue.where(f"offset div {edits_at_once} = {turn}")))
+        done = edited(*(frame.join(crowded, "doc_id", "anti") for frame in (rows, edits))).unionByName(busy)
+    else:
+        done = edited(rows, edits)
+    counts = {"n_edits": F.col("n_edits"), "reencoded_chars": F.col("reencoded")}
+    return unboxed(done, n_tokens=_count("row.token_tree"), **counts)
+
+
+def _edited(rows: DataFrame, edits: DataFrame, encoder: Encoder, leaf_chunks: int) -> DataFrame:
+    in_order = F.transform(F.sort_array(F.collect_set(F.struct(*_EDIT_ORDER))), lambda one: one.dropFields("revision"))
+    logs = edits.groupBy("doc_id").agg(in_order.alias("log"))
 
     def edit_texts(texts: pa.Array, trees: pa.Array, logs: pa.Array) -> pa.Array:
         texts = filled(texts)
@@ -63,15 +90,14 @@ def apply_edits(indexed: DataFrame, edits: DataFrame, encoder: Encoder, leaf_chu
         return F.when(F.isnotnull("log"), F.col(column))
 
     editor = F.arrow_udf(edit_texts, f"struct<text: string, tree: {_TREE_TYPE}, reencoded: bigint>")
-    joined = boxed(indexed, doc_id=F.col("doc_id")).join(logs, "doc_id", "left")
-    rows = joined.withColumn("new", editor(if_edited("row.text"), if_edited("row.token_tree"), "log"))
-    return unboxed(
-        rows.withColumn("tree", if_edited("new.tree").otherwise(F.col("row.token_tree"))),
-        text=if_edited("new.text").otherwise(F.col("row.text")),
-        n_tokens=_count("tree"),
-        token_tree=F.col("tree"),
-        n_edits=F.coalesce(F.array_size("log"), F.lit(0)),
-        reencoded_chars=F.col("new.reencoded"),
+    joined = rows.join(logs, "doc_id", "left")
+    changed = joined.withColumn("new", editor(if_edited("row.text"), if_edited("row.token_tree"), "log"))
+    new_row = F.col("row").withField("text", F.col("new.text")).withField("token_tree", F.col("new.tree"))
+    return changed.select(
+        "doc_id",
+        F.when(F.isnull("log"), F.col("row")).otherwise(new_row).alias("row"),
+        F.expr("n_edits + coalesce(array_size(log), 0) AS n_edits"),
+        F.expr("reencoded + new.reencoded AS reencoded"),
     )
 
 

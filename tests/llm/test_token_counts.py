@@ -52,6 +52,19 @@ def test_an_edit_of_a_very_long_text_encodes_only_its_surroundings(spark, encode
     assert 0 < edited.reencoded_chars < 1000
 
 
+def test_a_document_with_most_of_the_edits_takes_them_in_turns(spark, encoder, encode_whole):
+    edits = [(1, revision, 0, 1, f"{revision} w") for revision in range(25)] + [(2, 0, 0, 0, "more ")]
+    text = "start"
+    for *_, replacement in edits[:-1]:
+        text = replacement + text[1:]
+    indexed = index_tokens(texts_frame(spark, [(1, "start"), (2, "calm"), (None, "still")]), encoder)
+    edited = apply_edits(indexed, frame_of(spark, edits + edits[9:11], EDIT_SCHEMA), encoder, edits_at_once=10)
+    assert_same_rows(
+        edited.select("text", "n_tokens", "n_edits"),
+        [(text, len(encode_whole(text)), 25), ("more calm", 2, 1), ("still", 1, 0)],
+    )
+
+
 def test_odd_rows_and_clashing_columns(spark, encoder, encode_whole):
     untouched = [*enumerate(ODD_TEXTS), (None, "no id")]
     docs = texts_frame(spark, [*untouched, (20, None), (21, "ab cd"), (21, "ab cd")])
