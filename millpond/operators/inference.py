@@ -37,6 +37,9 @@ SCALAR_TYPES = {
     frozenset({"boolean"}): BooleanType(),
 }
 
+# Spark overflows its stack on types that are much deeper. What lies below this level is kept whole, as JSON text.
+DEEPEST_TYPE = 150
+
 # In a place, which is written like a JSON Pointer, this step stands for all elements of a list.
 _ELEMENTS = "~"
 
@@ -83,18 +86,18 @@ class _Place:
             self.steps[step].absorb(place)
         return self
 
-    def data_type(self) -> DataType:
-        if "array" in self.kinds:
+    def data_type(self, level: int) -> DataType:
+        if level < DEEPEST_TYPE and "array" in self.kinds:
             members = {step: place for step, place in self.steps.items() if step != _ELEMENTS}
-            return ArrayType(self.steps[_ELEMENTS].absorb(_Place(self.kinds - {"array"}, members)).data_type())
-        if self.kinds - {"null"} == {"object"}:
+            return ArrayType(self.steps[_ELEMENTS].absorb(_Place(self.kinds - {"array"}, members)).data_type(level + 1))
+        if level < DEEPEST_TYPE and self.kinds - {"null"} == {"object"}:
             # Parquet cannot store a struct without fields.
-            return keyed_struct(self.member_types()) or StructType().add(OTHER_CELLS, "string")
+            return keyed_struct(self.member_types(level)) or StructType().add(OTHER_CELLS, "string")
         return _scalar_type(self.kinds)
 
-    def member_types(self) -> dict[str, DataType]:
+    def member_types(self, level: int = 0) -> dict[str, DataType]:
         keys = {step.replace("~1", "/").replace("~0", "~"): place for step, place in self.steps.items()}
-        return {key: keys[key].data_type() for key in sorted(keys)}
+        return {key: keys[key].data_type(level + 1) for key in sorted(keys)}
 
 
 def infer_nested_types(records: DataFrame, group: Column, record: str = "record") -> dict[object, dict[str, DataType]]:
@@ -104,6 +107,7 @@ def infer_nested_types(records: DataFrame, group: Column, record: str = "record"
     elements. Only objects make a struct of all their keys. All else is as for ``infer_columns``.
     """
     found = records.select(group.alias("group"), F.inline(_all_places(record)))
+    found = found.where(F.regexp_count("path", F.lit("/")) <= DEEPEST_TYPE)
     tops = defaultdict(_Place)
     for name, path, kind in found.select("group", "path", _storable_kind("value")).distinct().collect():
         place = tops[name]

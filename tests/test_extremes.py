@@ -83,7 +83,10 @@ def test_every_key_gets_a_stored_column(spark, new_landing, lake):
     assert lake.snapshots("smart_meters").read().columns[3:] == list(WIDE_RECORD)
 
 
-def test_nested_types_go_far_down(run):
-    deep = '{"k":[' * 30 + "7" + "]}" * 30
-    values = run("data_roadmap_typed", "data_roadmap", open_feeds=[f"[{deep}]"])
-    assert rows_of(values.select("path", "bigint_value")) == [("/k/0" * 30, 7)]
+def test_nested_types_go_as_deep_as_spark_can_store_and_nothing_below_is_lost(run):
+    mixed, too_deep = '{"l":[' * 15 + "7" + "]}" * 15, '{"k":' * 152 + "1.50" + "}" * 152
+    values = run("data_roadmap_typed", "data_roadmap", open_feeds=[f"[{mixed},{too_deep}]"])
+    assert_same_rows(
+        values.select("path", "bigint_value", "string_value"),
+        [("/l/0" * 15, 7, None), ("/k" * 150, None, '{"k":{"k":1.50}}')],
+    )
