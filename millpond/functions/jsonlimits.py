@@ -43,19 +43,14 @@ def _options_sql(**more: str) -> str:
 SQL_OPTIONS = _options_sql()
 
 
-def boxed_sql(document: str) -> str:
-    """An array that starts with a tagged document's value; null unless the document is one complete JSON text.
+def value_sql(document: str) -> str:
+    """The value of a tagged document; null unless the document is one complete JSON text."""
+    rewritten = _with_short_keys(_with_quoted_numbers(_folded(document)))
+    return f"get(coalesce({_boxed(document)}, IF({_is_valid_at_any_size(document)}, {_boxed(rewritten)}, NULL)), 0)"
 
-    ``from_json`` ignores whatever follows the first value. A tagged document cannot contain the untagged word "end",
-    so finding that right after the first value proves that the document was one complete value.
-    """
 
-    def attempt(text: str) -> str:
-        pair = f"""from_json('[' || {text} || ',"end"]', 'array<string>', {SQL_OPTIONS})"""
-        return let_sql("pair", pair, "IF(get(pair, 1) = 'end', pair, NULL)")
-
-    second_try = f"IF(octet_length({document}) < {_LEAST_LIMIT}, NULL, {attempt(_within_limits(document))})"
-    return f"coalesce({attempt(document)}, {second_try})"
+def is_json_sql(document: str) -> str:
+    return f"{_boxed(document)} IS NOT NULL OR {_is_valid_at_any_size(document)}"
 
 
 def entries_sql(value: str) -> str:
@@ -86,16 +81,30 @@ def _replaced(text: str, pattern: str, replacement: str) -> str:
     return f"regexp_replace({text}, {sql_string(pattern)}, {sql_string(replacement)})"
 
 
-def _within_limits(document: str) -> str:
-    """The rewritten document. Folding would hide bad syntax, so the parser first skips over all of it, at any depth."""
+def _with_quoted_numbers(document: str) -> str:
+    return _replaced(document, UP_TO_NEXT_NUMBER, '$1"$2"')
+
+
+def _with_short_keys(document: str) -> str:
+    return _replaced(document, _UP_TO_NEXT_LONG_KEY, '$1"^":$2,"="')
+
+
+def _boxed(document: str) -> str:
+    """An array that starts with the value of a document within the limits; null unless that is one complete text.
+
+    ``from_json`` ignores whatever follows the first value. A tagged document cannot contain the untagged word "end",
+    so finding that right after the first value proves that the document was one complete value.
+    """
+    pair = f"""from_json('[' || {document} || ',"end"]', 'array<string>', {SQL_OPTIONS})"""
+    return let_sql("pair", pair, "IF(get(pair, 1) = 'end', pair, NULL)")
 
-    def with_short_keys(text: str) -> str:
-        return _replaced(text, _UP_TO_NEXT_LONG_KEY, '$1"^":$2,"="')
 
-    wrapped = f"""'{{"skipped":[' || {with_short_keys("quoted")} || '],"end":true}}'"""
-    is_valid = f"from_json({wrapped}, 'end boolean', {_options_sql(maxNestingDepth=str(2**31 - 1))}).end"
-    quoted = _replaced(document, UP_TO_NEXT_NUMBER, '$1"$2"')
-    return let_sql("quoted", quoted, f"IF({is_valid}, {with_short_keys(_folded('quoted'))}, NULL)")
+def _is_valid_at_any_size(document: str) -> str:
+    """The parser can skip over any depth. What fits both as an element and as a member's value is a single value."""
+    template = sql_string('{"element":[%1$s],"member":%1$s,"end":true}')
+    wrapped = f"format_string({template}, {_with_short_keys(_with_quoted_numbers(document))})"
+    skipped = f"from_json({wrapped}, 'end boolean', {_options_sql(maxNestingDepth=str(2**31 - 1))})"
+    return f"(octet_length({document}) >= {_LEAST_LIMIT} AND {skipped}.end) IS TRUE"
 
 
 def _folded(document: str) -> str:
@@ -114,8 +123,7 @@ def _folded(document: str) -> str:
             'cuts', IF({passes}, concat(walk.cuts, array({cut})), walk.cuts)),
         walk -> concat(walk.cuts, array(walk.size)))"""
 
-    part = "string(substr(bytes, cuts[number] + 1, cut - cuts[number]))"
-    flat = _replaced(_replaced("part", rf"({_STRING})|\s++", "$1"), _STRING, '~",$0,"~')
-    each = let_sql("part", part, f"""IF(number % 2 = 0, part, '["~' || {flat} || '~"]')""")
-    joined = f"array_join(transform(slice(cuts, 2, size(cuts)), (cut, number) -> {each}), '')"
-    return let_sql("bytes", f"binary({document})", let_sql("cuts", cuts, joined))
+    part = f"string(substr(binary({document}), cuts[number] + 1, cut - cuts[number]))"
+    flat = _replaced(_replaced(part, rf"({_STRING})|\s++", "$1"), _STRING, '~",$0,"~')
+    each = f"""IF(number % 2 = 0, {part}, '["~' || {flat} || '~"]')"""
+    return let_sql("cuts", cuts, f"array_join(transform(slice(cuts, 2, size(cuts)), (cut, number) -> {each}), '')")

@@ -79,14 +79,9 @@ def _read_between(opening: str, document: ColumnOrName, closing: str, schema: st
     return F.from_json(F.concat(F.lit(opening), document, F.lit(closing)), schema, PARSER_OPTIONS)
 
 
-def _boxed(document: ColumnOrName) -> Column:
-    """An array that starts with the document's value; null unless the document is one complete JSON text."""
-    return apply_sql(document, "document", jsonlimits.boxed_sql("document"))
-
-
 def parse_tagged(document: ColumnOrName) -> Column:
     """The value of a tagged document; null unless it is one complete JSON text."""
-    return F.get(_boxed(document), 0)
+    return apply_sql(document, "document", jsonlimits.value_sql("document"))
 
 
 def top_level_object(document: ColumnOrName) -> Column:
@@ -102,7 +97,7 @@ def parse(json_text: ColumnOrName) -> Column:
 
 def is_json(json_text: ColumnOrName) -> Column:
     """Whether the text is exactly one complete JSON value, ``null`` included."""
-    return F.isnotnull(_boxed(tag(json_text, spelling=False)))
+    return apply_sql(tag(json_text, spelling=False), "document", jsonlimits.is_json_sql("document"))
 
 
 def parse_list(document: ColumnOrName, key: str | None = None) -> Column:
