@@ -12,7 +12,7 @@ import numpy as np
 Configuration = tuple[int, ...]
 Cover = dict[Configuration, float]
 
-# In one round no length has more than this share of its pieces covered.
+# In one step no length has more than this share of its pieces covered.
 _STEP = 0.5
 # A length's weight shrinks by this exponent while all of its pieces are covered.
 _RATE = 0.05
@@ -47,7 +47,7 @@ def fractional_cover(histogram: np.ndarray) -> Cover:
 
 
 def _covering_pass(demand: np.ndarray, weights: np.ndarray) -> Cover:
-    """In each round a knapsack prices the configurations by the weights, and the best ones are used for a step.
+    """Step by step, a knapsack prices the configurations by the weights and the most valuable ones are used.
 
     The weights of what they cover shrink, so lengths that lag behind become worth more.
     """

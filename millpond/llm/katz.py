@@ -9,14 +9,15 @@ Tokens are the words between ASCII white space, with A to Z in lower case, and o
 known by 64-bit hashes.
 """
 
+import json
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millpond.llm.arrays import hash_pairs, hash_strings, ranges, starts_of
@@ -24,6 +25,7 @@ from millpond.llm.frames import document_key, steps
 from millpond.llm.sharded import SENT_SCHEMA, SHARD_SCHEMA, Entries, Layout, Request, ShardedTable, deal, gather, unpack
 from millpond.llm.texts import filled, split_words, text_slices
 from millpond.operators.frames import empty_frame
+from millpond.storage.folders import Folder
 from millpond.storage.scratch import materialize
 
 BLOCK_BYTES = 4 * 2**20
@@ -47,6 +49,20 @@ class KatzModel:
     tokens: int
     vocabulary: int
 
+    def save(self, path: str) -> None:
+        """Copy the model to a new folder, where it outlives the shared one."""
+        folder = Folder(self.table.rows.sparkSession, path)
+        self.table.rows.write.parquet((folder / "table").path)
+        settings = asdict(self.table.layout), [each.tolist() for each in self.discounts], self.tokens, self.vocabulary
+        folder.create_text("model.json", json.dumps(settings))
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "KatzModel":
+        folder = Folder(spark, path)
+        layout, discounts, tokens, vocabulary = json.loads(folder.read_text("model.json"))
+        rows = spark.read.schema(SHARD_SCHEMA).parquet((folder / "table").path)
+        return cls(ShardedTable(rows, 3, Layout(**layout)), tuple(map(np.array, discounts)), tokens, vocabulary)
+
 
 def train_katz(
     docs: DataFrame,

@@ -68,7 +68,7 @@ def identify_languages(
 
     ``languages`` lists each ``lang`` of the text with its ``share`` of the words, largest first, and ``lang_pred`` is
     the first. ``score`` is its share times its probability against the languages left out. Each further language must
-    gain ``penalty`` times the logarithm of the number of words, after ``iterations`` rounds of the estimation.
+    gain ``penalty`` times the logarithm of the number of words, after so many ``iterations`` of the estimation.
 
     A text that is null, empty or without a letter is 'und' with score 0 and no languages, as is every text if the
     profiles are empty. Tied languages go by name, and repeated rows get equal results. An empty table gives no rows.

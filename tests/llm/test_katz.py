@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from millpond.llm.katz import good_turing_discounts, score_texts, train_katz
+from millpond.llm.katz import KatzModel, good_turing_discounts, score_texts, train_katz
 from tests.llm.corpus import ODD_TEXTS, split_lowered, texts_frame
 from tests.support.tables import assert_same_rows
 
@@ -87,11 +87,13 @@ def test_discounts_follow_good_and_turing():
     assert good_turing_discounts(np.array([0, 0, 9, 0.0])).tolist() == [1, 1, 1, 1]
 
 
-def test_odd_rows_and_clashing_columns(spark):
+def test_odd_rows_and_clashing_columns_with_a_saved_model(spark, tmp_path):
     rows = [*enumerate(ODD_TEXTS), (None, "x y"), *[(20, "always this")] * 9, (21, "over and over again " * 250_000)]
     docs = texts_frame(spark, rows).withColumns(dict.fromkeys(["block", "shard", "score"], F.lit("x")))
     plain, unseen = PlainKatz([text for _, text in rows], 2), (22, "always that")
-    scored = score_texts(docs.unionByName(texts_frame(spark, [unseen]), True), train_katz(docs), passes=1)
+    train_katz(docs).save(str(tmp_path))
+    model = KatzModel.load(spark, str(tmp_path))
+    scored = score_texts(docs.unionByName(texts_frame(spark, [unseen]), True), model, passes=1)
     assert_same_rows(scored, [(doc_id, *plain.scores(text)) for doc_id, text in [*rows, unseen]])
 
 
