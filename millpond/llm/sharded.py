@@ -23,6 +23,9 @@ from pyspark.sql import functions as F
 SHARD_SCHEMA = "shard int, bundle binary"
 SENT_SCHEMA = f"{SHARD_SCHEMA}, sender int"
 
+# The lowest level that finds most repeats of a frequent word's hash.
+_COMPRESSION_LEVEL = 4
+
 Entries = tuple[np.ndarray, Sequence[np.ndarray]]
 Request = tuple[np.ndarray, Callable[[np.ndarray], pa.Table]]
 
@@ -48,7 +51,7 @@ class Layout:
 
 def pack(columns: Sequence[np.ndarray]) -> bytes:
     """A bundle of equally long columns of 64-bit hashes or floats."""
-    return zstandard.compress(b"".join(column.tobytes() for column in columns), 1)
+    return zstandard.compress(b"".join(column.tobytes() for column in columns), _COMPRESSION_LEVEL)
 
 
 def unpack(bundles: pa.ChunkedArray | Sequence[pa.Scalar], hashes: int, numbers: int) -> tuple[np.ndarray, np.ndarray]:
