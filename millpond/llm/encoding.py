@@ -87,7 +87,7 @@ class _ChunkIds(dict):
         self._model = tokenizer.model
         # A space and such letters are one pre-token, spelled letter by letter, so they can go straight to the model.
         letters = "".join(letter for letter in _LATIN_LETTERS if len(self._pre_tokens(f" a{letter}a")) == 1)
-        self._plain_word = re.compile(f" [{letters}]+")
+        self._plain_word = re.compile(f" [{letters}]+" if letters else "(?!)")
         self._spelling = {ord(letter): self._pre_tokens(letter)[0] for letter in letters}
         self._spelling[ord(" ")] = self._pre_tokens(" a")[0].removesuffix("a")
         added = [token.content.strip() for token in tokenizer.get_added_tokens_decoder().values()]
