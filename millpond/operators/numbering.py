@@ -6,18 +6,20 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from millpond.functions.columns import let
-from millpond.storage.scratch import materialize
+from millpond.storage.scratch import Keep, materialize
 
 BATCH_SIZE = 2_000
 
 
-def with_offset(frame: DataFrame, weight: str, order: Sequence[str], within: Sequence[str] = ()) -> DataFrame:
+def with_offset(
+    frame: DataFrame, weight: str, order: Sequence[str], within: Sequence[str] = (), keep: Keep = materialize
+) -> DataFrame:
     """Add ``offset``: the total ``weight`` of the earlier rows of the same group.
 
     The rows are cut into sorted slices, each slice is summed on its own, and the slices before it are added. The
-    slices are written out because Spark samples their bounds anew for each job that reads them.
+    slices are written out with ``keep`` because Spark samples their bounds anew for each job that reads them.
     """
-    slices = materialize(frame.repartitionByRange(*within, *order).withColumn("slice", F.spark_partition_id()))
+    slices = keep(frame.repartitionByRange(*within, *order).withColumn("slice", F.spark_partition_id()))
 
     def total_before(partition: Sequence[str], ordering: Sequence[str]) -> Column:
         earlier = Window.partitionBy(*partition).orderBy(*ordering).rowsBetween(Window.unboundedPreceding, -1)
