@@ -3,6 +3,9 @@
 Spark range-partitions and ranks all vectors along each curve. A query's candidates are the vectors within a window of
 ranks around its own place; they are scored exactly, a page of consecutive ranks per task, and merged over the curves.
 How wide a window must be depends on how clustered the vectors are, so it is measured on a sample of the queries.
+
+Each curve needs the vectors shuffled into its own order. A large table is therefore searched one curve after the other,
+and only each query's best so far is carried on, so the copies for all curves are never on disk together.
 """
 
 from collections.abc import Iterator
@@ -18,9 +21,10 @@ from millpond.llm.hilbert import Curves
 from millpond.operators.frames import empty_frame
 from millpond.operators.keyed import crowded_groups, in_every_part, with_part
 from millpond.operators.numbering import with_offset
-from millpond.storage.scratch import Keep, materialize
+from millpond.storage.scratch import Keep, materialize, relay, workspace
 
 PAGE_SIZE = 4096
+PASS_COMPONENTS = 2**25
 
 _SCORED_SCHEMA = "query_id bigint, vec_id bigint, score double"
 _QUERIES_AT_ONCE = 64
@@ -36,12 +40,15 @@ def nearest_neighbours(
     sample_size: int = 256,
     seed: int = 0,
     page_size: int = PAGE_SIZE,
+    pass_components: int = PASS_COMPONENTS,
 ) -> DataFrame:
     """For each query the ``k`` best vectors found: ``query_id``, ``rank`` from 1, ``vec_id`` and the exact ``score``.
 
     Both frames have ``vec_id`` and ``embedding``; other columns are ignored. A vector with the query's own id is no
     candidate, and ties go to the smaller id. ``window`` is the number of ranks searched on either side of a query.
     By default it is the least with which ``sample_size`` queries, checked by brute force, reach ``recall``.
+    ``page_size`` and ``pass_components`` change no result: one pass searches as many curves as shuffle that many
+    components together, and at least one.
 
     A row takes no part if its id is null, or its vector is null, zero, or has a null or non-finite component. Shorter
     vectors are padded with zeros. Of rows that repeat an id, the greatest vector counts. If either frame is empty there
@@ -50,22 +57,30 @@ def nearest_neighbours(
     if min(k, curves, page_size, sample_size) < 1:
         raise ValueError("The numbers of neighbours and curves and the sizes of page and sample must be at least 1")
     spark = vectors.sparkSession
-    with steps(spark) as keep:
-        vectors, queries = materialize(_usable(vectors)), materialize(_usable(queries))
-        extent = F.max(F.size("vector")), F.max("norm")
-        (dimensions, longest), (query_dimensions, _) = vectors.agg(*extent).first(), queries.agg(*extent).first()
-        if not dimensions or not query_dimensions:
-            return _best(empty_frame(spark, _SCORED_SCHEMA), k)
-        dimensions = max(dimensions, query_dimensions)
-
-        drawn = Curves.draw(curves, dimensions, seed)
-        places = materialize(_places(vectors, queries, drawn, dimensions, longest, keep))
-        vectors = vectors.join(places.where("indexed = 1"), "id").select("id", "vector", "places")
-        queries = queries.join(places.where("indexed = 0"), "id").select("id", "vector", "places")
+    best = _best(empty_frame(spark, _SCORED_SCHEMA), k)
+    with steps(spark) as keep, relay() as carry:
+        with workspace() as briefly:
+            vectors, queries = briefly(_usable(vectors)), briefly(_usable(queries))
+            count, dimensions, longest = vectors.agg(F.count("*"), F.max(F.size("vector")), F.max("norm")).first()
+            (query_dimensions,) = queries.agg(F.max(F.size("vector"))).first()
+            if not dimensions or not query_dimensions:
+                return best
+            dimensions = max(dimensions, query_dimensions)
+
+            places = _places(vectors, queries, Curves.draw(curves, dimensions, seed), dimensions, longest, briefly)
+            vectors = keep(vectors.join(places.where("indexed = 1"), "id").select("id", "vector", "places"))
+            queries = keep(queries.join(places.where("indexed = 0"), "id").select("id", "vector", "places"))
         if window is None:
             sample = queries.orderBy(F.xxhash64("id", F.lit(seed))).limit(sample_size).toArrow()
             window = _window_for(vectors, sample, k, dimensions, recall)
-        return _best(_search_windows(vectors, queries, k, dimensions, max(window, k + 1), page_size), k)
+
+        at_once = max(pass_components // (count * dimensions), 1)
+        for first in range(0, curves, at_once):
+            some = range(curves)[first : first + at_once]
+            found = _search_windows(vectors, queries, some, k, dimensions, max(window, k + 1), page_size, keep)
+            store = carry if some.stop < curves else materialize
+            best = store(_best(found.union(best.drop("rank")), k))
+        return best
 
 
 def _usable(rows: DataFrame) -> DataFrame:
@@ -95,11 +110,12 @@ def _places(
         keys = F.arrow_udf(curve_keys, "array<bigint>")("vector", scale)
         return rows.select("id", F.lit(indexed).alias("indexed"), keys.alias("keys"))
 
-    both = keep(keyed(vectors, F.lit(longest), 1).union(keyed(queries, F.col("norm"), 0)))
-    points = both.select("id", "indexed", F.posexplode("keys").alias("curve", "key"))
-    ranked = with_offset(points, "indexed", ["key", "indexed", "id"], within=["curve"])
-    by_curve = F.sort_array(F.collect_list(F.struct("curve", "offset")))
-    return ranked.groupBy("id", "indexed").agg(by_curve["offset"].alias("places"))
+    with relay() as carry:
+        both = carry(keyed(vectors, F.lit(longest), 1).union(keyed(queries, F.col("norm"), 0)))
+        points = both.select("id", "indexed", F.posexplode("keys").alias("curve", "key"))
+        ranked = with_offset(points, "indexed", ["key", "indexed", "id"], within=["curve"], keep=carry)
+        by_curve = F.sort_array(F.collect_list(F.struct("curve", "offset")))
+        return keep(ranked.groupBy("id", "indexed").agg(by_curve["offset"].alias("places")))
 
 
 def _top_pairs(
@@ -151,16 +167,24 @@ def _window_for(vectors: DataFrame, sample: pa.Table, k: int, dimensions: int, r
 
 
 def _search_windows(
-    vectors: DataFrame, queries: DataFrame, k: int, dimensions: int, window: int, page_size: int
+    vectors: DataFrame,
+    queries: DataFrame,
+    curves: range,
+    k: int,
+    dimensions: int,
+    window: int,
+    page_size: int,
+    keep: Keep,
 ) -> DataFrame:
     """The best ``k`` of each page that a query's window touches. A page with many queries is copied to share them."""
 
     def along_curves(rows: DataFrame) -> DataFrame:
-        return rows.select("id", "vector", F.posexplode("places").alias("curve", "place"))
+        places = F.slice("places", curves.start + 1, len(curves))
+        return rows.select("id", "vector", F.posexplode(places).alias("curve", "place"))
 
     touched = f"sequence(greatest(place - {window}, 0) div {page_size}, (place + {window}) div {page_size})"
     visits = along_curves(queries).withColumn("page", F.explode(F.expr(touched)))
-    crowded = materialize(crowded_groups(visits, ["curve", "page"], page_size))
+    crowded = keep(crowded_groups(visits, ["curve", "page"], page_size))
     pages = in_every_part(along_curves(vectors).withColumn("page", F.expr(f"place div {page_size}")), crowded)
 
     def search_page(visitors: pa.Table, page: pa.Table) -> pa.Table:

@@ -1,4 +1,7 @@
+from functools import partial
 from itertools import product
+from pathlib import Path
+from urllib.parse import urlparse
 
 import numpy as np
 import pytest
@@ -63,6 +66,16 @@ def test_copies_of_one_vector_tie_by_id_and_crowd_no_page(spark):
     assert_same_rows(found, list(brute_force(matrix, range(300), 5)))
 
 
+def test_several_passes_find_the_same_and_leave_only_the_result(spark):
+    vectors = embeddings(spark, enumerate(np.random.default_rng(4).normal(size=(400, 8)).tolist()))
+    search = partial(nearest_neighbours, vectors, vectors.where("vec_id % 4 = 0"), k=5, curves=5, window=8)
+    at_once = search()
+    shared = Path(urlparse(at_once.inputFiles()[0]).path).parents[1]
+    before = set(shared.iterdir())
+    assert_same_rows(search(pass_components=2 * 400 * 8), [tuple(row) for row in at_once.collect()])
+    assert len(set(shared.iterdir()) - before) == 1
+
+
 def test_odd_rows_and_clashing_columns(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [float("nan"), 1.0], [float("-inf"), 1.0]]
     rows = [(1, [1.0, 2.0]), (1, [1.0, 2.0]), (2, [-3.0]), (3, [0.0, 1.0, 5.0]), (None, [1.0]), *enumerate(unusable, 4)]
