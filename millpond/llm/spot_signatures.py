@@ -2,7 +2,8 @@
 
 A signature is a common word, the anchor, with a short chain of the content words after it. Anchors are frequent in
 prose and rare in menus and tables, so a document's set of signatures stands for its running text. Sets are compared by
-their Jaccard similarity, but only where their sizes and their rarest signatures leave a match possible.
+their Jaccard similarity, but only where their sizes and their rarest signatures leave a match possible. Large
+groups of near copies are linked first, in linear work, so that the exact search need not look inside them.
 """
 
 import math
@@ -19,8 +20,9 @@ from millpond.functions.columns import ColumnOrName, let
 from millpond.llm.arrays import from_lists, hash_pairs, hash_strings, owners_of, to_lists
 from millpond.llm.frames import document_key, least_linked_ids, steps
 from millpond.llm.texts import plain_words, text_function
-from millpond.operators.graph import contract
-from millpond.operators.keyed import crowded_groups, with_part
+from millpond.operators.frames import empty_frame
+from millpond.operators.graph import connected_components, contract
+from millpond.operators.keyed import crowded_groups, in_every_part, with_part
 from millpond.storage.scratch import Keep, materialize, workspace
 
 # Articles and forms of "to be" and "to have" in English, German, French and Spanish.
@@ -48,6 +50,7 @@ BLOCK_SIGNATURES = 2**19
 # In a block every set counts for this many signatures more, which bounds the number of sets as well.
 _SET_OVERHEAD = 512
 _SIGNATURES_AT_ONCE = 2048
+_PAIRS_PER_COPY = 64
 # Bounds are loosened by this much, so that rounding never prunes a pair that is exactly at the threshold.
 _SLACK = 1e-9
 
@@ -132,9 +135,11 @@ def similarity_classes(
             signed = keep_briefly(signed.withColumn("fingerprint", fingerprint("set")))
             members = materialize(signed.drop("set"))
             sets = keep(signed.select("fingerprint", "set").dropDuplicates(["fingerprint"]))
-        postings = keep(_pruned_index(sets, bound, keep))
-        links = _compare_blocks(_block_pairs(sets, postings, block_signatures, keep), bound)
-        classes = least_linked_ids(members, links)
+        candidates = keep(_candidates(sets, keep(_pruned_index(sets, bound, keep)), keep))
+        crowds = _crowds(candidates, bound, block_signatures, keep)
+        regrouped = candidates.join(crowds, "fingerprint", "left").withColumn("home", F.coalesce("crowd", "home"))
+        blocks = _blocks(regrouped, block_signatures, keep)
+        classes = least_linked_ids(members, _compare_blocks(blocks, _meetings(blocks), bound, keep).union(crowds))
     return members.join(classes, "fingerprint").select("doc_id", "fingerprint", F.col("least").alias("class_id"))
 
 
@@ -160,41 +165,77 @@ def _pruned_index(sets: DataFrame, threshold: float, keep: Keep) -> DataFrame:
     )
 
 
-def _block_pairs(sets: DataFrame, postings: DataFrame, block_signatures: int, keep: Keep) -> DataFrame:
-    """The pairs of blocks of sets, ``left`` and ``right``, that meet in a posting list.
-
-    A set's block is its longest list, or a bounded part of it. Thousands of near copies thus make a few blocks, and
-    Spark pairs those up instead of the sets.
-    """
+def _candidates(sets: DataFrame, postings: DataFrame, keep: Keep) -> DataFrame:
+    """The sets that share posting ``lists`` with others, with the longest as their ``home`` and their ``load``."""
     lengths = keep(postings.groupBy("list").count().where("count > 1"))
     longest = F.max(F.struct("count", "list"))["list"].alias("home")
     listed = postings.join(lengths, "list").groupBy("fingerprint").agg(longest, F.collect_set("list").alias("lists"))
-    candidates = keep(listed.join(sets, "fingerprint"))
+    return listed.join(sets, "fingerprint").withColumn("load", F.size("set") + _SET_OVERHEAD)
+
 
-    crowded = keep(crowded_groups(candidates, ["home"], block_signatures, F.size("set") + _SET_OVERHEAD))
-    blocks = keep(
+def _crowds(candidates: DataFrame, threshold: float, block_signatures: int, keep: Keep) -> DataFrame:
+    """Linked sets that fill more than a block together: each ``fingerprint``, and the least as the ``crowd``.
+
+    Where a home has several blocks, each is compared with the first alone, and the first ones with each other. A link
+    that this misses is found afterwards, because only pairs within one crowd are left out then.
+    """
+    with workspace() as briefly:
+        homes = briefly(crowded_groups(candidates, ["home"], block_signatures, F.col("load")))
+        if homes.isEmpty():
+            return empty_frame(candidates.sparkSession, "fingerprint bigint, crowd bigint")
+        crowded = candidates.join(homes, "home", "semi")
+        blocks = _blocks(crowded.withColumn("crowd", F.lit(None).cast("bigint")), block_signatures, briefly)
+        firsts = briefly(blocks.groupBy("home").agg(F.min("block").alias("block")))
+        stars = firsts.join(blocks.selectExpr("home", "block AS other"), "home").where("block < other").drop("home")
+        pairs = _meetings(blocks.join(firsts, "block", "semi")).union(stars)
+
+        roots = connected_components(_compare_blocks(blocks, pairs, threshold, briefly)).toDF("fingerprint", "root")
+        linked = crowded.join(roots, "fingerprint", "left").withColumn("crowd", F.coalesce("root", "fingerprint"))
+        large = briefly(crowded_groups(linked, ["crowd"], block_signatures, F.col("load")))
+        return keep(linked.join(large, "crowd", "semi").select("fingerprint", "crowd"))
+
+
+def _blocks(candidates: DataFrame, block_signatures: int, keep: Keep) -> DataFrame:
+    """Bounded parts of each home with their ``sets`` and ``lists``. The least fingerprint names a ``block``."""
+    crowded = keep(crowded_groups(candidates, ["home"], block_signatures, F.col("load")))
+    return keep(
         with_part(candidates, crowded, "fingerprint")
-        .groupBy("home", "part")
+        .groupBy("home", "crowd", "part")
         .agg(
             F.min("fingerprint").alias("block"),
             F.collect_list(F.struct("fingerprint", "set")).alias("sets"),
             F.array_distinct(F.flatten(F.collect_list("lists"))).alias("lists"),
         )
     )
-    visits = blocks.select(F.explode("lists").alias("list"), "block")
-    pairs = visits.join(visits.toDF("list", "other"), "list").where("block <= other").drop("list").distinct()
-    with_left = pairs.join(blocks.selectExpr("block", "sets AS left"), "block")
-    return with_left.join(blocks.selectExpr("block AS other", "sets AS right"), "other").select("left", "right")
 
 
-def _compare_blocks(pairs: DataFrame, threshold: float) -> DataFrame:
+def _meetings(blocks: DataFrame) -> DataFrame:
+    """Each ``block`` beside every ``other`` that it shares a list with, itself included, except within a crowd.
+
+    A crowd enters the first join as one party, so the pairs of its own blocks are never made.
+    """
+    visits = blocks.select(F.explode("lists").alias("list"), F.coalesce("crowd", "block").alias("party"), "block")
+    others = visits.toDF("list", "other_party", "other")
+    met = visits.join(others.drop("other").distinct(), "list").where("party < other_party")
+    across = met.join(others, ["list", "other_party"]).select("block", "other").distinct()
+    return across.union(blocks.where("crowd IS NULL").selectExpr("block", "block AS other"))
+
+
+def _compare_blocks(blocks: DataFrame, pairs: DataFrame, threshold: float, keep: Keep) -> DataFrame:
+    """The links between the sets of paired blocks. A block with many partners is copied, to share them out."""
+
     def link_similar_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = [_links(left.values, right.values, threshold) for left, right in zip(*batch.columns)]
             if found:
                 yield pa.concat_batches(found)
 
-    return pairs.mapInArrow(link_similar_sets, "node bigint, root bigint")
+    filled = pairs = keep(pairs)
+    for side, partner in (("block", "other"), ("other", "block")):
+        busy = keep(crowded_groups(pairs, [side], _PAIRS_PER_COPY))
+        copies = in_every_part(blocks.selectExpr(f"block AS {side}", f"sets AS {side}_sets"), busy)
+        filled = with_part(filled, busy, partner).join(copies, [side, "part"]).drop("part")
+    return filled.select("block_sets", "other_sets").mapInArrow(link_similar_sets, "node bigint, root bigint")
 
 
 def _links(left: pa.StructArray, right: pa.StructArray, threshold: float) -> pa.RecordBatch:

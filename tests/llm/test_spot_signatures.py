@@ -2,6 +2,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from millpond.llm import spot_signatures as matching
 from millpond.llm.spot_signatures import (
     ANCHORS,
     FUNCTION_WORDS,
@@ -55,6 +56,24 @@ def test_classes_agree_with_comparing_all_pairs(spark, rng, threshold, block_sig
     assert 1 < np.unique(expected, return_counts=True)[1].max() < len(ids)
 
 
+def test_a_crowd_of_near_copies_takes_a_few_comparisons_per_block(spark, monkeypatch):
+    compared, compare = [], matching._compare_blocks
+
+    def counting(blocks, pairs, *rest):
+        compared.append((blocks.count(), pairs.count()))
+        return compare(blocks, pairs, *rest)
+
+    monkeypatch.setattr(matching, "_compare_blocks", counting)
+    chains = [f"the a{n} b{n} c{n}" for n in range(40)]
+    texts = [" ".join([*chains, f"the own{n}"]) for n in range(1200)]
+    # Of the last two, one resembles a single member of the crowd just enough, and the other none.
+    texts += [" ".join([*chains[:32], "the own700"]), " ".join([*chains[8:], "the stranger"])]
+    found = similarity_classes(texts_frame(spark, enumerate(texts)), block_signatures=10_000)
+    assert_same_rows(found.select("doc_id", "class_id"), [*((n, 0) for n in range(1201)), (1201, 1201)])
+    blocks, pairs = zip(*compared)
+    assert min(blocks) > 50 and sum(pairs) < 4 * max(blocks)
+
+
 def test_odd_rows_and_a_pair_exactly_at_the_threshold(spark):
     long_text, chains = very_long_text(), [f"the a{n} b{n} c{n}" for n in range(5)]
     rows = [(1, None), (2, ""), (3, "no anchor"), (3, "no anchor"), (None, "no anchor"), (4, "none either")]
