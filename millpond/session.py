@@ -16,8 +16,15 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Recording a call site for every Column makes wide plans several times slower to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # With a class loader per session, compiling generated code sends a request for every class name that it tries.
+    "spark.sql.artifact.isolation.enabled": "false",
+    # One job generates more than the default 100 classes, so the next would compile the same ones again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
+# On one machine the same JVM runs all tasks, so throughput matters more than short pauses.
+LOCAL_JVM = {"spark.driver.extraJavaOptions": "-XX:+UseParallelGC"}
+
 # These can be changed on a running session.
 TUNING = {
     # Split a hot join key even when the next step then needs a shuffle of its own.
@@ -40,14 +47,19 @@ LOCAL_TASK_COUNTS = ("spark.sql.shuffle.partitions", "spark.sql.sources.parallel
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session or join the running one, and tune it. Only speed depends on these settings, not results."""
-    builder = SparkSession.builder.appName("millpond").config(map={**SETTINGS, **(settings or {})})
+    jvm = LOCAL_JVM if master and _is_local_master(master) else {}
+    builder = SparkSession.builder.appName("millpond").config(map={**SETTINGS, **jvm, **(settings or {})})
     spark = (builder.master(master) if master else builder).getOrCreate()
     tune(spark)
     return spark
 
 
 def is_local(spark: SparkSession) -> bool:
-    return spark.sparkContext.master.partition("[")[0] == "local"
+    return _is_local_master(spark.sparkContext.master)
+
+
+def _is_local_master(master: str) -> bool:
+    return master.partition("[")[0] == "local"
 
 
 def tune(spark: SparkSession) -> None:
