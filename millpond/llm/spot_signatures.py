@@ -235,7 +235,8 @@ def _compare_blocks(blocks: DataFrame, pairs: DataFrame, threshold: float, keep:
         busy = keep(crowded_groups(pairs, [side], _PAIRS_PER_COPY))
         copies = in_every_part(blocks.selectExpr(f"block AS {side}", f"sets AS {side}_sets"), busy)
         filled = with_part(filled, busy, partner).join(copies, [side, "part"]).drop("part")
-    return filled.select("block_sets", "other_sets").mapInArrow(link_similar_sets, "node bigint, root bigint")
+    # Written out, as a task that went straight on to contract the links would need a second Python process.
+    return keep(filled.select("block_sets", "other_sets").mapInArrow(link_similar_sets, "node bigint, root bigint"))
 
 
 def _links(left: pa.StructArray, right: pa.StructArray, threshold: float) -> pa.RecordBatch:
