@@ -10,7 +10,7 @@ from millpond.datasets.json_feeds import FeedDataset, FlatFeedDataset, record_fi
 from millpond.functions import jsonvalue as js
 from millpond.functions.arrays import first_non_null
 from millpond.functions.columns import computed, let, struct_of
-from millpond.functions.text import decimal, strip, whole_number
+from millpond.functions.text import decimal, is_one_of, strip, whole_number
 from millpond.operators.runs import Run
 from millpond.sources.feeds import CITY_CHARGE_POINTS, NATIONAL_CHARGE_POINTS
 from millpond.sources.responses import RECORD_ID, check_each_record
@@ -148,7 +148,7 @@ def rejected_devices(devices: DataFrame) -> DataFrame:
 
 def _is_set(flag: str) -> Column:
     """A word for true or false goes by its meaning. Any other value counts as set unless it is zero or empty."""
-    return js.is_truthy(flag) & ~F.lower(flag).isin(*map(js.tagged_key, FALSE_WORDS))
+    return js.is_truthy(flag) & ~is_one_of(flag, map(js.tagged_key, FALSE_WORDS))
 
 
 def accepted_devices(devices: DataFrame) -> DataFrame:

@@ -11,6 +11,7 @@ from millpond.datasets.json_feeds import response_findings
 from millpond.errors import RunRefusedError
 from millpond.functions import jsonvalue as js
 from millpond.functions.columns import let
+from millpond.functions.text import is_one_of
 from millpond.functions.times import written_date
 from millpond.operators.frames import spread
 from millpond.operators.reshape import all_text, parse_times
@@ -118,7 +119,7 @@ def refuse_unless_passed(verdict: Row) -> None:
 
 
 def is_resolved(value: str) -> Column:
-    return F.coalesce(F.lower(js.text(value)).isin(*TRUE_WORDS), F.lit(False))
+    return F.coalesce(is_one_of(js.text(value), TRUE_WORDS), F.lit(False))
 
 
 def texts_under(key: str, objects: str) -> Column:

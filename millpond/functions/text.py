@@ -1,5 +1,8 @@
 """Lenient conversions of text. Whatever does not fit becomes null instead of failing the job."""
 
+import re
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -23,6 +26,11 @@ def whole_number(text: ColumnOrName) -> Column:
     return _if_matches(text, WHOLE_NUMBER).try_cast("bigint")
 
 
+def is_one_of(text: ColumnOrName, words: Iterable[str]) -> Column:
+    """Whether the text is one of some ASCII words in any case. ``lower`` would make each JVM build Unicode tables."""
+    return F.rlike(text, F.lit(rf"(?i)^(?:{'|'.join(map(re.escape, words))})\z"))
+
+
 def strip(text: ColumnOrName) -> Column:
     """The text without leading and trailing white space of any kind; ``trim`` removes only spaces."""
     return F.regexp_replace(text, r"(?U)^\s+|(?<!\s)\s+\z", "")

@@ -20,6 +20,11 @@ def applied(spark, function, values, data_type="string"):
     return [row[0] for row in rows_of(frame_of(spark, zip(values), f"input {data_type}").select(function("input")))]
 
 
+def test_words_match_whole_and_literally_in_any_case(spark):
+    expected = {"yEs": True, " A.B": True, " axb": False, "yes\n": False, "eyes": False, "": False, None: None}
+    assert applied(spark, lambda value: text.is_one_of(value, ["yes", " a.b"]), expected) == list(expected.values())
+
+
 def test_iso_times(spark):
     assert applied(spark, times.iso_time, TIMES) == list(map(plain.iso_time, TIMES))
 
