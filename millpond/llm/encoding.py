@@ -13,9 +13,11 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
+from millpond.llm.arrays import hash_strings
 from millpond.llm.texts import utf8_of
 
 DEFAULT_TOKENIZER = "word_bpe_49k.json"
@@ -60,7 +62,7 @@ class Encoder:
     def __init__(self, spark: SparkSession, path: str | None = None):
         definition = Path(path or os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER)).read_text("utf-8")
         trial, (chunks, _) = _ChunkIds(definition), _cut_into_chunks(pa.array([_TRIAL_TEXT]))
-        if b"".join(trial[chunk] for chunk in chunks.to_pylist()) != trial[_TRIAL_TEXT.encode()]:
+        if b"".join(map(trial.tokenize, chunks.to_pylist())) != trial.tokenize(_TRIAL_TEXT.encode()):
             raise ValueError("This tokenizer merges across words, so texts cannot be encoded in chunks")
         # A worker holds on to a broadcast value, so what it adds to this one serves all its tasks.
         self._shared = spark.sparkContext.broadcast({"definition": definition})
@@ -72,13 +74,15 @@ class Encoder:
             shared["ids"] = _ChunkIds(shared["definition"])
         chunks, first_chunks = _cut_into_chunks(texts)
         distinct = chunks.dictionary_encode()
-        packed = list(map(shared["ids"].__getitem__, distinct.dictionary.to_numpy(zero_copy_only=False)))
-        id_bytes, offsets = utf8_of(pa.array(packed, pa.binary()).take(distinct.indices))
+        id_bytes, offsets = utf8_of(shared["ids"].look_up(distinct.dictionary).take(distinct.indices))
         return Encoded(id_bytes.view(np.uint32), offsets // 4, utf8_of(chunks)[1], first_chunks)
 
 
-class _ChunkIds(dict):
-    """The ids of any chunk as packed 32-bit numbers. The first short chunks met, among them all frequent ones, stay."""
+class _ChunkIds:
+    """The ids of any chunk as packed 32-bit numbers. The first short chunks met, among them all frequent ones, stay.
+
+    Every worker holds these, so they lie in flat arrays and are found by hash; a dict takes several times the memory.
+    """
 
     def __init__(self, definition: str):
         self._tokenizer = tokenizer = Tokenizer.from_str(definition)
@@ -92,17 +96,38 @@ class _ChunkIds(dict):
         self._spelling[ord(" ")] = self._pre_tokens(" a")[0].removesuffix("a")
         added = [token.content.strip() for token in tokenizer.get_added_tokens_decoder().values()]
         self._has_added_words = any(self._plain_word.fullmatch(f" {content}") for content in added)
-
-    def __missing__(self, chunk: bytes) -> bytes:
+        # The empty chunk is there from the start, so that every search ends at some chunk.
+        self._chunks = self._ids = pa.array([b""])
+        self._sorted_hashes, self._places = hash_strings(self._chunks), np.zeros(1, np.int32)
+
+    def look_up(self, distinct: pa.BinaryArray) -> pa.BinaryArray:
+        """The ids of each chunk. What a hash finds counts only if the bytes are equal as well."""
+        hashes = hash_strings(distinct)
+        places = self._places.take(np.searchsorted(self._sorted_hashes, hashes), mode="clip")
+        is_new = pc.not_equal(self._chunks.take(places), distinct)
+        new_ids = pa.array(map(self.tokenize, distinct.filter(is_new).to_numpy(zero_copy_only=False)), pa.binary())
+        ids = pc.replace_with_mask(self._ids.take(places), is_new, new_ids)
+
+        is_short = pc.binary_length(distinct).to_numpy() <= _LONGEST_REMEMBERED
+        room = _REMEMBERED_CHUNKS - len(self._chunks)
+        if len(staying := np.flatnonzero(is_new.to_numpy(zero_copy_only=False) & is_short)[:room]):
+            self._remember(hashes[staying], distinct.take(staying), ids.take(staying))
+        return ids
+
+    def tokenize(self, chunk: bytes) -> bytes:
         text = chunk.decode()
         if self._plain_word.fullmatch(text) and not self._has_added_words:
             ids = [token.id for token in self._model.tokenize(text.translate(self._spelling))]
         else:
             ids = self._tokenizer.encode(text, add_special_tokens=False).ids
-        packed = array("I", ids).tobytes()
-        if len(self) < _REMEMBERED_CHUNKS and len(chunk) <= _LONGEST_REMEMBERED:
-            self[chunk] = packed
-        return packed
+        return array("I", ids).tobytes()
+
+    def _remember(self, hashes: np.ndarray, chunks: pa.BinaryArray, ids: pa.BinaryArray) -> None:
+        order = np.argsort(hashes)
+        gaps = np.searchsorted(self._sorted_hashes, hashes[order])
+        self._sorted_hashes = np.insert(self._sorted_hashes, gaps, hashes[order])
+        self._places = np.insert(self._places, gaps, len(self._chunks) + order)
+        self._chunks, self._ids = pa.concat_arrays([self._chunks, chunks]), pa.concat_arrays([self._ids, ids])
 
     def _pre_tokens(self, text: str) -> list[str]:
         normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer

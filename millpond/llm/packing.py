@@ -18,11 +18,15 @@ from millpond.llm.arrays import owners_of, ranges, starts_of, to_lists, to_struc
 from millpond.llm.configurations import Configuration, plan_sequences
 from millpond.llm.encoding import Encoder
 from millpond.llm.frames import steps
-from millpond.llm.texts import text_function
+from millpond.llm.texts import SLICE_BYTES, text_function
 from millpond.operators.numbering import with_offset
+from millpond.session import overridden
 
 SEQUENCE_LENGTH = 2048
 
+# Texts are encoded a slice at a time. The rest of a larger batch would only wait, in the JVM and again in Python.
+_SLICE_SIZED_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": str(SLICE_BYTES)}
+
 
 def pack_documents(
     docs: DataFrame, encoder: Encoder, capacity: int = SEQUENCE_LENGTH, end_id: int = 0, with_ids: bool = False
@@ -63,7 +67,7 @@ def cut_into_pieces(docs: DataFrame, encoder: Encoder, capacity: int, end_id: in
 
 def place_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
     """Add ``sequence_id``, gapless from 0, and ``offset`` to the rows of ``cut_into_pieces``."""
-    with steps(pieces.sparkSession) as keep:
+    with overridden(pieces.sparkSession, _SLICE_SIZED_BATCHES), steps(pieces.sparkSession) as keep:
         pieces = keep(pieces)
         histogram = np.zeros(capacity + 1, np.int64)
         for length, count in pieces.groupBy("length").count().collect():

@@ -148,7 +148,9 @@ def _near_links(fingerprints: DataFrame, radius: int, tree_size: int, broadcast_
             for part in bounded_slices(most_comparisons, _COMPARISONS_AT_ONCE):
                 yield contract(*_search(batch[part], radius))
 
-    return searches.select("probes", "tree.*").mapInArrow(search_trees, "node bigint, root bigint")
+    # Written out, as a task that went straight on to contract the links would need a second Python process. Executors
+    # keep those and use them in turn, so each would also hold its own copy of whatever later jobs load.
+    return keep(searches.select("probes", "tree.*").mapInArrow(search_trees, "node bigint, root bigint"))
 
 
 def block_masks(count: int, radius: int) -> list[int]:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from millpond.llm.configurations import fractional_cover, knapsack, plan_sequences
 from millpond.llm.packing import assemble_sequences, pack_documents
+from millpond.llm.texts import SLICE_BYTES
 from tests.llm.corpus import ODD_TEXTS, prose, texts_frame, very_long_text
 from tests.support.plain import grouped
 from tests.support.tables import assert_same_rows
@@ -89,3 +90,16 @@ def test_odd_rows_and_clashing_columns(spark, encoder, encode_whole):
 
 def test_an_empty_table_gives_no_rows(spark, encoder):
     assert pack_documents(texts_frame(spark, []), encoder).isEmpty()
+
+
+def test_the_tokenizer_is_sent_few_megabytes_at_a_time(spark, encoder, encode_whole):
+    class Watchful:
+        def encode(self, texts):
+            if (held := texts.get_total_buffer_size()) > 2 * SLICE_BYTES:
+                raise MemoryError(f"A batch holds {held} bytes")
+            return encoder.encode(texts)
+
+    text, rows = "word " * 2000, 1000
+    docs = spark.range(rows, numPartitions=1).selectExpr("id AS doc_id", f"'{text}' AS text")
+    pieces = pack_documents(docs, Watchful()).collect()
+    assert sum(piece.length for piece in pieces) == rows * (len(encode_whole(text)) + 1)

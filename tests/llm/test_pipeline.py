@@ -1,3 +1,4 @@
+import re
 from collections import Counter
 
 import pytest
@@ -5,7 +6,7 @@ from pyspark.sql import functions as F
 
 from corpus_pipeline import STAGES, keep_identified, run
 from millpond.operators.frames import frame_of
-from millpond.storage.scratch import materialize
+from millpond.storage.scratch import materialize, unmarked_writer
 from tests.llm.corpus import DOCUMENT_SCHEMA, SYLLABLES, prose, sample_folder, very_long_text, with_changes
 
 
@@ -53,6 +54,20 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, rng, encode_whole):
     assert sum(piece.length for piece in packed) == sum(len(encode_whole(row.text)) + 1 for row in mixed)
 
 
+def test_no_task_needs_a_second_python_process(spark, rng, monkeypatch, capsys):
+    python_steps = []
+
+    def counting_writer(frame):
+        frame.explain()
+        python_steps.append(len(re.findall("EvalPython|InArrow|InPandas", capsys.readouterr().out)))
+        return unmarked_writer(frame)
+
+    monkeypatch.setattr("millpond.storage.scratch.unmarked_writer", counting_writer)
+    rows = [(n, prose(rng, 5), "en", "src0", None) for n in range(9)]
+    through_all_stages(spark, frame_of(spark, rows, DOCUMENT_SCHEMA))
+    assert max(python_steps) == 1
+
+
 def test_an_empty_table_passes_through(spark):
     assert through_all_stages(spark, frame_of(spark, [], DOCUMENT_SCHEMA)) == [[]] * len(STAGES)
 
